@@ -1,0 +1,57 @@
+"""Turning "this number lies in that range" into an equality, as a segment tree does.
+
+A block is an aligned run of 2^level integers. Any range is covered exactly by at most two blocks
+per level, and a number lies in the range just when one of the blocks that contain it is among
+these. Ranges and numbers can thus meet on a key instead of being compared pair by pair.
+
+`levels` must be at least the bit length of the longest range's size, and at most 64.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def covering_blocks(low: Column, high: Column, levels: Column) -> Column:
+    """The fewest blocks that cover `low` to `high`, both included; none if the range is empty."""
+
+    def edges(level: Column) -> Column:
+        first = _shift_right(low, level) + _has_remainder(low, level)
+        last = _shift_right(high, level) - _has_remainder(F.bitwise_not(high), level)
+        # An edge block is needed here only if its sibling lies outside, so that its parent does too.
+        return F.array(
+            F.when((first <= last) & (F.pmod(first, 2) == 1), _block(level, first)),
+            F.when((first <= last) & (F.pmod(last, 2) == 0), _block(level, last)),
+        )
+
+    return F.array_compact(F.flatten(F.transform(_all_levels(levels), edges)))
+
+
+def containing_blocks(number: Column, levels: Column) -> Column:
+    """The one block of each level that contains the number."""
+    return F.transform(_all_levels(levels), lambda level: _block(level, _shift_right(number, level)))
+
+
+def wildcard_block() -> Column:
+    """A block that equals no real one, for matching without a restriction."""
+    return _block(F.lit(-1), F.lit(0))
+
+
+def bit_length(number: Column) -> Column:
+    """The number of binary digits of a positive number."""
+    return F.length(F.bin(number))
+
+
+def _all_levels(levels: Column) -> Column:
+    return F.sequence(F.lit(0), levels - 1)
+
+
+def _block(level: Column, index: Column) -> Column:
+    return F.struct(level.alias("level"), index.cast("bigint").alias("index"))
+
+
+def _shift_right(number: Column, level: Column) -> Column:
+    return F.call_function("shiftright", number.cast("bigint"), level)
+
+
+def _has_remainder(number: Column, level: Column) -> Column:
+    return (F.call_function("shiftleft", _shift_right(number, level), level) != number).cast("int")
