@@ -8,14 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DOUBLE_BITS = 53
+_HYPHEN_PLACES = (9, 14, 19, 24)
 
 
 def stable_uuid(*key: str) -> Column:
     """128 bits of the key's SHA-256, as lower-case hexadecimal digits laid out 8-4-4-4-12."""
     key_text = F.to_json(F.array(*[F.col(name).cast("string") for name in key]))
-    return F.regexp_replace(
-        F.sha2(key_text, 256), "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"
-    )
+    text = F.substring(F.sha2(key_text, 256), 1, 32)
+    for place in _HYPHEN_PLACES:
+        text = F.overlay(text, F.lit("-"), place, 0)
+    return text
 
 
 def stable_fraction(*key: str, seed: int) -> Column:

@@ -16,21 +16,17 @@ class SortedValues:
     array: Column
     size: int
 
-    def count_up_to(self, value: Column) -> Column:
-        """How many of the values are less than or equal to `value`; 0 for null."""
-        if self.size == 0:
-            return F.lit(0)
-
-        def advance(count: Column, stride: Column) -> Column:
-            further = count + stride
-            return F.when(F.try_element_at(self.array, further) <= value, further).otherwise(count)
-
-        strides = [2**bit for bit in reversed(range(self.size.bit_length()))]
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-    def contains(self, value: Column) -> Column:
-        """Whether `value` is one of the values."""
-        return F.get(self.array, self.count_up_to(value) - 1) == value
+    def with_count_up_to(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add how many of the values are less than or equal to `value`; 0 for null.
+
+        Each halving is a projection of its own. Spark compiles these into one function, whereas it
+        would interpret a loop over the array, at many times the cost.
+        """
+        rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+        for stride in (2**bit for bit in reversed(range(self.size.bit_length()))):
+            is_further = F.try_element_at(self.array, F.col(name) + stride) <= F.col("_sought")
+            rows = rows.withColumn(name, F.col(name) + F.when(is_further, stride).otherwise(0))
+        return rows.drop("_sought")
 
 
 def fetch_sorted_values(summary: DataFrame) -> list[SortedValues]:

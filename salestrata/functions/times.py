@@ -24,7 +24,15 @@ STANDARD_PATTERN = SOURCE_PATTERNS[0]
 
 _MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _FIELD = re.compile("[A-Za-z]+")
-_FIELD_SHAPES = {"yyyy": "(?!0000)[0-9]{4}", "MMM": "[A-Za-z]{3}"}
+_FIELD_SHAPES = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MMM": "[A-Za-z]{3}",
+    "MM": "(?:0[1-9]|1[0-2])",
+    "dd": "(?:0[1-9]|[12][0-9]|3[01])",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
 
 
 def time_literal(moment: datetime) -> Column:
@@ -81,12 +89,13 @@ def date_key(date: Column) -> Column:
 
 
 def _has_shape(text: Column, pattern: str) -> Column:
-    shape = _FIELD.sub(lambda field: _FIELD_SHAPES.get(field.group(), "[0-9]{2}"), pattern)
-    return matches_whole(text, shape)
+    return matches_whole(text, _FIELD.sub(lambda field: _FIELD_SHAPES[field.group()], pattern))
 
 
 def _iso_text(text: Column, pattern: str) -> Column:
     """Move the date fields into year-month-day order and keep the clock part behind them."""
+    if pattern == STANDARD_PATTERN:
+        return text
     date_pattern = pattern.partition(" ")[0]
     fields = {
         field.group(): F.substring(text, field.start() + 1, len(field.group()))
@@ -95,4 +104,5 @@ def _iso_text(text: Column, pattern: str) -> Column:
     if "MMM" in fields:
         fields["MM"] = F.find_in_set(ascii_lower(fields["MMM"]), F.lit(_MONTH_NAMES)).cast("string")
     clock = F.substring(text, len(date_pattern) + 1, len(pattern))
-    return F.concat(F.concat_ws("-", fields["yyyy"], fields["MM"], fields["dd"]), clock)
+    dash = F.lit("-")
+    return F.concat(fields["yyyy"], dash, fields["MM"], dash, fields["dd"], clock)

@@ -28,7 +28,8 @@ def with_new_buyers(
     """The upstream feed plus an update for each buyer of a delivery whom the dimension lacks."""
     sales = delivery.where(F.col("customer_id").isNotNull())
     sales = sales.withColumn("txn_timestamp", parse_time(F.col("txn_timestamp")))
-    unknown = absent_from(customers.latest_locations(sales), versions, ["customer_id"])
+    known = versions.select("customer_id").distinct()
+    unknown = absent_from(customers.latest_locations(sales), known, ["customer_id"])
     upstream = updates.select(
         "customer_id", "customer_location", "update_ts", F.lit("upstream").alias("origin")
     )

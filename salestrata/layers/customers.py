@@ -11,13 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.functions.times import format_time, time_literal
-from salestrata.operators.joins import all_present
-from salestrata.operators.ordering import (
-    next_row,
-    previous_row,
-    row_number,
-    scan_in_order,
-)
+from salestrata.operators.joins import absent_from, all_present
+from salestrata.operators.ordering import next_row, previous_row, row_number, scan_in_order
+from salestrata.operators.skew import materialize_if_large
 
 TABLE = "dim_customer"
 
@@ -34,18 +30,24 @@ def version_ending(end: Column | None = None) -> list[Column]:
     ]
 
 
+def covers(moment: datetime) -> Column:
+    """Whether a version is valid at the moment, whatever its flag says."""
+    then = time_literal(moment)
+    return (F.col("valid_from") <= then) & (then < F.col("valid_to"))
+
+
 def last_started(qualifies: Column) -> Column:
     """Aggregate: `valid_from` and `customer_location` of the last qualifying version, or null."""
     return F.max(F.when(qualifies, F.struct("valid_from", "customer_location")))
 
 
-def latest_locations(sales: DataFrame) -> DataFrame:
-    """Each customer's location at their latest sale.
+def latest_locations(sales: DataFrame, *further: Column) -> DataFrame:
+    """Each customer's location at their latest sale, and any `further` aggregates.
 
     Null times rank last, and ties go to the greatest transaction id.
     """
     latest = F.max_by("customer_location", F.struct("txn_timestamp", "transaction_id"))
-    return sales.groupBy("customer_id").agg(latest.alias("customer_location"))
+    return sales.groupBy("customer_id").agg(latest.alias("customer_location"), *further)
 
 
 def initial_versions(silver: DataFrame, load_time: datetime) -> DataFrame:
@@ -54,6 +56,18 @@ def initial_versions(silver: DataFrame, load_time: datetime) -> DataFrame:
     return latest_locations(silver).select("*", start, *version_ending())
 
 
+def inferred_versions(silver: DataFrame, versions: DataFrame, load_time: datetime) -> DataFrame:
+    """An open version, at their latest location, for each buyer whom the dimension lacks.
+
+    It starts at their first sale, so that all their sales find it, and at the load time at the
+    latest, so that the next update from upstream is not stale.
+    """
+    start = F.least(F.min("txn_timestamp"), time_literal(load_time)).alias("valid_from")
+    buyers = latest_locations(silver.where(F.col("customer_id").isNotNull()), start)
+    known = versions.select("customer_id").distinct()
+    return absent_from(buyers, known, ["customer_id"]).select("*", *version_ending())
+
+
 def history_from_sales(silver: DataFrame) -> DataFrame:
     """Each customer's full history, as the locations of their past sales tell it."""
     sightings = (
@@ -70,9 +84,11 @@ def versions_from_sightings(sightings: DataFrame) -> DataFrame:
     A sighting is a `customer_id` at a `customer_location` at time `valid_from`, one per time.
     """
     order = ["customer_id"], ["valid_from"]
+    sightings = materialize_if_large(sightings)
     compared = scan_in_order(sightings, *order, before=previous_row("customer_location"))
-    starts = compared.where(~F.col("before").eqNullSafe(F.struct("customer_location")))
-    return scan_in_order(starts.drop("before"), *order, after=next_row("valid_from")).select(
+    moved = ~F.col("before").eqNullSafe(F.struct("customer_location"))
+    starts = materialize_if_large(compared.where(moved).drop("before"))
+    return scan_in_order(starts, *order, after=next_row("valid_from")).select(
         "customer_id",
         "customer_location",
         "valid_from",
@@ -80,6 +96,14 @@ def versions_from_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
+def mended(versions: DataFrame) -> DataFrame:
+    """The history made sound: each version lasts until the next, and only the last is current.
+
+    A version that repeats the location before it is folded into that one.
+    """
+    return versions_from_sightings(versions.select("customer_id", "customer_location", "valid_from"))
+
+
 def current_locations(versions: DataFrame) -> DataFrame:
     """The present location of every customer who has a current version."""
     location = F.max_by("customer_location", "valid_from").alias("customer_location")
@@ -88,13 +112,11 @@ def current_locations(versions: DataFrame) -> DataFrame:
 
 def snapshot_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     """Each customer's version at a past moment, next to their present location."""
-    then = time_literal(moment)
-    covers = (F.col("valid_from") <= then) & (then < F.col("valid_to"))
-    is_current = F.col("is_current")
+    was_valid, is_current = covers(moment), F.col("is_current")
     return (
-        versions.where(covers | is_current)
+        versions.where(was_valid | is_current)
         .groupBy("customer_id")
-        .agg(last_started(covers).alias("past"), last_started(is_current).alias("present"))
+        .agg(last_started(was_valid).alias("past"), last_started(is_current).alias("present"))
         .where(F.col("past").isNotNull())
         .select(
             "customer_id",

@@ -102,30 +102,3 @@ def keyed_sales(silver: DataFrame, versions: DataFrame) -> DataFrame:
     )
     day = date_key(F.to_date("txn_timestamp")).alias("date_key")
     return keyed.groupBy(day, "customer_id", "customer_key", "product_id").agg(*sums())
-
-
-def restatements(old_lines: DataFrame, new_lines: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """The fact rows that a refresh adds, restates or removes, with both sides' totals.
-
-    Each side may be a fact or its `sale_lines`. They are compared in one grouping, not a join.
-    """
-
-    def side(lines: DataFrame, name: str) -> DataFrame:
-        renamed = {"total_quantity": f"{name}_quantity", "total_revenue": f"{name}_revenue"}
-        return lines.select(*GRAIN, *MEASURES).withColumnsRenamed(renamed)
-
-    both = side(old_lines, "old").unionByName(side(new_lines, "new"), allowMissingColumns=True)
-    old_revenue, new_revenue = F.col("old_revenue"), F.col("new_revenue")
-    differs = (
-        (F.col("old_quantity") != F.col("new_quantity"))
-        | (old_revenue.isNull() != new_revenue.isNull())
-        | (F.abs(old_revenue - new_revenue) > tolerance)
-    )
-    kind = (
-        F.when(F.col("old_quantity").isNull(), "added")
-        .when(F.col("new_quantity").isNull(), "removed")
-        .when(differs, "restated")
-    )
-    totals = ["old_quantity", "new_quantity", "old_revenue", "new_revenue"]
-    compared = add_up(both).select(*GRAIN, kind.alias("change_kind"), *totals)
-    return compared.where(F.col("change_kind").isNotNull())

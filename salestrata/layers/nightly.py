@@ -49,13 +49,25 @@ def run_full_refresh(
 
 
 def run_incremental_refresh(
-    warehouse: Warehouse, delivery: DataFrame, earlier_bronze: DataFrame, load_time: datetime
-) -> set[date | None]:
-    """Merge a delivery into silver, then refresh only the fact dates that it touches.
+    warehouse: Warehouse, delivery: DataFrame, updates: DataFrame, load_time: datetime
+) -> None:
+    """Land a delivery and bring all tables up to date, rewriting only the dates that it touches.
 
-    Returns those dates. Each step can be repeated without effect, so after a stop the call is
-    simply made again.
+    Unlike a full refresh, this keeps the customer history and the prices that were filled in
+    earlier. Each step can be repeated without effect, so after a stop the call is simply made
+    again. Silver gains a few files per delivery; compact it now and then.
     """
+    landed = bronze.land(warehouse.table(bronze.TABLE), delivery, load_time)
+    earlier, delivered = bronze.split_off_load(landed, load_time)
+    refresh_sales(warehouse, delivered.drop("ingestion_timestamp"), earlier, load_time)
+    customer_updates.replay_loads(warehouse.table(customers.TABLE), updates)
+    upkeep.compact_partitions(warehouse.table(facts.TABLE))
+
+
+def refresh_sales(
+    warehouse: Warehouse, delivery: DataFrame, earlier_bronze: DataFrame, load_time: datetime
+) -> set[date | None]:
+    """Merge a delivery into silver, refresh the fact dates that it touches, and return these."""
     merged = silver.merge_delivery(
         warehouse.table(silver.TABLE), delivery, earlier_bronze, load_time
     )

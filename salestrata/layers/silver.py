@@ -65,7 +65,7 @@ def with_median(rows: DataFrame, medians: DataFrame, where: Column) -> DataFrame
     """Add the product's `median` to the rows that need it; no other row is shuffled for it."""
     asking = rows.withColumn("_product", F.when(where, F.col("product_id")))
     answers = medians.withColumnRenamed("product_id", "_product")
-    return lookup(asking, answers, ["_product"]).select(*rows.columns, "median")
+    return lookup(asking, answers, ["_product"], mostly_null_keys=True).drop("_product")
 
 
 def fill_prices(rows: DataFrame, medians: DataFrame) -> DataFrame:
@@ -94,9 +94,9 @@ def clean(bronze: DataFrame, arrival_order: Sequence[str] = ("ingestion_timestam
 
 
 def clean_with_delivery(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Clean two parts of bronze, ranking the delivered rows last even if an earlier clock ran ahead."""
+    """Clean two parts of bronze. The delivered rows rank last even if an earlier clock ran ahead."""
     rows = earlier.withColumn("is_new", F.lit(False))
-    rows = rows.unionByName(delivered.withColumn("is_new", F.lit(True)))
+    rows = rows.unionByName(delivered.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
     return clean(rows, arrival_order=["is_new", "ingestion_timestamp"]).drop("is_new")
 
 

@@ -6,11 +6,13 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salestrata.functions.curves import z_value
 from salestrata.operators import layout
 from salestrata.sources.tables import Marks, PartitionValue, Table
 
 CLUSTER_COLUMNS = ("customer_id", "product_id")
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+_SMALLEST_USEFUL_FILE_BYTES = 4 * 1024 * 1024
 
 
 def compact(
@@ -21,14 +23,17 @@ def compact(
 ) -> Table:
     """Rewrite an unpartitioned table, clustered, into at most `files` files.
 
-    Without `files`, their number follows from the target size, and a table that has not changed
-    since it was last compacted is left alone.
+    Without `files`, a table that has not changed since it was last compacted is left alone, and
+    their number follows from the target size. A table of modest size still gets up to one file
+    per core, so that it is written in parallel and readers have files to skip.
     """
     if files is None:
         if all(write.clustered for write in table.writes):
             return table
         stored_bytes = table.files().agg(F.sum("length")).first()[0] or 0
-        files = _files_wanted(stored_bytes, target_file_bytes)
+        cores = table.spark.sparkContext.defaultParallelism
+        parallel = min(cores, _files_wanted(stored_bytes, _SMALLEST_USEFUL_FILE_BYTES))
+        files = max(parallel, _files_wanted(stored_bytes, target_file_bytes))
     return table.rewrite(layout.cluster(table.read(), cluster_by, files), clustered=True)
 
 
@@ -75,6 +80,13 @@ def compact_partitions(
     return table.rewrite(arranged, partitions=files_wanted, marks=marks, clustered=True)
 
 
+def with_z_values(rows: DataFrame) -> DataFrame:
+    """Add exact rank buckets of customer and product to stored rows, and their Z-curve position."""
+    names = {"customer_id": "customer_bucket", "product_id": "product_bucket"}
+    position = z_value(F.col("customer_bucket"), F.col("product_bucket"))
+    return layout.with_rank_buckets(rows, names).withColumn("z_value", position)
+
+
 def with_file_numbers(table: Table) -> DataFrame:
     """The rows of a table stored by one write, with the `file_no` of the file that holds each."""
     number = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).cast("int")

@@ -1,6 +1,6 @@
 """Finding mistyped prices by iterated sigma clipping."""
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,52 +12,76 @@ from salestrata.sources.scratch import materialize
 # Keeps rounding noise from removing prices of a product that has only one price.
 _SLACK = 0.001
 
-_AddStatistics = Callable[[DataFrame, dict[str, Column]], DataFrame]
-
 
 def clip_prices(unfilled: DataFrame, deviations: float = 3, max_passes: int = 10) -> DataFrame:
     """The sales whose price is an outlier within its product, and the pass that removed them.
 
     Each pass removes the prices further than `deviations` standard deviations from the mean of
-    those still in, so that a gross error does not hide a smaller one. An ordinary product goes
-    through all passes in one task, after a single shuffle. The rows of a heavy product are never
-    shuffled: each pass aggregates them where they lie and broadcasts two numbers back.
+    those still in, so that a gross error does not hide a smaller one.
     """
-    prices = materialize(
-        unfilled.where(all_present(["product_id", "price"])).select(
-            "transaction_id", "product_id", "price"
-        )
-    )
+    priced = unfilled.where(all_present(["product_id", "price"]))
+    prices = materialize(priced.select("transaction_id", "product_id", "price"))
     heavy = F.broadcast(heavy_keys(prices, ["product_id"]).select("_key.product_id"))
-    ordinary = prices.join(heavy, "product_id", "left_anti")
-    outliers = _clip(ordinary, _by_window, deviations, max_passes)
-    if heavy.isEmpty():
-        return outliers
-    crowded = prices.join(heavy, "product_id", "left_semi")
-    return outliers.union(_clip(crowded, _by_lookup, deviations, max_passes))
-
-
-def _clip(
-    prices: DataFrame, add_statistics: _AddStatistics, deviations: float, max_passes: int
-) -> DataFrame:
-    rows = prices.withColumn("removal", F.lit(None).cast("struct<round_no:int,round_mean:double>"))
+    outliers = _clip_gathered(prices.join(heavy, "product_id", "anti"), deviations, max_passes)
+    if not heavy.isEmpty():
+        crowded = prices.join(heavy, "product_id", "semi")
+        outliers = outliers.unionByName(_clip_scattered(crowded, deviations, max_passes))
+    removed = outliers.where(F.col("removal").isNotNull())
+    return removed.select(*prices.columns, "removal.round_no", "removal.round_mean")
+
+
+def _clip_gathered(prices: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    """For ordinary products: one shuffle, after which a product's task runs all its passes."""
+    product = Window.partitionBy("product_id")
+    rows = prices.withColumn("removal", F.lit(None))
     still_in = F.when(F.col("removal").isNull(), F.col("price"))
     for number in range(1, max_passes + 1):
-        rows = add_statistics(rows, {"mean": F.avg(still_in), "spread": F.stddev_samp(still_in)})
-        is_outlier = F.abs(F.col("price") - F.col("mean")) > deviations * F.col("spread") + _SLACK
-        removal = F.struct(F.lit(number).alias("round_no"), F.col("mean").alias("round_mean"))
-        rows = rows.select(
-            *prices.columns, F.coalesce("removal", F.when(is_outlier, removal)).alias("removal")
+        mean, spread = F.avg(still_in).over(product), F.stddev_samp(still_in).over(product)
+        rows = rows.withColumn("limits", _limits(number, mean, deviations * spread))
+        removal = F.coalesce("removal", F.when(_is_outside(F.col("limits")), F.col("limits")))
+        rows = rows.select(*prices.columns, removal.alias("removal"))
+    return rows
+
+
+def _clip_scattered(prices: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    """For heavy products: the rows stay where they are, and each pass sends its limits to them."""
+    price, limits = F.col("price"), F.col("limits")
+    still_in = prices.withColumns({"least": F.lit(-float("inf")), "greatest": F.lit(float("inf"))})
+    passes = []
+    for number in range(1, max_passes + 1):
+        measured = still_in.groupBy("product_id", "least", "greatest").agg(
+            _limits(number, F.avg(price), deviations * F.stddev_samp(price)).alias("limits"),
+            F.min(price).alias("cheapest"),
+            F.max(price).alias("dearest"),
+        )
+        passes.append(materialize(measured))
+        removes = (F.col("cheapest") < limits["low"]) | (F.col("dearest") > limits["high"])
+        if passes[-1].where(removes).isEmpty():
+            break
+        remaining = passes[-1].select(
+            "product_id",
+            F.greatest("least", limits["low"]).alias("least"),
+            F.least("greatest", limits["high"]).alias("greatest"),
         )
-    removed = rows.where(F.col("removal").isNotNull())
-    return removed.select("transaction_id", "product_id", "price", "removal.*")
+        bounded = lookup(prices, remaining, ["product_id"])
+        still_in = bounded.where(price.between(F.col("least"), F.col("greatest")))
 
+    in_order = F.sort_array(F.collect_list(limits)).alias("passes")
+    history = reduce(DataFrame.union, passes).groupBy("product_id").agg(in_order)
+    removal = F.get(F.filter("passes", _is_outside), 0).alias("removal")
+    return lookup(prices, history, ["product_id"]).select(*prices.columns, removal)
 
-def _by_window(rows: DataFrame, statistics: dict[str, Column]) -> DataFrame:
-    product = Window.partitionBy("product_id")
-    return rows.withColumns({name: value.over(product) for name, value in statistics.items()})
+
+def _limits(number: int, mean: Column, reach: Column) -> Column:
+    """The prices that a pass keeps. With fewer than two rows they are null, and it keeps all."""
+    reach = F.nanvl(reach, F.lit(None)) + _SLACK
+    return F.struct(
+        F.lit(number).alias("round_no"),
+        mean.alias("round_mean"),
+        (mean - reach).alias("low"),
+        (mean + reach).alias("high"),
+    )
 
 
-def _by_lookup(rows: DataFrame, statistics: dict[str, Column]) -> DataFrame:
-    named = [value.alias(name) for name, value in statistics.items()]
-    return lookup(rows, materialize(rows.groupBy("product_id").agg(*named)), ["product_id"])
+def _is_outside(limits: Column) -> Column:
+    return ~F.col("price").between(limits["low"], limits["high"])

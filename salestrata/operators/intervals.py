@@ -12,53 +12,97 @@ from pyspark.sql import functions as F
 
 from salestrata.functions.blocks import bit_length, containing_blocks, covering_blocks
 from salestrata.operators.joins import lookup
-from salestrata.operators.ordering import last_known, row_number, scan_in_order
+from salestrata.operators.ordering import last_known, row_number, scan_in_order, with_tie_breaker
+from salestrata.operators.picking import top_per_key
+from salestrata.operators.skew import spread_over_cores
 from salestrata.sources.scratch import materialize
 
+# The longest history that an event searches as an array.
+SHORT_HISTORY = 64
+
 
 def join_in_force(
     events: DataFrame, versions: DataFrame, key: str, time: str, columns: Sequence[str]
 ) -> DataFrame:
     """Give each event the `columns` of its key's version in force at `time`, or nulls.
 
-    Events and changes of version are merged into one sequence per key, along which the latest
-    change is carried forward.
+    Nearly every key has a short history, which its events look up and search without being sorted.
+    Only the events of keys with longer ones are merged with their versions in time order.
     """
-    changes = version_changes(versions, key, columns).select(
-        key, F.col("since").alias(time), F.struct("version").alias("_change")
+    version = F.struct("valid_from", "valid_to", *columns).alias("version")
+    versions = versions.where(F.col("valid_from") < F.col("valid_to")).select(key, version)
+    histories = materialize(_histories(versions, key))
+    found = [F.col("version")[name].alias(name) for name in columns]
+
+    moment = F.col(time)
+    covering = F.filter("history", lambda v: (v["valid_from"] <= moment) & (moment < v["valid_to"]))
+    searched = lookup(events, histories, [key]).select(
+        *events.columns, "is_long", F.array_max(covering).alias("version")
+    )
+    long_keys = histories.where("is_long").select(key)
+    if long_keys.isEmpty():
+        return searched.select(*events.columns, *found)
+
+    searched = with_tie_breaker(searched, "_tie")
+    is_long = F.col("is_long").eqNullSafe(True)
+    merged = _merge_in_time_order(
+        searched.where(is_long).drop("version"),
+        _version_changes(lookup(versions, long_keys, [key], "inner"), key),
+        key,
+        time,
     )
-    merged = events.unionByName(changes, allowMissingColumns=True)
-    merged = merged.withColumn("_is_event", F.col("_change").isNull())
-    scanned = scan_in_order(merged, [key], [time, "_is_event"], _last=last_known(F.col("_change")))
-    found = [F.col("_last.version")[name].alias(name) for name in columns]
-    return scanned.where("_is_event").select(*events.columns, *found)
+    return searched.where(~is_long).unionByName(merged).select(*events.columns, *found)
+
 
+def _histories(versions: DataFrame, key: str) -> DataFrame:
+    """Per key, its whole `history` as an array, or else the finding that it `is_long`."""
+    is_long = F.count("*") > SHORT_HISTORY
+    return (
+        top_per_key(versions, [key], ["version"], SHORT_HISTORY + 1, "number")
+        .groupBy(key)
+        .agg(is_long.alias("is_long"), F.when(~is_long, F.collect_list("version")).alias("history"))
+    )
 
-def version_changes(versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+
+def _merge_in_time_order(events: DataFrame, changes: DataFrame, key: str, time: str) -> DataFrame:
+    """Add `version` by carrying the latest change forward along each key's events."""
+    changes = changes.select(key, F.col("since").alias(time), F.struct("version").alias("_change"))
+    merged = events.unionByName(materialize(changes), allowMissingColumns=True)
+    # A change has no tie-breaker, and so comes before the events of its own moment.
+    scanned = scan_in_order(merged, [key], [time, "_tie"], _last=last_known(F.col("_change")))
+    return scanned.select(*events.columns, "_last.version")
+
+
+def _version_changes(versions: DataFrame, key: str) -> DataFrame:
     """For each time `since` which a key's versions start or end, the `version` then in force.
 
-    `version` is a struct that holds the `columns`, and null during a gap. A key's starts and ends
-    are numbered in time order, so that each version covers a range of numbers. Ranges and numbers
-    then meet on `blocks`, which makes deep overlaps cost little more than none.
+    A key's starts and ends are numbered in time order, so that each version covers a range of
+    numbers. Ranges and numbers then meet on `blocks`, which makes deep overlaps cost little more
+    than none. `version` is null during a gap.
     """
-    bounds = versions.where(F.col("valid_from") < F.col("valid_to")).select(
-        key,
-        F.struct(F.col("valid_from").alias("_started"), *columns).alias("version"),
-        F.explode(F.array("valid_from", "valid_to")).alias("since"),
-    )
-    numbered = materialize(scan_in_order(bounds, [key], ["since"], number=row_number()))
+    versions = versions.select(key, "version.valid_from", "version")
+    bounds = F.explode(F.array("valid_from", "version.valid_to")).alias("since")
+    stored = with_tie_breaker(versions.select(key, "valid_from", bounds), "_tie")
+    numbered = materialize(scan_in_order(stored, [key], ["since", "_tie"], number=row_number()))
     number, start, end = F.col("number"), F.col("start"), F.col("end")
-    winners = (
-        numbered.groupBy(key, "version")
+    winners = materialize(
+        numbered.groupBy(key, "valid_from")
         .agg(F.min(number).alias("start"), F.max(number).alias("end"))
+        .transform(spread_over_cores, key, "valid_from")
         .withColumn("block", F.explode(covering_blocks(start, end - 1, bit_length(end - start))))
-        .groupBy(key, "block")
-        .agg(F.max("version").alias("version"))
+        .groupBy(key, "block.level", "block.index")
+        .agg(F.max("valid_from").alias("valid_from"))
     )
     # Numbers start at 1, so a covering block is never larger than any number in it.
-    blocks = F.explode(containing_blocks(number, bit_length(number))).alias("block")
-    return (
-        lookup(numbered.select(key, "since", number, blocks), winners, [key, "block"])
+    blocks = (
+        numbered.groupBy(key, "since")
+        .agg(F.max(number).alias("number"))
+        .transform(spread_over_cores, key, "since")
+        .select(key, "since", F.inline(containing_blocks(number, bit_length(number))))
+    )
+    in_force = (
+        lookup(blocks, winners, [key, "level", "index"])
         .groupBy(key, "since")
-        .agg(F.max(F.struct(number, "version"))["version"].alias("version"))
+        .agg(F.max("valid_from").alias("valid_from"))
     )
+    return lookup(materialize(in_force), versions, [key, "valid_from"])

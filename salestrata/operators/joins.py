@@ -8,8 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.operators.skew import heavy_keys, is_small, key_struct
-from salestrata.sources.scratch import materialize
+from salestrata.operators.skew import heavy_keys, is_small, key_struct, materialize_if_large
 
 
 def all_present(columns: Sequence[str]) -> Column:
@@ -18,34 +17,39 @@ def all_present(columns: Sequence[str]) -> Column:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: Literal["left", "inner"] = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left", "inner"] = "left",
+    mostly_null_keys: bool = False,
 ) -> DataFrame:
     """Give each row the columns of its entry in `table`, which has at most one row per key.
 
-    A table that is small by `is_small` is broadcast and the rows stay where they are. Otherwise
-    rows with a null key, which match nothing, skip the shuffle, and heavy keys are salted; `rows`
-    is then read up to three times.
+    A table that measures small is broadcast, and the rows stay where they are. Otherwise a first
+    pass over the rows' keys finds the heavy ones, null included, and the join is salted for them.
+    With `mostly_null_keys`, the rows that can match nothing go around that shuffle.
     """
     keys = list(keys)
-    if not is_small(table):
-        table = materialize(table)
+    table = materialize_if_large(table)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    joined = _salted_join(rows.where(all_present(keys)), table, keys, how)
-    if how == "inner":
-        return joined
-    return joined.unionByName(rows.where(~all_present(keys)), allowMissingColumns=True)
+    if how == "left" and mostly_null_keys:
+        joined = _salted_join(rows.where(all_present(keys)), table, keys, how)
+        return joined.unionByName(rows.where(~all_present(keys)), allowMissingColumns=True)
+    return _salted_join(rows, table, keys, how)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `stored`, which is usually far larger.
+    """The rows whose key does not occur in `stored`. Neither side may hold a key twice.
 
-    A plain anti join shuffles every stored key. Finding the shared keys first lets Spark broadcast
-    the smaller side whenever it is within the threshold, and merely scan the stored keys.
+    A plain anti join shuffles every stored key. If the rows' keys measure small, they are broadcast
+    to find the shared ones instead, and the stored keys are merely scanned.
     """
     keys = list(keys)
-    shared = stored.select(keys).distinct().join(rows.select(keys), keys, "left_semi")
-    return rows.join(shared, keys, "left_anti").select(rows.columns)
+    taken = stored.select(keys)
+    if not is_small(taken) and is_small(rows.select(keys)):
+        taken = F.broadcast(taken.join(F.broadcast(rows.select(keys)), keys, "left_semi"))
+    return rows.join(taken, keys, "left_anti").select(rows.columns)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -57,7 +61,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
         marked = side.withColumn("_key", key_struct(keys)).join(F.broadcast(heavy), "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
+    # Unlike a hash, the partition number tells identical rows apart. Unlike a random number, it is
+    # the same when a lost task is run again.
     slices = F.coalesce("_slices", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), slices))
+    spread = salted(rows, F.pmod(F.spark_partition_id(), slices))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -4,27 +4,27 @@ Both columns are first mapped to 256 buckets of equal row count, which makes ske
 behave like even ones. Rows are then ordered along a space-filling curve over the two buckets.
 """
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Mapping
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.functions.curves import BUCKETS, hilbert_value
+from salestrata.functions.curves import BUCKETS, Curve, hilbert_value
 from salestrata.functions.search import fetch_sorted_values, is_among
 from salestrata.operators.ordering import running_sum, scan_in_order, total
+from salestrata.operators.skew import materialize_if_large, spread_over_cores
 
-Curve = Callable[[Column, Column], Column]
 
-_QUANTILE_ACCURACY = 10 * BUCKETS
-
-
-def exact_rank_buckets(rows: DataFrame, columns: tuple[str, ...]) -> list[Column]:
-    """For each column, floor(256 * r / n), where r of the n rows hold a smaller value.
+def with_rank_buckets(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Add `names[column]`: floor(256 * r / n), where r of the n rows hold a smaller value.
 
     The columns share one type, and null is the smallest value. Only the 255 values at which the
     bucket steps up are brought back, so no row is joined on its possibly skewed value.
     """
-    counts = (
+    columns = list(names)
+    counts = materialize_if_large(
         rows.select(F.posexplode(F.array(*columns)).alias("column_no", "value"))
         .groupBy("column_no", "value")
         .count()
@@ -48,23 +48,9 @@ def exact_rank_buckets(rows: DataFrame, columns: tuple[str, ...]) -> list[Column
             for number, name in enumerate(columns)
         ]
     )
-    return [
-        found.count_up_to(place(F.col(name), above=False))
-        for name, found in zip(columns, fetch_sorted_values(steps), strict=True)
-    ]
-
-
-def approximate_rank_buckets(rows: DataFrame, columns: tuple[str, ...]) -> list[Column]:
-    """Like `exact_rank_buckets` for numeric columns, from one pass of quantile sketches."""
-    listed = ", ".join(str(step / BUCKETS) for step in range(1, BUCKETS))
-    shares = F.expr(f"array({listed})")
-    quantiles = rows.agg(
-        *[F.percentile_approx(name, shares, _QUANTILE_ACCURACY).alias(name) for name in columns]
-    )
-    return [
-        found.count_up_to(F.col(name))
-        for name, found in zip(columns, fetch_sorted_values(quantiles), strict=True)
-    ]
+    for column, found in zip(columns, fetch_sorted_values(steps), strict=True):
+        rows = found.with_count_up_to(rows, place(F.col(column), above=False), names[column])
+    return rows
 
 
 def cluster(
@@ -91,8 +77,7 @@ def cluster_partitions(
     placed = _with_curve_position(rows, columns, curve)
     large = {value: count for value, count in files.items() if count > 1}
     is_large = is_among(F.col(partition_by), large)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    arranged = placed.where(~is_large).repartition(cores, partition_by)
+    arranged = spread_over_cores(placed.where(~is_large), partition_by)
     if large:
         order = [partition_by, "_position", "_spread"]
         cut = placed.where(is_large).repartitionByRange(sum(large.values()), *order)
@@ -102,8 +87,16 @@ def cluster_partitions(
 
 def _with_curve_position(rows: DataFrame, columns: tuple[str, str], curve: Curve) -> DataFrame:
     """Add `_position`, and `_spread` by which one crowded cell can be cut into several files."""
-    first, second = approximate_rank_buckets(rows, columns)
-    return rows.withColumns({"_first": first, "_second": second}).select(
+    shares = [step / BUCKETS for step in range(1, BUCKETS)]
+    quantiles = rows.approxQuantile(list(columns), shares, 1 / BUCKETS)
+    bucketed, coordinates = rows, []
+    for name, found in zip(columns, quantiles, strict=True):
+        # A heavy id fills several quantiles, and a column of nulls has none.
+        cuts = sorted(set(found)) or [0.0]
+        splits, bucket = [-math.inf, *cuts, math.inf], f"_{name}_bucket"
+        bucketed = Bucketizer(splits=splits, inputCol=name, outputCol=bucket).transform(bucketed)
+        coordinates.append((F.zeroifnull(bucket) * BUCKETS / (len(cuts) + 1)).cast("int"))
+    return bucketed.withColumns(dict(zip(("_first", "_second"), coordinates))).select(
         *rows.columns,
         curve(F.col("_first"), F.col("_second")).alias("_position"),
         F.xxhash64(*rows.columns).alias("_spread"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.operators.ordering import running_sum, scan_in_order, total
+from salestrata.operators.skew import materialize_if_large
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -20,7 +21,7 @@ def lower_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFram
     `counts` has the form of `value_counts`. Spark's own exact percentile keeps a whole group in
     memory; this walks along the counts, in slices if a key has very many distinct values.
     """
-    occurrences = F.col("occurrences")
+    counts, occurrences = materialize_if_large(counts), F.col("occurrences")
     ranked = scan_in_order(
         counts, keys, [value], reached=running_sum(occurrences), size=total(occurrences)
     )

@@ -50,8 +50,8 @@ def merge(
     kept = lookup(targets, keyed, ["key"]).select(
         *[updated(name, kind).alias(name) for name, kind in target.dtypes]
     )
-    unmatched = absent_from(keyed, targets, ["key"]).union(sources.where(F.col("key").isNull()))
-    added = unmatched.select(
+    unmatched = absent_from(keyed, targets.select("key").distinct(), ["key"])
+    added = unmatched.union(sources.where(F.col("key").isNull())).select(
         *[insert.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in target.dtypes]
     )
     return kept.union(added)

@@ -106,59 +106,60 @@ def scan_in_order(
 ) -> DataFrame:
     """Add a column per scan, going through each key's rows in ascending order, nulls first.
 
-    Without `keys`, all rows form one sequence. Rows that tie come in an arbitrary order. Input that
-    is small, or has no heavy key, takes an ordinary window.
+    Without `keys`, all rows form one sequence. Input without a heavy key takes an ordinary window.
+    Large input is read several times, so it should be stored, and `order_by` should tell a key's
+    rows apart, since rows that tie cannot be cut; `with_tie_breaker` sees to both.
     """
-    columns = rows.columns
-    if not is_small(rows):
-        # Stored once, the tie-breaker is the same in every pass and after any retry.
-        rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-        order_by = [*order_by, "_tie"]
-        sliced = _slice_heavy_keys(rows, keys, order_by)
-        if sliced is not None:
-            return _scan_slices(sliced, keys, order_by, scans).select(*columns, *scans)
+    cuts = None if keys and is_small(rows) else _cut_points(rows, keys, order_by)
+    if cuts is not None:
+        return _scan_slices(rows, keys, order_by, cuts, scans).select(*rows.columns, *scans)
     window = Window.partitionBy(*keys).orderBy(*order_by)
-    return rows.select(*columns, *[scan.within(window).alias(name) for name, scan in scans.items()])
+    return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
 
 
-def _slice_heavy_keys(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
-) -> DataFrame | None:
-    """Add `_slice`, which rises along a heavy key's rows and is null for other keys.
+def with_tie_breaker(rows: DataFrame, name: str) -> DataFrame:
+    """Store the rows with a unique number, which is then the same in every pass and any retry."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
-    Returns None if no key is heavy.
-    """
+
+def _position(keys: Sequence[str], order_by: Sequence[str]) -> Column:
+    return F.struct(key_struct(keys).alias("_key"), *order_by)
+
+
+def _cut_points(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+) -> SortedValues | None:
+    """Evenly spaced positions from a sample of bounded size; None unless a key holds several."""
     row_count = rows.count()
     slices = min(MAX_SLICES, math.ceil(row_count / rows_per_slice(rows.sparkSession)))
     if slices < 2:
         return None
-    key = key_struct(keys)
-    position = F.struct(key.alias("_key"), *order_by)
-    cuts, heavy = _cut_points(rows.select(position.alias("position")), row_count, slices)
-    if heavy.size == 0:
-        return None
-    return rows.withColumn("_slice", F.when(heavy.contains(key), cuts.count_up_to(position)))
-
-
-def _cut_points(positions: DataFrame, row_count: int, slices: int) -> list[SortedValues]:
-    """Evenly spaced positions from a sample of bounded size, and the keys that hold several."""
     stride = min(SAMPLES_PER_SLICE, row_count // slices)
-    sample = positions.sample(stride * slices / row_count, seed=0)
-    ordered = F.sort_array(F.collect_list("position"))
-    cuts = sample.agg(F.filter(ordered, lambda _, index: index % stride == 0).alias("cuts"))
+    sample = rows.sample(stride * slices / row_count, seed=0)
+    ordered = F.sort_array(F.collect_list(_position(keys, order_by)))
+    spaced = sample.agg(F.filter(ordered, lambda _, index: index % stride == 0).alias("cuts"))
     repeats = F.filter("cuts", lambda cut, index: cut["_key"] == F.get("cuts", index - 1)["_key"])
-    return fetch_sorted_values(cuts.withColumn("heavy", F.array_distinct(repeats["_key"])))
+    cuts, heavy = fetch_sorted_values(spaced.withColumn("heavy", repeats["_key"]))
+    return cuts if heavy.size else None
 
 
 def _scan_slices(
-    sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], scans: Mapping[str, Scan]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    cuts: SortedValues,
+    scans: Mapping[str, Scan],
 ) -> DataFrame:
+    sliced = cut_apart = cuts.with_count_up_to(rows, _position(keys, order_by), "_slice")
+    if keys:
+        cut_keys = rows.sparkSession.range(1).select(F.explode(cuts.array["_key"]).alias("_key"))
+        cut_apart = sliced.join(F.broadcast(cut_keys), key_struct(keys) == F.col("_key"), "semi")
+
     slice_id = F.struct(*keys, "_slice")
     across = Window.partitionBy(*keys).orderBy("_slice")
     # About two rows per cut point at most, so `MAX_SLICES` bounds this window and its broadcast.
     carries = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*keys, "_slice")
+        cut_apart.groupBy(*keys, "_slice")
         .agg(*[scan.summary(F.struct(*order_by)).alias(name) for name, scan in scans.items()])
         .withColumns({name: scan.carry(F.col(name), across) for name, scan in scans.items()})
         .select(slice_id.alias("_slice_id"), F.struct(*scans).alias("_carry"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestrata.functions.identity import stable_fraction
-from salestrata.operators.skew import rows_per_slice
+from salestrata.operators.skew import rows_per_slice, spread_over_cores
 
 
 def top_per_key(
@@ -34,8 +34,7 @@ def number_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Copies are counted and then made again, rather than sorted in one task. A very large group is
     remade in pieces that are spread over the cluster.
     """
-    spark = rows.sparkSession
-    piece_size = rows_per_slice(spark)
+    piece_size = rows_per_slice(rows.sparkSession)
     others = [F.first(name).alias(name) for name in rows.columns if name not in keys]
     groups = rows.groupBy(*keys).agg(F.count("*").alias("_copies"), *others)
     copies, first = F.col("_copies"), F.col("_first")
@@ -44,7 +43,7 @@ def number_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     pieces = (
         groups.where(copies > piece_size)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(piece_size))))
-        .repartition(spark.sparkContext.defaultParallelism, *keys, "_first")
+        .transform(spread_over_cores, *keys, "_first")
     )
     numbers = F.sequence(first, F.least(first + (piece_size - 1), copies))
     return whole.unionByName(pieces).select(*rows.columns, F.explode(numbers).alias("copy_no"))

@@ -24,12 +24,23 @@ def is_small(rows: DataFrame) -> bool:
     """Whether the rows stay within `spark.sql.autoBroadcastJoinThreshold`, going by file sizes.
 
     This runs no job. Spark gives filters and groupings no credit for dropping rows, so a derived
-    result may turn out to be small only once it is materialized.
+    result may turn out to be small only once it is materialized. It does not see `explode` add
+    rows either, so materialize exploded rows before asking.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Store derived rows that will be measured or read again, unless their inputs are small."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def spread_over_cores(rows: DataFrame, *columns: str) -> DataFrame:
+    """Share out rows that take far more work than their size suggests, one partition per core."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
 def key_struct(keys: Sequence[str]) -> Column:
     """The keys as one value that is never null, so that null keys compare equal."""
     return F.struct(*keys) if keys else F.struct(F.lit(0).alias("everything"))

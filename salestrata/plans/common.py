@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salestrata.layers import customers, facts, silver
+from salestrata.layers import bronze, customers, dates, facts, silver
 from salestrata.sources.inputs import INPUT_SCHEMAS, input_path, read_checked, read_input
 from salestrata.sources.scratch import scratch_path
 from salestrata.sources.tables import Table, Warehouse
@@ -39,6 +39,12 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean(landed(spark, data_dir))
 
 
+def clean_with_delivery(spark: SparkSession, data_dir: str, load_time: datetime) -> DataFrame:
+    """The silver rows that a full refresh gives once the pending delivery has landed."""
+    delivered = bronze.stamp(delivery(spark, data_dir), load_time)
+    return silver.clean_with_delivery(landed(spark, data_dir), delivered)
+
+
 def unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows with missing prices left null, for plans that need no filled price."""
     return silver.clean_unfilled(landed(spark, data_dir))
@@ -63,5 +69,11 @@ def stored_silver(warehouse: Warehouse, data_dir: str) -> Table:
     return silver.rebuild(warehouse.table(silver.TABLE), landed(warehouse.spark, data_dir))
 
 
+def store_sales_tables(warehouse: Warehouse, data_dir: str) -> None:
+    """Store silver, the fact and the calendar as they stand before the pending delivery."""
+    fact = facts.rebuild(warehouse.table(facts.TABLE), stored_silver(warehouse, data_dir).read())
+    dates.rebuild(warehouse.table(dates.TABLE), fact.files())
+
+
 def stored_dimension(warehouse: Warehouse, data_dir: str) -> Table:
     return warehouse.table(customers.TABLE).replace(versions(warehouse.spark, data_dir))

@@ -1,35 +1,32 @@
-"""Plans of file upkeep. Each first stores its table the way that untended loads would leave it."""
+"""Plans of file upkeep. Each starts from its table as untended loads leave it, in small files."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestrata.functions.curves import z_value
+from salestrata.functions.times import time_literal
 from salestrata.layers import facts, silver, upkeep
-from salestrata.operators.layout import exact_rank_buckets
 from salestrata.plans import common
 from salestrata.reports import file_skipping
 from salestrata.sources.inputs import read_input
 from salestrata.sources.scratch import materialize
 from salestrata.sources.tables import Table
 
-_SMALL_FILES_PER_FINAL_FILE = 2
+# Sales that land later than this reach their date through a backfill, in files of their own.
+_TIMELY_DAYS = 7
 
 
 def fact_sales_optimize(
     spark: SparkSession, data_dir: str, *, target_file_bytes: int = upkeep.TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Compact and cluster the fact; per date, its totals afterwards and its files before and after."""
-    table = _fact_in_small_files(spark, data_dir)
-    before = upkeep.partition_files(table)
+    """Compact and cluster the fact; per date, its totals and its files before and after."""
+    table = _backfilled_fact(spark, data_dir)
+    before = upkeep.partition_files(table).withColumnRenamed("files", "files_before")
     upkeep.compact_partitions(table, target_file_bytes=target_file_bytes)
-    after = table.read().groupBy("sales_date").agg(
-        F.count("*").alias("row_count"),
-        *facts.sums(),
-        F.count_distinct("_metadata.file_name").cast("int").alias("files_after"),
-    )
-    return _by_date(after, before.withColumnRenamed("files", "files_before")).select(
+    files = F.count_distinct("_metadata.file_name").cast("int").alias("files_after")
+    after = table.read().groupBy("sales_date").agg(F.count("*").alias("row_count"), *facts.sums(), files)
+    return _by_date(after, before).select(
         "sales_date", "row_count", *facts.MEASURES, "files_before", "files_after"
     )
 
@@ -39,24 +36,20 @@ def compact_due_partitions(
     data_dir: str,
     *,
     load_time: datetime = common.LOAD_TIME,
-    loads: int = 3,
+    last_compaction: datetime = datetime(2024, 6, 17),
     min_new_files: int = 2,
 ) -> DataFrame:
     """Compact only the fact dates that loads have fragmented; per date, what was found and done.
 
-    The fact starts out compacted. The delivery's new sales then reach it in several loads, and a
-    date is due once it has gained `min_new_files`.
+    Every load since the last compaction, the pending delivery included, has left files in the
+    dates that it touched. A date is due once it has gained `min_new_files`.
     """
-    warehouse = common.new_warehouse(spark)
-    clean = common.stored_silver(warehouse, data_dir)
-    table = upkeep.compact_partitions(facts.rebuild(warehouse.table(facts.TABLE), clean.read()))
-
-    delivery, landed = common.delivery(spark, data_dir), common.landed(spark, data_dir)
-    silver.merge_delivery(clean, delivery, landed, load_time)
-    load_no = F.pmod(F.xxhash64("transaction_id"), loads)
-    for number in range(loads):
-        arrived = silver.rows_of_load(clean, load_time).where(load_no == number)
-        facts.add_sales(table, facts.sale_lines(arrived))
+    rows = materialize(_fact_with_loads(common.clean_with_delivery(spark, data_dir, load_time)))
+    is_recent = F.col("load") > time_literal(last_compaction)
+    table = common.new_warehouse(spark).table(facts.TABLE)
+    table.replace(facts.gathered_by_date(rows.where(~is_recent).drop("load")), partition_by="sales_date")
+    upkeep.compact_partitions(table)
+    table.append(_apart(rows.where(is_recent), F.col("load")))
 
     before = upkeep.partition_files(table)
     after = upkeep.partition_files(upkeep.compact_partitions(table, min_new_files))
@@ -70,7 +63,7 @@ def file_skipping_report(
     spark: SparkSession, data_dir: str, *, target_file_bytes: int = upkeep.TARGET_FILE_BYTES
 ) -> DataFrame:
     """Per dashboard request, the fact files and bytes to read before and after upkeep."""
-    table = _fact_in_small_files(spark, data_dir)
+    table = _backfilled_fact(spark, data_dir)
     before = file_skipping.file_ranges(table)
     upkeep.compact_partitions(table, target_file_bytes=target_file_bytes)
     layouts = {"before": before, "after": file_skipping.file_ranges(table)}
@@ -79,7 +72,7 @@ def file_skipping_report(
 
 def silver_optimize(spark: SparkSession, data_dir: str, *, files: int = 16) -> DataFrame:
     """Silver compacted and clustered by customer and product, with each row's `file_no`."""
-    small_files = max(files, spark.sparkContext.defaultParallelism) * _SMALL_FILES_PER_FINAL_FILE
+    small_files = 2 * max(files, spark.sparkContext.defaultParallelism)
     scattered = common.clean(spark, data_dir).repartition(small_files, "transaction_id")
     table = common.new_warehouse(spark).table(silver.TABLE).replace(scattered)
     return upkeep.with_file_numbers(upkeep.compact(table, files))
@@ -87,19 +80,25 @@ def silver_optimize(spark: SparkSession, data_dir: str, *, files: int = 16) -> D
 
 def silver_zorder_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean transaction's place on a Z-curve over the ranks of its customer and product."""
-    ids = upkeep.CLUSTER_COLUMNS
-    rows = materialize(common.unfilled(spark, data_dir).select("transaction_id", *ids))
-    customer, product = exact_rank_buckets(rows, ids)
-    bucketed = rows.withColumns({"customer_bucket": customer, "product_bucket": product})
-    return bucketed.withColumn("z_value", z_value(F.col("customer_bucket"), F.col("product_bucket")))
+    ids = common.unfilled(spark, data_dir).select("transaction_id", *upkeep.CLUSTER_COLUMNS)
+    return upkeep.with_z_values(materialize(ids))
 
 
-def _fact_in_small_files(spark: SparkSession, data_dir: str) -> Table:
-    share = F.pmod(F.xxhash64(*facts.GRAIN), _SMALL_FILES_PER_FINAL_FILE)
-    rows = common.fact(spark, data_dir).withColumn("share", share)
-    scattered = rows.hint("rebalance", "sales_date", "share").drop("share")
-    table = common.new_warehouse(spark).table(facts.TABLE)
-    return table.replace(scattered, partition_by="sales_date")
+def _backfilled_fact(spark: SparkSession, data_dir: str) -> Table:
+    is_late = F.datediff("load", "sales_date") > _TIMELY_DAYS
+    rows = _apart(_fact_with_loads(common.clean(spark, data_dir)), is_late)
+    return common.new_warehouse(spark).table(facts.TABLE).replace(rows, partition_by="sales_date")
+
+
+def _fact_with_loads(clean: DataFrame) -> DataFrame:
+    """The fact rows, each with the `load` that last changed it."""
+    lines = facts.sale_lines(clean, "ingestion_timestamp")
+    return lines.groupBy(*facts.GRAIN).agg(*facts.sums(), F.max("ingestion_timestamp").alias("load"))
+
+
+def _apart(rows: DataFrame, arrival: Column) -> DataFrame:
+    """Arrange fact rows so that those of one date that arrived apart are written apart."""
+    return rows.withColumn("load", arrival).hint("rebalance", "sales_date", "load").drop("load")
 
 
 def _by_date(left: DataFrame, right: DataFrame) -> DataFrame:

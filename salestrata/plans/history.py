@@ -44,6 +44,21 @@ def scd2_late_update_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return _shown(customer_updates.repair_history(table, common.updates(spark, data_dir)))
 
 
+def scd2_history_mend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension with its gaps, overlaps, wrong flags and needless versions put right."""
+    table = common.stored_dimension(common.new_warehouse(spark), data_dir)
+    return _shown(table.rewrite(customers.mended(table.read())))
+
+
+def dim_customer_inferred_members(
+    spark: SparkSession, data_dir: str, *, load_time: datetime = common.LOAD_TIME
+) -> DataFrame:
+    """The dimension with a version added for every buyer whom upstream has not announced."""
+    table = common.stored_dimension(common.new_warehouse(spark), data_dir)
+    sales = common.unfilled(spark, data_dir)
+    return _shown(table.append(customers.inferred_versions(sales, table.read(), load_time)))
+
+
 def scd2_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the merge: whether each customer's update would apply and, if not, why."""
     versions, updates = common.versions(spark, data_dir), common.updates(spark, data_dir)

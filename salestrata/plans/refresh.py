@@ -24,6 +24,18 @@ def bronze_to_gold_run(
     return nightly.table_totals(warehouse)
 
 
+def bronze_to_gold_incremental(
+    spark: SparkSession, data_dir: str, *, load_time: datetime = common.LOAD_TIME
+) -> DataFrame:
+    """Take the delivery and the update loads through a standing warehouse, and total each table."""
+    warehouse = _warehouse_with_bronze(spark, data_dir)
+    common.store_sales_tables(warehouse, data_dir)
+    common.stored_dimension(warehouse, data_dir)
+    delivery, updates = common.delivery(spark, data_dir), common.updates(spark, data_dir)
+    nightly.run_incremental_refresh(warehouse, delivery, updates, load_time)
+    return nightly.table_totals(warehouse)
+
+
 def bronze_to_gold_restart(
     spark: SparkSession, data_dir: str, *, load_time: datetime = common.LOAD_TIME
 ) -> DataFrame:

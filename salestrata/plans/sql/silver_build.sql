@@ -1,8 +1,3 @@
 SELECT sales.* REPLACE (coalesce(price, median_price) AS price)
 FROM {{stream_silver_clean}} AS sales
-LEFT JOIN (
-    SELECT product_id, list_sort(list(price))[(count(*) + 1) // 2] AS median_price
-    FROM landed_transactions
-    WHERE quantity > 0 AND isfinite(price)
-    GROUP BY product_id
-) AS medians ON sales.product_id = medians.product_id
+LEFT JOIN {{product_medians}} AS medians ON sales.product_id = medians.product_id

@@ -1,4 +1,4 @@
-"""Plans that build and refresh the facts and the calendar."""
+"""Plans that build and refresh the facts, the calendar and the product dimension."""
 
 from datetime import datetime
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestrata.functions.search import is_among
-from salestrata.layers import bronze, dates, facts, nightly, silver
+from salestrata.layers import bronze, dates, facts, nightly, products
 from salestrata.plans import common
+from salestrata.quality import cleaning
 
 
 def fact_sales_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,12 @@ def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.rebuild(table, common.unit_sales(spark, data_dir)).read()
 
 
+def dim_product_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the product dimension: when each product sold, and its usual and latest price."""
+    table = common.new_warehouse(spark).table(products.TABLE)
+    return table.replace(products.describe(common.landed(spark, data_dir))).read()
+
+
 def fact_sales_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a fact that points at the calendar and at the customer version of each sale."""
     keyed = facts.keyed_sales(common.clean(spark, data_dir), common.versions(spark, data_dir))
@@ -33,12 +40,9 @@ def fact_incremental_refresh(
 ) -> DataFrame:
     """The fact after replacing only the dates that the delivery touches, marked as `refreshed`."""
     warehouse = common.new_warehouse(spark)
-    clean = common.stored_silver(warehouse, data_dir).read()
-    fact = facts.rebuild(warehouse.table(facts.TABLE), clean)
-    dates.rebuild(warehouse.table(dates.TABLE), fact.files())
-
+    common.store_sales_tables(warehouse, data_dir)
     delivery, landed = common.delivery(spark, data_dir), common.landed(spark, data_dir)
-    touched = nightly.run_incremental_refresh(warehouse, delivery, landed, load_time)
+    touched = nightly.refresh_sales(warehouse, delivery, landed, load_time)
     refreshed = is_among(F.col("sales_date"), touched)
     return warehouse.table(facts.TABLE).read().withColumn("refreshed", refreshed)
 
@@ -48,5 +52,4 @@ def fact_restatement_diff(
 ) -> DataFrame:
     """The fact rows that a full refresh with the delivery would add or restate."""
     delivered = bronze.stamp(common.delivery(spark, data_dir), load_time)
-    refreshed = silver.clean_with_delivery(common.landed(spark, data_dir), delivered)
-    return facts.restatements(common.sales(spark, data_dir), facts.sale_lines(refreshed))
+    return cleaning.restatements(common.landed(spark, data_dir), delivered)

@@ -6,10 +6,15 @@ A statement reads the input tables by name. `{{name}}` stands for the result of
 import re
 from importlib.resources import files
 
+_FOLDER = files(__package__) / "sql"
 _PLACEHOLDER = re.compile(r"\{\{(\w+)}}")
 
 
+def has_statement(name: str) -> bool:
+    return (_FOLDER / f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
     """The complete SQL of `sql/<name>.sql`."""
-    text = files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     return _PLACEHOLDER.sub(lambda used: f"(\n{statement(used.group(1))})", text)

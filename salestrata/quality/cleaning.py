@@ -1,4 +1,4 @@
-"""Accounting for what cleaning drops and fills in."""
+"""Accounting for what cleaning drops, fills in and restates."""
 
 from functools import reduce
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salestrata.functions.money import finite, sale_value
 from salestrata.functions.times import parse_time
-from salestrata.layers import silver
+from salestrata.layers import facts, silver
 from salestrata.operators.joins import lookup
 from salestrata.operators.picking import number_copies
 
@@ -49,6 +49,39 @@ def filled_price_audit(bronze: DataFrame) -> DataFrame:
     )
 
 
+def restatements(earlier: DataFrame, delivered: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """The fact rows that a full refresh adds or restates, from earlier and delivered bronze rows.
+
+    A delivery never displaces an earlier sending. Each earlier row therefore carries its published
+    totals through the new cleaning, and one grouping yields both facts side by side.
+    """
+    old_medians = silver.product_medians(silver.price_counts(earlier))
+    valued = silver.with_median(silver.valid_rows(earlier), old_medians, F.col("price").isNull())
+    published = valued.select(
+        *earlier.columns,
+        F.col("quantity").alias("old_quantity"),
+        (F.col("quantity") * F.coalesce("price", "median")).alias("old_revenue"),
+    )
+    refreshed = silver.clean_with_delivery(published, delivered)
+    compared = facts.add_up(facts.sale_lines(refreshed, "old_quantity", "old_revenue"))
+
+    old_quantity, new_quantity = F.col("old_quantity"), F.col("total_quantity")
+    old_revenue, new_revenue = F.col("old_revenue"), F.col("total_revenue")
+    differs = (
+        ~old_quantity.eqNullSafe(new_quantity)
+        | (old_revenue.isNull() != new_revenue.isNull())
+        | ((old_revenue != new_revenue) & (F.abs(old_revenue - new_revenue) > tolerance))
+    )
+    return compared.where(differs).select(
+        *facts.GRAIN,
+        F.when(old_quantity.isNull(), "added").otherwise("restated").alias("change_kind"),
+        old_quantity,
+        new_quantity.alias("new_quantity"),
+        old_revenue,
+        new_revenue.alias("new_revenue"),
+    )
+
+
 def reconcile_layers(bronze: DataFrame, clean: DataFrame, fact: DataFrame) -> DataFrame:
     """Date by date, where the bronze rows went and what silver and the fact hold.
 

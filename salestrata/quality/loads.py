@@ -74,23 +74,22 @@ def delivery_gate(delivery: DataFrame, bronze: DataFrame, factor: float = 2) ->
 def repeated_transactions(bronze: DataFrame) -> DataFrame:
     """Every id that was sent more than once, with the columns on which its sendings disagree."""
     fields = [name for name in DELIVERY if name != "transaction_id"]
-    load = "ingestion_timestamp"
-    repeated = (
-        bronze.groupBy("transaction_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(load).alias("load_count"),
-            F.min(load).alias("first_load"),
-            F.max(load).alias("last_load"),
-        )
-        .where(F.col("row_count") > 1)
-    )
+    counts = bronze.groupBy("transaction_id").agg(F.count("*").alias("row_count"))
+    repeated = lookup(bronze, counts.where(F.col("row_count") > 1), ["transaction_id"], "inner")
 
     def name_if_differing(name: str) -> Column:
-        return F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name)
+        partly_null = F.count(name).between(1, F.count("*") - 1)
+        return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
-    variants = lookup(bronze.drop(load), repeated, ["transaction_id"], "inner").distinct()
-    return variants.groupBy(repeated.columns).agg(
+    # The rows of one id within one load are copies, so no load counts under two variants.
+    load = F.col("ingestion_timestamp")
+    variants = repeated.groupBy("transaction_id", "row_count", *fields).agg(
+        F.count_distinct(load).alias("loads"), F.min(load).alias("first"), F.max(load).alias("last")
+    )
+    return variants.groupBy("transaction_id", "row_count").agg(
+        F.sum("loads").alias("load_count"),
+        F.min("first").alias("first_load"),
+        F.max("last").alias("last_load"),
         F.count("*").alias("variant_count"),
         F.concat_ws(",", *map(name_if_differing, fields)).alias("differing_columns"),
     )

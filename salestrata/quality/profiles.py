@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestrata.functions.search import is_among
@@ -35,21 +35,24 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     """The values, null included, that at least `share` of the rows hold in columns of one type.
 
     A frequent-items sketch names at most 2 / `share` candidates per column, and a second pass
-    counts only those. The long tail of other values is never shuffled.
+    counts those exactly. The long tail of other values is counted as one, and so never shuffled.
     """
     candidates = rows.stat.freqItems(list(columns), share / 2).first()
-    cells = [
-        F.struct(
+
+    def cell(name: str, values: list) -> Column:
+        is_candidate = is_among(F.col(name), values)
+        return F.struct(
             F.lit(name).alias("column_name"),
-            F.col(name).alias("key_value"),
-            is_among(F.col(name), values).alias("is_candidate"),
+            is_candidate.alias("is_candidate"),
+            F.when(is_candidate, F.col(name)).alias("key_value"),
         )
-        for name, values in zip(columns, candidates, strict=True)
-    ]
+
+    all_rows = F.sum("row_estimate").over(Window.partitionBy("column_name"))
     return (
-        rows.select(F.inline(F.array(*cells)))
-        .where("is_candidate")
-        .groupBy("column_name", "key_value")
+        rows.select(F.inline(F.array(*map(cell, columns, candidates))))
+        .groupBy("column_name", "is_candidate", "key_value")
         .agg(F.count("*").alias("row_estimate"))
-        .where(F.try_divide("row_estimate", F.lit(rows.count())) >= share)
+        .withColumn("share", F.col("row_estimate") / all_rows)
+        .where(F.col("is_candidate") & (F.col("share") >= share))
+        .select("column_name", "key_value", "row_estimate")
     )

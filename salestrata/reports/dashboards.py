@@ -3,11 +3,14 @@
 A request names a range of dates, a customer and a product; null means no restriction.
 """
 
+from itertools import product, starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.layers import facts
 from salestrata.operators.joins import lookup
+from salestrata.sources.scratch import materialize
 
 
 def request_totals(fact: DataFrame, requests: DataFrame) -> DataFrame:
@@ -18,10 +21,8 @@ def request_totals(fact: DataFrame, requests: DataFrame) -> DataFrame:
     """
     wanted = requests.select("filter_id", "date_from", "date_to", _slice().alias("slice"))
     # A null id falls together with "no restriction", which is the only request that it can meet.
-    served = F.array_distinct(
-        F.array(*[_slice(customer, product) for customer in (True, False) for product in (True, False)])
-    )
-    series = (
+    served = F.array_distinct(F.array(*starmap(_slice, product((True, False), repeat=2))))
+    series = materialize(
         fact.withColumn("slice", F.explode(served))
         .groupBy("slice", "sales_date")
         .agg(F.count("*").alias("fact_rows"), *facts.sums())
@@ -29,36 +30,22 @@ def request_totals(fact: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("slice")
         .agg(F.collect_list(F.struct("sales_date", "fact_rows", *facts.MEASURES)).alias("days"))
     )
-    in_range = F.filter("days", lambda day: within_dates(day["sales_date"]))
+    day, start, end = F.col("sales_date"), F.col("date_from"), F.col("date_to")
+    is_wanted = (start.isNull() | (day >= start)) & (end.isNull() | (day <= end))
+    totals = [
+        F.sum(F.when(is_wanted, F.col(name))).alias(name) for name in ("fact_rows", *facts.MEASURES)
+    ]
     return (
         lookup(wanted, series, ["slice"])
-        .withColumn("days", in_range)
-        .select(
-            "filter_id",
-            F.coalesce(_sum("fact_rows", "bigint"), F.lit(0)).alias("fact_rows"),
-            F.coalesce(_sum("total_quantity", "bigint"), F.lit(0)).alias("total_quantity"),
-            _sum("total_revenue", "double").alias("total_revenue"),
-        )
+        .select("filter_id", start, end, F.inline_outer("days"))
+        .groupBy("filter_id")
+        .agg(*totals)
+        .fillna(0, ["fact_rows", "total_quantity"])
     )
 
 
-def within_dates(day: Column) -> Column:
-    """Whether a request's `date_from` and `date_to` admit the day. Only no dates admit null."""
-    start, end = F.col("date_from"), F.col("date_to")
-    return (start.isNull() | (day >= start)) & (end.isNull() | (day <= end))
-
-
 def _slice(by_customer: bool = True, by_product: bool = True) -> Column:
     return F.struct(
         F.when(F.lit(by_customer), F.col("customer_id")).alias("customer_id"),
         F.when(F.lit(by_product), F.col("product_id")).alias("product_id"),
     )
-
-
-def _sum(measure: str, kind: str) -> Column:
-    """The sum of a measure over `days`, skipping nulls, and null if there is nothing to sum."""
-    return F.aggregate(
-        F.col("days")[measure],
-        F.lit(None).cast(kind),
-        lambda so_far, value: F.coalesce(so_far + value, so_far, value),
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salestrata.functions.blocks import containing_blocks, covering_blocks, wildcard_block
 from salestrata.operators.joins import lookup
-from salestrata.operators.ordering import running_sum, scan_in_order
+from salestrata.operators.ordering import running_sum, scan_in_order, with_tie_breaker
 from salestrata.sources.scratch import materialize
 from salestrata.sources.tables import Table
 
@@ -46,7 +46,8 @@ def reading_costs(layouts: Mapping[str, DataFrame], requests: DataFrame) -> Data
         ),
     )
     files, questions = _on_meeting_keys(materialize(stacked.fillna(0, costs)), requests)
-    wanted_files = lookup(files, questions.select(_MEETING_KEYS).distinct(), _MEETING_KEYS, "inner")
+    asked = materialize(questions.select(_MEETING_KEYS).distinct())
+    wanted_files = lookup(files, asked, _MEETING_KEYS, "inner")
     sign = F.when(F.col("event") == _OPENS, 1).otherwise(-1)
     events = (
         wanted_files.select(*_MEETING_KEYS, F.inline(_product_edges()), *costs)
@@ -54,8 +55,9 @@ def reading_costs(layouts: Mapping[str, DataFrame], requests: DataFrame) -> Data
         .withColumns({name: F.coalesce(sign * F.col(name), F.lit(0)) for name in costs})
     )
     open_totals = {f"open_{name}": running_sum(F.col(name)) for name in costs}
+    order = ["product_id", "event", "tie"]
     return (
-        scan_in_order(events, _MEETING_KEYS, ["product_id", "event"], **open_totals)
+        scan_in_order(with_tie_breaker(events, "tie"), _MEETING_KEYS, order, **open_totals)
         .where(F.col("event") == _ASKS)
         .groupBy("filter_id")
         .agg(*[F.sum(f"open_{name}").alias(name) for name in costs])

@@ -1,6 +1,6 @@
 """Where customers live, move and spend, according to the dimension's history."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +15,28 @@ _SECONDS_PER_DAY = 86_400
 
 
 def headcount_by_month(versions: DataFrame, first_month: date, last_month: date) -> DataFrame:
-    """The customers per location at the start of each month in a range, each counted once."""
+    """The customers per location at the start of each month in a range, each counted once.
 
-    def month_of(time: Column) -> Column:
-        return F.trunc(time.cast("date"), "month")
+    One grouping by customer settles all months, so a version is not shuffled once per month.
+    """
+    if last_month < first_month:
+        raise ValueError(f"the range of months is reversed: {first_month} to {last_month}")
 
-    first = F.greatest(month_of(F.col("valid_from")), month_of(F.lit(first_month)))
-    last = F.least(month_of(F.col("valid_to")), month_of(F.lit(last_month)))
-    moment = F.col("month_start").cast("timestamp_ntz")
+    def standing(number: int) -> Column:
+        moment = datetime(number // 12, number % 12 + 1, 1)
+        start = F.when(customers.covers(moment), F.col("valid_from"))
+        return F.struct(
+            F.lit(moment.date()).alias("month_start"),
+            F.max_by("customer_location", start).alias("customer_location"),
+            (F.count(start) > 0).alias("is_covered"),
+        )
+
+    first, last = (month.year * 12 + month.month - 1 for month in (first_month, last_month))
     return (
-        versions.where(first <= last)
-        .withColumn("month_start", F.explode(F.sequence(first, last, F.expr("interval 1 month"))))
-        .where((F.col("valid_from") <= moment) & (moment < F.col("valid_to")))
-        .groupBy("month_start", "customer_id")
-        .agg(F.max_by("customer_location", "valid_from").alias("customer_location"))
+        versions.groupBy("customer_id")
+        .agg(F.array(*map(standing, range(first, last + 1))).alias("months"))
+        .select(F.inline("months"))
+        .where("is_covered")
         .groupBy("month_start", "customer_location")
         .agg(F.count("*").alias("customers"))
     )

@@ -26,7 +26,11 @@ class SharedPath:
         """The sorted names in this folder; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # One text crosses over from the JVM, rather than several calls' worth for every entry.
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listed = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listed.splitlines())
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

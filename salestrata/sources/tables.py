@@ -144,9 +144,16 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or failed writes. They may be removed while no job is running."""
-        live = {write.folder for write in self.writes}
-        present = SharedPath(self.spark, self._data).names()
-        return [f"{self._data}/{name}" for name in present if name not in live]
+        live = {write.folder: write.partitions for write in self.writes}
+        found = []
+        for folder in SharedPath(self.spark, self._data).names():
+            path = f"{self._data}/{folder}"
+            if folder not in live:
+                found.append(path)
+            elif self.partition_by:
+                replaced = set(self._partitions_in(path, self.partition_by)) - set(live[folder])
+                found.extend(f"{path}/{partition}" for partition in sorted(replaced))
+        return found
 
     def replace(
         self, rows: DataFrame, *, partition_by: str | None = None, marks: Marks | None = None
@@ -215,6 +222,10 @@ class Table:
             f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in values
         }
 
+    def _partitions_in(self, path: str, partition_by: str) -> list[str]:
+        names = SharedPath(self.spark, path).names()
+        return [name for name in names if name.startswith(f"{partition_by}=")]
+
     def _writes_keeping(self, keep: Callable[[str], bool]) -> list[Write]:
         narrowed = [
             replace(write, partitions=list(filter(keep, write.partitions))) for write in self.writes
@@ -239,8 +250,7 @@ class Table:
             spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
             with session_settings(rows.sparkSession, spread):
                 writer.partitionBy(partition_by).save(path)
-            names = SharedPath(self.spark, path).names()
-            partitions = [name for name in names if name.startswith(f"{partition_by}=")]
+            partitions = self._partitions_in(path, partition_by)
         else:
             writer.save(path)
         return Write(folder, partitions, dict(marks or {}), clustered)

@@ -1,6 +1,6 @@
 """Feeding a stored table through a streaming job, to backfill the job from history."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.functions.search import fetch_sorted_values
@@ -18,8 +18,7 @@ def replay(job: StreamingJob, rows: DataFrame, batches: int = 3) -> DataFrame:
     spark = rows.sparkSession
     root = SharedPath(spark, scratch_path(spark, "replay"))
     staged, inbox = root / "staged", root / "inbox"
-    numbered = rows.withColumn("instalment", _instalment(rows, batches))
-    numbered.write.partitionBy("instalment").parquet(str(staged))
+    _with_instalments(rows, batches).write.partitionBy("instalment").parquet(str(staged))
 
     present = staged.names()
     names = [f"instalment={number}" for number in range(batches)]
@@ -37,11 +36,11 @@ def replay(job: StreamingJob, rows: DataFrame, batches: int = 3) -> DataFrame:
     return job.result()
 
 
-def _instalment(rows: DataFrame, batches: int) -> Column:
+def _with_instalments(rows: DataFrame, batches: int) -> DataFrame:
     if batches == 1 or "ingestion_timestamp" not in rows.columns:
-        return F.pmod(F.xxhash64(*rows.columns), batches)
+        return rows.withColumn("instalment", F.pmod(F.xxhash64(*rows.columns), batches))
     loads = rows.select("ingestion_timestamp").distinct()
     shares = [step / batches for step in range(1, batches)]
     starts = F.percentile_approx("ingestion_timestamp", shares).alias("starts")
     (first_loads,) = fetch_sorted_values(loads.agg(starts))
-    return first_loads.count_up_to(F.col("ingestion_timestamp"))
+    return first_loads.with_count_up_to(rows, F.col("ingestion_timestamp"), "instalment")

@@ -102,15 +102,17 @@ class HourlyLocationTotals(_SalesTotals):
 class FactUpsert(_SalesTotals):
     """Keeps the date-partitioned sales fact up to date.
 
-    A sale without a price is valued at the median known when it arrives. Nearly every micro-batch
-    moves some median, and following that at once would rewrite most dates each time. Fact rows
-    instead remember their `priced_revenue` and `unpriced_quantity`, and `settle` revalues them in
-    the same rewrite that compacts the table. It runs every `settle_every` micro-batches.
+    Nearly every micro-batch moves some median, and following that at once would go through all
+    prices and rewrite most dates each time. A sale without a price is instead valued at its
+    product's last settled median, if any, and fact rows remember their `priced_revenue` and
+    `unpriced_quantity`. Every `settle_every` micro-batches, `settle` finds the medians anew and
+    revalues the rows in the same rewrite that compacts them.
     """
 
     name = "fact_upsert"
     TABLE = "fact_sales_live"
     PRICES_TABLE = "fact_upsert_price_counts"
+    MEDIANS_TABLE = "fact_upsert_medians"
 
     def __init__(self, warehouse: Warehouse, settle_every: int = 24):
         super().__init__(warehouse)
@@ -118,15 +120,17 @@ class FactUpsert(_SalesTotals):
 
     def add(self, new_sales: DataFrame, rows: DataFrame, batch: MicroBatch) -> None:
         prices = self.warehouse.table(self.PRICES_TABLE)
-        accumulate(prices, silver.price_counts(rows), ["product_id", "price"], batch)
-        fact = self.warehouse.table(self.TABLE)
+        if not batch.is_in(prices):
+            prices.append(silver.price_counts(rows), marks=batch.marks)
+        fact, medians = self.warehouse.table(self.TABLE), self.warehouse.table(self.MEDIANS_TABLE)
         if not batch.is_in(fact):
             lines = facts.sale_lines(
                 new_sales,
                 sale_value().alias("priced_revenue"),
                 F.when(F.col("price").isNull(), F.col("quantity")).alias("unpriced_quantity"),
             )
-            facts.add_sales(fact, _valued(lines, silver.product_medians(prices.read())), batch.marks)
+            valued = _valued(lines, medians.read()) if medians.exists() else lines
+            facts.add_sales(fact, valued, batch.marks)
         if (batch.number + 1) % self.settle_every == 0:
             self.settle()
 
@@ -136,7 +140,9 @@ class FactUpsert(_SalesTotals):
         settled = {"valued at price counts": str(prices.version)}
         if not fact.exists() or fact.has(settled):
             return
-        medians = materialize(silver.product_medians(prices.read()))
+        counts = prices.read().groupBy("product_id", "price").agg(*facts.sums(["occurrences"]))
+        table = self.warehouse.table(self.MEDIANS_TABLE)
+        medians = table.replace(silver.product_medians(counts)).read()
         estimated = fact.read().where(F.col("unpriced_quantity").isNotNull())
         revalued = _valued(estimated.withColumn("stored_revenue", F.col("total_revenue")), medians)
         outdated = revalued.where(~F.col("total_revenue").eqNullSafe(F.col("stored_revenue")))

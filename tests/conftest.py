@@ -5,7 +5,9 @@ import pytest
 
 from salestrata import Warehouse, build_session
 from salestrata.operators.skew import ROWS_PER_SLICE_SETTING
+from salestrata.schemas import ddl
 from salestrata.session import session_settings
+from tests.awkward_tables import as_arrow, awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -50,3 +52,31 @@ def any_size(request):
     """Run a test on the paths of small tables, and again on those of large ones."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def new_york_zone(spark):
+    """A session zone with daylight saving, which must not move any wall-clock time."""
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        yield
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Make a DataFrame from tuples and a schema in the form of `salestrata.schemas`."""
+    return lambda rows, schema: spark.createDataFrame(as_arrow(rows, schema), ddl(schema))
+
+
+@pytest.fixture(scope="session")
+def awkward() -> dict[str, list[tuple]]:
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
