@@ -70,7 +70,7 @@ def _merge_in_time_order(events: DataFrame, changes: DataFrame, key: str, time:
     merged = events.unionByName(materialize(changes), allowMissingColumns=True)
     # A change has no tie-breaker, and so comes before the events of its own moment.
     scanned = scan_in_order(merged, [key], [time, "_tie"], _last=last_known(F.col("_change")))
-    return scanned.select(*events.columns, "_last.version")
+    return scanned.where(F.col("_tie").isNotNull()).select(*events.columns, "_last.version")
 
 
 def _version_changes(versions: DataFrame, key: str) -> DataFrame:

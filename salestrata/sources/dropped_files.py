@@ -87,7 +87,7 @@ def decode_json_lines(files: DataFrame) -> DataFrame:
     """Decode every line of the JSON-lines files. Absent keys are null and unknown ones ignored.
 
     `from_json` overlooks whatever follows the first value. Each line is therefore parsed inside an
-    envelope whose closing seal, the line's own hash, is reached only if nothing follows.
+    array, followed by a seal that holds the line's hash and comes second only if nothing follows.
     """
     lines = (
         files.where(F.col("file_name").endswith(".jsonl"))
@@ -95,16 +95,15 @@ def decode_json_lines(files: DataFrame) -> DataFrame:
         .hint("rebalance")
     )
     seal = F.xxhash64("line")
-    envelope = F.concat(F.lit('{"records":['), "line", F.lit('],"seal":'), seal, F.lit("}"))
-    schema = f"records array<struct<{ddl(DELIVERY)}>>, seal bigint, corrupt string"
+    envelope = F.concat(F.lit('{"records":['), "line", F.lit(',{"product_id":'), seal, F.lit("}]}"))
+    schema = f"records array<struct<{ddl(DELIVERY)}>>, corrupt string"
     parsed = lines.withColumn("parsed", F.from_json(envelope, schema, _STRICT_JSON))
 
     record = F.get("parsed.records", 0)
     fits = (
         F.col("parsed.corrupt").isNull()
-        & F.col("parsed.seal").eqNullSafe(seal)
+        & F.get("parsed.records", 1)["product_id"].eqNullSafe(seal)
         & record["transaction_id"].isNotNull()
-        & (F.size("parsed.records") == 1)
     )
     return _outcome(parsed.withColumn("fits", fits), {name: record[name] for name in DELIVERY})
 

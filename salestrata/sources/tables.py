@@ -207,13 +207,13 @@ class Table:
         if not self.exists():
             raise FileNotFoundError(f"no table has been stored at {self.location}")
         folders = self.folders(writes)
-        if folders:
-            reader = reader.option("basePath", self._data)
+        if not folders:
+            return self.spark.read.schema(ddl(columns)).parquet()
         # By default Spark starts a task for every folder that it lists.
         cores = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with session_settings(self.spark, listing):
-            return reader.schema(ddl(columns)).load(folders).select(*columns)
+            return reader.schema(ddl(columns)).load(folders, basePath=self._data).select(*columns)
 
     def _partition_names(self, values: Collection[PartitionValue]) -> set[str]:
         if not self.partition_by:

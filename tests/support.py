@@ -1,14 +1,21 @@
-"""Comparing Spark results with the same results stated in SQL."""
+"""Helpers for comparing results, looking at plans and files, and making jobs fail."""
 
+import io
 import math
+from collections import Counter
+from collections.abc import Callable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salestrata.plans.statements import statement
+from salestrata.session import session_settings
 from salestrata.sources.inputs import INPUT_SCHEMAS, input_path
+from salestrata.sources.tables import Table, Warehouse, WriteEvent
 
 
 def run_statement(name: str, data_dir: Path | str) -> pa.Table:
@@ -34,6 +41,43 @@ def assert_same_rows(found, expected) -> None:
         assert len(one) == len(other) and all(map(_same_value, one, other)), f"{one} != {other}"
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, except that every task that computes some of them fails."""
+    return rows.where(F.assert_true(F.monotonically_increasing_id() < 0, "lost disk").isNull())
+
+
+def file_states(table: Table) -> set[tuple]:
+    """Path, size and time of change of every data file."""
+    return set(map(tuple, table.files().select("path", "length", "modificationTime").collect()))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of their last stage produces."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+def stopping_at(warehouse: Warehouse, is_due: Callable[[WriteEvent], bool]) -> Warehouse:
+    """The same warehouse, in which the first write that `is_due` ends the job."""
+
+    def listen(event: WriteEvent) -> None:
+        if is_due(event):
+            raise Stop
+
+    return Warehouse(warehouse.spark, warehouse.location, listen)
+
+
 def _tuples(rows) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.collect()
