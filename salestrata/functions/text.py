@@ -18,4 +18,4 @@ def matches_whole(text: Column, regex: str) -> Column:
 
 def non_empty_lines(text: Column) -> Column:
     """The lines of a text with LF or CRLF endings, without the endings and the empty lines."""
-    return F.array_remove(F.split(text, r"\r?\n"), "")
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")

@@ -19,7 +19,7 @@ from salestrata.functions.times import (
     time_literal,
 )
 from salestrata.layers.bronze import append_once, load_mark, stamp
-from salestrata.operators.joins import absent_from, lookup
+from salestrata.operators.joins import absent_from, lookup, stack
 from salestrata.operators.medians import lower_median, value_counts
 from salestrata.operators.picking import first_per_key
 from salestrata.schemas import DELIVERY, conform
@@ -94,9 +94,9 @@ def clean(bronze: DataFrame, arrival_order: Sequence[str] = ("ingestion_timestam
 
 
 def clean_with_delivery(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Clean two parts of bronze. The delivered rows rank last even if an earlier clock ran ahead."""
-    rows = earlier.withColumn("is_new", F.lit(False))
-    rows = rows.unionByName(delivered.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    """Clean two parts of bronze. Delivered rows rank last, even if an earlier clock ran ahead."""
+    parts = {False: earlier, True: delivered}
+    rows = stack(part.withColumn("is_new", F.lit(is_new)) for is_new, part in parts.items())
     return clean(rows, arrival_order=["is_new", "ingestion_timestamp"]).drop("is_new")
 
 

@@ -10,11 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.functions.blocks import bit_length, containing_blocks, covering_blocks
-from salestrata.operators.joins import lookup
+from salestrata.operators.blocks import Blocks, bit_length
+from salestrata.operators.joins import lookup, stack
 from salestrata.operators.ordering import last_known, row_number, scan_in_order, with_tie_breaker
 from salestrata.operators.picking import top_per_key
-from salestrata.operators.skew import spread_over_cores
 from salestrata.sources.scratch import materialize
 
 # The longest history that an event searches as an array.
@@ -32,42 +31,37 @@ def join_in_force(
     version = F.struct("valid_from", "valid_to", *columns).alias("version")
     versions = versions.where(F.col("valid_from") < F.col("valid_to")).select(key, version)
     histories = materialize(_histories(versions, key))
-    found = [F.col("version")[name].alias(name) for name in columns]
+    long_keys = histories.where("is_long").select(key)
 
     moment = F.col(time)
     covering = F.filter("history", lambda v: (v["valid_from"] <= moment) & (moment < v["valid_to"]))
-    searched = lookup(events, histories, [key]).select(
-        *events.columns, "is_long", F.array_max(covering).alias("version")
-    )
-    long_keys = histories.where("is_long").select(key)
-    if long_keys.isEmpty():
-        return searched.select(*events.columns, *found)
-
-    searched = with_tie_breaker(searched, "_tie")
-    is_long = F.col("is_long").eqNullSafe(True)
-    merged = _merge_in_time_order(
-        searched.where(is_long).drop("version"),
-        _version_changes(lookup(versions, long_keys, [key], "inner"), key),
-        key,
-        time,
+    found = (
+        lookup(events, histories, [key])
+        .where(~F.col("is_long").eqNullSafe(True))
+        .select(*events.columns, F.get(covering, 0).alias("version"))
     )
-    return searched.where(~is_long).unionByName(merged).select(*events.columns, *found)
+    if not long_keys.isEmpty():
+        changes = _version_changes(lookup(versions, long_keys, [key], "inner"), key)
+        merged = _merge_in_time_order(lookup(events, long_keys, [key], "inner"), changes, key, time)
+        found = found.unionByName(merged)
+    return found.select(*events.columns, *[F.col("version")[name].alias(name) for name in columns])
 
 
 def _histories(versions: DataFrame, key: str) -> DataFrame:
-    """Per key, its whole `history` as an array, or else the finding that it `is_long`."""
+    """Per key, its whole `history` as an array, newest first, or the finding that it `is_long`."""
     is_long = F.count("*") > SHORT_HISTORY
+    history = F.when(~is_long, F.sort_array(F.collect_list("version"), asc=False))
     return (
-        top_per_key(versions, [key], ["version"], SHORT_HISTORY + 1, "number")
+        top_per_key(versions, [key], ["version.valid_from"], SHORT_HISTORY + 1, "number")
         .groupBy(key)
-        .agg(is_long.alias("is_long"), F.when(~is_long, F.collect_list("version")).alias("history"))
+        .agg(is_long.alias("is_long"), history.alias("history"))
     )
 
 
 def _merge_in_time_order(events: DataFrame, changes: DataFrame, key: str, time: str) -> DataFrame:
     """Add `version` by carrying the latest change forward along each key's events."""
     changes = changes.select(key, F.col("since").alias(time), F.struct("version").alias("_change"))
-    merged = events.unionByName(materialize(changes), allowMissingColumns=True)
+    merged = stack([with_tie_breaker(events, "_tie"), materialize(changes)])
     # A change has no tie-breaker, and so comes before the events of its own moment.
     scanned = scan_in_order(merged, [key], [time, "_tie"], _last=last_known(F.col("_change")))
     return scanned.where(F.col("_tie").isNotNull()).select(*events.columns, "_last.version")
@@ -77,7 +71,7 @@ def _version_changes(versions: DataFrame, key: str) -> DataFrame:
     """For each time `since` which a key's versions start or end, the `version` then in force.
 
     A key's starts and ends are numbered in time order, so that each version covers a range of
-    numbers. Ranges and numbers then meet on `blocks`, which makes deep overlaps cost little more
+    numbers. Ranges and numbers then meet on `Blocks`, which makes deep overlaps cost little more
     than none. `version` is null during a gap.
     """
     versions = versions.select(key, "version.valid_from", "version")
@@ -85,23 +79,20 @@ def _version_changes(versions: DataFrame, key: str) -> DataFrame:
     stored = with_tie_breaker(versions.select(key, "valid_from", bounds), "_tie")
     numbered = materialize(scan_in_order(stored, [key], ["since", "_tie"], number=row_number()))
     number, start, end = F.col("number"), F.col("start"), F.col("end")
+    ranges = numbered.groupBy(key, "valid_from").agg(
+        F.min(number).alias("start"), F.max(number).alias("end")
+    )
+    moments = numbered.groupBy(key, "since").agg(F.max(number).alias("number"))
+
+    blocks = Blocks("block")
     winners = materialize(
-        numbered.groupBy(key, "valid_from")
-        .agg(F.min(number).alias("start"), F.max(number).alias("end"))
-        .transform(spread_over_cores, key, "valid_from")
-        .withColumn("block", F.explode(covering_blocks(start, end - 1, bit_length(end - start))))
-        .groupBy(key, "block.level", "block.index")
+        blocks.covering(ranges, start, end - 1, bit_length(end - start))
+        .groupBy(key, *blocks.keys)
         .agg(F.max("valid_from").alias("valid_from"))
     )
     # Numbers start at 1, so a covering block is never larger than any number in it.
-    blocks = (
-        numbered.groupBy(key, "since")
-        .agg(F.max(number).alias("number"))
-        .transform(spread_over_cores, key, "since")
-        .select(key, "since", F.inline(containing_blocks(number, bit_length(number))))
-    )
     in_force = (
-        lookup(blocks, winners, [key, "level", "index"])
+        lookup(blocks.containing(moments, number, bit_length(number)), winners, [key, *blocks.keys])
         .groupBy(key, "since")
         .agg(F.max("valid_from").alias("valid_from"))
     )

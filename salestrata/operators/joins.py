@@ -1,8 +1,8 @@
 """Joins that neither broadcast a large side nor send a heavy key to one task."""
 
 import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,11 @@ def all_present(columns: Sequence[str]) -> Column:
     return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
 
 
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the parts, with nulls in the columns that a part lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -35,7 +40,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if how == "left" and mostly_null_keys:
         joined = _salted_join(rows.where(all_present(keys)), table, keys, how)
-        return joined.unionByName(rows.where(~all_present(keys)), allowMissingColumns=True)
+        return stack([joined, rows.where(~all_present(keys))])
     return _salted_join(rows, table, keys, how)
 
 

@@ -1,14 +1,12 @@
 """Accounting for what cleaning drops, fills in and restates."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.functions.money import finite, sale_value
 from salestrata.functions.times import parse_time
 from salestrata.layers import facts, silver
-from salestrata.operators.joins import lookup
+from salestrata.operators.joins import lookup, stack
 from salestrata.operators.picking import number_copies
 
 QUARANTINE_TABLE = "silver_quarantine"
@@ -109,7 +107,7 @@ def reconcile_layers(bronze: DataFrame, clean: DataFrame, fact: DataFrame) -> Da
             F.sum("total_revenue").alias("fact_revenue"),
         ),
     ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), measurements)
+    stacked = stack(measurements)
     return stacked.groupBy("sales_date").agg(
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stacked.columns[1:]]
     )

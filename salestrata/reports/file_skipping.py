@@ -1,26 +1,26 @@
 """What dashboard requests cost in files and bytes, to judge whether file upkeep pays."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.functions.blocks import containing_blocks, covering_blocks, wildcard_block
-from salestrata.operators.joins import lookup
+from salestrata.operators.blocks import Blocks
+from salestrata.operators.joins import lookup, stack
 from salestrata.operators.ordering import running_sum, scan_in_order, with_tie_breaker
+from salestrata.operators.skew import spread_over_cores
 from salestrata.sources.scratch import materialize
 from salestrata.sources.tables import Table
 
+_DAYS, _CUSTOMERS = Blocks("day"), Blocks("customer")
 _OPENS, _ASKS, _CLOSES = range(3)
-_MEETING_KEYS = ["day_block", "customer_block"]
 
 
 def file_ranges(fact: Table) -> DataFrame:
-    """Per file of the stored fact: its date, its size, and the id ranges by which readers skip it."""
+    """Per file of the stored fact: its date, its size and the id ranges by which it is skipped."""
     return (
         fact.read()
-        .groupBy("_metadata.file_path", F.col("_metadata.file_size").alias("bytes"), "sales_date")
+        .groupBy("_metadata.file_name", F.col("_metadata.file_size").alias("bytes"), "sales_date")
         .agg(
             F.min("customer_id").alias("least_customer"),
             F.max("customer_id").alias("greatest_customer"),
@@ -34,65 +34,59 @@ def reading_costs(layouts: Mapping[str, DataFrame], requests: DataFrame) -> Data
     """Per request, `files_<layout>` and `bytes_<layout>` that it cannot skip in each layout.
 
     A layout is given by its `file_ranges`. Requests and files both grow with the data, so they are
-    never paired. They meet on blocks of days and of customers, and within these a sweep along the
-    product ids keeps a running total of the files whose product range is open.
+    never paired. They meet in cells, each a block of days and a block of customers. Within a cell,
+    a sweep along the product ids keeps a running total of the files whose product range is open.
     """
     costs = [f"{measure}_{name}" for name in layouts for measure in ("files", "bytes")]
-    stacked = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True),
-        (
-            ranges.withColumns({f"files_{name}": F.lit(1), f"bytes_{name}": F.col("bytes")})
-            for name, ranges in layouts.items()
-        ),
+    all_files = stack(
+        ranges.withColumns({f"files_{name}": F.lit(1), f"bytes_{name}": F.col("bytes")})
+        for name, ranges in layouts.items()
     )
-    files, questions = _on_meeting_keys(materialize(stacked.fillna(0, costs)), requests)
-    asked = materialize(questions.select(_MEETING_KEYS).distinct())
-    wanted_files = lookup(files, asked, _MEETING_KEYS, "inner")
+    files, questions = _in_cells(materialize(all_files), spread_over_cores(requests, "filter_id"))
+    shared = materialize(files.select("cell").distinct().intersect(questions.select("cell").distinct()))
+
+    def in_shared_cells(rows: DataFrame) -> DataFrame:
+        return lookup(rows, shared, ["cell"], "inner")
+
+    edges = in_shared_cells(files).select("cell", F.inline(_product_edges()), *costs)
+    asks = in_shared_cells(questions).select("cell", "product_id", "filter_id")
+    events = with_tie_breaker(stack([edges, asks.withColumn("event", F.lit(_ASKS))]), "tie")
     sign = F.when(F.col("event") == _OPENS, 1).otherwise(-1)
-    events = (
-        wanted_files.select(*_MEETING_KEYS, F.inline(_product_edges()), *costs)
-        .unionByName(questions.withColumn("event", F.lit(_ASKS)), allowMissingColumns=True)
-        .withColumns({name: F.coalesce(sign * F.col(name), F.lit(0)) for name in costs})
-    )
-    open_totals = {f"open_{name}": running_sum(F.col(name)) for name in costs}
-    order = ["product_id", "event", "tie"]
-    return (
-        scan_in_order(with_tie_breaker(events, "tie"), _MEETING_KEYS, order, **open_totals)
+    open_totals = {f"open_{name}": running_sum(sign * F.zeroifnull(name)) for name in costs}
+    answers = (
+        scan_in_order(events, ["cell"], ["product_id", "event", "tie"], **open_totals)
         .where(F.col("event") == _ASKS)
         .groupBy("filter_id")
         .agg(*[F.sum(f"open_{name}").alias(name) for name in costs])
     )
+    return requests.select("filter_id").join(answers, "filter_id", "left").fillna(0, costs)
+
 
+def _in_cells(files: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a `cell`, such that they share just one if date and customer admit the file.
 
-def _on_meeting_keys(files: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Key both sides so that they share exactly one key if date and customer admit the file."""
+    On each axis, a request without a restriction and one copy of every file stay without a block.
+    """
     day = F.unix_date("sales_date")
     extent = files.agg(F.min(day), F.max(day), F.min("least_customer"), F.max("greatest_customer"))
     first_day, last_day, least_id, greatest_id = (bound or 0 for bound in extent.first())
     day_levels = F.lit((last_day - first_day + 1).bit_length())
     id_levels = F.lit(min(64, (greatest_id - least_id + 1).bit_length()))
-    anything = F.array(wildcard_block())
 
-    def keyed(rows: DataFrame, days: Column, customers: Column) -> DataFrame:
-        by_day = rows.withColumn("day_block", F.explode_outer(days))
-        return by_day.withColumn("customer_block", F.explode(customers))
+    least, greatest = F.col("least_customer"), F.col("greatest_customer")
+    files = stack([files, _DAYS.containing(files.where(day.isNotNull()), day, day_levels)])
+    files = stack([files, _CUSTOMERS.covering(files, least, greatest, id_levels)])
 
-    held = covering_blocks(F.col("least_customer"), F.col("greatest_customer"), id_levels)
-    wanted_days = covering_blocks(
-        F.greatest(F.unix_date("date_from"), F.lit(first_day)),
-        F.least(F.unix_date("date_to"), F.lit(last_day)),
-        day_levels,
-    )
-    customer = F.col("customer_id")
-    questions = keyed(
-        requests,
-        F.when(F.coalesce("date_from", "date_to").isNull(), anything).otherwise(wanted_days),
-        F.when(customer.isNull(), anything).otherwise(containing_blocks(customer, id_levels)),
-    )
-    return (
-        keyed(files, F.concat(containing_blocks(day, day_levels), anything), F.concat(held, anything)),
-        questions.select("filter_id", *_MEETING_KEYS, "product_id"),
-    )
+    any_day, customer = F.coalesce("date_from", "date_to").isNull(), F.col("customer_id")
+    start = F.greatest(F.unix_date("date_from"), F.lit(first_day))
+    end = F.least(F.unix_date("date_to"), F.lit(last_day))
+    by_day = _DAYS.covering(requests.where(~any_day), start, end, day_levels)
+    requests = stack([requests.where(any_day), by_day])
+    by_customer = _CUSTOMERS.containing(requests.where(customer.isNotNull()), customer, id_levels)
+    requests = stack([requests.where(customer.isNull()), by_customer])
+
+    cell = F.struct(*_DAYS.keys, *_CUSTOMERS.keys)
+    return files.withColumn("cell", cell), requests.withColumn("cell", cell)
 
 
 def _product_edges() -> Column:

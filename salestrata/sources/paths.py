@@ -35,13 +35,6 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> SharedPath:
-        """Make a new, uniquely named folder in this one that is removed when Spark exits."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
-        self._files.deleteOnExit(folder._path)
-        return folder
-
     def move_to(self, target: SharedPath) -> None:
         """Rename to a path that does not exist yet."""
         if self._files.exists(target._path):
@@ -59,3 +52,19 @@ class SharedPath:
         with closing(self._files.create(draft._path, False)) as stream:
             stream.write(text.encode())
         draft.move_to(self)
+
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder, removed when Spark exits at the latest.
+
+    It is the only kind of path that this library ever removes.
+    """
+
+    def __init__(self, parent: SharedPath, prefix: str):
+        super().__init__(parent._spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

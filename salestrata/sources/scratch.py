@@ -2,18 +2,25 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from salestrata.sources.paths import SharedPath
+from salestrata.sources.paths import SharedPath, TemporaryFolder
+
+_step_folder: ContextVar[SharedPath | None] = ContextVar("step_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path below the folder named in `spark.checkpoint.dir`, gone when Spark exits."""
-    return f"{_run_folder(spark.sparkContext, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    """An unused path below the folder named in `spark.checkpoint.dir`.
+
+    It is gone when the enclosing `scratch_scope` ends, or else when Spark exits.
+    """
+    return f"{_current_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -28,6 +35,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate results of a `with` block that stores its outcome in tables."""
+    folder = TemporaryFolder(_current_folder(spark), "step")
+    token = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
+        folder.remove()
+
+
+def _current_folder(spark: SparkSession) -> SharedPath:
+    return _step_folder.get() or _run_folder(spark, _shared_folder(spark))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -40,5 +63,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _run_folder(context: SparkContext, shared_folder: str) -> str:
-    return str(SharedPath(SparkSession(context), shared_folder).make_temporary_folder("salestrata"))
+def _run_folder(spark: SparkSession, shared_folder: str) -> TemporaryFolder:
+    return TemporaryFolder(SharedPath(spark, shared_folder), "salestrata")

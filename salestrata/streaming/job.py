@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from salestrata.schemas import Schema, ddl
+from salestrata.sources.scratch import scratch_scope
 from salestrata.sources.tables import Marks, Table, Warehouse
 
 
@@ -75,10 +76,12 @@ class StreamingJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(
-                lambda rows, number: self.apply(rows, MicroBatch(self.name, number))
-            )
+            .writeStream.foreachBatch(self._take_batch)
             .option("checkpointLocation", f"{self.warehouse.location}/checkpoints/{self.name}")
             .trigger(**trigger)
             .start()
         )
+
+    def _take_batch(self, rows: DataFrame, number: int) -> None:
+        with scratch_scope(self.warehouse.spark):
+            self.apply(rows, MicroBatch(self.name, number))

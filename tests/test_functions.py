@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from salestrata.functions import blocks, curves, identity, money, search, times
+from salestrata.functions import curves, identity, money, search, times
 from tests.awkward_tables import UNREADABLE_TIMES
 
 
@@ -72,19 +72,6 @@ def test_values_round_after_an_exact_multiplication(evaluate):
     assert values == [0.44, -0.44, 3e300]
 
 
-def test_a_range_and_a_number_share_one_block_just_if_it_lies_inside(frame):
-    bounds = [(low, high) for low in range(-9, 10) for high in range(-9, 10)]
-    low, high, levels = F.col("low"), F.col("high"), F.lit(5)
-    rows = frame(bounds, {"low": "bigint", "high": "bigint"}).select(
-        low, high, blocks.covering_blocks(low, high, levels), blocks.containing_blocks(low, levels)
-    )
-    found = rows.collect()
-    containing = {row.low: set(row[3]) for row in found}
-    for row in found:
-        for number, own in containing.items():
-            assert len(own & set(row[2])) == (row.low <= number <= row.high)
-
-
 @pytest.fixture(scope="module")
 def grid(spark):
     cells = spark.range(curves.BUCKETS**2)

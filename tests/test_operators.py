@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salestrata.operators import ordering
+from salestrata.operators.blocks import Blocks
 from salestrata.operators.intervals import SHORT_HISTORY, join_in_force
 from salestrata.operators.joins import absent_from, lookup
 from salestrata.operators.medians import lower_median, value_counts
@@ -148,6 +149,21 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_split(spark):
         stable_sample(spark.range(1), ["id"], 10, seed=42)
 
 
+@pytest.mark.parametrize(
+    "numbers, levels", [(range(-9, 10), 5), ([-(2**63), 1 - 2**63, -1, 0, 2**63 - 2, 2**63 - 1], 64)]
+)
+def test_a_range_and_a_number_share_one_block_just_if_it_lies_inside(frame, numbers, levels):
+    bounds = [(low, high) for low in numbers for high in numbers]
+    ranges = frame(bounds, {"low": "bigint", "high": "bigint"})
+    points = frame([(number,) for number in numbers], {"number": "bigint"})
+    blocks = Blocks("axis")
+    met = blocks.covering(ranges, F.col("low"), F.col("high"), F.lit(levels)).join(
+        blocks.containing(points, F.col("number"), F.lit(levels)), blocks.keys
+    )
+    inside = [(low, high, each) for low, high in bounds for each in numbers if low <= each <= high]
+    assert_same_rows(met.select("low", "high", "number"), inside)
+
+
 def test_the_version_in_force_is_the_covering_one_that_started_last(frame):
     draw = random.Random(3)
 

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from salestrata.schemas import SchemaMismatch
 from salestrata.sources.csv_export import csv_export
 from salestrata.sources.inputs import read_checked
-from salestrata.sources.scratch import materialize
+from salestrata.sources.scratch import materialize, scratch_scope
 from salestrata.sources.tables import ConcurrentWrite
 from tests.awkward_tables import LOCATIONS
 from tests.support import Stop, assert_same_rows, failing, file_states, stopping_at
@@ -131,6 +131,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(urlparse(shared).path in path for path in stored.inputFiles())
 
 
+def test_a_scope_discards_its_own_intermediate_results_and_no_others(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner_files = materialize(outer).inputFiles()
+    assert inner_files and not any(Path(urlparse(path).path).exists() for path in inner_files)
+    assert outer.count() == 3
+
+
 def test_every_text_survives_a_csv_export(spark, frame, tmp_path):
     texts = [*LOCATIONS, "\x00", "﻿marked", "\\N", '"', ",", "\n", "text", "\\\""]
     rows = [(text, text) for text in texts]
