@@ -101,7 +101,7 @@ def mended(versions: DataFrame) -> DataFrame:
 
     A version that repeats the location before it is folded into that one.
     """
-    return versions_from_sightings(versions.select("customer_id", "customer_location", "valid_from"))
+    return versions_from_sightings(versions.drop("valid_to", "is_current"))
 
 
 def current_locations(versions: DataFrame) -> DataFrame:

@@ -63,10 +63,14 @@ def gathered_by_date(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "sales_date")
 
 
+def store(table: Table, fact: DataFrame, marks: Marks | None = None) -> Table:
+    """Replace the stored fact by these rows, leaving no earlier date behind."""
+    return table.replace(gathered_by_date(fact), partition_by="sales_date", marks=marks)
+
+
 def rebuild(table: Table, silver: DataFrame, marks: Marks | None = None) -> Table:
-    """Replace the stored fact, leaving no earlier date behind."""
-    rows = gathered_by_date(daily_sales(silver))
-    return table.replace(rows, partition_by="sales_date", marks=marks)
+    """Replace the stored fact by that of a silver table."""
+    return store(table, daily_sales(silver), marks)
 
 
 def refresh_dates(table: Table, silver: DataFrame, dates: Collection[date | None]) -> Table:
@@ -84,12 +88,12 @@ def add_sales(table: Table, lines: DataFrame, marks: Marks | None = None) -> Tab
     rewritten. Adding the same lines twice counts them twice; use `marks` to guard against that.
     """
     if not table.exists():
-        rows = gathered_by_date(add_up(lines))
-        return table.replace(rows, partition_by="sales_date", marks=marks)
+        return store(table, add_up(lines), marks)
     additions = materialize(add_up(lines))
     stored = table.read_partitions(sales_dates(additions))
     key = F.struct(*GRAIN).alias("key")
-    changed = sales_dates(stored.select("sales_date", key).join(additions.select(key), "key", "semi"))
+    matched = stored.select("sales_date", key).join(additions.select(key), "key", "semi")
+    changed = sales_dates(matched)
     rows = add_up(stored.where(is_among(F.col("sales_date"), changed)).unionByName(additions))
     return table.rewrite(gathered_by_date(rows), partitions=changed, marks=marks)
 

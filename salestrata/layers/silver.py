@@ -50,7 +50,7 @@ def product_medians(counts: DataFrame) -> DataFrame:
 
 
 def estimated_medians(bronze: DataFrame, accuracy: int = 20_000) -> DataFrame:
-    """Each product's median from one sketch; among n prices it is at most n / `accuracy` ranks off."""
+    """Each product's median from a sketch; of n prices it is at most n / `accuracy` ranks off."""
     return (
         valid_rows(bronze)
         .groupBy("product_id")

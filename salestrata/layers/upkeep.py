@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salestrata.functions.curves import z_value
 from salestrata.operators import layout
+from salestrata.operators.joins import join_null_safe
 from salestrata.sources.tables import Marks, PartitionValue, Table
 
 CLUSTER_COLUMNS = ("customer_id", "product_id")
@@ -80,6 +81,20 @@ def compact_partitions(
     return table.rewrite(arranged, partitions=files_wanted, marks=marks, clustered=True)
 
 
+def compact_and_report(
+    table: Table, min_new_files: int = 1, target_file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Run `compact_partitions`; per partition, whether it was due and its files then and now."""
+
+    def measured(moment: str) -> DataFrame:
+        names = {"files": f"files_{moment}", "bytes": f"bytes_{moment}"}
+        return partition_files(table).withColumnsRenamed(names)
+
+    before = measured("before").withColumn("compacted", F.col("new_files") >= min_new_files)
+    compact_partitions(table, min_new_files, target_file_bytes)
+    return join_null_safe(before, measured("after").drop("new_files"), table.partition_by)
+
+
 def with_z_values(rows: DataFrame) -> DataFrame:
     """Add exact rank buckets of customer and product to stored rows, and their Z-curve position."""
     names = {"customer_id": "customer_bucket", "product_id": "product_bucket"}

@@ -72,7 +72,7 @@ def _fit_effects(training: DataFrame, medians: DataFrame) -> list[tuple[list[str
     """Tables of a logarithmic `effect`, each with the columns by which it is looked up."""
     deviation = F.log("price") - F.log("median")
     cells = materialize(
-        lookup(training.select("product_id", "week", "lot", "price"), medians, ["product_id"], "inner")
+        lookup(training, medians, ["product_id"], "inner")
         .where(F.abs(deviation) < math.log(_PLAUSIBLE_FACTOR))
         .groupBy("product_id", "week", "lot")
         .agg(F.count("*").alias("sales"), F.sum(_whole(deviation * _MILLIONTHS)).alias("residual"))

@@ -21,6 +21,12 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which null matches null, for two summaries with a row per key."""
+    other = right.withColumnRenamed(key, "_other")
+    return left.join(other, F.col(key).eqNullSafe(F.col("_other"))).drop("_other")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

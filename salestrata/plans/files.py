@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salestrata.functions.times import time_literal
 from salestrata.layers import facts, silver, upkeep
+from salestrata.operators.joins import join_null_safe
 from salestrata.plans import common
 from salestrata.reports import file_skipping
 from salestrata.sources.inputs import read_input
@@ -22,12 +23,10 @@ def fact_sales_optimize(
 ) -> DataFrame:
     """Compact and cluster the fact; per date, its totals and its files before and after."""
     table = _backfilled_fact(spark, data_dir)
-    before = upkeep.partition_files(table).withColumnRenamed("files", "files_before")
-    upkeep.compact_partitions(table, target_file_bytes=target_file_bytes)
-    files = F.count_distinct("_metadata.file_name").cast("int").alias("files_after")
-    after = table.read().groupBy("sales_date").agg(F.count("*").alias("row_count"), *facts.sums(), files)
-    return _by_date(after, before).select(
-        "sales_date", "row_count", *facts.MEASURES, "files_before", "files_after"
+    report = upkeep.compact_and_report(table, target_file_bytes=target_file_bytes)
+    totals = table.read().groupBy("sales_date").agg(F.count("*").alias("row_count"), *facts.sums())
+    return join_null_safe(totals, report, "sales_date").select(
+        *totals.columns, "files_before", "files_after"
     )
 
 
@@ -47,16 +46,9 @@ def compact_due_partitions(
     rows = materialize(_fact_with_loads(common.clean_with_delivery(spark, data_dir, load_time)))
     is_recent = F.col("load") > time_literal(last_compaction)
     table = common.new_warehouse(spark).table(facts.TABLE)
-    table.replace(facts.gathered_by_date(rows.where(~is_recent).drop("load")), partition_by="sales_date")
-    upkeep.compact_partitions(table)
+    upkeep.compact_partitions(facts.store(table, rows.where(~is_recent).drop("load")))
     table.append(_apart(rows.where(is_recent), F.col("load")))
-
-    before = upkeep.partition_files(table)
-    after = upkeep.partition_files(upkeep.compact_partitions(table, min_new_files))
-    found = before.withColumnsRenamed({"files": "files_before", "bytes": "bytes_before"})
-    left = after.withColumnsRenamed({"files": "files_after", "bytes": "bytes_after"})
-    compacted = F.col("new_files") >= min_new_files
-    return _by_date(found.withColumn("compacted", compacted), left.drop("new_files"))
+    return upkeep.compact_and_report(table, min_new_files)
 
 
 def file_skipping_report(
@@ -99,8 +91,3 @@ def _fact_with_loads(clean: DataFrame) -> DataFrame:
 def _apart(rows: DataFrame, arrival: Column) -> DataFrame:
     """Arrange fact rows so that those of one date that arrived apart are written apart."""
     return rows.withColumn("load", arrival).hint("rebalance", "sales_date", "load").drop("load")
-
-
-def _by_date(left: DataFrame, right: DataFrame) -> DataFrame:
-    other = right.withColumnRenamed("sales_date", "other_date")
-    return left.join(other, F.col("sales_date").eqNullSafe(F.col("other_date"))).drop("other_date")

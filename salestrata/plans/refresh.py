@@ -18,7 +18,7 @@ class _PlannedStop(Exception):
 def bronze_to_gold_run(
     spark: SparkSession, data_dir: str, *, load_time: datetime = common.LOAD_TIME
 ) -> DataFrame:
-    """Land the delivery, rebuild silver and the star schema, tidy the files, and total each table."""
+    """Land the delivery, rebuild silver and the star schema, tidy the files; total each table."""
     warehouse = _warehouse_with_bronze(spark, data_dir)
     _attempt(warehouse, data_dir, load_time)
     return nightly.table_totals(warehouse)

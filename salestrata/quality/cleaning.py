@@ -26,8 +26,9 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
     )
     contested = lookup(valid, repeated, ["transaction_id"], "inner")
     survives = (F.col("ingestion_timestamp") == F.col("first_load")) & (F.col("copy_no") == 1)
-    duplicates = number_copies(contested, ["transaction_id", "ingestion_timestamp"]).where(~survives)
-    return invalid.union(duplicates.select(*bronze.columns, F.lit("duplicate").alias("reason")))
+    copies = number_copies(contested, ["transaction_id", "ingestion_timestamp"])
+    duplicates = copies.where(~survives).select(*bronze.columns, F.lit("duplicate").alias("reason"))
+    return invalid.union(duplicates)
 
 
 def filled_price_audit(bronze: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def defects_per_load(bronze: DataFrame) -> DataFrame:
 
 
 def delivery_gate(delivery: DataFrame, bronze: DataFrame, factor: float = 2) -> DataFrame:
-    """A row per kind of defect; it has `passed` unless its share is over `factor` times the usual."""
+    """Each kind of defect, which has `passed` unless its share is over `factor` times the usual."""
 
     def counted(rows: DataFrame, side: str, sending: list[str]) -> DataFrame:
         copies = (F.count("*") - F.count_distinct(*sending)).alias("extra_copies")

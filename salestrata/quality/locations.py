@@ -17,7 +17,7 @@ def conformance(rows: DataFrame, known: DataFrame, max_edits: int = 2) -> DataFr
         .withColumn("spelling", _folded(F.col("customer_location")))
     )
     name = _folded(F.col("location_name"))
-    lengths = F.sequence(F.greatest(F.length(name) - max_edits, F.lit(0)), F.length(name) + max_edits)
+    lengths = F.sequence(F.length(name) - max_edits, F.length(name) + max_edits)
     names = known.select("location_name", name.alias("name"), F.explode(lengths).alias("length"))
 
     edits = F.levenshtein("spelling", "name")

@@ -57,7 +57,7 @@ def value_ranking(silver: DataFrame) -> DataFrame:
         all_customers=total(F.lit(1)),
         all_revenue=total(F.col("revenue")),
     )
-    share = F.try_divide(F.col("revenue_so_far").cast("double"), F.col("all_revenue").cast("double"))
+    share = F.try_divide(F.col("revenue_so_far").cast("double"), "all_revenue")
     return ranked.select(
         "customer_id",
         "revenue",

@@ -43,7 +43,8 @@ def reading_costs(layouts: Mapping[str, DataFrame], requests: DataFrame) -> Data
         for name, ranges in layouts.items()
     )
     files, questions = _in_cells(materialize(all_files), spread_over_cores(requests, "filter_id"))
-    shared = materialize(files.select("cell").distinct().intersect(questions.select("cell").distinct()))
+    held, asked = (side.select("cell").distinct() for side in (files, questions))
+    shared = materialize(held.join(asked.hint("merge"), "cell", "semi"))
 
     def in_shared_cells(rows: DataFrame) -> DataFrame:
         return lookup(rows, shared, ["cell"], "inner")

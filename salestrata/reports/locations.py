@@ -64,7 +64,7 @@ def moves(versions: DataFrame) -> DataFrame:
 
 
 def revenue_by_location(silver: DataFrame, versions: DataFrame) -> DataFrame:
-    """Monthly sales by where the customer lived 'at_sale', and again by their 'current' location."""
+    """Monthly sales by where the customer lived 'at_sale', and by their 'current' location."""
     lines = facts.sale_lines(silver, "txn_timestamp").drop("sales_date", "product_id")
     measures = ("transactions", *facts.MEASURES)
     monthly = (
@@ -76,9 +76,9 @@ def revenue_by_location(silver: DataFrame, versions: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("transactions"), *facts.sums())
     )
-    present = customers.current_locations(versions).withColumnRenamed("customer_location", "current")
     return (
-        lookup(monthly, present, ["customer_id"])
+        lookup(monthly, customers.current_locations(versions), ["customer_id"])
+        .withColumnRenamed("customer_location", "current")
         .unpivot(["month_start", *measures], ["at_sale", "current"], "basis", "customer_location")
         .groupBy("basis", "month_start", "customer_location")
         .agg(*facts.sums(measures))

@@ -48,7 +48,7 @@ def rollup(sales: DataFrame) -> DataFrame:
 
 
 def revenue_to_date(sales: DataFrame) -> DataFrame:
-    """Every day's revenue, its running totals by month, quarter and year, and that a week before."""
+    """Every day's revenue, its running totals by month, quarter and year, and last week's."""
     days = _on_calendar(sales, F.sum("total_revenue").alias("revenue"))
     days = days.withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
 

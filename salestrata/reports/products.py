@@ -12,7 +12,7 @@ _HALF_A_CENT = 0.005
 
 
 def month_over_month(sales: DataFrame) -> DataFrame:
-    """Each product's months, from its first sale to the calendar's end, against the month before."""
+    """Each product's months, from its first sale to the calendar's end, against the one before."""
     monthly = materialize(
         sales.where(F.col("sales_date").isNotNull())
         .groupBy("product_id", F.trunc("sales_date", "month").alias("sold_in"))
@@ -30,7 +30,7 @@ def month_over_month(sales: DataFrame) -> DataFrame:
         .select(
             "product_id",
             "month_start",
-            *[F.coalesce(F.when(sold, F.col(name)), F.lit(0)).alias(name) for name in facts.MEASURES],
+            *[F.zeroifnull(F.when(sold, F.col(name))).alias(name) for name in facts.MEASURES],
         )
     )
     previous = F.lag("total_revenue").over(per_product.orderBy("month_start"))
@@ -52,5 +52,6 @@ def best_sellers(sales: DataFrame, versions: DataFrame, k: int = 5) -> DataFrame
         .groupBy(*market, "product_id")
         .agg(*facts.sums())
     )
-    ranked = top_per_key(totals, market, [F.desc("total_quantity"), "product_id"], k, "product_rank")
+    best_first = [F.desc("total_quantity"), "product_id"]
+    ranked = top_per_key(totals, market, best_first, k, "product_rank")
     return ranked.select(*market, "product_rank", "product_id", *facts.MEASURES)

@@ -16,6 +16,6 @@ def csv_export(spark: SparkSession, location: str) -> Table:
 
     The files follow RFC 4180 and have headers. Null is written as nothing, and empty text as `""`.
     """
-    # The reader turns `""` into null as well, unless its null marker is some text that never occurs.
+    # The reader turns `""` into null as well, unless its null marker is a text that never occurs.
     reading = {**_DIALECT, "multiLine": "true", "nullValue": uuid4().hex}
     return Table(spark, location, FileFormat("csv", {**_DIALECT, **_KEEP_PADDING}, reading))

@@ -69,7 +69,7 @@ class StreamingJob(ABC):
         """Catch up on periodic work once no more input is expected."""
 
     def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint; run every `interval`, or else until the inbox is worked off."""
+        """Resume from the checkpoint; run every `interval`, or until the inbox is worked off."""
         reader = self.warehouse.spark.readStream.schema(ddl(self.schema))
         # A folder that is moved in keeps the age of its files, so none may be too old to read.
         stream = reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)

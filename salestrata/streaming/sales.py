@@ -36,7 +36,7 @@ def accumulate(table: Table, additions: DataFrame, keys: list[str], batch: Micro
 
 
 class SilverCleaning(StreamingJob):
-    """Appends each transaction's first valid sending. Prices stay unfilled, as medians still move."""
+    """Appends each transaction's first valid sending. Prices stay unfilled: medians still move."""
 
     name = "silver_cleaning"
     schema = schemas.BRONZE
@@ -164,5 +164,8 @@ def _valued(rows: DataFrame, medians: DataFrame) -> DataFrame:
     """Set `total_revenue` to the priced revenue plus the unpriced units at the product's median."""
     priced, unpriced = F.col("priced_revenue"), F.col("unpriced_quantity")
     filled = unpriced * F.col("median")
-    found = silver.with_median(rows, medians, where=unpriced.isNotNull())
-    return found.withColumn("total_revenue", F.coalesce(priced + filled, priced, filled)).drop("median")
+    return (
+        silver.with_median(rows, medians, where=unpriced.isNotNull())
+        .withColumn("total_revenue", F.coalesce(priced + filled, priced, filled))
+        .drop("median")
+    )

@@ -20,7 +20,8 @@ KNOWN_LOCATIONS = ["Ohio", "ohio", "New York", "Québec", "Iowa", "𠮷田"]
 LOCATIONS = [
     *KNOWN_LOCATIONS * 3,
     *(None, "", " ", " Ohio ", "OHIO", "Ohia", "Oiwa", "\tOhio", "Québec", "QUÉBEC", "田"),
-    *('say "hi", twice', "two\nlines", "two\r\nlines", "ends\r", "back\\slash\\", "null", "#1", '""'),
+    *('say "hi", twice', '""', "two\nlines", "two\r\nlines", "ends\r", "back\\slash\\"),
+    *("null", "#1"),
     "pasted note " * 400,
 ]
 UNREADABLE_TIMES = [

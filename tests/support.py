@@ -60,7 +60,7 @@ def physical_plan(rows: DataFrame) -> str:
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of their last stage produces."""
     with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+        tasks = Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect())
     return max(tasks.values()) / tasks.total()
 
 

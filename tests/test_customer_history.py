@@ -97,7 +97,8 @@ def test_a_stopped_replay_goes_on_with_the_next_load(spark, warehouse, awkward_d
             table = stopping_at(warehouse, is_due).table(customers.TABLE)
             customer_updates.replay_loads(table, updates, loads_per_pass=2)
 
-    table = customer_updates.replay_loads(warehouse.table(customers.TABLE), updates, loads_per_pass=2)
+    table = warehouse.table(customers.TABLE)
+    customer_updates.replay_loads(table, updates, loads_per_pass=2)
     shown = customers.with_end_as_text(table.read())
     assert_matches_statement(shown, "scd2_replay_loads", awkward_dir)
     assert table.version == 4

@@ -142,7 +142,10 @@ def plain_json(lines: list[str]) -> list[tuple]:
 
 @pytest.mark.parametrize(
     "plan, ending, decode",
-    [(landing.bronze_load_csv, ".csv", plain_csv), (landing.bronze_load_json, ".jsonl", plain_json)],
+    [
+        (landing.bronze_load_csv, ".csv", plain_csv),
+        (landing.bronze_load_json, ".jsonl", plain_json),
+    ],
 )
 def test_sample_files_load_as_python_reads_them(spark, data_root, plan, ending, decode):
     folder = data_root / "sf0.1"

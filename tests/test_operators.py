@@ -150,7 +150,8 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_split(spark):
 
 
 @pytest.mark.parametrize(
-    "numbers, levels", [(range(-9, 10), 5), ([-(2**63), 1 - 2**63, -1, 0, 2**63 - 2, 2**63 - 1], 64)]
+    "numbers, levels",
+    [(range(-9, 10), 5), ([-(2**63), 1 - 2**63, -1, 0, 2**63 - 2, 2**63 - 1], 64)],
 )
 def test_a_range_and_a_number_share_one_block_just_if_it_lies_inside(frame, numbers, levels):
     bounds = [(low, high) for low in numbers for high in numbers]

@@ -73,10 +73,9 @@ def test_only_dates_with_enough_new_files_are_compacted_again(fact):
 
 
 def test_optimizing_the_fact_keeps_every_total(spark, awkward_dir):
-    report = files.fact_sales_optimize(spark, awkward_dir)
-    expected = common.fact(spark, awkward_dir).groupBy("sales_date").agg(F.count("*"), *facts.sums())
-    rows = report.collect()
-    assert_same_rows([row[:4] for row in rows], expected)
+    rows = files.fact_sales_optimize(spark, awkward_dir).collect()
+    by_date = common.fact(spark, awkward_dir).groupBy("sales_date")
+    assert_same_rows([row[:4] for row in rows], by_date.agg(F.count("*"), *facts.sums()))
     assert max(row.files_before for row in rows) > 1
     assert {row.files_after for row in rows} == {1}
 
