@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,5 +50,7 @@ def fetch_sorted_values(summary: DataFrame) -> list[SortedValues]:
 
 def is_among(column: Column, values: Collection) -> Column:
     """Like `isin`, but None among the values matches null, and the result is never null."""
-    listed = column.isin([value for value in values if value is not None])
+    # Dates go as text, because PySpark passes them through a calendar that garbles early ones.
+    present = [value for value in values if value is not None]
+    listed = column.isin([str(value) if isinstance(value, date) else value for value in present])
     return column.isNull() | listed if None in values else column.isNotNull() & listed

@@ -100,7 +100,7 @@ def merge_batch(
 
 
 def replay_loads(
-    table: Table, updates: DataFrame, null_safe: bool = False, loads_per_pass: int = 1000
+    table: Table, updates: DataFrame, null_safe: bool = False, loads_per_pass: int = 10_000
 ) -> Table:
     """Merge a backlog with the result of merging its loads one by one, oldest first.
 

@@ -22,6 +22,7 @@ from salestrata.layers.bronze import append_once, load_mark, stamp
 from salestrata.operators.joins import absent_from, lookup, stack
 from salestrata.operators.medians import lower_median, value_counts
 from salestrata.operators.picking import first_per_key
+from salestrata.operators.skew import is_small
 from salestrata.schemas import DELIVERY, conform
 from salestrata.sources.tables import Table
 
@@ -89,8 +90,11 @@ def clean_unfilled(bronze: DataFrame) -> DataFrame:
 
 def clean(bronze: DataFrame, arrival_order: Sequence[str] = ("ingestion_timestamp",)) -> DataFrame:
     """The silver rows of a bronze table. Any further columns pass through."""
-    medians = product_medians(price_counts(bronze))
-    return first_sendings(fill_prices(valid_rows(bronze), medians), arrival_order)
+    valid, medians = valid_rows(bronze), product_medians(price_counts(bronze))
+    if is_small(medians):
+        # Joined last, a broadcast is worked out while the rows are being shuffled.
+        return fill_prices(first_sendings(valid, arrival_order), medians)
+    return first_sendings(fill_prices(valid, medians), arrival_order)
 
 
 def clean_with_delivery(earlier: DataFrame, delivered: DataFrame) -> DataFrame:

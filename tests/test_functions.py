@@ -1,7 +1,7 @@
 import bisect
 import math
 import re
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from itertools import pairwise
 
@@ -104,6 +104,12 @@ def test_membership_treats_null_as_a_value(evaluate, listed):
     assert found == [value in listed for value in (1, 2, None)]
 
 
+def test_membership_holds_for_mistyped_ancient_dates(evaluate):
+    listed = [date(224, 1, 1), date(1582, 10, 10)]
+    found = evaluate(lambda x: search.is_among(x, listed), [*listed, date(1582, 10, 20)], "date")
+    assert found == [True, True, False]
+
+
 def test_keys_that_run_together_get_different_identifiers(frame):
     keys = frame([("a,", "b"), ("a", ",b"), (None, "b"), ("", "b")], {"x": "string", "y": "string"})
     found = {row[0] for row in keys.select(identity.stable_uuid("x", "y")).collect()}
