@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -15,6 +16,8 @@ from salestrata.sources.tables import Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("salestrata").setLevel(logging.INFO)
     options = vars(_parser().parse_args(argv))
     options.pop("command")(**options)
 

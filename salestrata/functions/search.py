@@ -6,45 +6,54 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class SortedValues:
-    """A short ascending array that is part of the query plan and is searched by bisection."""
+    """A short ascending list that becomes part of the query plan and is searched by bisection.
 
-    array: Column
-    size: int
+    Values are held as JSON texts, which keeps nested types intact and lets an array reach the JVM
+    in one call rather than one per element.
+    """
+
+    texts: list[str]
+    kind: DataType
+
+    def __len__(self) -> int:
+        return len(self.texts)
+
+    def as_array(self, picked: slice = slice(None)) -> Column:
+        wrapped = ArrayType(StructType().add("value", self.kind))
+        listed = F.lit(f"[{','.join(self.texts[picked])}]")
+        return F.from_json(listed, wrapped, _JSON_OPTIONS)["value"]
 
     def with_count_up_to(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add how many of the values are less than or equal to `value`; 0 for null.
 
-        Each halving is a projection of its own. Spark compiles these into one function, whereas it
-        would interpret a loop over the array, at many times the cost.
+        Each halving finds one bit of the count, in a projection of its own. Spark compiles these
+        into one function, whereas it would interpret a loop over an array, at many times the cost.
         """
         rows = rows.withColumns({"_sought": value, name: F.lit(0)})
-        for stride in (2**bit for bit in reversed(range(self.size.bit_length()))):
-            is_further = F.try_element_at(self.array, F.col(name) + stride) <= F.col("_sought")
-            rows = rows.withColumn(name, F.col(name) + F.when(is_further, stride).otherwise(0))
+        for stride in (2**bit for bit in reversed(range(len(self).bit_length()))):
+            pivots = self.as_array(slice(stride - 1, None, 2 * stride))
+            is_further = F.get(pivots, F.col(name)) <= F.col("_sought")
+            rows = rows.withColumn(name, F.col(name) * 2 + F.when(is_further, 1).otherwise(0))
         return rows.drop("_sought")
 
 
 def fetch_sorted_values(summary: DataFrame) -> list[SortedValues]:
-    """Turn each array column of a one-row summary into a constant. The caller bounds their size.
+    """Turn each array column of a one-row summary into a constant. The caller bounds their size."""
 
-    An array travels as one JSON text, which keeps nested types intact and costs one call to the
-    JVM rather than one per element.
-    """
-    fields = summary.schema.fields
-    packed = [
-        F.struct(F.to_json(field.name, _JSON_OPTIONS), F.array_size(field.name)) for field in fields
-    ]
+    def as_text(value: Column) -> Column:
+        return F.to_json(F.struct(value.alias("value")), _JSON_OPTIONS)
+
+    found = summary.select(*[F.transform(F.sort_array(name), as_text) for name in summary.columns])
     return [
-        SortedValues(
-            F.sort_array(F.from_json(F.lit(text or "[]"), field.dataType, _JSON_OPTIONS)), size or 0
-        )
-        for field, (text, size) in zip(fields, summary.select(*packed).first(), strict=True)
+        SortedValues(texts or [], field.dataType.elementType)
+        for texts, field in zip(found.first(), summary.schema, strict=True)
     ]
 
 

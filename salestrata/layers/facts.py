@@ -3,7 +3,7 @@
 Null is a value of its own in all three, so the fact's totals always equal silver's.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -73,28 +73,32 @@ def rebuild(table: Table, silver: DataFrame, marks: Marks | None = None) -> Tabl
     return store(table, daily_sales(silver), marks)
 
 
-def refresh_dates(table: Table, silver: DataFrame, dates: Collection[date | None]) -> Table:
-    """Recompute some dates from silver and leave the files of all others untouched."""
-    if not dates:
-        return table
-    rows = add_up(sale_lines(silver).where(is_among(F.col("sales_date"), dates)))
-    return table.rewrite(gathered_by_date(rows), partitions=dates)
+def refresh_dates(table: Table, lines: DataFrame, marks: Marks) -> set[date | None]:
+    """Replace the dates that new sale lines touch by their stored rows plus these lines.
+
+    Returns those dates; no other is read or written. A table that carries the `marks` has taken
+    the lines already, and stays as it is.
+    """
+    touched = sales_dates(lines)
+    if not table.has(marks):
+        rows = add_up(table.read_partitions(touched).unionByName(lines))
+        table.rewrite(gathered_by_date(rows), partitions=touched, marks=marks)
+    return touched
 
 
 def add_sales(table: Table, lines: DataFrame, marks: Marks | None = None) -> Table:
-    """Add new sale lines to the stored fact, keeping one row per date, customer and product.
+    """Add new sale lines with as little rewriting as possible, for frequent small loads.
 
-    A date that only gains rows gets a further file. Only a date on which a stored row changes is
-    rewritten. Adding the same lines twice counts them twice; use `marks` to guard against that.
+    A date that only gains rows gets a further file, which upkeep merges later. Only a date on
+    which a stored row changes is rewritten. Adding the same lines twice counts them twice.
     """
     if not table.exists():
         return store(table, add_up(lines), marks)
-    additions = materialize(add_up(lines))
-    stored = table.read_partitions(sales_dates(additions))
+    stored = table.read_partitions(sales_dates(lines))
     key = F.struct(*GRAIN).alias("key")
-    matched = stored.select("sales_date", key).join(additions.select(key), "key", "semi")
+    matched = stored.select("sales_date", key).join(lines.select(key).distinct(), "key", "semi")
     changed = sales_dates(matched)
-    rows = add_up(stored.where(is_among(F.col("sales_date"), changed)).unionByName(additions))
+    rows = add_up(stored.where(is_among(F.col("sales_date"), changed)).unionByName(lines))
     return table.rewrite(gathered_by_date(rows), partitions=changed, marks=marks)
 
 

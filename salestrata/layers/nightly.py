@@ -72,10 +72,9 @@ def refresh_sales(
         warehouse.table(silver.TABLE), delivery, earlier_bronze, load_time
     )
     new_sales = facts.sale_lines(silver.rows_of_load(merged, load_time))
-    touched = facts.sales_dates(new_sales)
     dates.extend(warehouse.table(dates.TABLE), new_sales)
-    facts.refresh_dates(warehouse.table(facts.TABLE), merged.read(), touched)
-    return touched
+    added = {bronze.load_mark(load_time): "added"}
+    return facts.refresh_dates(warehouse.table(facts.TABLE), new_sales, added)
 
 
 def table_totals(warehouse: Warehouse) -> DataFrame:

@@ -24,6 +24,7 @@ from salestrata.operators.medians import lower_median, value_counts
 from salestrata.operators.picking import first_per_key
 from salestrata.operators.skew import is_small
 from salestrata.schemas import DELIVERY, conform
+from salestrata.sources.scratch import materialize
 from salestrata.sources.tables import Table
 
 TABLE = "silver_transactions"
@@ -66,7 +67,7 @@ def with_median(rows: DataFrame, medians: DataFrame, where: Column) -> DataFrame
     """Add the product's `median` to the rows that need it; no other row is shuffled for it."""
     asking = rows.withColumn("_product", F.when(where, F.col("product_id")))
     answers = medians.withColumnRenamed("product_id", "_product")
-    return lookup(asking, answers, ["_product"], mostly_null_keys=True).drop("_product")
+    return lookup(asking, answers, ["_product"], many_null_keys=True).drop("_product")
 
 
 def fill_prices(rows: DataFrame, medians: DataFrame) -> DataFrame:
@@ -120,11 +121,11 @@ def merge_delivery(
     if mark in table.marks:
         return table
     arrived = valid_rows(stamp(conform(delivery, DELIVERY), load_time))
-    unpriced = arrived.where(F.col("price").isNull()).select("product_id").distinct()
+    new = materialize(absent_from(first_sendings(arrived), table.read(), ["transaction_id"]))
+    unpriced = new.where(F.col("price").isNull()).select("product_id").distinct()
     counts = price_counts(earlier_bronze.unionByName(arrived))
     medians = product_medians(counts.join(unpriced, "product_id", "left_semi"))
-    candidates = first_sendings(fill_prices(arrived, medians))
-    return append_once(table, absent_from(candidates, table.read(), ["transaction_id"]), mark)
+    return append_once(table, fill_prices(new, medians), mark)
 
 
 def rows_of_load(table: Table, load_time: datetime) -> DataFrame:

@@ -31,20 +31,20 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    how: Literal["left", "inner"] = "left",
-    mostly_null_keys: bool = False,
+    how: Literal["left", "inner", "full"] = "left",
+    many_null_keys: bool = False,
 ) -> DataFrame:
     """Give each row the columns of its entry in `table`, which has at most one row per key.
 
     A table that measures small is broadcast, and the rows stay where they are. Otherwise a first
     pass over the rows' keys finds the heavy ones, null included, and the join is salted for them.
-    With `mostly_null_keys`, the rows that can match nothing go around that shuffle.
+    With `many_null_keys`, the rows that can match nothing go around that shuffle.
     """
     keys = list(keys)
     table = materialize_if_large(table)
     if is_small(table):
-        return rows.join(F.broadcast(table), keys, how)
-    if how == "left" and mostly_null_keys:
+        return _broadcast_join(rows, table, keys, how)
+    if many_null_keys and how != "inner":
         joined = _salted_join(rows.where(all_present(keys)), table, keys, how)
         return stack([joined, rows.where(~all_present(keys))])
     return _salted_join(rows, table, keys, how)
@@ -63,18 +63,28 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(taken, keys, "left_anti").select(rows.columns)
 
 
+def _broadcast_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    if how != "full":
+        return rows.join(F.broadcast(table), keys, how)
+    unmatched = absent_from(table, rows.select(keys).distinct(), keys)
+    return stack([rows.join(F.broadcast(table), keys, "left"), unmatched])
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     heavy = heavy_keys(rows, keys)
     if heavy.isEmpty():
         return rows.join(table, keys, how)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
+    def salted(side: DataFrame, salt: Column, *marks: Column) -> DataFrame:
         marked = side.withColumn("_key", key_struct(keys)).join(F.broadcast(heavy), "_key", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return marked.select(*side.columns, salt.alias("_salt"), *marks)
 
     # Unlike a hash, the partition number tells identical rows apart. Unlike a random number, it is
     # the same when a lost task is run again.
     slices = F.coalesce("_slices", F.lit(1))
-    spread = salted(rows, F.pmod(F.spark_partition_id(), slices))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    spread = salted(rows, F.pmod(F.spark_partition_id(), slices), F.lit(True).alias("_is_row"))
+    # A heavy key is known to have rows, so a copy of its entry that meets none is a spare one.
+    is_copy = F.col("_slices").isNotNull() & all_present(keys)
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_copy, slices - 1).otherwise(0)))
+    joined = spread.join(salted(table, salts, is_copy.alias("_is_copy")), [*keys, "_salt"], how)
+    return joined.where(F.col("_is_row") | ~F.col("_is_copy")).drop("_salt", "_is_row", "_is_copy")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.operators.joins import absent_from, lookup
+from salestrata.operators.joins import lookup
 from salestrata.sources.scratch import materialize
 
 
@@ -36,25 +36,20 @@ def merge(
     sources = materialize(
         source.select(source_key.alias("key"), F.struct(*source.columns).alias("source"))
     )
-    keyed = sources.where(F.col("key").isNotNull())
-    _refuse_repeated_keys(keyed)
+    _refuse_repeated_keys(sources.where(F.col("key").isNotNull()))
 
     applies = F.col("source").isNotNull()
     if update_when is not None:
         applies &= update_when
 
-    def updated(name: str, kind: str) -> Column:
-        old = F.col("target")[name]
-        return F.when(applies, update[name].cast(kind)).otherwise(old) if name in update else old
+    def merged(name: str, kind: str) -> Column:
+        value = F.when(F.col("target").isNull(), insert.get(name, F.lit(None)).cast(kind))
+        if name in update:
+            value = value.when(applies, update[name].cast(kind))
+        return value.otherwise(F.col("target")[name]).alias(name)
 
-    kept = lookup(targets, keyed, ["key"]).select(
-        *[updated(name, kind).alias(name) for name, kind in target.dtypes]
-    )
-    unmatched = absent_from(keyed, targets.select("key").distinct(), ["key"])
-    added = unmatched.union(sources.where(F.col("key").isNull())).select(
-        *[insert.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in target.dtypes]
-    )
-    return kept.union(added)
+    paired = lookup(targets, sources, ["key"], "full", many_null_keys=True)
+    return paired.select(*[merged(name, kind) for name, kind in target.dtypes])
 
 
 def _refuse_repeated_keys(keyed: DataFrame) -> None:

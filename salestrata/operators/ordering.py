@@ -139,8 +139,8 @@ def _cut_points(
     ordered = F.sort_array(F.collect_list(_position(keys, order_by)))
     spaced = sample.agg(F.filter(ordered, lambda _, index: index % stride == 0).alias("cuts"))
     repeats = F.filter("cuts", lambda cut, index: cut["_key"] == F.get("cuts", index - 1)["_key"])
-    cuts, heavy = fetch_sorted_values(spaced.withColumn("heavy", repeats["_key"]))
-    return cuts if heavy.size else None
+    cuts, heavy = fetch_sorted_values(spaced.withColumn("heavy", F.slice(repeats, 1, 1)))
+    return cuts if heavy else None
 
 
 def _scan_slices(
@@ -152,7 +152,7 @@ def _scan_slices(
 ) -> DataFrame:
     sliced = cut_apart = cuts.with_count_up_to(rows, _position(keys, order_by), "_slice")
     if keys:
-        cut_keys = rows.sparkSession.range(1).select(F.explode(cuts.array["_key"]).alias("_key"))
+        cut_keys = rows.sparkSession.range(1).select(F.explode(cuts.as_array()["_key"]).alias("_key"))
         cut_apart = sliced.join(F.broadcast(cut_keys), key_struct(keys) == F.col("_key"), "semi")
 
     slice_id = F.struct(*keys, "_slice")

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from salestrata.layers import bronze, customers, dates, facts, silver
+from salestrata.operators.skew import is_small
 from salestrata.sources.inputs import INPUT_SCHEMAS, input_path, read_checked, read_input
-from salestrata.sources.scratch import scratch_path
+from salestrata.sources.scratch import materialize, scratch_path
 from salestrata.sources.tables import Table, Warehouse
 
 # When the pending delivery counts as loaded, unless a plan is given another time.
@@ -50,6 +51,16 @@ def unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean_unfilled(landed(spark, data_dir))
 
 
+def clean_with_versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The silver rows without their texts, and the customer versions to look up for them.
+
+    A lookup in a large dimension reads the rows twice, so then they are stored first.
+    """
+    rows = clean(spark, data_dir).drop("transaction_id", "customer_location")
+    dimension = versions(spark, data_dir)
+    return rows if is_small(dimension) else materialize(rows), dimension
+
+
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows under the fact's columns."""
     return facts.sale_lines(clean(spark, data_dir))

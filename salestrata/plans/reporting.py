@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salestrata.layers import facts
 from salestrata.plans import common
 from salestrata.reports import buyers, dashboards, locations, periods, products
 from salestrata.sources.inputs import read_input
@@ -47,7 +48,8 @@ def product_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_location(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """The best-selling products of each quarter and present customer location."""
-    return products.best_sellers(common.sales(spark, data_dir), common.versions(spark, data_dir), k)
+    clean, versions = common.clean_with_versions(spark, data_dir)
+    return products.best_sellers(facts.sale_lines(clean), versions, k)
 
 
 def customer_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +69,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by where customers lived then, and by where they live now."""
-    clean, versions = common.clean(spark, data_dir), common.versions(spark, data_dir)
-    return locations.revenue_by_location(clean, versions)
+    return locations.revenue_by_location(*common.clean_with_versions(spark, data_dir))
 
 
 def location_headcount_by_month(

@@ -31,7 +31,7 @@ def dim_product_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a fact that points at the calendar and at the customer version of each sale."""
-    keyed = facts.keyed_sales(common.clean(spark, data_dir), common.versions(spark, data_dir))
+    keyed = facts.keyed_sales(*common.clean_with_versions(spark, data_dir))
     return common.new_warehouse(spark).table(facts.KEYED_TABLE).replace(keyed).read()
 
 

@@ -13,6 +13,7 @@ Nothing is ever deleted here; `Table.superseded_folders` tells a retention job w
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -28,6 +29,8 @@ from salestrata.sources.paths import SharedPath
 Marks = Mapping[str, str]
 PartitionValue = date | str | None
 
+_log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _BINARY_FILE_COLUMNS = {
     "path": "string",
@@ -275,6 +278,7 @@ class Table:
         except FileExistsError as taken:
             raise ConcurrentWrite(f"{self.name} changed after it was opened") from taken
         self._adopt(self.version + 1, listing)
+        _log.info("published version %d of %s %s", self.version, self.name, write.marks or "")
         self._on_write(WriteEvent(self.name, write.marks, published=True))
         return self
 

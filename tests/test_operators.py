@@ -98,10 +98,12 @@ def test_the_median_is_the_lower_middle_value(stored, skewed, any_size, column,
     assert_same_rows(lower_median(value_counts(stored, ["key"], column), ["key"], column), expected)
 
 
-@pytest.mark.parametrize("how, sparse", [("left", False), ("left", True), ("inner", False)])
-def test_a_lookup_equals_a_plain_join(frame, stored, any_size, how, sparse):
-    names = frame([(1, "heavy"), (2, None), (3, "light"), (None, "unreachable")], NAMES)
-    found = lookup(stored, names, ["key"], how, mostly_null_keys=sparse)
+@pytest.mark.parametrize("how", ["left", "inner", "full"])
+@pytest.mark.parametrize("many_null_keys", [False, True])
+def test_a_lookup_equals_a_plain_join(frame, stored, any_size, how, many_null_keys):
+    entries = [(1, "heavy"), (2, None), (3, "light"), (99, "unused"), (None, "unreachable")]
+    names = frame(entries, NAMES)
+    found = lookup(stored, names, ["key"], how, many_null_keys)
     assert_same_rows(found, stored.join(names, "key", how))
 
 
