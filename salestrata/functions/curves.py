@@ -1,16 +1,16 @@
 """Space-filling curves over a grid of 256 by 256 buckets."""
 
-import operator
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterable
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Curve = Callable[[Column, Column], Column]
 
-BUCKET_BITS = 8
-BUCKETS = 2**BUCKET_BITS
+_TILE_BITS = 4
+_TILE = 2**_TILE_BITS
+BUCKETS = _TILE**2
 
 # The Hilbert curve as a state machine (Warren, Hacker's Delight, chapter 16). Entry 4s + q tells,
 # for a square in orientation s and its quadrant q, when that quadrant is visited and its own
@@ -21,30 +21,32 @@ _NEXT_ORIENTATION = (1, 0, 3, 0, 0, 2, 1, 1, 2, 1, 2, 3, 3, 3, 0, 2)
 
 def z_value(first: Column, second: Column) -> Column:
     """Interleave two buckets: bit i of `first` becomes bit 2i + 1, and that of `second` bit 2i."""
-    return reduce(
-        operator.add, (_quadrant(first, second, bit) * 4**bit for bit in range(BUCKET_BITS))
-    )
+    spaced_out = _constant_array(int(f"{bucket:b}", 4) for bucket in range(BUCKETS))
+    return F.get(spaced_out, first) * 2 + F.get(spaced_out, second)
 
 
 def hilbert_value(first: Column, second: Column) -> Column:
     """The position of two buckets on a Hilbert curve.
 
     Unlike the Z-curve it never jumps, so any stretch of it covers a compact range of both buckets,
-    wherever a file boundary happens to cut it.
+    wherever a file boundary happens to cut it. The grid is 16 by 16 tiles of 16 by 16 cells, so one
+    table, consulted twice, finds first the tile's position and then the cell's within it.
     """
-    position, orientation = F.lit(0), F.lit(0)
-    for bit in reversed(range(BUCKET_BITS)):
-        entry = orientation * 4 + _quadrant(first, second, bit)
-        position = position * 4 + _two_bit_entry(_VISIT_ORDER, entry)
-        orientation = _two_bit_entry(_NEXT_ORIENTATION, entry)
-    return position
+    walks = [_walk(*cell) for cell in product(range(4), range(_TILE), range(_TILE))]
+    positions, orientations = map(_constant_array, zip(*walks))
+    tile = F.shiftright(first, _TILE_BITS) * _TILE + F.shiftright(second, _TILE_BITS)
+    cell = (F.get(orientations, tile) * _TILE + first % _TILE) * _TILE + second % _TILE
+    return F.get(positions, tile) * _TILE**2 + F.get(positions, cell)
 
 
-def _quadrant(first: Column, second: Column, bit: int) -> Column:
-    place = F.lit(bit)
-    return F.getbit(first, place) * 2 + F.getbit(second, place)
+def _walk(orientation: int, x: int, y: int) -> tuple[int, int]:
+    """When the curve through a 16 by 16 square reaches (x, y), and its orientation there."""
+    position = 0
+    for bit in reversed(range(_TILE_BITS)):
+        entry = orientation * 4 + (x >> bit & 1) * 2 + (y >> bit & 1)
+        position, orientation = position * 4 + _VISIT_ORDER[entry], _NEXT_ORIENTATION[entry]
+    return position, orientation
 
 
-def _two_bit_entry(table: tuple[int, ...], index: Column) -> Column:
-    packed = sum(entry * 4**place for place, entry in enumerate(table))
-    return F.call_function("shiftright", F.lit(packed), index * 2).bitwiseAND(3).cast("int")
+def _constant_array(numbers: Iterable[int]) -> Column:
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<int>")

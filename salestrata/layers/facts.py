@@ -14,7 +14,6 @@ from salestrata.functions.search import is_among
 from salestrata.functions.times import date_key
 from salestrata.layers.customers import with_surrogate_keys
 from salestrata.operators.intervals import join_in_force
-from salestrata.sources.scratch import materialize
 from salestrata.sources.tables import Marks, Table
 
 TABLE = "fact_sales"

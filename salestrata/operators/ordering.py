@@ -152,7 +152,7 @@ def _scan_slices(
 ) -> DataFrame:
     sliced = cut_apart = cuts.with_count_up_to(rows, _position(keys, order_by), "_slice")
     if keys:
-        cut_keys = rows.sparkSession.range(1).select(F.explode(cuts.as_array()["_key"]).alias("_key"))
+        cut_keys = rows.sparkSession.tvf.explode(cuts.as_array()["_key"]).toDF("_key")
         cut_apart = sliced.join(F.broadcast(cut_keys), key_struct(keys) == F.col("_key"), "semi")
 
     slice_id = F.struct(*keys, "_slice")

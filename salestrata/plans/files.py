@@ -10,12 +10,14 @@ from salestrata.layers import facts, silver, upkeep
 from salestrata.operators.joins import join_null_safe
 from salestrata.plans import common
 from salestrata.reports import file_skipping
+from salestrata.session import session_settings
 from salestrata.sources.inputs import read_input
 from salestrata.sources.scratch import materialize
 from salestrata.sources.tables import Table
 
 # Sales that land later than this reach their date through a backfill, in files of their own.
 _TIMELY_DAYS = 7
+_FILE_PER_TASK = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def fact_sales_optimize(
@@ -47,7 +49,8 @@ def compact_due_partitions(
     is_recent = F.col("load") > time_literal(last_compaction)
     table = common.new_warehouse(spark).table(facts.TABLE)
     upkeep.compact_partitions(facts.store(table, rows.where(~is_recent).drop("load")))
-    table.append(_apart(rows.where(is_recent), F.col("load")))
+    with session_settings(spark, _FILE_PER_TASK):
+        table.append(_apart(rows.where(is_recent), F.col("load")))
     return upkeep.compact_and_report(table, min_new_files)
 
 
@@ -64,9 +67,9 @@ def file_skipping_report(
 
 def silver_optimize(spark: SparkSession, data_dir: str, *, files: int = 16) -> DataFrame:
     """Silver compacted and clustered by customer and product, with each row's `file_no`."""
-    small_files = 2 * max(files, spark.sparkContext.defaultParallelism)
-    scattered = common.clean(spark, data_dir).repartition(small_files, "transaction_id")
-    table = common.new_warehouse(spark).table(silver.TABLE).replace(scattered)
+    tasks = max(2 * files, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with session_settings(spark, {**_FILE_PER_TASK, "spark.sql.shuffle.partitions": str(tasks)}):
+        table = common.stored_silver(common.new_warehouse(spark), data_dir)
     return upkeep.with_file_numbers(upkeep.compact(table, files))
 
 
@@ -84,8 +87,8 @@ def _backfilled_fact(spark: SparkSession, data_dir: str) -> Table:
 
 def _fact_with_loads(clean: DataFrame) -> DataFrame:
     """The fact rows, each with the `load` that last changed it."""
-    lines = facts.sale_lines(clean, "ingestion_timestamp")
-    return lines.groupBy(*facts.GRAIN).agg(*facts.sums(), F.max("ingestion_timestamp").alias("load"))
+    by_grain = facts.sale_lines(clean, "ingestion_timestamp").groupBy(*facts.GRAIN)
+    return by_grain.agg(*facts.sums(), F.max("ingestion_timestamp").alias("load"))
 
 
 def _apart(rows: DataFrame, arrival: Column) -> DataFrame:

@@ -43,15 +43,12 @@ def reading_costs(layouts: Mapping[str, DataFrame], requests: DataFrame) -> Data
         for name, ranges in layouts.items()
     )
     files, questions = _in_cells(materialize(all_files), spread_over_cores(requests, "filter_id"))
-    held, asked = (side.select("cell").distinct() for side in (files, questions))
-    shared = materialize(held.join(asked.hint("merge"), "cell", "semi"))
+    shared = materialize(_shared_cells(files, questions))
+    files, questions = (lookup(side, shared, ["cell"], "inner") for side in (files, questions))
 
-    def in_shared_cells(rows: DataFrame) -> DataFrame:
-        return lookup(rows, shared, ["cell"], "inner")
-
-    edges = in_shared_cells(files).select("cell", F.inline(_product_edges()), *costs)
-    asks = in_shared_cells(questions).select("cell", "product_id", "filter_id")
-    events = with_tie_breaker(stack([edges, asks.withColumn("event", F.lit(_ASKS))]), "tie")
+    edges = files.select("cell", F.inline(_product_edges()), *costs)
+    asks = questions.select("cell", "product_id", "filter_id", F.lit(_ASKS).alias("event"))
+    events = with_tie_breaker(stack([edges, asks]), "tie")
     sign = F.when(F.col("event") == _OPENS, 1).otherwise(-1)
     open_totals = {f"open_{name}": running_sum(sign * F.zeroifnull(name)) for name in costs}
     answers = (
@@ -90,6 +87,12 @@ def _in_cells(files: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFra
     return files.withColumn("cell", cell), requests.withColumn("cell", cell)
 
 
+def _shared_cells(files: DataFrame, questions: DataFrame) -> DataFrame:
+    sides = stack([files.select("cell", "bytes"), questions.select("cell", "filter_id")])
+    has_both = (F.count("bytes") > 0) & (F.count("filter_id") > 0)
+    return sides.groupBy("cell").agg(has_both.alias("has_both")).where("has_both").select("cell")
+
+
 def _product_edges() -> Column:
     """Where a file's product range opens and closes, and the same at null for "any product"."""
 

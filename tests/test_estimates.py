@@ -103,8 +103,9 @@ def test_value_quantiles_are_a_few_ranks_off(spark, folder):
             assert error <= row.transactions / 1000 + 1
 
 
-def test_the_customer_sample_favours_no_location_and_no_ids(spark, data_root):
-    folder = str(data_root / "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", None])
+def test_the_customer_sample_favours_no_location_and_no_ids(spark, data_root, awkward_dir, scale):
+    folder = str(data_root / scale) if scale else awkward_dir
     versions = pq.read_table(input_path(folder, "customer_versions")).to_pylist()
     current = sorted(
         (row["customer_id"], row["valid_from"], row["customer_location"])

@@ -1,6 +1,7 @@
 """The models' accuracy on data that they have not seen, and what they may not depend on."""
 
 import math
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -92,6 +93,16 @@ def test_segments_do_not_depend_on_how_the_sales_are_split(spark, awkward_dir):
     first, second = (segments.segment_customers(sales.repartition(parts)) for parts in (1, 7))
     assert_same_rows(first, second)
 
+    purchases = {}
+    for row in sales.dropna(subset=["customer_id", "sales_date"]).collect():
+        purchases.setdefault(row.customer_id, Counter())[row.sales_date] += row.total_quantity
+    latest = max(map(max, purchases.values()))
+    expected = [
+        (customer, (latest - max(units)).days, len(units), units.total())
+        for customer, units in purchases.items()
+    ]
+    assert_same_rows(first.drop("segment"), expected)
+
 
 @pytest.mark.parametrize("buyers", [1, 3])
 def test_fewer_buyers_than_segments_each_get_their_own(spark, buyers):

@@ -11,7 +11,14 @@ from salestrata.layers import facts, upkeep
 from salestrata.plans import common, files
 from salestrata.reports import file_skipping
 from salestrata.schemas import REPORT_FILTERS
-from tests.support import assert_matches_statement, assert_same_rows, file_states
+from tests.support import (
+    Stop,
+    assert_matches_statement,
+    assert_same_rows,
+    file_states,
+    run_statement,
+    stopping_at,
+)
 
 BUSY_DAY, QUIET_DAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -80,9 +87,11 @@ def test_optimizing_the_fact_keeps_every_total(spark, awkward_dir):
     assert {row.files_after for row in rows} == {1}
 
 
-def test_the_upkeep_report_tells_due_dates_from_the_others(spark, data_root):
-    folder, since = str(data_root / "sf0.001"), datetime(2024, 5, 1)
-    rows = files.compact_due_partitions(spark, folder, last_compaction=since).collect()
+def test_the_upkeep_report_tells_due_dates_from_the_others(spark, awkward_dir):
+    since = datetime(2024, 7, 14)
+    rows = files.compact_due_partitions(spark, awkward_dir, last_compaction=since).collect()
+    dates = run_statement("fact_with_delivery", awkward_dir)["sales_date"].unique().to_pylist()
+    assert Counter(row.sales_date for row in rows) == Counter(dates)
     due, spared = ([row for row in rows if row.compacted == flag] for flag in (True, False))
     assert due and all(row.files_before > row.files_after == 1 for row in due)
     assert spared and all(row.bytes_before == row.bytes_after for row in spared)
@@ -100,6 +109,19 @@ def test_optimized_silver_lets_a_filter_on_either_id_skip_most_files(spark, data
         assert mean_files_read(rows, column, "file_no") < 7
 
 
+def test_optimized_silver_keeps_awkward_rows(spark, awkward_dir):
+    optimized = files.silver_optimize(spark, awkward_dir, files=4)
+    assert_matches_statement(optimized.drop("file_no"), "silver_build", awkward_dir)
+    assert {row.file_no for row in optimized.collect()} == set(range(4))
+
+
+def test_a_failed_compaction_leaves_the_table_whole(warehouse, fact):
+    before = file_states(fact)
+    with pytest.raises(Stop):
+        upkeep.compact_partitions(stopping_at(warehouse, lambda event: True).table(facts.TABLE))
+    assert file_states(warehouse.table(facts.TABLE)) == before
+
+
 def test_reading_costs_equal_a_check_of_every_file(spark, warehouse, frame, awkward, awkward_dir):
     scattered = common.fact(spark, awkward_dir).repartition(9, "customer_id")
     table = warehouse.table(facts.TABLE).replace(scattered, partition_by="sales_date")
