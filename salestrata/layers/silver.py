@@ -29,6 +29,10 @@ from salestrata.sources.tables import Table
 
 TABLE = "silver_transactions"
 
+# Orders of arrival. In the second, a delivery ranks last even if an earlier load's clock ran ahead.
+BY_LOAD_TIME = ("ingestion_timestamp",)
+DELIVERY_LAST = ("is_new", *BY_LOAD_TIME)
+
 
 def has_valid_quantity() -> Column:
     """Whether the quantity is positive; false for null."""
@@ -76,9 +80,7 @@ def fill_prices(rows: DataFrame, medians: DataFrame) -> DataFrame:
     return found.withColumn("price", F.coalesce("price", "median")).drop("median")
 
 
-def first_sendings(
-    rows: DataFrame, arrival_order: Sequence[str] = ("ingestion_timestamp",)
-) -> DataFrame:
+def first_sendings(rows: DataFrame, arrival_order: Sequence[str] = BY_LOAD_TIME) -> DataFrame:
     """Each transaction's earliest row, with its time parsed."""
     parsed = rows.withColumn("txn_timestamp", parse_time(F.col("txn_timestamp")))
     return first_per_key(parsed, ["transaction_id"], arrival_order)
@@ -89,7 +91,7 @@ def clean_unfilled(bronze: DataFrame) -> DataFrame:
     return first_sendings(valid_rows(bronze))
 
 
-def clean(bronze: DataFrame, arrival_order: Sequence[str] = ("ingestion_timestamp",)) -> DataFrame:
+def clean(bronze: DataFrame, arrival_order: Sequence[str] = BY_LOAD_TIME) -> DataFrame:
     """The silver rows of a bronze table. Any further columns pass through."""
     valid, medians = valid_rows(bronze), product_medians(price_counts(bronze))
     if is_small(medians):
@@ -98,11 +100,15 @@ def clean(bronze: DataFrame, arrival_order: Sequence[str] = ("ingestion_timestam
     return first_sendings(fill_prices(valid, medians), arrival_order)
 
 
-def clean_with_delivery(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Clean two parts of bronze. Delivered rows rank last, even if an earlier clock ran ahead."""
+def with_delivery(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Two parts of bronze as one, in which `is_new` tells the delivered rows."""
     parts = {False: earlier, True: delivered}
-    rows = stack(part.withColumn("is_new", F.lit(is_new)) for is_new, part in parts.items())
-    return clean(rows, arrival_order=["is_new", "ingestion_timestamp"]).drop("is_new")
+    return stack(part.withColumn("is_new", F.lit(is_new)) for is_new, part in parts.items())
+
+
+def clean_with_delivery(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The silver rows of two parts of bronze."""
+    return clean(with_delivery(earlier, delivered), DELIVERY_LAST).drop("is_new")
 
 
 def rebuild(table: Table, bronze: DataFrame) -> Table:

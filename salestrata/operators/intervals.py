@@ -14,6 +14,7 @@ from salestrata.operators.blocks import Blocks, bit_length
 from salestrata.operators.joins import lookup, stack
 from salestrata.operators.ordering import last_known, row_number, scan_in_order, with_tie_breaker
 from salestrata.operators.picking import top_per_key
+from salestrata.operators.skew import materialize_if_derived
 from salestrata.sources.scratch import materialize
 
 # The longest history that an event searches as an array.
@@ -32,6 +33,9 @@ def join_in_force(
     versions = versions.where(F.col("valid_from") < F.col("valid_to")).select(key, version)
     histories = materialize(_histories(versions, key))
     long_keys = histories.where("is_long").select(key)
+    some_are_long = not long_keys.isEmpty()
+    if some_are_long:
+        events, long_keys = materialize_if_derived(events), materialize(long_keys)
 
     moment = F.col(time)
     covering = F.filter("history", lambda v: (v["valid_from"] <= moment) & (moment < v["valid_to"]))
@@ -40,7 +44,7 @@ def join_in_force(
         .where(~F.col("is_long").eqNullSafe(True))
         .select(*events.columns, F.get(covering, 0).alias("version"))
     )
-    if not long_keys.isEmpty():
+    if some_are_long:
         changes = _version_changes(lookup(versions, long_keys, [key], "inner"), key)
         merged = _merge_in_time_order(lookup(events, long_keys, [key], "inner"), changes, key, time)
         found = found.unionByName(merged)

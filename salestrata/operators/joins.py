@@ -8,7 +8,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.operators.skew import heavy_keys, is_small, key_struct, materialize_if_large
+from salestrata.operators.skew import (
+    heavy_keys,
+    is_small,
+    key_struct,
+    materialize_if_derived,
+    materialize_if_large,
+)
 
 
 def all_present(columns: Sequence[str]) -> Column:
@@ -44,6 +50,7 @@ def lookup(
     table = materialize_if_large(table)
     if is_small(table):
         return _broadcast_join(rows, table, keys, how)
+    rows = materialize_if_derived(rows)
     if many_null_keys and how != "inner":
         joined = _salted_join(rows.where(all_present(keys)), table, keys, how)
         return stack([joined, rows.where(~all_present(keys))])

@@ -18,8 +18,8 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def lower_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the `median` of its n values: the ceil(n/2)-th smallest, never a mean of two.
 
-    `counts` has the form of `value_counts`. Spark's own exact percentile keeps a whole group in
-    memory; this walks along the counts, in slices if a key has very many distinct values.
+    `counts` holds the `value_counts` of one or more batches. Spark's own exact percentile keeps a
+    whole group in memory; this walks along the counts, in slices if a key has very many.
     """
     counts, occurrences = materialize_if_large(counts), F.col("occurrences")
     ranked = scan_in_order(

@@ -1,5 +1,6 @@
 """Size checks that decide whether rows may meet in one task or must be split."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ DEFAULT_ROWS_PER_SLICE = 100_000
 MAX_SLICES = 10_000
 SAMPLES_PER_SLICE = 20
 
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Aggregate|Join|Window) ", re.MULTILINE)
+
 
 def rows_per_slice(spark: SparkSession) -> int:
     """About how many rows of one key may meet in one task."""
@@ -31,9 +34,15 @@ def is_small(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def materialize_if_derived(rows: DataFrame) -> DataFrame:
+    """Store rows that will be read again, unless they come straight from files anyway."""
+    steps = rows._jdf.queryExecution().optimizedPlan().treeString()
+    return materialize(rows) if _COSTLY_STEP.search(steps) else rows
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """Store derived rows that will be measured or read again, unless their inputs are small."""
-    return rows if is_small(rows) else materialize(rows)
+    """Store derived rows to learn their true size, unless even their inputs are small."""
+    return rows if is_small(rows) else materialize_if_derived(rows)
 
 
 def spread_over_cores(rows: DataFrame, *columns: str) -> DataFrame:

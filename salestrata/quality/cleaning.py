@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from salestrata.functions.money import finite, sale_value
 from salestrata.functions.times import parse_time
-from salestrata.layers import facts, silver
+from salestrata.layers import silver
 from salestrata.operators.joins import lookup, stack
 from salestrata.operators.picking import number_copies
+from salestrata.operators.skew import materialize_if_large
 
 QUARANTINE_TABLE = "silver_quarantine"
 
@@ -51,33 +52,35 @@ def filled_price_audit(bronze: DataFrame) -> DataFrame:
 def restatements(earlier: DataFrame, delivered: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """The fact rows that a full refresh adds or restates, from earlier and delivered bronze rows.
 
-    A delivery never displaces an earlier sending. Each earlier row therefore carries its published
-    totals through the new cleaning, and one grouping yields both facts side by side.
+    A delivery never displaces an earlier sending. So transactions are de-duplicated once and valued
+    at both the old and the new medians, and one grouping yields both facts side by side.
     """
-    old_medians = silver.product_medians(silver.price_counts(earlier))
-    valued = silver.with_median(silver.valid_rows(earlier), old_medians, F.col("price").isNull())
-    published = valued.select(
-        *earlier.columns,
-        F.col("quantity").alias("old_quantity"),
-        (F.col("quantity") * F.coalesce("price", "median")).alias("old_revenue"),
+    old_counts = materialize_if_large(silver.price_counts(earlier))
+    old_medians = silver.product_medians(old_counts).withColumnRenamed("median", "old_median")
+    new_medians = silver.product_medians(old_counts.union(silver.price_counts(delivered)))
+    valued = silver.with_median(
+        silver.valid_rows(silver.with_delivery(earlier, delivered)),
+        new_medians.join(old_medians, "product_id", "left"),
+        where=F.col("price").isNull(),
     )
-    refreshed = silver.clean_with_delivery(published, delivered)
-    compared = facts.add_up(facts.sale_lines(refreshed, "old_quantity", "old_revenue"))
-
-    old_quantity, new_quantity = F.col("old_quantity"), F.col("total_quantity")
-    old_revenue, new_revenue = F.col("old_revenue"), F.col("total_revenue")
-    differs = (
-        ~old_quantity.eqNullSafe(new_quantity)
-        | (old_revenue.isNull() != new_revenue.isNull())
-        | ((old_revenue != new_revenue) & (F.abs(old_revenue - new_revenue) > tolerance))
+    quantity = F.col("quantity")
+    published = F.when(~F.col("is_new"), quantity)
+    compared = (
+        silver.first_sendings(valued, silver.DELIVERY_LAST)
+        .groupBy(F.to_date("txn_timestamp").alias("sales_date"), "customer_id", "product_id")
+        .agg(
+            F.when(F.every("is_new"), "added").otherwise("restated").alias("change_kind"),
+            F.sum(published).alias("old_quantity"),
+            F.sum(quantity).alias("new_quantity"),
+            F.sum(published * F.coalesce("price", "old_median")).alias("old_revenue"),
+            F.sum(quantity * F.coalesce("price", "median")).alias("new_revenue"),
+        )
     )
-    return compared.where(differs).select(
-        *facts.GRAIN,
-        F.when(old_quantity.isNull(), "added").otherwise("restated").alias("change_kind"),
-        old_quantity,
-        new_quantity.alias("new_quantity"),
-        old_revenue,
-        new_revenue.alias("new_revenue"),
+    old, new = F.col("old_revenue"), F.col("new_revenue")
+    return compared.where(
+        ~F.col("old_quantity").eqNullSafe(F.col("new_quantity"))
+        | (old.isNull() != new.isNull())
+        | ((old != new) & (F.abs(old - new) > tolerance))
     )
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from salestrata.functions.times import seconds_between
 from salestrata.layers import customers, facts
 from salestrata.operators.intervals import join_in_force
-from salestrata.operators.joins import lookup
 from salestrata.operators.ordering import previous_row, scan_in_order
 
 _SECONDS_PER_DAY = 86_400
@@ -64,7 +63,10 @@ def moves(versions: DataFrame) -> DataFrame:
 
 
 def revenue_by_location(silver: DataFrame, versions: DataFrame) -> DataFrame:
-    """Monthly sales by where the customer lived 'at_sale', and by their 'current' location."""
+    """Monthly sales by where the customer lived 'at_sale', and by their 'current' location.
+
+    The present location is joined to monthly totals, in which no customer weighs much any more.
+    """
     lines = facts.sale_lines(silver, "txn_timestamp").drop("sales_date", "product_id")
     measures = ("transactions", *facts.MEASURES)
     monthly = (
@@ -77,7 +79,7 @@ def revenue_by_location(silver: DataFrame, versions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("transactions"), *facts.sums())
     )
     return (
-        lookup(monthly, customers.current_locations(versions), ["customer_id"])
+        monthly.join(customers.current_locations(versions), "customer_id", "left")
         .withColumnRenamed("customer_location", "current")
         .unpivot(["month_start", *measures], ["at_sale", "current"], "basis", "customer_location")
         .groupBy("basis", "month_start", "customer_location")

@@ -61,12 +61,11 @@ def decode_csv(files: DataFrame) -> DataFrame:
     control characters.
     """
     places = F.transform(F.lit(list(DELIVERY)), lambda name: F.array_position("header", name))
+    data_lines = F.when(F.col("accepted"), F.slice("lines", 2, F.size("lines")))
     lines = (
         _csv_files(files)
-        .where("accepted")
-        .select("file_name", places.cast("array<int>").alias("places"), "lines")
-        .select("file_name", "places", F.posexplode("lines").alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
+        .withColumn("places", places.cast("array<int>"))
+        .select("file_name", "places", F.explode(data_lines).alias("line"))
         .hint("rebalance")
         .withColumn("fields", _csv_fields(F.col("line")))
     )

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from salestrata.layers import facts, silver
+from salestrata.layers import customers, facts, silver
+from salestrata.operators.joins import lookup
 from salestrata.plans import common
 from tests.support import physical_plan
 
@@ -25,6 +26,17 @@ def test_cleaning_shuffles_priced_rows_once(spark, awkward_dir, any_size):
     assert operators(common.unfilled(spark, awkward_dir)).count("Exchange") == 1
 
 
+def test_a_salted_lookup_does_not_compute_derived_rows_twice(spark, awkward_dir, as_if_large):
+    locations = customers.current_locations(common.versions(spark, awkward_dir))
+
+    def reads_the_input(rows) -> bool:
+        found = lookup(rows.select("customer_id"), locations, ["customer_id"])
+        return any("landed_transactions" in path for path in found.inputFiles())
+
+    assert reads_the_input(common.landed(spark, awkward_dir))
+    assert not reads_the_input(common.unfilled(spark, awkward_dir))
+
+
 def test_a_date_filter_prunes_the_stored_fact(spark, warehouse, awkward_dir):
     table = facts.rebuild(warehouse.table(facts.TABLE), common.clean(spark, awkward_dir))
     plan = physical_plan(table.read().where("sales_date = '2024-01-01'"))
