@@ -47,10 +47,13 @@ class SharedPath:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file, which must not exist, so that it appears whole or not at all."""
         draft = SharedPath(self._spark, f"{self}.{uuid4().hex}.draft")
         with closing(self._files.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         draft.move_to(self)
 
 

@@ -23,6 +23,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_current_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """Like `scratch_path`, but it outlives any `scratch_scope` and goes when Spark exits."""
+    return f"{_run_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for a caller that reads them several times.
 
