@@ -22,6 +22,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The address with its scheme, for code that does not know the default file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self._files.exists(self._path):
