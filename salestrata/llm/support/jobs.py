@@ -5,6 +5,8 @@ import math
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from functools import cache, wraps
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import salestrata
+from salestrata.llm.support.arrays import run_offsets
 from salestrata.llm.support.texts import CHUNK_BYTES, Texts, chunk_bounds
 from salestrata.session import session_settings
 from salestrata.sources.paths import SharedPath
@@ -48,7 +51,7 @@ def text_bytes(docs: DataFrame) -> int:
 
 def shard_count(spark: SparkSession, size: float, per_shard: int) -> int:
     """Enough shards to keep each below `per_shard`, and to keep all cores busy."""
-    return max(math.ceil(size / per_shard), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(size / per_shard), spark.sparkContext.defaultParallelism, 2)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema) -> DataFrame:
@@ -57,6 +60,19 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema)
     return rows.mapInArrow(function, schema)
 
 
+def sorted_groups(batches: Batches, key: str) -> Batches:
+    """From batches sorted by an integer column, one batch per value of it."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            for start, end in pairwise(run_offsets(keys)):
+                yield keys[start], batch[start:end]
+
+    for _, group in groupby(pieces(), itemgetter(0)):
+        yield pa.concat_batches([piece for _, piece in group])
+
+
 def measure_texts(
     docs: DataFrame,
     measure: Callable[[Texts], Mapping[str, np.ndarray]],
@@ -84,6 +100,12 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def run(rows: DataFrame) -> None:
+    """Compute rows for the sake of the files that their tasks write."""
+    with scratch_scope(rows.sparkSession):
+        store(rows)
+
+
 def stored_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame store its result and discard its intermediate tables."""
 
