@@ -1,10 +1,24 @@
 """The corpus operators with production settings, each over the whole tables of an input folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestrata.llm import quality, simhash
+from salestrata.llm import (
+    chat_trees,
+    decontamination,
+    licences,
+    ngram_model,
+    packing,
+    passage_dedup,
+    quality,
+    simhash,
+    suffix_dedup,
+    token_shards,
+)
+from salestrata.llm.support import jobs
+from salestrata.llm.support.tokenizer import default_tokenizer_path
 from salestrata.sources.inputs import input_path
+from salestrata.sources.scratch import scratch_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,8 +32,85 @@ def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score under a trigram model of the four fifths that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = ngram_model.train_ngram_model(docs.where(~held_out), scratch_path(spark, "ngrams"))
+    return ngram_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucket, batch and slot of every training sequence of every document."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer_path())
+
+
+def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that it nearly repeats from earlier ones."""
+    report = passage_dedup.passage_report(read_table(spark, data_dir, "documents"))
+    return report.select("doc_id", *_removal_sizes(), "removed", "source_doc_ids", "text")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether and which benchmark items it leaks."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(docs, benchmark)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, and whether the rules and the classifier keep it."""
     docs = read_table(spark, data_dir, "documents")
     model = quality.train_quality_model(docs, read_table(spark, data_dir, "labels"))
     return quality.assess_quality(docs, model)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard licences that every document carries."""
+    return licences.scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def token_shard_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token shards, and give each one's place and checksum as read back."""
+    docs, folder = read_table(spark, data_dir, "documents"), scratch_path(spark, "tokens")
+    token_shards.write_token_shards(docs, folder, default_tokenizer_path(), end_id=0)
+    stored = token_shards.read_token_shards(spark, folder, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def repeated_string_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to repeated 400-byte strings, and a digest of what it keeps."""
+    cut = suffix_dedup.remove_repeated_strings(read_table(spark, data_dir, "documents"), 400)
+    return cut.select("doc_id", "n_bytes", *_removal_sizes(), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Store conversations as prefix trees, and give each one's sizes and digests as read back."""
+    path = default_tokenizer_path()
+    trees = jobs.store(chat_trees.format_conversations(turns, path))
+    line_end = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], line_end, turn["text"], line_end))
+    return chat_trees.read_conversations(trees, path).select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("bigint").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        "tree_id",
+        "n_tokens",
+    )
+
+
+def _removal_sizes() -> list[Column]:
+    nothing = F.lit(0).cast("bigint")
+    size = F.aggregate("removed", nothing, lambda total, span: total + span["end"] - span["start"])
+    return [size.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans")]
