@@ -23,10 +23,12 @@ from salestrata.sources.scratch import lasting_path, scratch_path, scratch_scope
 
 Batches = Iterator[pa.RecordBatch]
 
-# Once a step's rows are on shared storage its shuffle files are spare. Left alone, they would fill
-# the executors' disks until the next garbage collection.
 STEP_SETTINGS = {
+    # Once a step's rows are on shared storage its shuffle files are spare. Left alone, they would
+    # fill the executors' disks until the next garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, in the worker and outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
