@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from salestrata.sources.scratch import materialize
 
-# Whole weeks, so that every weekday counts equally often.
-_LEVEL_DAYS = 12 * 7
-_PROFILE_DAYS = 52 * 7
+# The ages at which a day counts half, for a location's level and for the weekdays' profile.
+_LEVEL_HALF_LIFE_DAYS = 6 * 7
+_PROFILE_HALF_LIFE_DAYS = 52 * 7
+# Weights are whole numbers from 1 to this, so no day counts for nothing and sums are exact.
+_FULL_WEIGHT = 1_000_000
 
 
 def forecast_units(
@@ -17,9 +19,10 @@ def forecast_units(
 ) -> DataFrame:
     """Forecast each known location's units from the cutoff on, beside what then happened.
 
-    The forecast is the location's recent level times the weekday's factor. The factors are pooled
-    over all locations, since small ones are too noisy to have their own, and days on which nothing
-    was sold anywhere are taken for closures and ignored. `naive_units` repeats the last week.
+    The forecast is the location's level times the weekday's factor. Both are learned from all sales
+    before the cutoff, older days counting less. The factors are pooled over all locations, since
+    small ones are too noisy to have their own, and days on which nothing was sold anywhere are
+    taken for closures and ignored. `naive_units` repeats the last week.
     """
     daily = materialize(
         silver.groupBy(
@@ -34,14 +37,14 @@ def forecast_units(
     grid = known.withColumn("sales_date", F.explode(horizon))
 
     actual = daily.select("location_name", "sales_date", F.col("units").alias("actual_units"))
-    last_week = daily.where(_within_days_before(cutoff, 7)).select(
+    last_week = daily.where(_age(cutoff).between(1, 7)).select(
         "location_name", "weekday", F.col("units").alias("naive_units")
     )
-    factor, recent_exposure = _weekday_factors(daily, cutoff)
-    levels = (
-        daily.where(_within_days_before(cutoff, _LEVEL_DAYS))
-        .groupBy("location_name")
-        .agg(F.try_divide(F.sum("units"), F.lit(recent_exposure)).alias("level"))
+    earlier = daily.where(_age(cutoff) > 0)
+    factor, exposure = _weekday_factors(earlier, cutoff)
+    weighted_units = F.sum(F.col("units") * _weight(cutoff, _LEVEL_HALF_LIFE_DAYS)).cast("double")
+    levels = earlier.groupBy("location_name").agg(
+        F.try_divide(weighted_units, F.lit(exposure)).alias("level")
     )
     return (
         grid.withColumn("weekday", F.dayofweek("sales_date"))
@@ -59,23 +62,29 @@ def forecast_units(
     )
 
 
-def _weekday_factors(daily: DataFrame, cutoff: date) -> tuple[Column, float]:
-    """A `weekday`'s mean units per open day, and the sum of these over the recent open days."""
-    recent_date = F.when(_within_days_before(cutoff, _LEVEL_DAYS), F.col("sales_date"))
+def _weekday_factors(earlier: DataFrame, cutoff: date) -> tuple[Column, float]:
+    """A `weekday`'s mean units per open day, and their sum over all open days at level weights."""
+    weight = _weight(cutoff, _PROFILE_HALF_LIFE_DAYS)
     weekdays = sorted(
-        daily.where(_within_days_before(cutoff, _PROFILE_DAYS))
+        earlier.groupBy("sales_date", "weekday")
+        .agg(F.sum("units").alias("units"))
         .groupBy("weekday")
         .agg(
-            (F.sum("units") / F.count_distinct("sales_date")).alias("factor"),
-            F.count_distinct(recent_date).alias("recent_days"),
+            (F.sum(F.col("units") * weight).cast("double") / F.sum(weight)).alias("factor"),
+            F.sum(_weight(cutoff, _LEVEL_HALF_LIFE_DAYS)).cast("double").alias("days"),
         )
         .collect()
     )
     factors = {row.weekday: row.factor for row in weekdays}
     listed = F.lit([factors.get(weekday, 0.0) for weekday in range(1, 8)])
-    exposure = sum(row.factor * row.recent_days for row in weekdays)
+    exposure = sum(row.factor * row.days for row in weekdays)
     return F.element_at(listed, F.col("weekday")), float(exposure)
 
 
-def _within_days_before(cutoff: date, days: int) -> Column:
-    return F.datediff(F.lit(cutoff), "sales_date").between(1, days)
+def _age(cutoff: date) -> Column:
+    return F.datediff(F.lit(cutoff), "sales_date")
+
+
+def _weight(cutoff: date, half_life_days: int) -> Column:
+    faded = F.ceil(_FULL_WEIGHT * F.pow(0.5, _age(cutoff) / half_life_days))
+    return F.greatest(faded, F.lit(1)).cast("decimal(7,0)")

@@ -1,9 +1,14 @@
 """Predicting missing prices from product, week and quantity.
 
-A price is modelled as its product's median times four factors: the discount for its quantity, the
-shop-wide level of its week, the product's own level, and the product's offer in that week. They are
-fitted in turn, each as a shrunk mean of what the earlier ones left unexplained. Logarithms are held
-as whole millionths, so sums are exact in any order and a rerun gives the very same numbers.
+A price is modelled as its product's median times five factors: the discount for orders of about its
+size, that for its very quantity, the shop-wide level of its week, the product's own level, and the
+product's offer in that week. They are fitted in turn, each as a shrunk, weighted mean of what the
+earlier ones left unexplained.
+
+Every training price counts, with a weight that fades as it nears ten times or a tenth of the median.
+A lone typing error then moves nothing, while an offer of any depth is learned if many sales show it.
+Logarithms and weights are whole millionths, so sums are exact in any order and a rerun gives the
+very same numbers.
 """
 
 import math
@@ -17,15 +22,16 @@ from salestrata.operators.medians import lower_median, value_counts
 from salestrata.sources.scratch import materialize
 
 _MILLIONTHS = 1_000_000
-# A price further than this factor from its product's median is taken for a typing error.
-_PLAUSIBLE_FACTOR = 2
-# Quantities from here on share one bulk discount.
-_BULK_QUANTITY = 6
+# The factor from the median at which a price has half its weight, and how sharply that falls.
+_HALF_WEIGHT_FACTOR = 4
+_WEIGHT_STEEPNESS = 12
 # Each mean is shrunk as if it also held this many rows without any effect.
 _SHARED_PRIOR_ROWS = 5
 _PRODUCT_PRIOR_ROWS = 1
 _OFFER_PRIOR_ROWS = 0.25
 
+_CELL = ("product_id", "week", "quantity")
+
 
 def predict_prices(unfilled: DataFrame, held_out: Column) -> DataFrame:
     """Predict the missing prices and those of `held_out` sales, from all other positive prices.
@@ -41,22 +47,13 @@ def predict_prices(unfilled: DataFrame, held_out: Column) -> DataFrame:
             "transaction_id",
             "product_id",
             "price",
+            "quantity",
             role.alias("row_role"),
             F.coalesce(F.unix_date(week_end), F.lit(0)).alias("week"),
-            F.least("quantity", F.lit(_BULK_QUANTITY)).alias("lot"),
         )
     )
-    training = sales.where(F.col("row_role") == "training")
-    counts = value_counts(training, ["product_id"], "price")
-    medians = materialize(lower_median(counts, ["product_id"], "price"))
-
-    asked = lookup(sales.where(F.col("row_role") != "training"), medians, ["product_id"], "inner")
-    asked = asked.withColumn("log_factor", F.lit(0))
-    for keys, effects in _fit_effects(training, medians):
-        found = lookup(asked, effects, keys)
-        total_effect = F.col("log_factor") + F.coalesce("effect", F.lit(0))
-        asked = found.withColumn("log_factor", total_effect).drop("effect")
-    predicted = F.col("median") * F.exp(F.col("log_factor") / _MILLIONTHS)
+    asked = lookup(sales.where(F.col("row_role") != "training"), _fit_cells(sales), _CELL, "inner")
+    predicted = F.col("median") * F.exp(F.col("effect") / _MILLIONTHS)
     representable = F.least(F.greatest(predicted, F.lit(math.ulp(0))), F.lit(sys.float_info.max))
     return asked.select(
         "transaction_id",
@@ -68,45 +65,43 @@ def predict_prices(unfilled: DataFrame, held_out: Column) -> DataFrame:
     )
 
 
-def _fit_effects(training: DataFrame, medians: DataFrame) -> list[tuple[list[str], DataFrame]]:
-    """Tables of a logarithmic `effect`, each with the columns by which it is looked up."""
-    deviation = F.log("price") - F.log("median")
+def _fit_cells(sales: DataFrame) -> DataFrame:
+    """The product's `median` and the total logarithmic `effect` of each cell that is asked for."""
+    is_training = F.col("row_role") == "training"
+    counts = value_counts(sales.where(is_training), ["product_id"], "price")
+    medians = lower_median(counts, ["product_id"], "price")
+    deviation = F.when(is_training, F.log("price") - F.log("median"))
+    weight = 1 / (1 + F.pow(deviation / math.log(_HALF_WEIGHT_FACTOR), _WEIGHT_STEEPNESS))
+    millionths = F.ceil(weight * _MILLIONTHS)
     cells = materialize(
-        lookup(training, medians, ["product_id"], "inner")
-        .where(F.abs(deviation) < math.log(_PLAUSIBLE_FACTOR))
-        .groupBy("product_id", "week", "lot")
-        .agg(F.count("*").alias("sales"), F.sum(_whole(deviation * _MILLIONTHS)).alias("residual"))
-    )
-    fitted = []
-    for key in ("lot", "week"):
-        mean = _shrunk_mean(F.sum("residual"), F.sum("sales"), _SHARED_PRIOR_ROWS)
-        effects = materialize(cells.groupBy(key).agg(mean.alias("effect")))
-        fitted.append(([key], effects))
-        cells = _explained(lookup(cells, effects, [key]), "effect").drop("effect")
-
-    # One row per product and week is left, so the calendar bounds this window.
-    product = Window.partitionBy("product_id")
-    level = _shrunk_mean(
-        F.sum("residual").over(product), F.sum("sales").over(product), _PRODUCT_PRIOR_ROWS
-    )
-    weeks = cells.groupBy("product_id", "week").agg(
-        F.sum("sales").alias("sales"), F.sum("residual").alias("residual")
+        lookup(sales, medians, ["product_id"], "inner")
+        .groupBy(*_CELL, "median")
+        .agg(
+            F.sum(F.zeroifnull(millionths)).alias("weight"),
+            F.sum(F.zeroifnull(_whole(millionths * deviation))).alias("deviation"),
+            F.bool_or(~is_training).alias("is_asked"),
+        )
     )
-    weeks = materialize(_explained(weeks.withColumn("level", level), "level"))
-    offer = _shrunk_mean(F.col("residual"), F.col("sales"), _OFFER_PRIOR_ROWS)
-    return [
-        *fitted,
-        (["product_id"], weeks.groupBy("product_id").agg(F.max("level").alias("effect"))),
-        (["product_id", "week"], weeks.select("product_id", "week", offer.alias("effect"))),
-    ]
 
-
-def _explained(cells: DataFrame, effect: str) -> DataFrame:
-    return cells.withColumn("residual", F.col("residual") - F.col("sales") * F.col(effect))
-
-
-def _shrunk_mean(residual: Column, sales: Column, prior_rows: float) -> Column:
-    return _whole(residual / (sales + prior_rows))
+    # A window here holds a row per week and quantity at most, however many sales there are.
+    shared = cells.groupBy("week", "quantity").agg(
+        F.sum("weight").alias("weight"), F.sum("deviation").alias("deviation")
+    )
+    shared = shared.withColumn("effect", F.lit(0))
+    for key in (F.floor(F.log2("quantity")), "quantity", "week"):
+        shared = _with_effect(shared, [key], _SHARED_PRIOR_ROWS)
+    fitted = lookup(cells, shared.select("week", "quantity", "effect"), ["week", "quantity"])
+    fitted = _with_effect(fitted, ["product_id"], _PRODUCT_PRIOR_ROWS)
+    fitted = _with_effect(fitted, ["product_id", "week"], _OFFER_PRIOR_ROWS)
+    return fitted.where("is_asked").select(*_CELL, "median", "effect")
+
+
+def _with_effect(cells: DataFrame, keys: list[Column | str], prior_rows: float) -> DataFrame:
+    """Add to `effect` the shrunk mean, per key, of the deviation that it does not yet explain."""
+    group = Window.partitionBy(*keys)
+    unexplained = F.col("deviation") - _whole(F.col("weight") * (F.col("effect") / _MILLIONTHS))
+    rows = F.sum("weight").over(group) / _MILLIONTHS + prior_rows
+    return cells.withColumn("effect", F.col("effect") + _whole(F.sum(unexplained).over(group) / rows))
 
 
 def _whole(number: Column) -> Column:

@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,11 +12,14 @@ from pyspark.sql import functions as F
 
 from salestrata.models import demand, prices, repeat_purchases, segments
 from salestrata.plans import common, learning
+from salestrata.schemas import DELIVERY
 from salestrata.sources.inputs import read_input
-from salestrata.sources.scratch import materialize
+from salestrata.sources.scratch import materialize, scratch_path, scratch_scope
 from tests.awkward_tables import KNOWN_LOCATIONS
 from tests.support import assert_same_rows, run_statement
 
+SALES = {**DELIVERY, "txn_timestamp": "timestamp_ntz"}
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
 def folder(request, data_root) -> str:
@@ -32,7 +37,7 @@ def test_predicted_prices_beat_the_median_on_held_out_sales(spark, folder):
     assert mean_error(held_out.predicted_price) <= 0.9 * mean_error(held_out.median_price)
 
 
-def test_predicted_prices_depend_on_training_prices_only(spark, awkward_dir):
+def test_predicted_prices_depend_on_training_prices_only(spark, awkward_dir, any_size):
     sales, held_out = common.unfilled(spark, awkward_dir), F.col("transaction_id").startswith("0")
     altered = sales.withColumn("price", F.col("price") * F.when(held_out, 1.5).otherwise(1))
     first, second = (
@@ -54,13 +59,42 @@ def test_predicted_prices_depend_on_training_prices_only(spark, awkward_dir):
     assert {row.transaction_id: row.median_price for row in first} == expected
 
 
+def test_a_deep_offer_and_a_bulk_discount_are_learned_but_not_a_typing_error(
+    spark, frame, as_if_large
+):
+    def sold(name: str, week: int, quantity: int, price: float | None) -> tuple:
+        return (name, 1, 1, datetime(2024, 1, 3) + timedelta(weeks=week), quantity, price, "Ohio")
+
+    rows = [sold("usual", n % 8, [1, 10][n // 8 % 2], 10.0) for n in range(400)]
+    rows += [sold("bulk", n % 8, 50, 8.0) for n in range(80)]
+    rows += [sold("offer", 9, [1, 10][n % 2], 4.0) for n in range(20)] + [sold("typo", 12, 1, 1e3)]
+    rows += [sold("offer", 9, 1, None), sold("bulk", 1, 50, None), sold("ten", 1, 10, None)]
+    rows += [sold("typo", 12, 1, None)]
+    with scratch_scope(spark):
+        found = prices.predict_prices(frame(rows, SALES), F.lit(False)).collect()
+        scratch_tables = list(Path(urlparse(scratch_path(spark, "any")).path).parent.iterdir())
+    predicted = {row.transaction_id: row.predicted_price for row in found}
+    assert predicted == pytest.approx({"offer": 4, "bulk": 8, "ten": 10, "typo": 10}, rel=0.06)
+    assert len(scratch_tables) <= 9
+
+
+def test_a_location_with_only_old_sales_still_gets_a_forecast(frame):
+    cutoff = datetime(2024, 6, 3)
+    ages = {"Old": range(800, 814), "Recent": range(1, 15)}
+    rows = [("a", 1, 1, cutoff - timedelta(n), 5, 1.0, name) for name in ages for n in ages[name]]
+    known = frame(list(zip(ages)), {"location_name": "string"})
+    found = demand.forecast_units(frame(rows, SALES), known, cutoff.date()).collect()
+    assert all(0 < row.forecast_units < 1 for row in found if row.location_name == "Old")
+    assert all(4 < row.forecast_units <= 5 for row in found if row.location_name == "Recent")
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, folder):
     found = learning.daily_units_forecast(spark, folder).toPandas()
     errors = found[["forecast_units", "naive_units"]].sub(found.actual_units, axis=0).abs().sum()
     assert errors.forecast_units < errors.naive_units
 
 
-def test_the_forecast_does_not_see_past_the_cutoff(spark, awkward_dir):
+def test_the_forecast_does_not_see_past_the_cutoff(spark, awkward_dir, any_size):
     sales, cutoff = materialize(common.unfilled(spark, awkward_dir)), date(2024, 6, 3)
     known = read_input(spark, awkward_dir, "known_locations").union(spark.sql("SELECT 'Nowhere'"))
     found = demand.forecast_units(sales, known, cutoff)
@@ -88,7 +122,7 @@ def test_segments_are_tight_and_settled(spark, data_root, scale):
     assert distances[np.arange(len(found)), found.segment].sum() <= 0.3 * (points**2).sum()
 
 
-def test_segments_do_not_depend_on_how_the_sales_are_split(spark, awkward_dir):
+def test_segments_do_not_depend_on_how_the_sales_are_split(spark, awkward_dir, any_size):
     sales = materialize(common.unit_sales(spark, awkward_dir))
     first, second = (segments.segment_customers(sales.repartition(parts)) for parts in (1, 7))
     assert_same_rows(first, second)
@@ -121,7 +155,7 @@ def test_repeat_purchases_are_ranked_well_and_rightly_on_average(spark, folder):
     assert (rank_sum - returning * (returning + 1) / 2) / (returning * lapsed) >= 0.75
 
 
-def test_repeat_purchase_chances_do_not_see_past_the_cutoff(spark, awkward_dir):
+def test_repeat_purchase_chances_do_not_see_past_the_cutoff(spark, awkward_dir, any_size):
     sales, cutoff = materialize(common.unit_sales(spark, awkward_dir)), date(2024, 3, 29)
     found = repeat_purchases.score_customers(sales, cutoff)
     blind = repeat_purchases.score_customers(sales.where(F.col("sales_date") < cutoff), cutoff)
