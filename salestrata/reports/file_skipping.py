@@ -1,7 +1,10 @@
 """What dashboard requests cost in files and bytes, to judge whether file upkeep pays."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,20 +17,36 @@ from salestrata.sources.tables import Table
 
 _DAYS, _CUSTOMERS = Blocks("day"), Blocks("customer")
 _OPENS, _ASKS, _CLOSES = range(3)
+_RANGE_SCHEMA = (
+    "sales_date date, bytes bigint, least_customer bigint, greatest_customer bigint, "
+    "least_product bigint, greatest_product bigint"
+)
 
 
 def file_ranges(fact: Table) -> DataFrame:
-    """Per file of the stored fact: its date, its size and the id ranges by which it is skipped."""
-    return (
-        fact.read()
-        .groupBy("_metadata.file_name", F.col("_metadata.file_size").alias("bytes"), "sales_date")
-        .agg(
-            F.min("customer_id").alias("least_customer"),
-            F.max("customer_id").alias("greatest_customer"),
-            F.min("product_id").alias("least_product"),
-            F.max("product_id").alias("greatest_product"),
-        )
-    )
+    """Per file of the stored fact: its date, its size and the id ranges by which it is skipped.
+
+    The executors take the ranges from the files' footers and read no rows.
+    """
+
+    def id_ranges(uri: str) -> Iterator[int | None]:
+        system, path = FileSystem.from_uri(uri)
+        footer = pq.read_metadata(path, filesystem=system)
+        groups = [footer.row_group(number) for number in range(footer.num_row_groups)]
+        for name in ("customer_id", "product_id"):
+            noted = [group.column(footer.schema.names.index(name)).statistics for group in groups]
+            yield min((each.min for each in noted if each.has_min_max), default=None)
+            yield max((each.max for each in noted if each.has_min_max), default=None)
+
+    def from_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [column.split()[0] for column in _RANGE_SCHEMA.split(",")]
+        for batch in batches:
+            ranges = zip(*map(id_ranges, batch["uri"].to_pylist()))
+            bounds = [pa.array(bound, pa.int64()) for bound in ranges]
+            yield pa.record_batch([batch["sales_date"], batch["length"], *bounds], names)
+
+    files = fact.files().select(F.col("_metadata.file_path").alias("uri"), "sales_date", "length")
+    return files.mapInArrow(from_footers, _RANGE_SCHEMA)
 
 
 def reading_costs(layouts: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:
