@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from salestrata import schemas
-from salestrata.layers import bronze, facts, nightly, silver, upkeep
+from salestrata.layers import amendments, bronze, nightly
 from salestrata.plans.catalog import all_plans
 from salestrata.session import build_session
 from salestrata.sources.dropped_files import read_drop_folder
@@ -19,38 +19,60 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("salestrata").setLevel(logging.INFO)
     options = vars(_parser().parse_args(argv))
+    if "warehouse" in options:
+        location, database = options["warehouse"], options.pop("database")
+        options["warehouse"] = Warehouse(build_session(), location, database=database)
     options.pop("command")(**options)
 
 
 def refresh(
-    warehouse: str, delivery: str, updates: str, load_time: datetime, incremental: bool
+    warehouse: Warehouse,
+    delivery: str | None,
+    updates: str,
+    load_time: datetime,
+    incremental: bool,
+    silver_period: str,
 ) -> None:
     """Land a delivery and bring silver and the star schema up to date."""
-    tables = Warehouse(build_session(), warehouse)
-    run = nightly.run_incremental_refresh if incremental else nightly.run_full_refresh
-    run(
-        tables,
-        read_checked(tables.spark, delivery, schemas.DELIVERY),
-        read_checked(tables.spark, updates, schemas.CUSTOMER_UPDATES),
-        load_time,
-    )
-    nightly.table_totals(tables).show(truncate=False)
+    feed = read_checked(warehouse.spark, updates, schemas.CUSTOMER_UPDATES)
+    rows = read_checked(warehouse.spark, delivery, schemas.DELIVERY) if delivery else None
+    if incremental:
+        nightly.run_incremental_refresh(warehouse, rows, feed, load_time)
+    elif rows is None:
+        raise SystemExit("a full refresh needs --delivery")
+    else:
+        nightly.run_full_refresh(warehouse, rows, feed, load_time, silver_period)
 
 
-def land_files(warehouse: str, folder: str, load_time: datetime) -> None:
+def land_files(warehouse: Warehouse, folder: str, load_time: datetime) -> None:
     """Land the CSV and JSON-lines files of a drop folder, setting aside what doesn't fit."""
-    tables = Warehouse(build_session(), warehouse)
-    files = read_drop_folder(tables.spark, folder)
-    lines = bronze.land_csv_files(tables, files, load_time)
-    lines.union(bronze.land_json_files(tables, files, load_time)).groupBy("status").count().show()
+    lines = bronze.land_files(warehouse, read_drop_folder(warehouse.spark, folder), load_time)
+    lines.groupBy("status").count().show()
+
+
+def correct(warehouse: Warehouse, resends: str) -> None:
+    """Apply amended resends to silver and restate the fact."""
+    rows = read_checked(warehouse.spark, resends, schemas.DELIVERY)
+    print(f"{amendments.apply_corrections(warehouse, rows).entering.count()} sales corrected")
+
+
+def withdraw(warehouse: Warehouse, start: datetime, end: datetime) -> None:
+    """Take faulty loads out of silver and the fact, and keep them out of later refreshes."""
+    changes = amendments.withdraw_loads(warehouse, start, end)
+    print(f"{changes.leaving.count()} sales removed, {changes.entering.count()} restored")
 
 
-def compact(warehouse: str, min_new_files: int) -> None:
-    """Compact silver and the fact dates that are due, and list the folders no longer in use."""
-    tables = Warehouse(build_session(), warehouse)
-    fact = upkeep.compact_partitions(tables.table(facts.TABLE), min_new_files)
-    clean = upkeep.compact(tables.table(silver.TABLE))
-    print(*fact.superseded_folders(), *clean.superseded_folders(), sep="\n")
+def compact(warehouse: Warehouse, min_new_files: int) -> None:
+    """Compact what is due in silver and the fact, and list the folders no longer in use."""
+    nightly.tidy(warehouse, min_new_files)
+    for name in nightly.TABLES:
+        for folder in warehouse.table(name).superseded_folders():
+            print(folder)
+
+
+def totals(warehouse: Warehouse) -> None:
+    """Measure the five tables. This reads all of them."""
+    nightly.table_totals(warehouse).show(truncate=False)
 
 
 def plans() -> None:
@@ -78,9 +100,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    refreshing, landing, compacting = add(refresh), add(land_files), add(compact)
-    for each in (refreshing, landing, compacting):
-        each.add_argument("warehouse", help="the folder that holds the tables")
+    def add_job(command) -> argparse.ArgumentParser:
+        added = add(command)
+        added.add_argument("warehouse", help="the folder that holds the tables")
+        added.add_argument("--database", default="default", help="their place in the catalog")
+        return added
+
+    jobs = map(add_job, (refresh, land_files, correct, withdraw, compact, totals))
+    refreshing, landing, correcting, withdrawing, compacting, _ = jobs
     for each in (refreshing, landing):
         each.add_argument(
             "--load-time",
@@ -88,10 +115,19 @@ def _parser() -> argparse.ArgumentParser:
             type=datetime.fromisoformat,
             help="identifies the load; give the same time again to resume after a stop",
         )
-    refreshing.add_argument("--delivery", required=True, help="Parquet files of raw transactions")
+    refreshing.add_argument("--delivery", help="Parquet files of raw transactions")
     refreshing.add_argument("--updates", required=True, help="Parquet files of customer updates")
     refreshing.add_argument("--incremental", action="store_true", help="merge instead of rebuild")
+    refreshing.add_argument(
+        "--silver-period",
+        choices=["day", "month"],
+        default="month",
+        help="how a full refresh partitions silver; a correction rewrites whole periods",
+    )
     landing.add_argument("folder", help="the drop folder")
+    correcting.add_argument("resends", help="Parquet files of amended transactions")
+    withdrawing.add_argument("start", type=datetime.fromisoformat, help="first load time, included")
+    withdrawing.add_argument("end", type=datetime.fromisoformat, help="last load time, excluded")
     compacting.add_argument("--min-new-files", type=int, default=1, help="when a date is due")
 
     add(plans)

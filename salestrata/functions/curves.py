@@ -1,16 +1,15 @@
-"""Space-filling curves over a grid of 256 by 256 buckets."""
+"""Space-filling curves over a square grid of buckets, by default 256 by 256."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Curve = Callable[[Column, Column], Column]
-
 _TILE_BITS = 4
 _TILE = 2**_TILE_BITS
 BUCKETS = _TILE**2
+HILBERT_GRIDS = (BUCKETS, _TILE**3, _TILE**4)
 
 # The Hilbert curve as a state machine (Warren, Hacker's Delight, chapter 16). Entry 4s + q tells,
 # for a square in orientation s and its quadrant q, when that quadrant is visited and its own
@@ -25,18 +24,22 @@ def z_value(first: Column, second: Column) -> Column:
     return F.get(spaced_out, first) * 2 + F.get(spaced_out, second)
 
 
-def hilbert_value(first: Column, second: Column) -> Column:
-    """The position of two buckets on a Hilbert curve.
+def hilbert_value(first: Column, second: Column, buckets: int = BUCKETS) -> Column:
+    """The position of two buckets on a Hilbert curve through one of the `HILBERT_GRIDS`.
 
     Unlike the Z-curve it never jumps, so any stretch of it covers a compact range of both buckets,
-    wherever a file boundary happens to cut it. The grid is 16 by 16 tiles of 16 by 16 cells, so one
-    table, consulted twice, finds first the tile's position and then the cell's within it.
+    wherever a file boundary happens to cut it. The grid is 16 by 16 tiles, each divided in the same
+    way, so one table, consulted once per level, finds the position within each tile in turn.
     """
     walks = [_walk(*cell) for cell in product(range(4), range(_TILE), range(_TILE))]
     positions, orientations = map(_constant_array, zip(*walks))
-    tile = F.shiftright(first, _TILE_BITS) * _TILE + F.shiftright(second, _TILE_BITS)
-    cell = (F.get(orientations, tile) * _TILE + first % _TILE) * _TILE + second % _TILE
-    return F.get(positions, tile) * _TILE**2 + F.get(positions, cell)
+    position, orientation = F.lit(0).cast("bigint"), F.lit(0)
+    for shift in reversed(range(0, buckets.bit_length() - 1, _TILE_BITS)):
+        x, y = (F.shiftright(bucket, shift) % _TILE for bucket in (first, second))
+        entry = (orientation * _TILE + x) * _TILE + y
+        position = position * _TILE**2 + F.get(positions, entry)
+        orientation = F.get(orientations, entry)
+    return position
 
 
 def _walk(orientation: int, x: int, y: int) -> tuple[int, int]:

@@ -24,3 +24,9 @@ def stable_fraction(*key: str, seed: int) -> Column:
     """A number drawn evenly from [0, 1) for each key and seed."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 64 - _DOUBLE_BITS)
     return bits / float(2**_DOUBLE_BITS)
+
+
+def fingerprint(*columns: str) -> Column:
+    """Aggregate: a row count and a checksum that depends on every value but not on row order."""
+    row_hash = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
+    return F.concat_ws(" ", F.count("*"), F.sum(row_hash.cast("decimal(28,0)")))

@@ -1,19 +1,74 @@
 """The bronze layer: every transaction exactly as it was received, stamped with its load time."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salestrata.functions.identity import fingerprint
 from salestrata.functions.times import time_literal
 from salestrata.schemas import DELIVERY, conform
 from salestrata.sources import dropped_files
 from salestrata.sources.scratch import materialize
-from salestrata.sources.tables import Table, Warehouse
+from salestrata.sources.tables import Marks, Table, Warehouse, Write
 
 TABLE = "bronze_transactions"
 REJECTED_LINES_TABLE = "bronze_rejected_lines"
 REFUSED_FILES_TABLE = "bronze_refused_files"
+TAKEN_FILES_TABLE = "bronze_taken_files"
+WITHDRAWALS_TABLE = "bronze_withdrawals"
+
+_POSITION_MARK = "bronze read up to"
+
+
+class ConflictingLoad(ValueError):
+    """Other rows have already been landed under this load time."""
+
+
+@dataclass(frozen=True)
+class Loads:
+    """Bronze as the later layers read it: write by write, and without the withdrawn loads."""
+
+    table: Table
+    withdrawn: Sequence[tuple[datetime, datetime]]
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> Loads:
+        spans = warehouse.table(WITHDRAWALS_TABLE)
+        return cls(warehouse.table(TABLE), spans.read().collect() if spans.exists() else [])
+
+    @property
+    def position(self) -> Marks:
+        """The mark of a table that has taken all there is."""
+        return {_POSITION_MARK: self.table.writes[-1].folder}
+
+    def rows(self, writes: Sequence[Write] | None = None) -> DataFrame:
+        rows = self.table.read(writes)
+        for start, end in self.withdrawn:
+            rows = rows.where(~loaded_within(start, end))
+        return rows
+
+    def continues(self, follower: Table) -> bool:
+        """Whether bronze has only grown since the table recorded its `position`."""
+        return self._writes_taken(follower) > 0
+
+    def rows_after(self, follower: Table) -> DataFrame:
+        """The rows landed since the table recorded its `position`; all, if that is unknown."""
+        return self.rows(self.table.writes[self._writes_taken(follower) :])
+
+    def split_off(self, load_time: datetime | None) -> tuple[DataFrame, DataFrame]:
+        """The rows in two parts: all others, and those that `land` added for this load."""
+        mark = load_time and load_mark(load_time)
+        own = [write for write in self.table.writes if mark in write.marks]
+        return self.rows([write for write in self.table.writes if write not in own]), self.rows(own)
+
+    def _writes_taken(self, follower: Table) -> int:
+        counts = {write.folder: count for count, write in enumerate(self.table.writes, 1)}
+        return counts.get(follower.marks.get(_POSITION_MARK), 0)
 
 
 def now() -> datetime:
@@ -31,24 +86,54 @@ def load_mark(load_time: datetime, channel: str = "delivery") -> str:
     return f"{channel} {load_time.isoformat()}"
 
 
+def loaded_within(start: datetime, end: datetime) -> Column:
+    """Whether a row's load time lies from `start`, included, to `end`, excluded."""
+    load = F.col("ingestion_timestamp")
+    return (time_literal(start) <= load) & (load < time_literal(end))
+
+
 def append_once(table: Table, rows: DataFrame, mark: str) -> Table:
-    """Append rows, unless an earlier attempt has already appended them under the same mark."""
-    return table if mark in table.marks else table.append(rows, marks={mark: "appended"})
+    """Append rows under a mark. A second attempt adds nothing, and is refused if its rows differ."""
+    if mark not in table.marks:
+        return table.append(rows, marks={mark: "appended"})
+    earlier = table.read([write for write in table.writes if mark in write.marks])
+    stored, offered = (part.agg(fingerprint(*table.columns)).first() for part in (earlier, rows))
+    if stored != offered:
+        raise ConflictingLoad(f"{table.name} already holds other rows as {mark!r}")
+    return table
 
 
 def land(table: Table, delivery: DataFrame, load_time: datetime | None = None) -> Table:
     """Append a delivery unchanged, refusing one whose columns or types are not the declared ones.
 
-    The load time identifies the delivery: landing it again under the same time adds nothing.
+    The load time identifies the delivery: landing it again under the same time adds nothing, and
+    another delivery under that time is refused.
     """
     load_time = load_time or now()
     return append_once(table, stamp(conform(delivery, DELIVERY), load_time), load_mark(load_time))
 
 
-def split_off_load(table: Table, load_time: datetime) -> tuple[DataFrame, DataFrame]:
-    """The table's rows in two parts: all others, and those that `land` added for this load."""
-    own = [write for write in table.writes if load_mark(load_time) in write.marks]
-    return table.read([write for write in table.writes if write not in own]), table.read(own)
+def record_withdrawal(warehouse: Warehouse, start: datetime, end: datetime) -> None:
+    """Hide the loads from `start` up to `end` from all later readers of `Loads`."""
+    span = warehouse.spark.range(1).select(time_literal(start), time_literal(end))
+    mark = f"withdrawal {start.isoformat()} to {end.isoformat()}"
+    append_once(warehouse.table(WITHDRAWALS_TABLE), span.toDF("loaded_from", "loaded_before"), mark)
+
+
+def land_files(warehouse: Warehouse, files: DataFrame, load_time: datetime) -> DataFrame:
+    """Land a drop folder's CSV and JSON-lines files, each once, and return each line's outcome.
+
+    A file that another load has taken under the same name and content is passed over, so the folder
+    need not be emptied between loads.
+    """
+    taken, identity = warehouse.table(TAKEN_FILES_TABLE), ["file_name", "content_hash"]
+    files = files.withColumn("content_hash", F.xxhash64("file_text"))
+    if taken.exists():
+        by_others = taken.read().where(F.col("ingestion_timestamp") != time_literal(load_time))
+        files = materialize(files.join(by_others, identity, "left_anti"))
+    lines = [each(warehouse, files, load_time) for each in (land_csv_files, land_json_files)]
+    append_once(taken, stamp(files.select(identity), load_time), load_mark(load_time, "files"))
+    return DataFrame.union(*lines)
 
 
 def land_csv_files(

@@ -94,9 +94,7 @@ def merge_batch(
     table: Table, updates: DataFrame, null_safe: bool = False, marks: Marks | None = None
 ) -> Table:
     """Merge updates into the stored dimension as one batch. Doing so again changes nothing."""
-    versions = table.read()
-    staged = stage(preview(versions, updates, null_safe))
-    return table.rewrite(apply_staged(versions, staged), marks=marks)
+    return _store_staged(table, stage(preview(table.read(), updates, null_safe)), marks or {})
 
 
 def replay_loads(
@@ -106,6 +104,7 @@ def replay_loads(
 
     Many loads are settled in each pass over the dimension. The last load applied is stored with
     the rows, and loads up to it are passed over, so a stopped replay can simply be started again.
+    `update_feed.replay` also tells apart the passed-over loads that were never merged.
     """
     load = F.col("ingestion_timestamp")
     while True:
@@ -116,10 +115,9 @@ def replay_loads(
         next_loads = pending.select(load).distinct().orderBy(load).limit(loads_per_pass)
         load_count, last_load = next_loads.agg(F.count("*"), F.max(load)).first()
         if load_count:
-            versions = table.read()
             due = pending.where(load <= time_literal(last_load))
-            merged = apply_staged(versions, _stage_loads(versions, due, null_safe))
-            table.rewrite(merged, marks={LAST_LOAD_MARK: last_load.isoformat()})
+            staged = _stage_loads(table.read(), due, null_safe)
+            _store_staged(table, staged, {LAST_LOAD_MARK: last_load.isoformat()})
         if load_count < loads_per_pass:
             return table
 
@@ -148,6 +146,14 @@ def repair_history(table: Table, updates: DataFrame) -> Table:
     return table.rewrite(untouched.unionByName(customers.versions_from_sightings(settled)))
 
 
+def _store_staged(table: Table, staged: DataFrame, marks: Marks) -> Table:
+    """Rewrite the current versions; those that the merge closes join the history as new files."""
+    if not table.partition_by:
+        return customers.store(table, apply_staged(table.read(), staged), {**table.marks, **marks})
+    merged = apply_staged(table.read_partitions([True]), staged)
+    return table.rewrite(merged, partitions=[True], marks=marks)
+
+
 def _deciding_updates(updates: DataFrame, keys: list[str]) -> DataFrame:
     """The latest update per key; ties go to the least location, nulls last."""
     return first_per_key(

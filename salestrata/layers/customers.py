@@ -5,15 +5,16 @@ Stored history is not assumed to be sound: versions may overlap or leave gaps, a
 have several current versions or none. Wherever several qualify, the one that started last counts.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.functions.times import format_time, time_literal
-from salestrata.operators.joins import absent_from, all_present
+from salestrata.operators.joins import all_present
 from salestrata.operators.ordering import next_row, previous_row, row_number, scan_in_order
 from salestrata.operators.skew import materialize_if_large
+from salestrata.sources.tables import Marks, Table
 
 TABLE = "dim_customer"
 
@@ -21,6 +22,11 @@ TABLE = "dim_customer"
 OPEN_END = datetime(9999, 12, 31)
 
 
+def store(table: Table, versions: DataFrame, marks: Marks | None = None) -> Table:
+    """Replace the dimension. Closed versions lie apart from current ones, so merges spare them."""
+    return table.replace(versions, partition_by="is_current", marks=marks)
+
+
 def version_ending(end: Column | None = None) -> list[Column]:
     """`valid_to` and `is_current` of a version that ends at `end`, or is open if that is null."""
     end = F.lit(None) if end is None else end
@@ -56,16 +62,29 @@ def initial_versions(silver: DataFrame, load_time: datetime) -> DataFrame:
     return latest_locations(silver).select("*", start, *version_ending())
 
 
-def inferred_versions(silver: DataFrame, versions: DataFrame, load_time: datetime) -> DataFrame:
-    """An open version, at their latest location, for each buyer whom the dimension lacks.
+def inferred_versions(
+    silver: DataFrame, versions: DataFrame, load_time: datetime, backdate: bool = True
+) -> DataFrame:
+    """An open version, at their latest location, for each buyer without a current one.
 
-    It starts at their first sale, so that all their sales find it, and at the load time at the
-    latest, so that the next update from upstream is not stale.
+    The null customer is such a buyer too: the unknown member, which a null-safe join finds. The
+    version starts at the load time or, with `backdate`, at the buyer's first sale if that is
+    earlier, so that all their sales find it. It never starts before their stored history ends.
     """
-    start = F.least(F.min("txn_timestamp"), time_literal(load_time)).alias("valid_from")
-    buyers = latest_locations(silver.where(F.col("customer_id").isNotNull()), start)
-    known = versions.select("customer_id").distinct()
-    return absent_from(buyers, known, ["customer_id"]).select("*", *version_ending())
+    ended = F.when(F.col("valid_to") < time_literal(OPEN_END), F.col("valid_to"))
+    histories = versions.groupBy(F.col("customer_id").alias("known")).agg(
+        F.bool_or("is_current").alias("has_current"),
+        F.max(F.greatest(ended, F.col("valid_from") + timedelta(microseconds=1))).alias("free_from"),
+    )
+    first_sale = F.min("txn_timestamp") if backdate else F.lit(None)
+    buyers = latest_locations(silver, F.least(first_sale, time_literal(load_time)).alias("wanted"))
+    compared = buyers.join(histories, F.col("customer_id").eqNullSafe(F.col("known")), "left")
+    return compared.where(~F.col("has_current").eqNullSafe(True)).select(
+        "customer_id",
+        "customer_location",
+        F.greatest("wanted", "free_from").alias("valid_from"),
+        *version_ending(),
+    )
 
 
 def history_from_sales(silver: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def rebuild(table: Table, sales: DataFrame, marks: Marks | None = None) -> Table
     return table.replace(calendar(sales), marks=marks)
 
 
-def extend(table: Table, sales: DataFrame) -> Table:
+def extend(table: Table, sales: DataFrame, marks: Marks | None = None) -> Table:
     """Widen the stored calendar, at either end, until it covers these sales too."""
     covered = table.read().select(F.col("calendar_date").alias("sales_date"))
-    return table.rewrite(calendar(covered.union(sales.select("sales_date"))))
+    return table.rewrite(calendar(covered.union(sales.select("sales_date"))), marks=marks)

@@ -3,7 +3,7 @@
 Null is a value of its own in all three, so the fact's totals always equal silver's.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salestrata.functions.money import sale_value
 from salestrata.functions.search import is_among
 from salestrata.functions.times import date_key
+from salestrata.layers import upkeep
 from salestrata.layers.customers import with_surrogate_keys
 from salestrata.operators.intervals import join_in_force
 from salestrata.sources.tables import Marks, Table
@@ -57,6 +58,13 @@ def sales_dates(rows: DataFrame) -> set[date | None]:
     return {row.sales_date for row in rows.select("sales_date").distinct().collect()}
 
 
+def stored_dates(table: Table) -> DataFrame:
+    """Every `sales_date` of the stored fact, from the names of its partitions."""
+    names = {name.partition("=")[2] for write in table.writes for name in write.partitions}
+    listed = table.spark.tvf.explode(F.split(F.lit(",".join(names)), ","))
+    return listed.select(F.col("col").try_cast("date").alias("sales_date"))
+
+
 def gathered_by_date(rows: DataFrame) -> DataFrame:
     """Arrange rows for writing: a small date goes to one task, a large one is split over many."""
     return rows.hint("rebalance", "sales_date")
@@ -72,17 +80,16 @@ def rebuild(table: Table, silver: DataFrame, marks: Marks | None = None) -> Tabl
     return store(table, daily_sales(silver), marks)
 
 
-def refresh_dates(table: Table, lines: DataFrame, marks: Marks) -> set[date | None]:
-    """Replace the dates that new sale lines touch by their stored rows plus these lines.
+def rebuild_clustered(table: Table, silver: DataFrame, marks: Marks | None = None) -> Table:
+    """Like `rebuild`, from a stored silver table, in files that need no compaction afterwards."""
+    rows = upkeep.clustered(daily_sales(silver), "sales_date", sale_lines(silver))
+    return table.replace(rows, partition_by="sales_date", marks=marks, clustered=True)
 
-    Returns those dates; no other is read or written. A table that carries the `marks` has taken
-    the lines already, and stays as it is.
-    """
-    touched = sales_dates(lines)
-    if not table.has(marks):
-        rows = add_up(table.read_partitions(touched).unionByName(lines))
-        table.rewrite(gathered_by_date(rows), partitions=touched, marks=marks)
-    return touched
+
+def restate(table: Table, lines: DataFrame, days: Collection[date | None], marks: Marks) -> Table:
+    """Replace some dates by the totals of all their sale lines; a date without any vanishes."""
+    rows = upkeep.clustered(add_up(lines), "sales_date", lines)
+    return table.rewrite(rows, partitions=days, marks=marks, clustered=True)
 
 
 def add_sales(table: Table, lines: DataFrame, marks: Marks | None = None) -> Table:

@@ -1,80 +1,79 @@
 """The jobs that take a delivery through all layers."""
 
-from datetime import date, datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.functions.money import sale_value
-from salestrata.layers import bronze, customer_updates, customers, dates, facts, silver, upkeep
+from salestrata.layers import bronze, customers, dates, facts, sales, silver, update_feed, upkeep
+from salestrata.sources.scratch import scratch_scope
 from salestrata.sources.tables import Warehouse
 
+TABLES = (bronze.TABLE, silver.TABLE, customers.TABLE, facts.TABLE, dates.TABLE)
+
 CUSTOMER_MERGE_STEP = "customer updates merged"
 _REBUILD_STEP = "rebuilt"
 
 
 def run_full_refresh(
-    warehouse: Warehouse, delivery: DataFrame, updates: DataFrame, load_time: datetime
+    warehouse: Warehouse,
+    delivery: DataFrame,
+    updates: DataFrame,
+    load_time: datetime,
+    silver_period: str = "month",
 ) -> None:
-    """Land a delivery, rebuild silver and the star schema from all of bronze, and tidy the files.
+    """Land a delivery, and rebuild silver and the star schema from all of bronze.
 
-    Every step is published together with a mark that names it and the load time. After a stop,
-    call this again with the same load time: finished steps are passed over, so the delivery lands
-    exactly once, and readers see each table whole throughout.
+    Silver and the fact are written once, already compact and clustered. Every step is published
+    together with a mark that names it. After a stop, call this again with the same load time:
+    finished steps are passed over, so the delivery lands exactly once, and readers see each table
+    whole throughout.
     """
     rebuilt = {_REBUILD_STEP: load_time.isoformat()}
     merged = {CUSTOMER_MERGE_STEP: load_time.isoformat()}
-    landed = bronze.land(warehouse.table(bronze.TABLE), delivery, load_time)
-
-    clean = warehouse.table(silver.TABLE)
-    if not clean.has(rebuilt):
-        earlier, delivered = bronze.split_off_load(landed, load_time)
-        clean.replace(silver.clean_with_delivery(earlier, delivered), marks=rebuilt)
-
-    dimension = warehouse.table(customers.TABLE)
-    if not dimension.has(rebuilt):
-        dimension.replace(customers.initial_versions(clean.read(), load_time), marks=rebuilt)
-    if not dimension.has(merged):
-        customer_updates.merge_batch(dimension, updates, marks=merged)
-
-    fact, calendar = warehouse.table(facts.TABLE), warehouse.table(dates.TABLE)
-    if not fact.has(rebuilt):
-        facts.rebuild(fact, clean.read(), rebuilt)
-    if not calendar.has(rebuilt):
-        dates.rebuild(calendar, fact.files(), rebuilt)
-
-    upkeep.compact_partitions(fact)
-    upkeep.compact(clean)
+    bronze.land(warehouse.table(bronze.TABLE), delivery, load_time)
+    with _refreshing(warehouse):
+        clean, dimension = warehouse.table(silver.TABLE), warehouse.table(customers.TABLE)
+        if not clean.has(rebuilt):
+            clean = sales.rebuild_silver(warehouse, load_time, rebuilt, silver_period)
+        if not dimension.has(rebuilt):
+            marks = {**rebuilt, **sales.SilverChange.last_of(clean).followed}
+            customers.store(dimension, customers.initial_versions(clean.read(), load_time), marks)
+        if not dimension.has(merged):
+            update_feed.merge_as_batch(warehouse, updates, merged)
+        sales.follow_silver(warehouse)
 
 
 def run_incremental_refresh(
-    warehouse: Warehouse, delivery: DataFrame, updates: DataFrame, load_time: datetime
+    warehouse: Warehouse, delivery: DataFrame | None, updates: DataFrame, load_time: datetime
 ) -> None:
-    """Land a delivery and bring all tables up to date, rewriting only the dates that it touches.
+    """Land the delivery, if any, and bring all tables up to date with bronze and the updates.
 
-    Unlike a full refresh, this keeps the customer history and the prices that were filled in
-    earlier. Each step can be repeated without effect, so after a stop the call is simply made
-    again. Silver gains a few files per delivery; compact it now and then.
+    Rows that were landed from files or by a stream are taken too, and only the dates that change
+    are rewritten. Unlike a full refresh, this keeps the customer history and the prices that were
+    filled in earlier. After a stop the call is simply made again.
     """
-    landed = bronze.land(warehouse.table(bronze.TABLE), delivery, load_time)
-    earlier, delivered = bronze.split_off_load(landed, load_time)
-    refresh_sales(warehouse, delivered.drop("ingestion_timestamp"), earlier, load_time)
-    customer_updates.replay_loads(warehouse.table(customers.TABLE), updates)
-    upkeep.compact_partitions(warehouse.table(facts.TABLE))
-
-
-def refresh_sales(
-    warehouse: Warehouse, delivery: DataFrame, earlier_bronze: DataFrame, load_time: datetime
-) -> set[date | None]:
-    """Merge a delivery into silver, refresh the fact dates that it touches, and return these."""
-    merged = silver.merge_delivery(
-        warehouse.table(silver.TABLE), delivery, earlier_bronze, load_time
-    )
-    new_sales = facts.sale_lines(silver.rows_of_load(merged, load_time))
-    dates.extend(warehouse.table(dates.TABLE), new_sales)
-    added = {bronze.load_mark(load_time): "added"}
-    return facts.refresh_dates(warehouse.table(facts.TABLE), new_sales, added)
+    if delivery is not None:
+        bronze.land(warehouse.table(bronze.TABLE), delivery, load_time)
+    with _refreshing(warehouse):
+        change = sales.catch_up(warehouse)
+        if not warehouse.table(customers.TABLE).exists():
+            _add_buyers(warehouse, change, load_time)
+        update_feed.replay(warehouse, updates)
+        _add_buyers(warehouse, change, load_time)
+
+
+def tidy(warehouse: Warehouse, min_new_files: int = 1) -> None:
+    """Compact and cluster whatever is due in the fact and in silver."""
+    for table in map(warehouse.table, (facts.TABLE, silver.TABLE)):
+        if table.partition_by:
+            upkeep.compact_partitions(table, min_new_files)
+        else:
+            upkeep.compact(table)
 
 
 def table_totals(warehouse: Warehouse) -> DataFrame:
@@ -99,3 +98,25 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
         measure(dates.TABLE, "calendar_date"),
     ]
     return reduce(DataFrame.union, measured)
+
+
+@contextmanager
+def _refreshing(warehouse: Warehouse) -> Iterator[None]:
+    """Mend a catalog that a stop left behind; afterwards tidy the files and drop the scratch."""
+    warehouse.publish()
+    with scratch_scope(warehouse.spark):
+        yield
+        tidy(warehouse)
+
+
+def _add_buyers(warehouse: Warehouse, change: sales.SilverChange, load_time: datetime) -> None:
+    """Give every buyer a current version, looking only at new sales if all earlier ones have."""
+    clean, dimension = warehouse.table(silver.TABLE), warehouse.table(customers.TABLE)
+    if not dimension.exists():
+        versions = customers.initial_versions(clean.read(), load_time)
+        customers.store(dimension, versions, change.followed)
+    if not dimension.has(change.followed):
+        added = change.added_rows(clean) if change.is_next_for(dimension) else None
+        buyers = clean.read() if added is None else added
+        missing = customers.inferred_versions(buyers, dimension.read(), load_time, backdate=False)
+        dimension.append(missing, marks=change.followed)

@@ -1,4 +1,7 @@
-"""The latest sending of every transaction, uncleaned, for those who need the amended values."""
+"""The latest sending of every transaction, uncleaned, for those who need the amended values.
+
+The table is partitioned by load date, so a merge rewrites only the dates that lose a row.
+"""
 
 from datetime import datetime
 
@@ -7,18 +10,21 @@ from pyspark.sql import functions as F
 
 from salestrata.functions.times import time_literal
 from salestrata.layers.bronze import stamp
-from salestrata.operators.merge import merge
+from salestrata.operators.merge import plan_merge
 from salestrata.operators.picking import first_per_key
 from salestrata.schemas import BRONZE, DELIVERY, conform
 from salestrata.sources.tables import Table
 
 TABLE = "latest_sendings"
 
+_LOAD_DATE = "_load_date"
+
 
 def rebuild(table: Table, bronze: DataFrame) -> Table:
     """Replace the table by each transaction's most recently landed row."""
     latest = first_per_key(bronze, ["transaction_id"], [F.desc("ingestion_timestamp")])
-    return table.replace(latest.withColumn("last_change", F.lit(None).cast("string")))
+    unchanged = latest.withColumn("last_change", F.lit(None).cast("string"))
+    return table.replace(_by_load_date(unchanged), partition_by=_LOAD_DATE)
 
 
 def upsert(table: Table, delivery: DataFrame, load_time: datetime) -> Table:
@@ -31,16 +37,17 @@ def upsert(table: Table, delivery: DataFrame, load_time: datetime) -> Table:
         return F.struct(*[F.col(side)[name].alias(name) for name in DELIVERY])
 
     sent = {name: F.col("source")[name] for name in BRONZE}
-    merged = merge(
-        table.read(),
+    changes = plan_merge(
+        table,
         stamp(conform(delivery, DELIVERY).distinct(), load_time),
-        target_key=F.col("transaction_id"),
-        source_key=F.col("transaction_id"),
+        "transaction_id",
         update_when=content("source") != content("target"),
         update={**sent, "last_change": F.lit("updated")},
         insert={**sent, "last_change": F.lit("inserted")},
     )
-    return table.rewrite(merged)
+    partitions, staying = changes.staying_rows(table)
+    rows = staying.drop(_LOAD_DATE).unionByName(changes.entering)
+    return table.rewrite(_by_load_date(rows), partitions=partitions)
 
 
 def actions_of_load(sendings: DataFrame, load_time: datetime) -> DataFrame:
@@ -48,3 +55,8 @@ def actions_of_load(sendings: DataFrame, load_time: datetime) -> DataFrame:
     by_this_load = F.col("ingestion_timestamp") == time_literal(load_time)
     action = F.coalesce(F.when(by_this_load, F.col("last_change")), F.lit("kept"))
     return sendings.select(*BRONZE, action.alias("action"))
+
+
+def _by_load_date(rows: DataFrame) -> DataFrame:
+    dated = rows.withColumn(_LOAD_DATE, F.to_date("ingestion_timestamp"))
+    return dated.hint("rebalance", _LOAD_DATE)

@@ -4,27 +4,20 @@ Cleaning keeps rows with a positive quantity, fills missing prices with the prod
 each transaction's first sending and parses its time. A row with an unreadable time stays.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.functions.money import exact_price, finite, rounded_value
-from salestrata.functions.times import (
-    SOURCE_PATTERNS,
-    epoch_seconds,
-    format_time,
-    parse_time,
-    time_literal,
-)
-from salestrata.layers.bronze import append_once, load_mark, stamp
-from salestrata.operators.joins import absent_from, lookup, stack
+from salestrata.functions.search import is_among
+from salestrata.functions.times import SOURCE_PATTERNS, epoch_seconds, format_time, parse_time
+from salestrata.operators.joins import lookup, stack
 from salestrata.operators.medians import lower_median, value_counts
 from salestrata.operators.picking import first_per_key
 from salestrata.operators.skew import is_small
-from salestrata.schemas import DELIVERY, conform
-from salestrata.sources.scratch import materialize
+from salestrata.schemas import DELIVERY
 from salestrata.sources.tables import Table
 
 TABLE = "silver_transactions"
@@ -33,6 +26,8 @@ TABLE = "silver_transactions"
 BY_LOAD_TIME = ("ingestion_timestamp",)
 DELIVERY_LAST = ("is_new", *BY_LOAD_TIME)
 
+_PERIOD_COLUMNS = {"day": "_sales_day", "month": "_sales_month"}
+
 
 def has_valid_quantity() -> Column:
     """Whether the quantity is positive; false for null."""
@@ -50,6 +45,11 @@ def price_counts(bronze: DataFrame) -> DataFrame:
     return value_counts(identified, ["product_id"], "price")
 
 
+def merged_counts(counts: DataFrame) -> DataFrame:
+    """The `price_counts` of several batches as one."""
+    return counts.groupBy("product_id", "price").agg(F.sum("occurrences").alias("occurrences"))
+
+
 def product_medians(counts: DataFrame) -> DataFrame:
     """Each product's exact `median` price, from its `price_counts`."""
     return lower_median(counts, ["product_id"], "price")
@@ -76,14 +76,23 @@ def with_median(rows: DataFrame, medians: DataFrame, where: Column) -> DataFrame
 
 def fill_prices(rows: DataFrame, medians: DataFrame) -> DataFrame:
     """Replace null prices by the product's median, where there is one."""
-    found = with_median(rows, medians, where=F.col("price").isNull())
-    return found.withColumn("price", F.coalesce("price", "median")).drop("median")
+    return _at_median(with_median(rows, medians, where=F.col("price").isNull()))
+
+
+def fill_from_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Fill the prices of a few stored rows, finding only the medians that they need."""
+    unpriced = rows.where(F.col("price").isNull()).select("product_id").distinct()
+    return fill_prices(rows, product_medians(counts.join(unpriced, "product_id", "left_semi")))
 
 
 def first_sendings(rows: DataFrame, arrival_order: Sequence[str] = BY_LOAD_TIME) -> DataFrame:
-    """Each transaction's earliest row, with its time parsed."""
-    parsed = rows.withColumn("txn_timestamp", parse_time(F.col("txn_timestamp")))
-    return first_per_key(parsed, ["transaction_id"], arrival_order)
+    """Each transaction's earliest row, with its time parsed.
+
+    Of different rows that arrived together, the least by their raw values wins, nulls last.
+    """
+    ties = [F.asc_nulls_last(name) for name in list(DELIVERY)[1:] if name in rows.columns]
+    first = first_per_key(rows, ["transaction_id"], [*arrival_order, *ties])
+    return first.withColumn("txn_timestamp", parse_time(F.col("txn_timestamp")))
 
 
 def clean_unfilled(bronze: DataFrame) -> DataFrame:
@@ -91,13 +100,18 @@ def clean_unfilled(bronze: DataFrame) -> DataFrame:
     return first_sendings(valid_rows(bronze))
 
 
-def clean(bronze: DataFrame, arrival_order: Sequence[str] = BY_LOAD_TIME) -> DataFrame:
-    """The silver rows of a bronze table. Any further columns pass through."""
-    valid, medians = valid_rows(bronze), product_medians(price_counts(bronze))
+def clean(
+    bronze: DataFrame, arrival_order: Sequence[str] = BY_LOAD_TIME, medians: DataFrame | None = None
+) -> DataFrame:
+    """The silver rows of a bronze table, by default at its own medians. Further columns stay."""
+    valid = valid_rows(bronze)
+    if medians is None:
+        medians = product_medians(price_counts(bronze))
     if is_small(medians):
         # Joined last, a broadcast is worked out while the rows are being shuffled.
         return fill_prices(first_sendings(valid, arrival_order), medians)
-    return first_sendings(fill_prices(valid, medians), arrival_order)
+    offered = with_median(valid, medians, where=F.col("price").isNull())
+    return _at_median(first_sendings(offered, arrival_order))
 
 
 def with_delivery(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -106,39 +120,39 @@ def with_delivery(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
     return stack(part.withColumn("is_new", F.lit(is_new)) for is_new, part in parts.items())
 
 
-def clean_with_delivery(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
+def clean_with_delivery(
+    earlier: DataFrame, delivered: DataFrame, medians: DataFrame | None = None
+) -> DataFrame:
     """The silver rows of two parts of bronze."""
-    return clean(with_delivery(earlier, delivered), DELIVERY_LAST).drop("is_new")
+    return clean(with_delivery(earlier, delivered), DELIVERY_LAST, medians).drop("is_new")
 
 
 def rebuild(table: Table, bronze: DataFrame) -> Table:
-    """Replace the stored table by the clean rows of all bronze."""
+    """Replace the stored table by the clean rows of all bronze, in no particular layout."""
     return table.replace(clean(bronze))
 
 
-def merge_delivery(
-    table: Table, delivery: DataFrame, earlier_bronze: DataFrame, load_time: datetime
-) -> Table:
-    """Clean one delivery and append the transactions that are new. Stored rows never change.
+def period_column(period: str) -> str:
+    """The partition column of a silver table that is divided by 'day' or by 'month' of sale."""
+    return _PERIOD_COLUMNS[period]
 
-    Medians take in the earlier bronze rows too, but only for products that lack a price.
-    """
-    mark = load_mark(load_time)
-    if mark in table.marks:
-        return table
-    arrived = valid_rows(stamp(conform(delivery, DELIVERY), load_time))
-    new = materialize(absent_from(first_sendings(arrived), table.read(), ["transaction_id"]))
-    unpriced = new.where(F.col("price").isNull()).select("product_id").distinct()
-    counts = price_counts(earlier_bronze.unionByName(arrived))
-    medians = product_medians(counts.join(unpriced, "product_id", "left_semi"))
-    return append_once(table, fill_prices(new, medians), mark)
+
+def with_period(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Add the table's partition column, if it has one: the first day of the sale's period."""
+    if partition_by is None:
+        return rows
+    day, is_monthly = F.to_date("txn_timestamp"), partition_by == period_column("month")
+    return rows.withColumn(partition_by, F.trunc(day, "month") if is_monthly else day)
 
 
-def rows_of_load(table: Table, load_time: datetime) -> DataFrame:
-    """The rows that `merge_delivery` added, from their own files while these are still apart."""
-    own_writes = [write for write in table.writes if load_mark(load_time) in write.marks]
-    rows = table.read(own_writes or None)
-    return rows.where(F.col("ingestion_timestamp") == time_literal(load_time))
+def rows_of_dates(table: Table, days: Collection[date | None]) -> DataFrame:
+    """The sales of some dates, read from their partitions only."""
+    periods = {
+        period_column("day"): days,
+        period_column("month"): {day and day.replace(day=1) for day in days},
+    }
+    rows = table.read_partitions(periods.get(table.partition_by))
+    return rows.where(is_among(F.to_date("txn_timestamp"), days))
 
 
 def migrate_to_exact_money(table: Table) -> Table:
@@ -169,3 +183,7 @@ def as_text_records(silver: DataFrame) -> DataFrame:
         rounded_value(F.col("quantity"), F.col("price")).alias("line_revenue"),
         "customer_location",
     )
+
+
+def _at_median(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("price", F.coalesce("price", "median")).drop("median")

@@ -9,11 +9,23 @@ from pyspark.sql import functions as F
 from salestrata.functions.curves import z_value
 from salestrata.operators import layout
 from salestrata.operators.joins import join_null_safe
+from salestrata.operators.skew import estimated_bytes
 from salestrata.sources.tables import Marks, PartitionValue, Table
 
 CLUSTER_COLUMNS = ("customer_id", "product_id")
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _SMALLEST_USEFUL_FILE_BYTES = 4 * 1024 * 1024
+# A partition is due once it has this many files beyond twice what its size calls for.
+_SPARE_FILES = 16
+
+
+def clustered(rows: DataFrame, partition_by: str | None, like: DataFrame) -> DataFrame:
+    """Arrange new rows as compaction would, so that they are written only once.
+
+    Their size and the spread of their ids are taken from the stored rows that they are `like`.
+    """
+    files = _files_wanted(estimated_bytes(like), TARGET_FILE_BYTES)
+    return layout.cluster(rows, CLUSTER_COLUMNS, files, partition_by, like)
 
 
 def compact(
@@ -63,14 +75,18 @@ def compact_partitions(
 ) -> Table:
     """Compact and cluster the partitions that have gained `min_new_files` since the last time.
 
-    The files of other partitions stay untouched, so a second call does nothing. A caller that has
-    to rewrite some partitions anyway can name them in `also` and have all rewritten rows pass
-    through `transform`, which spares a second rewrite.
+    So are those in which small clustered files have piled up. The files of other partitions stay
+    untouched, so a second call does nothing. A caller that has to rewrite some partitions anyway
+    can name them in `also` and have all rewritten rows pass through `transform`, which spares a
+    second rewrite.
     """
+    is_tidy = len(table.writes) < _SPARE_FILES and all(write.clustered for write in table.writes)
+    if is_tidy and min_new_files > 0 and not also:
+        return table
     files_wanted = {
         row[table.partition_by]: _files_wanted(row.bytes, target_file_bytes)
-        for row in partition_files(table).collect()
-        if row.new_files >= min_new_files or row[table.partition_by] in also
+        for row in _with_due(table, min_new_files, target_file_bytes).collect()
+        if row.compacted or row[table.partition_by] in also
     }
     if not files_wanted:
         return table
@@ -86,13 +102,13 @@ def compact_and_report(
 ) -> DataFrame:
     """Run `compact_partitions`; per partition, whether it was due and its files then and now."""
 
-    def measured(moment: str) -> DataFrame:
-        names = {"files": f"files_{moment}", "bytes": f"bytes_{moment}"}
-        return partition_files(table).withColumnsRenamed(names)
+    def named(moment: str) -> dict[str, str]:
+        return {"files": f"files_{moment}", "bytes": f"bytes_{moment}"}
 
-    before = measured("before").withColumn("compacted", F.col("new_files") >= min_new_files)
+    before = _with_due(table, min_new_files, target_file_bytes).withColumnsRenamed(named("before"))
     compact_partitions(table, min_new_files, target_file_bytes)
-    return join_null_safe(before, measured("after").drop("new_files"), table.partition_by)
+    after = partition_files(table).withColumnsRenamed(named("after")).drop("new_files")
+    return join_null_safe(before, after, table.partition_by)
 
 
 def with_z_values(rows: DataFrame) -> DataFrame:
@@ -108,5 +124,12 @@ def with_file_numbers(table: Table) -> DataFrame:
     return table.read().withColumn("file_no", number)
 
 
+def _with_due(table: Table, min_new_files: int, target_file_bytes: int) -> DataFrame:
+    """`partition_files`, and whether each partition is to be `compacted`."""
+    piled_up = F.col("files") > 2 * F.col("bytes") / target_file_bytes + _SPARE_FILES
+    is_due = (F.col("new_files") >= min_new_files) | piled_up
+    return partition_files(table).withColumn("compacted", is_due)
+
+
 def _files_wanted(stored_bytes: int, target_file_bytes: int) -> int:
     return max(1, math.ceil(stored_bytes / target_file_bytes))

@@ -1,7 +1,8 @@
 """Arranging rows into files so that a filter on either of two columns can skip most of them.
 
-Both columns are first mapped to 256 buckets of equal row count, which makes skewed and sparse ids
-behave like even ones. Rows are then ordered along a space-filling curve over the two buckets.
+Both columns are first mapped to buckets of equal row count, which makes skewed and sparse ids behave
+like even ones. Rows are then ordered along a Hilbert curve over the two buckets. The grid is finer
+the more files there are, and a cell that fills several files is cut by its ids.
 """
 
 import math
@@ -11,11 +12,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.functions.curves import BUCKETS, Curve, hilbert_value
+from salestrata.functions.curves import BUCKETS, HILBERT_GRIDS, hilbert_value
 from salestrata.functions.search import fetch_sorted_values, is_among
 from salestrata.operators.ordering import running_sum, scan_in_order, total
 from salestrata.operators.skew import materialize_if_large, spread_over_cores
 
+_CELLS_PER_FILE = 16
+
 
 def with_rank_buckets(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Add `names[column]`: floor(256 * r / n), where r of the n rows hold a smaller value.
@@ -54,50 +57,67 @@ def with_rank_buckets(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 
 def cluster(
-    rows: DataFrame, columns: tuple[str, str], files: int, curve: Curve = hilbert_value
+    rows: DataFrame,
+    columns: tuple[str, str],
+    files: int,
+    partition_by: str | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Arrange stored rows in at most `files` equal, sorted stretches of the curve."""
-    placed = _with_curve_position(rows, columns, curve)
-    arranged = placed.repartitionByRange(files, "_position", "_spread")
-    return arranged.sortWithinPartitions("_position", *columns).select(rows.columns)
+    """Arrange rows in at most `files` equal, sorted stretches of the curve, partition by partition.
+
+    The buckets take a pass over the two columns. For rows that are costly to compute, name stored
+    rows that they are `like`.
+    """
+    placed = _with_curve_position(rows, columns, files, rows if like is None else like)
+    order = [*filter(None, [partition_by]), "_position", *columns]
+    if partition_by and files == 1:
+        arranged = spread_over_cores(placed, partition_by)
+    else:
+        arranged = placed.repartitionByRange(files, *order, "_spread")
+    return arranged.sortWithinPartitions(*order).select(rows.columns)
 
 
 def cluster_partitions(
-    rows: DataFrame,
-    columns: tuple[str, str],
-    partition_by: str,
-    files: Mapping[object, int],
-    curve: Curve = hilbert_value,
+    rows: DataFrame, columns: tuple[str, str], partition_by: str, files: Mapping[object, int]
 ) -> DataFrame:
     """Arrange stored rows for a partitioned write, in about `files[value]` files per partition.
 
     A partition that wants one file gets exactly one. Larger ones are cut along the curve and
     written by as many tasks as they want files.
     """
-    placed = _with_curve_position(rows, columns, curve)
+    placed = _with_curve_position(rows, columns, max(files.values()), rows)
+    order = [partition_by, "_position", *columns]
     large = {value: count for value, count in files.items() if count > 1}
     is_large = is_among(F.col(partition_by), large)
     arranged = spread_over_cores(placed.where(~is_large), partition_by)
     if large:
-        order = [partition_by, "_position", "_spread"]
-        cut = placed.where(is_large).repartitionByRange(sum(large.values()), *order)
+        cut = placed.where(is_large).repartitionByRange(sum(large.values()), *order, "_spread")
         arranged = arranged.union(cut)
-    return arranged.sortWithinPartitions(partition_by, "_position", *columns).select(rows.columns)
+    return arranged.sortWithinPartitions(*order).select(rows.columns)
+
 
+def buckets_for(files: int) -> int:
+    """The side of the coarsest grid that gives every file several cells."""
+    fine_enough = (side for side in HILBERT_GRIDS if side**2 >= _CELLS_PER_FILE * files)
+    return next(fine_enough, HILBERT_GRIDS[-1])
 
-def _with_curve_position(rows: DataFrame, columns: tuple[str, str], curve: Curve) -> DataFrame:
-    """Add `_position`, and `_spread` by which one crowded cell can be cut into several files."""
-    shares = [step / BUCKETS for step in range(1, BUCKETS)]
-    quantiles = rows.approxQuantile(list(columns), shares, 1 / BUCKETS)
+
+def _with_curve_position(
+    rows: DataFrame, columns: tuple[str, str], files: int, like: DataFrame
+) -> DataFrame:
+    """Add `_position`, and `_spread` by which rows with both ids equal can still be cut apart."""
+    buckets = buckets_for(files)
+    shares = [step / buckets for step in range(1, buckets)]
+    quantiles = like.approxQuantile(list(columns), shares, 1 / buckets)
     bucketed, coordinates = rows, []
     for name, found in zip(columns, quantiles, strict=True):
         # A heavy id fills several quantiles, and a column of nulls has none.
         cuts = sorted(set(found)) or [0.0]
         splits, bucket = [-math.inf, *cuts, math.inf], f"_{name}_bucket"
         bucketed = Bucketizer(splits=splits, inputCol=name, outputCol=bucket).transform(bucketed)
-        coordinates.append((F.zeroifnull(bucket) * BUCKETS / (len(cuts) + 1)).cast("int"))
+        coordinates.append((F.zeroifnull(bucket) * buckets / (len(cuts) + 1)).cast("int"))
     return bucketed.withColumns(dict(zip(("_first", "_second"), coordinates))).select(
         *rows.columns,
-        curve(F.col("_first"), F.col("_second")).alias("_position"),
+        hilbert_value(F.col("_first"), F.col("_second"), buckets).alias("_position"),
         F.xxhash64(*rows.columns).alias("_spread"),
     )

@@ -1,18 +1,67 @@
 """A keyed merge: update the target rows that a source row matches, and insert the other ones."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.operators.joins import lookup
+from salestrata.operators.stored_keys import held_keys
 from salestrata.sources.scratch import materialize
+from salestrata.sources.tables import PartitionValue, Table
 
 
 class AmbiguousMerge(ValueError):
     """The source has several rows for one key, so the outcome would depend on their order."""
 
 
+@dataclass(frozen=True)
+class RowChanges:
+    """The stored rows `leaving` a table in which `key` is unique, and the rows `entering` it."""
+
+    key: str
+    leaving: DataFrame
+    entering: DataFrame
+
+    def staying_rows(self, table: Table) -> tuple[set[PartitionValue] | None, DataFrame]:
+        """The partitions that lose a row and so must be rewritten, and their other rows."""
+        partitions = _partitions_of(self.leaving, table)
+        stored = table.read_partitions(partitions)
+        return partitions, stored.join(self.leaving.select(self.key), self.key, "left_anti")
+
+
+def plan_merge(
+    table: Table,
+    source: DataFrame,
+    key: str,
+    *,
+    update: Mapping[str, Column],
+    insert: Mapping[str, Column] | None = None,
+    update_when: Column | None = None,
+) -> RowChanges:
+    """What `merge` would change in a stored table. Without `insert`, new keys are passed over.
+
+    Only the partitions that hold one of the source's keys are read, and only those rows are merged.
+    """
+    source = materialize(source)
+    keys = source.select(key)
+    holding = table.read_partitions(_partitions_of(held_keys(table, keys), table))
+    held = materialize(holding.join(keys, key, "left_semi"))
+    before = held.select(table.columns)
+    after = merge(
+        before,
+        source,
+        target_key=F.col(key),
+        source_key=F.col(key),
+        update=update,
+        insert=insert or {},
+        update_when=update_when,
+    )
+    entering = materialize(after.where(F.col(key).isNotNull()).exceptAll(before))
+    return RowChanges(key, held.join(entering.select(key), key, "left_semi"), entering)
+
+
 def merge(
     target: DataFrame,
     source: DataFrame,
@@ -52,6 +101,12 @@ def merge(
     return paired.select(*[merged(name, kind) for name, kind in target.dtypes])
 
 
+def _partitions_of(rows: DataFrame, table: Table) -> set[PartitionValue] | None:
+    if not table.partition_by:
+        return None
+    return {row[0] for row in rows.select(table.partition_by).distinct().collect()}
+
+
 def _refuse_repeated_keys(keyed: DataFrame) -> None:
     repeated = keyed.groupBy("key").count().where(F.col("count") > 1).first()
     if repeated:

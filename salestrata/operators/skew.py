@@ -31,7 +31,12 @@ def is_small(rows: DataFrame) -> bool:
     rows either, so materialize exploded rows before asking.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The rows' size on storage as Spark's planner reckons it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def materialize_if_derived(rows: DataFrame) -> DataFrame:

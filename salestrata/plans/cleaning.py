@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salestrata.layers import silver
+from salestrata.layers import bronze, sales, silver
 from salestrata.plans import common
 from salestrata.quality import loads
 from salestrata.sources.csv_export import csv_export
@@ -20,9 +20,10 @@ def silver_incremental_merge(
     spark: SparkSession, data_dir: str, *, load_time: datetime = common.LOAD_TIME
 ) -> DataFrame:
     """Silver after only the pending delivery has been cleaned and its new transactions added."""
-    table = common.stored_silver(common.new_warehouse(spark), data_dir)
-    delivery, landed = common.delivery(spark, data_dir), common.landed(spark, data_dir)
-    return silver.merge_delivery(table, delivery, landed, load_time).read()
+    warehouse = common.warehouse_with_bronze(spark, data_dir)
+    sales.rebuild_silver(warehouse)
+    bronze.land(warehouse.table(bronze.TABLE), common.delivery(spark, data_dir), load_time)
+    return sales.add_to_silver(warehouse).read()
 
 
 def silver_schema_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,29 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salestrata.layers import bronze, customers, dates, facts, silver
+from salestrata.layers import bronze, customers, facts, silver
+from salestrata.layers.sales import follow_silver, rebuild_silver
 from salestrata.sources.inputs import INPUT_SCHEMAS, input_path, read_checked, read_input
 from salestrata.sources.scratch import scratch_path
 from salestrata.sources.tables import Table, Warehouse
 
 # When the pending delivery counts as loaded, unless a plan is given another time.
 LOAD_TIME = datetime(2024, 7, 15)
+# Where plans publish their tables, well apart from those of a real warehouse.
+TRIAL_DATABASE = "salestrata_trial"
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
+def new_warehouse(spark: SparkSession, database: str | None = None) -> Warehouse:
+    return Warehouse(spark, scratch_path(spark, "warehouse"), database=database)
+
+
+def warehouse_with_bronze(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> Warehouse:
+    """A new warehouse that holds the landed transactions and nothing else."""
+    warehouse = new_warehouse(spark, database)
+    warehouse.table(bronze.TABLE).replace(landed(spark, data_dir))
+    return warehouse
 
 
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +81,12 @@ def stored_silver(warehouse: Warehouse, data_dir: str) -> Table:
     return silver.rebuild(warehouse.table(silver.TABLE), landed(warehouse.spark, data_dir))
 
 
-def store_sales_tables(warehouse: Warehouse, data_dir: str) -> None:
-    """Store silver, the fact and the calendar as they stand before the pending delivery."""
-    fact = facts.rebuild(warehouse.table(facts.TABLE), stored_silver(warehouse, data_dir).read())
-    dates.rebuild(warehouse.table(dates.TABLE), fact.files())
+def with_sales_tables(warehouse: Warehouse, silver_period: str = "month") -> Warehouse:
+    """Build silver, the fact and the calendar from the warehouse's bronze."""
+    rebuild_silver(warehouse, period=silver_period)
+    follow_silver(warehouse)
+    return warehouse
 
 
 def stored_dimension(warehouse: Warehouse, data_dir: str) -> Table:
-    return warehouse.table(customers.TABLE).replace(versions(warehouse.spark, data_dir))
+    return customers.store(warehouse.table(customers.TABLE), versions(warehouse.spark, data_dir))

@@ -15,13 +15,13 @@ def dim_customer_initial_load(
 ) -> DataFrame:
     """Load the dimension from scratch, with each customer's latest location as an open version."""
     versions = customers.initial_versions(common.unfilled(spark, data_dir), load_time)
-    return _shown(common.new_warehouse(spark).table(customers.TABLE).replace(versions))
+    return _shown(customers.store(common.new_warehouse(spark).table(customers.TABLE), versions))
 
 
 def scd2_backfill_from_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dimension from scratch, with the full history that past sales reveal."""
     versions = customers.history_from_sales(common.unfilled(spark, data_dir))
-    return _shown(common.new_warehouse(spark).table(customers.TABLE).replace(versions))
+    return _shown(customers.store(common.new_warehouse(spark).table(customers.TABLE), versions))
 
 
 def dim_customer_scd2_merge(
@@ -53,7 +53,7 @@ def scd2_history_mend(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer_inferred_members(
     spark: SparkSession, data_dir: str, *, load_time: datetime = common.LOAD_TIME
 ) -> DataFrame:
-    """The dimension with a version added for every buyer whom upstream has not announced."""
+    """The dimension with a current version for every buyer, so that no sale is orphaned."""
     table = common.stored_dimension(common.new_warehouse(spark), data_dir)
     sales = common.unfilled(spark, data_dir)
     return _shown(table.append(customers.inferred_versions(sales, table.read(), load_time)))

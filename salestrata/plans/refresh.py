@@ -2,12 +2,17 @@
 
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salestrata.layers import bronze, nightly
+from salestrata.operators.joins import stack
 from salestrata.plans import common
+from salestrata.quality.profiles import catalog_profile
+from salestrata.sources.inputs import read_input
+from salestrata.sources.scratch import scratch_path
 from salestrata.sources.tables import Warehouse, WriteEvent
 
 
@@ -28,8 +33,7 @@ def bronze_to_gold_incremental(
     spark: SparkSession, data_dir: str, *, load_time: datetime = common.LOAD_TIME
 ) -> DataFrame:
     """Take the delivery and the update loads through a standing warehouse, and total each table."""
-    warehouse = _warehouse_with_bronze(spark, data_dir)
-    common.store_sales_tables(warehouse, data_dir)
+    warehouse = common.with_sales_tables(_warehouse_with_bronze(spark, data_dir))
     common.stored_dimension(warehouse, data_dir)
     delivery, updates = common.delivery(spark, data_dir), common.updates(spark, data_dir)
     nightly.run_incremental_refresh(warehouse, delivery, updates, load_time)
@@ -55,10 +59,43 @@ def bronze_to_gold_restart(
     return nightly.table_totals(warehouse)
 
 
+def dropped_files_to_gold(
+    spark: SparkSession, data_dir: str, *, files_load_time: datetime = datetime(2024, 7, 16)
+) -> DataFrame:
+    """After a full refresh, land the drop folder and catch up without another; total each table."""
+    warehouse = _warehouse_with_bronze(spark, data_dir)
+    _attempt(warehouse, data_dir, common.LOAD_TIME)
+    bronze.land_files(warehouse, read_input(spark, data_dir, "dropped_files"), files_load_time)
+    updates = common.updates(spark, data_dir)
+    nightly.run_incremental_refresh(warehouse, None, updates, files_load_time)
+    return nightly.table_totals(warehouse)
+
+
+def warehouse_catalog_publish(
+    spark: SparkSession, data_dir: str, *, database: str = common.TRIAL_DATABASE
+) -> DataFrame:
+    """Refresh twice, and list what a fresh session finds under the tables' names after each run.
+
+    The first run, on the eve of the delivery, has nothing to land and no updates.
+    """
+    warehouse = common.warehouse_with_bronze(spark, data_dir, database)
+    delivery, updates = common.delivery(spark, data_dir), common.updates(spark, data_dir)
+    runs = [
+        (delivery.where(F.lit(False)), updates.where(F.lit(False)), common.LOAD_TIME - timedelta(1)),
+        (delivery, updates, common.LOAD_TIME),
+    ]
+    profiles = []
+    for run_no, inputs in enumerate(runs, start=1):
+        nightly.run_full_refresh(warehouse, *inputs)
+        reader, path = spark.newSession(), scratch_path(spark, "profile")
+        reader.catalog.setCurrentDatabase(database)
+        catalog_profile(reader, nightly.TABLES).write.parquet(path)
+        profiles.append(spark.read.parquet(path).select(F.lit(run_no).alias("run_no"), "*"))
+    return stack(profiles)
+
+
 def _warehouse_with_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = common.new_warehouse(spark)
-    warehouse.table(bronze.TABLE).replace(common.landed(spark, data_dir))
-    return warehouse
+    return common.warehouse_with_bronze(spark, data_dir, common.TRIAL_DATABASE)
 
 
 def _attempt(warehouse: Warehouse, data_dir: str, load_time: datetime) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestrata.functions.search import is_among
-from salestrata.layers import bronze, dates, facts, nightly, products
+from salestrata.layers import amendments, bronze, dates, facts, products, sales
 from salestrata.plans import common
 from salestrata.quality import cleaning
 
@@ -39,14 +39,34 @@ def fact_incremental_refresh(
     spark: SparkSession, data_dir: str, *, load_time: datetime = common.LOAD_TIME
 ) -> DataFrame:
     """The fact after replacing only the dates that the delivery touches, marked as `refreshed`."""
-    warehouse = common.new_warehouse(spark)
-    common.store_sales_tables(warehouse, data_dir)
-    delivery, landed = common.delivery(spark, data_dir), common.landed(spark, data_dir)
-    touched = nightly.refresh_sales(warehouse, delivery, landed, load_time)
-    refreshed = is_among(F.col("sales_date"), touched)
+    warehouse = common.with_sales_tables(common.warehouse_with_bronze(spark, data_dir))
+    bronze.land(warehouse.table(bronze.TABLE), common.delivery(spark, data_dir), load_time)
+    refreshed = is_among(F.col("sales_date"), sales.catch_up(warehouse).dates)
     return warehouse.table(facts.TABLE).read().withColumn("refreshed", refreshed)
 
 
+def sales_corrections_merge(
+    spark: SparkSession, data_dir: str, *, silver_period: str = "day"
+) -> DataFrame:
+    """The fact after amended resends have corrected silver, with each row's `corrected_sales`."""
+    landed = common.warehouse_with_bronze(spark, data_dir)
+    warehouse = common.with_sales_tables(landed, silver_period)
+    changes = amendments.apply_corrections(warehouse, common.delivery(spark, data_dir))
+    return amendments.with_corrected_sales(warehouse.table(facts.TABLE).read(), changes)
+
+
+def faulty_loads_backout(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime = datetime(2023, 12, 4),
+    end: datetime = datetime(2023, 12, 11),
+) -> DataFrame:
+    """Take a span of loads back out of silver and the fact; per date, what left and what stays."""
+    warehouse = common.with_sales_tables(common.warehouse_with_bronze(spark, data_dir))
+    return amendments.withdrawal_report(warehouse, amendments.withdraw_loads(warehouse, start, end))
+
+
 def fact_restatement_diff(
     spark: SparkSession, data_dir: str, *, load_time: datetime = common.LOAD_TIME
 ) -> DataFrame:

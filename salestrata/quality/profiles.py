@@ -1,11 +1,12 @@
-"""Cheap overviews of a large table, made from sketches of fixed size."""
+"""Cheap overviews of large tables, made from counts and from sketches of fixed size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salestrata.functions.search import is_among
+from salestrata.operators.joins import stack
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -31,6 +32,26 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
+def catalog_profile(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """Every column of the tables that the session finds by these names, with its type and counts."""
+
+    def profile(table: str) -> DataFrame:
+        rows = spark.sql("SELECT * FROM IDENTIFIER(:table)", args={"table": table})
+        columns = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.lit(kind).alias("data_type"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.isnull(name)).alias("null_count"),
+            )
+            for name, kind in rows.dtypes
+        ]
+        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return stack(map(profile, names))
+
+
 def dominant_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The values, null included, that at least `share` of the rows hold in columns of one type.
 

@@ -22,8 +22,12 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, for code that does not know the default file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The address with its scheme, for code that does not know the default file system."""
+        """Like `qualified`, with special characters escaped."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def names(self) -> list[str]:

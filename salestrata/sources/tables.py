@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 
 from salestrata.schemas import Schema, conform, ddl
 from salestrata.session import session_settings
+from salestrata.sources import catalog
 from salestrata.sources.paths import SharedPath
 
 Marks = Mapping[str, str]
-PartitionValue = date | str | None
+PartitionValue = date | bool | str | None
 
 _log = logging.getLogger(__name__)
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _BINARY_FILE_COLUMNS = {
     "path": "string",
     "modificationTime": "timestamp_ltz",
@@ -86,7 +86,9 @@ class Table:
 
     `marks` are notes such as "this delivery is in" that are published together with the rows they
     describe, which is what lets a job resume without applying anything twice. A table may be
-    partitioned by one column that holds dates or plain words.
+    partitioned by one column that holds dates, booleans or plain words. If its name starts with an
+    underscore it only serves the layout, and readers do not see it. With a `database`, the table's
+    name in Spark's catalog follows every write.
     """
 
     def __init__(
@@ -95,6 +97,7 @@ class Table:
         location: str,
         file_format: FileFormat = PARQUET,
         on_write: WriteListener | None = None,
+        database: str | None = None,
     ):
         self.spark = spark
         self.location = location.rstrip("/")
@@ -104,12 +107,18 @@ class Table:
         self.writes: list[Write] = []
         self.marks: Marks = {}
         self.version = 0
+        self.data_folder = f"{self.location}/data"
         self._format = file_format
         self._on_write = on_write or (lambda event: None)
-        self._data = f"{self.location}/data"
+        self._database = database
         self._listings = SharedPath(spark, f"{self.location}/listings")
         self._open_newest_listing()
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that readers see."""
+        return [name for name in self.schema if name != self.partition_by or name[0] != "_"]
+
     def exists(self) -> bool:
         return self.version > 0
 
@@ -119,13 +128,19 @@ class Table:
 
     def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
         """The table's rows, or only those that some of its `writes` brought."""
+        return self.read_stored(writes).select(self.columns)
+
+    def read_stored(self, writes: Sequence[Write] | None = None) -> DataFrame:
+        """Like `read`, with the partition column even if readers do not see it."""
         reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
         return self._load(reader, self.schema, writes)
 
-    def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
-        """The rows of some partitions, without listing the files of the others."""
+    def read_partitions(self, values: Collection[PartitionValue] | None) -> DataFrame:
+        """The stored rows of some partitions, without listing the others' files; None means all."""
+        if values is None:
+            return self.read_stored()
         wanted = self._partition_names(values)
-        return self.read(self._writes_keeping(lambda partition: partition in wanted))
+        return self.read_stored(self._writes_keeping(lambda partition: partition in wanted))
 
     def files(self) -> DataFrame:
         """Each data file's `path`, `length`, partition value and whether it is `clustered`.
@@ -143,14 +158,14 @@ class Table:
     def folders(self, writes: Sequence[Write] | None = None) -> list[str]:
         """The folders that hold the table's data files."""
         chosen = self.writes if writes is None else writes
-        return [f"{self._data}/{path}" for write in chosen for path in write.paths()]
+        return [f"{self.data_folder}/{path}" for write in chosen for path in write.paths()]
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or failed writes. They may be removed while no job is running."""
         live = {write.folder: write.partitions for write in self.writes}
         found = []
-        for folder in SharedPath(self.spark, self._data).names():
-            path = f"{self._data}/{folder}"
+        for folder in SharedPath(self.spark, self.data_folder).names():
+            path = f"{self.data_folder}/{folder}"
             if folder not in live:
                 found.append(path)
             elif self.partition_by:
@@ -159,19 +174,29 @@ class Table:
         return found
 
     def replace(
-        self, rows: DataFrame, *, partition_by: str | None = None, marks: Marks | None = None
+        self,
+        rows: DataFrame,
+        *,
+        partition_by: str | None = None,
+        marks: Marks | None = None,
+        clustered: bool = False,
     ) -> Table:
         """Start the table afresh: its earlier rows, schema, partitioning and marks all go."""
-        write = self._write_files(rows, partition_by, marks, clustered=False)
+        write = self._write_files(rows, partition_by, marks, clustered)
         return self._publish(dict(rows.dtypes), partition_by, [], write, {})
 
     def append(
-        self, rows: DataFrame, *, partition_by: str | None = None, marks: Marks | None = None
+        self,
+        rows: DataFrame,
+        *,
+        partition_by: str | None = None,
+        marks: Marks | None = None,
+        clustered: bool = False,
     ) -> Table:
         """Add rows that fit the schema; earlier files stay. `partition_by` serves a new table."""
         if not self.exists():
-            return self.replace(rows, partition_by=partition_by, marks=marks)
-        return self._change(self.writes, rows, marks, clustered=False)
+            return self.replace(rows, partition_by=partition_by, marks=marks, clustered=clustered)
+        return self._change(self.writes, rows, marks, clustered)
 
     def rewrite(
         self,
@@ -216,14 +241,13 @@ class Table:
         cores = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with session_settings(self.spark, listing):
-            return reader.schema(ddl(columns)).load(folders, basePath=self._data).select(*columns)
+            return reader.schema(ddl(columns)).load(folders, basePath=self.data_folder).select(*columns)
 
     def _partition_names(self, values: Collection[PartitionValue]) -> set[str]:
         if not self.partition_by:
             raise ValueError(f"{self.name} is not partitioned")
-        return {
-            f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in values
-        }
+        spelt = {None: catalog.NULL_PARTITION, False: "false", True: "true"}
+        return {f"{self.partition_by}={spelt.get(value, value)}" for value in values}
 
     def _partitions_in(self, path: str, partition_by: str) -> list[str]:
         names = SharedPath(self.spark, path).names()
@@ -245,7 +269,7 @@ class Table:
         self, rows: DataFrame, partition_by: str | None, marks: Marks | None, clustered: bool
     ) -> Write:
         folder = f"write_id={uuid4()}"
-        path = f"{self._data}/{folder}"
+        path = f"{self.data_folder}/{folder}"
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
         partitions = None
         if partition_by:
@@ -278,6 +302,8 @@ class Table:
         except FileExistsError as taken:
             raise ConcurrentWrite(f"{self.name} changed after it was opened") from taken
         self._adopt(self.version + 1, listing)
+        if self._database:
+            catalog.publish(self, self._database)
         _log.info("published version %d of %s %s", self.version, self.name, write.marks or "")
         self._on_write(WriteEvent(self.name, write.marks, published=True))
         return self
@@ -285,20 +311,28 @@ class Table:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables with stable names."""
+    """A folder of tables, which are also found by name in a `database` of Spark's catalog."""
 
     spark: SparkSession
     location: str
     on_write: WriteListener | None = None
+    database: str | None = "default"
 
     def table(self, name: str) -> Table:
         """Open the table as it stands now; it need not exist yet."""
-        return Table(self.spark, f"{self.location}/{name}", on_write=self.on_write)
+        location = f"{self.location}/{name}"
+        return Table(self.spark, location, on_write=self.on_write, database=self.database)
+
+    def helper_table(self, name: str) -> Table:
+        """Like `table`, for a job's own records, which stay out of the catalog."""
+        return Table(self.spark, f"{self.location}/helpers/{name}", on_write=self.on_write)
 
-    def register_views(self) -> list[str]:
-        """Make every stored table available to `spark.sql` under its name, and list the names."""
+    def publish(self) -> list[str]:
+        """Enter all tables in a catalog that is new or has missed a write, and list their names."""
+        if not self.database:
+            return []
         tables = map(self.table, SharedPath(self.spark, self.location).names())
         stored = [table for table in tables if table.exists()]
         for table in stored:
-            table.read().createOrReplaceTempView(table.name)
+            catalog.publish(table, self.database)
         return [table.name for table in stored]

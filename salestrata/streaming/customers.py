@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from salestrata import schemas
-from salestrata.layers import customer_updates, customers
+from salestrata.layers import customers, update_feed
 from salestrata.streaming.job import MicroBatch, StreamingJob
 
 
@@ -11,13 +11,15 @@ class CustomerMerge(StreamingJob):
     """Merges each arriving load into the stored customer dimension as a batch of its own.
 
     The dimension records the last load that it took, so a repeated micro-batch changes nothing.
+    A load that comes out of order, or its second part, is set aside and reported.
     """
 
     name = "customer_merge"
     schema = schemas.CUSTOMER_UPDATES
+    needs_whole_loads = True
 
     def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
-        customer_updates.replay_loads(self.warehouse.table(customers.TABLE), rows)
+        update_feed.replay(self.warehouse, rows)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(customers.TABLE).read()

@@ -10,6 +10,8 @@ from salestrata.schemas import Schema, ddl
 from salestrata.sources.scratch import scratch_scope
 from salestrata.sources.tables import Marks, Table, Warehouse
 
+MAX_BATCH_BYTES = 256 << 30
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -49,6 +51,7 @@ class StreamingJob(ABC):
 
     name: str
     schema: Schema
+    needs_whole_loads = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -68,9 +71,17 @@ class StreamingJob(ABC):
     def finish(self) -> None:
         """Catch up on periodic work once no more input is expected."""
 
-    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint; run every `interval`, or until the inbox is worked off."""
+    def start(
+        self, inbox: str, interval: str | None = None, max_batch_bytes: int | None = MAX_BATCH_BYTES
+    ) -> StreamingQuery:
+        """Resume from the checkpoint; run every `interval`, or until the inbox is worked off.
+
+        A backlog is taken in micro-batches of `max_batch_bytes`, oldest files first, unless the job
+        `needs_whole_loads`.
+        """
         reader = self.warehouse.spark.readStream.schema(ddl(self.schema))
+        if max_batch_bytes and not self.needs_whole_loads:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # A folder that is moved in keeps the age of its files, so none may be too old to read.
         stream = reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -40,6 +40,7 @@ class LateRowRouting(StreamingJob):
 
     name = "late_row_routing"
     schema = schemas.BRONZE
+    needs_whole_loads = True
     TABLE = "bronze_routed"
     _HIGH_MARK = "high mark"
 

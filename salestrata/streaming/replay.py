@@ -31,7 +31,8 @@ def replay(job: StreamingJob, rows: DataFrame, batches: int = 3) -> DataFrame:
     inbox.make_folder()
     for number, folder in enumerate(folders):
         folder.move_to(inbox / str(number))
-        job.start(str(inbox)).awaitTermination()
+        # An instalment's files each mix its loads, so it must not be divided.
+        job.start(str(inbox), max_batch_bytes=None).awaitTermination()
     job.finish()
     return job.result()
 

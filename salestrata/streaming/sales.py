@@ -2,7 +2,7 @@
 
 No watermark bounds how late a resend may come, and Spark's stateful de-duplication keeps an
 arbitrary row of a micro-batch, not the earliest. The ids already seen are therefore kept in a
-stored table, of which each micro-batch reads the id column only.
+stored table, which each micro-batch consults without shuffling it.
 """
 
 from abc import abstractmethod
@@ -14,7 +14,8 @@ from salestrata import schemas
 from salestrata.functions.money import sale_value
 from salestrata.functions.times import hour_start
 from salestrata.layers import customers, facts, silver, upkeep
-from salestrata.operators.joins import absent_from, lookup
+from salestrata.operators.joins import lookup
+from salestrata.operators.stored_keys import rows_not_in
 from salestrata.sources.scratch import materialize
 from salestrata.sources.tables import Table, Warehouse
 from salestrata.streaming.job import MicroBatch, StreamingJob
@@ -22,17 +23,26 @@ from salestrata.streaming.job import MicroBatch, StreamingJob
 
 def unseen_sales(rows: DataFrame, seen: Table) -> DataFrame:
     """The clean first sendings among bronze rows whose ids the table does not hold yet."""
-    sales = silver.clean_unfilled(rows)
-    return absent_from(sales, seen.read(), ["transaction_id"]) if seen.exists() else sales
+    return rows_not_in(seen, silver.clean_unfilled(rows), "transaction_id")
 
 
 def accumulate(table: Table, additions: DataFrame, keys: list[str], batch: MicroBatch) -> Table:
-    """Add a micro-batch's rows to a table of running sums, unless it has taken them already."""
+    """Add a micro-batch's rows to a table of running sums, unless it has taken them already.
+
+    The table is partitioned by the first key, and only partitions with additions are rewritten.
+    """
+
+    def summed(rows: DataFrame) -> DataFrame:
+        measures = [name for name in rows.columns if name not in keys]
+        return rows.groupBy(keys).agg(*facts.sums(measures)).hint("rebalance", keys[0])
+
     if batch.is_in(table):
         return table
-    rows = table.read().unionByName(additions) if table.exists() else additions
-    measures = [name for name in rows.columns if name not in keys]
-    return table.replace(rows.groupBy(keys).agg(*facts.sums(measures)), marks=batch.marks)
+    if not table.exists():
+        return table.replace(summed(additions), partition_by=keys[0], marks=batch.marks)
+    touched = [row[0] for row in additions.select(keys[0]).distinct().collect()]
+    rows = summed(table.read_partitions(touched).unionByName(additions))
+    return table.rewrite(rows, partitions=touched, marks=batch.marks)
 
 
 class SilverCleaning(StreamingJob):
@@ -65,7 +75,7 @@ class _SalesTotals(StreamingJob):
         """Add the `new_sales` that were found among the micro-batch's `rows`."""
 
     def apply(self, rows: DataFrame, batch: MicroBatch) -> None:
-        seen = self.warehouse.table(f"{self.name}_seen_ids")
+        seen = self.warehouse.helper_table(f"{self.name}_seen_ids")
         if not batch.is_in(seen):
             new_sales = materialize(unseen_sales(rows, seen).drop("customer_location"))
             self.add(new_sales, rows, batch)
@@ -85,6 +95,7 @@ class HourlyLocationTotals(_SalesTotals):
     def add(self, new_sales: DataFrame, rows: DataFrame, batch: MicroBatch) -> None:
         timed = new_sales.where(F.col("txn_timestamp").isNotNull())
         additions = lookup(timed, self._locations, ["customer_id"]).select(
+            F.to_date("txn_timestamp").alias("_sales_day"),
             hour_start(F.col("txn_timestamp")).alias("hour_start"),
             "customer_location",
             F.lit(1).alias("transactions"),
@@ -93,7 +104,7 @@ class HourlyLocationTotals(_SalesTotals):
             sale_value().alias("priced_revenue"),
         )
         table = self.warehouse.table(self.TABLE)
-        accumulate(table, additions, ["hour_start", "customer_location"], batch)
+        accumulate(table, additions, ["_sales_day", "hour_start", "customer_location"], batch)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.TABLE).read()
@@ -119,10 +130,11 @@ class FactUpsert(_SalesTotals):
         self.settle_every = settle_every
 
     def add(self, new_sales: DataFrame, rows: DataFrame, batch: MicroBatch) -> None:
-        prices = self.warehouse.table(self.PRICES_TABLE)
+        prices = self.warehouse.helper_table(self.PRICES_TABLE)
         if not batch.is_in(prices):
             prices.append(silver.price_counts(rows), marks=batch.marks)
-        fact, medians = self.warehouse.table(self.TABLE), self.warehouse.table(self.MEDIANS_TABLE)
+        fact = self.warehouse.table(self.TABLE)
+        medians = self.warehouse.helper_table(self.MEDIANS_TABLE)
         if not batch.is_in(fact):
             lines = facts.sale_lines(
                 new_sales,
@@ -136,13 +148,15 @@ class FactUpsert(_SalesTotals):
 
     def settle(self) -> None:
         """Value all unpriced sales at the present medians, and compact the dates that changed."""
-        fact, prices = self.warehouse.table(self.TABLE), self.warehouse.table(self.PRICES_TABLE)
-        settled = {"valued at price counts": str(prices.version)}
+        fact = self.warehouse.table(self.TABLE)
+        prices = self.warehouse.helper_table(self.PRICES_TABLE)
+        settled = {f"valued at {name}": batch for name, batch in prices.marks.items()}
         if not fact.exists() or fact.has(settled):
             return
-        counts = prices.read().groupBy("product_id", "price").agg(*facts.sums(["occurrences"]))
-        table = self.warehouse.table(self.MEDIANS_TABLE)
-        medians = table.replace(silver.product_medians(counts)).read()
+        if len(prices.writes) > 1:
+            prices.rewrite(silver.merged_counts(prices.read()))
+        table = self.warehouse.helper_table(self.MEDIANS_TABLE)
+        medians = table.replace(silver.product_medians(prices.read())).read()
         estimated = fact.read().where(F.col("unpriced_quantity").isNotNull())
         revalued = _valued(estimated.withColumn("stored_revenue", F.col("total_revenue")), medians)
         outdated = revalued.where(~F.col("total_revenue").eqNullSafe(F.col("stored_revenue")))

@@ -75,7 +75,7 @@ def stopping_at(warehouse: Warehouse, is_due: Callable[[WriteEvent], bool]) -> W
         if is_due(event):
             raise Stop
 
-    return Warehouse(warehouse.spark, warehouse.location, listen)
+    return Warehouse(warehouse.spark, warehouse.location, listen, warehouse.database)
 
 
 def _tuples(rows) -> list[tuple]:

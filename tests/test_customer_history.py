@@ -5,14 +5,15 @@ from datetime import datetime
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from salestrata import Warehouse
-from salestrata.layers import customer_updates, customers
+from salestrata.layers import customer_updates, customers, update_feed
 from salestrata.layers.customers import OPEN_END
-from salestrata.plans import common
+from salestrata.plans import common, history
 from salestrata.quality.dimension import history_problems, orphaned_customers
 from salestrata.schemas import CUSTOMER_UPDATES, CUSTOMER_VERSIONS
-from tests.support import Stop, assert_matches_statement, assert_same_rows, stopping_at
+from tests.support import Stop, assert_matches_statement, assert_same_rows, file_states, stopping_at
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 1) for month in (1, 2, 3))
 
@@ -110,13 +111,46 @@ def test_a_mended_history_passes_the_audit(spark, awkward_dir):
     assert history_problems(customers.mended(versions)).isEmpty()
 
 
-def test_inferred_versions_leave_no_buyer_unknown(spark, awkward_dir):
-    known = common.versions(spark, awkward_dir).where("customer_id > 10")
-    inferred = customers.inferred_versions(common.unfilled(spark, awkward_dir), known, MARCH)
+def test_inferred_versions_leave_no_sale_orphaned(spark, awkward_dir):
+    fact, known = common.fact(spark, awkward_dir), common.versions(spark, awkward_dir)
 
-    def unknown_buyers(versions) -> int:
-        orphans = orphaned_customers(common.fact(spark, awkward_dir), versions)
-        return orphans.where("problem = 'no_version'").count()
+    def lost_rows(versions) -> int:
+        current = versions.where("is_current").select(F.col("customer_id").alias("current_id"))
+        return fact.join(current, F.expr("customer_id <=> current_id"), "left_anti").count()
 
-    assert unknown_buyers(known) == inferred.count() > 0
-    assert unknown_buyers(known.unionByName(inferred)) == 0
+    problems = {row.problem for row in orphaned_customers(fact, known).collect()}
+    assert lost_rows(known) > 0 and len(problems) > 1
+    assert lost_rows(history.dim_customer_inferred_members(spark, awkward_dir)) == 0
+
+
+def test_an_inferred_version_starts_at_the_first_sale_but_after_stored_history(frame):
+    schema = {"transaction_id": "string", "customer_id": "bigint", "customer_location": "string"}
+    sales = [("a", customer, "Utah", JANUARY) for customer in (1, 3, 9, None)]
+    inferred = customers.inferred_versions(
+        frame(sales, {**schema, "txn_timestamp": "timestamp_ntz"}),
+        frame(VERSIONS, CUSTOMER_VERSIONS),
+        MARCH,
+    )
+    starts = {3: FEBRUARY, 9: JANUARY, None: JANUARY}
+    assert_same_rows(inferred, [(key, "Utah", at, OPEN_END, True) for key, at in starts.items()])
+
+
+def test_a_merge_leaves_the_files_of_closed_versions_untouched(warehouse, frame, any_size):
+    table = customers.store(warehouse.table(customers.TABLE), frame(VERSIONS, CUSTOMER_VERSIONS))
+    closed = {state for state in file_states(table) if "is_current=false" in state[0]}
+    customer_updates.merge_batch(table, frame(UPDATES, CUSTOMER_UPDATES))
+    assert closed and closed < file_states(table)
+    assert_same_rows(table.read_partitions([False]), [VERSIONS[2], (1, "Ohio", JANUARY, MARCH, False)])
+
+
+def test_loads_that_come_late_or_in_parts_are_set_aside_once(warehouse, frame, caplog):
+    customers.store(warehouse.table(customers.TABLE), frame(VERSIONS, CUSTOMER_VERSIONS))
+    merged = update_feed.replay(warehouse, frame(UPDATES, CUSTOMER_UPDATES)).read()
+    update_feed.replay(warehouse, frame(UPDATES[::-1], CUSTOMER_UPDATES))
+    assert not warehouse.table(update_feed.LATE_UPDATES_TABLE).exists()
+
+    late = [(7, "Utah", FEBRUARY, FEBRUARY), (8, "Utah", MARCH, MARCH)]
+    for _ in range(2):
+        assert_same_rows(update_feed.replay(warehouse, frame(late, CUSTOMER_UPDATES)).read(), merged)
+    assert_same_rows(warehouse.table(update_feed.LATE_UPDATES_TABLE).read(), late)
+    assert caplog.text.count("2 customer updates came after later loads") == 1

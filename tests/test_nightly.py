@@ -1,17 +1,28 @@
 """The nightly jobs, stopped at every write, and the command line that starts them."""
 
+from dataclasses import replace
+from datetime import datetime
 from itertools import count
 from pathlib import Path
 
 import pytest
 
 from salestrata import cli
-from salestrata.layers import bronze, customers, dates, facts, nightly, silver
-from salestrata.plans import common
+from salestrata.layers import bronze, customers, facts, nightly, silver, update_feed
+from salestrata.layers.nightly import TABLES
+from salestrata.plans import common, refresh
+from salestrata.schemas import DELIVERY, DROPPED_FILES
 from salestrata.sources.inputs import input_path
-from tests.support import Stop, assert_matches_statement, file_states, stopping_at
+from tests.awkward_tables import write_tables
+from tests.support import Stop, assert_matches_statement, assert_same_rows, file_states, stopping_at
+from tests.test_transactions import FIRST, sale
 
-TABLES = (bronze.TABLE, silver.TABLE, customers.TABLE, facts.TABLE, dates.TABLE)
+HEADER = ",".join(DELIVERY)
+# The files' lines, the cut-off one too, are made up for the tests.
+DROPPED = [
+    ("a.csv", f"{HEADER}\nfile 1,801,1,2024/08/01,9,2.0,Ohio\nfile 1,801,1,2024/08/01,3,2.0,Ohio\nx,1"),
+    ("b.jsonl", '{"transaction_id": "file 2", "product_id": 1, "quantity": 2}'),
+]
 
 
 @pytest.fixture
@@ -24,7 +35,7 @@ def landed(spark, warehouse, awkward_dir):
 @pytest.fixture
 def standing(landed, awkward_dir):
     """A warehouse with all five tables as they were before the delivery."""
-    common.store_sales_tables(landed, awkward_dir)
+    common.with_sales_tables(landed)
     common.stored_dimension(landed, awkward_dir)
     return landed
 
@@ -50,12 +61,14 @@ def test_a_full_refresh_that_is_stopped_during_every_write_still_finishes(
             break
         except Stop:
             stops += 1
+            assert stops < 12, "the job makes no progress"
 
     assert stops == 7
     assert_matches_statement(nightly.table_totals(landed), "bronze_to_gold_run", awkward_dir)
     assert_matches_statement(landed.table(facts.TABLE).read(), "fact_with_delivery", awkward_dir)
     for name in (silver.TABLE, facts.TABLE):
         assert all(write.clustered for write in landed.table(name).writes)
+        assert landed.table(name).version == 1
 
     finished = versions_of(landed)
     nightly.run_full_refresh(landed, *inputs)
@@ -63,7 +76,7 @@ def test_a_full_refresh_that_is_stopped_during_every_write_still_finishes(
 
 
 def test_an_incremental_refresh_resumes_and_spares_untouched_dates(standing, inputs, awkward_dir):
-    cli.compact(standing.location, min_new_files=1)
+    cli.compact(standing, min_new_files=1)
     earlier_files = file_states(standing.table(facts.TABLE))
     for name in (silver.TABLE, facts.TABLE, customers.TABLE):
         with pytest.raises(Stop):
@@ -76,6 +89,52 @@ def test_an_incremental_refresh_resumes_and_spares_untouched_dates(standing, inp
     assert 0 < len(earlier_files & file_states(standing.table(facts.TABLE))) < len(earlier_files)
 
 
+def test_nightly_jobs_can_be_chained(spark, landed, inputs, frame, any_size):
+    warehouse, (delivery, updates, _) = replace(landed, database="chained"), inputs
+    nightly.run_full_refresh(warehouse, *inputs)
+    before = {name: warehouse.table(name) for name in TABLES}
+
+    for night, rows in [(16, None), (17, delivery.union(frame([sale("last")], DELIVERY)))]:
+        bronze.land_files(warehouse, frame(DROPPED, DROPPED_FILES), datetime(2024, 7, night))
+        nightly.run_incremental_refresh(warehouse, rows, updates, datetime(2024, 7, night))
+
+    def gained(name: str):
+        return spark.table(f"chained.{name}").exceptAll(before[name].read())
+
+    assert gained(bronze.TABLE).count() == 3 + delivery.count() + 1
+    new_sales = gained(silver.TABLE).select("transaction_id", "quantity")
+    assert_same_rows(new_sales, [("file 1", 3), ("file 2", 2), ("last", 1)])
+    new_versions = [(801, "Ohio", datetime(2024, 7, 16), customers.OPEN_END, True)]
+    assert_same_rows(gained(customers.TABLE), new_versions)
+    assert not warehouse.table(update_feed.LATE_UPDATES_TABLE).exists()
+
+    clean = warehouse.table(silver.TABLE)
+    assert_same_rows(spark.table(f"chained.{facts.TABLE}"), facts.daily_sales(clean.read()))
+    assert file_states(before[silver.TABLE]) < file_states(clean)
+    assert all(write.clustered for write in clean.writes + warehouse.table(facts.TABLE).writes)
+
+
+def test_an_incremental_refresh_leaves_no_sale_orphaned(standing, inputs):
+    nightly.run_incremental_refresh(standing, *inputs)
+    current = standing.table(customers.TABLE).read().where("is_current").select("customer_id")
+    assert standing.table(facts.TABLE).read().select("customer_id").subtract(current).isEmpty()
+
+
+def test_dropped_files_reach_every_table(spark, tmp_path):
+    folder = write_tables(
+        tmp_path, landed_transactions=[(*sale("a", price=5.0), FIRST)], dropped_files=DROPPED
+    )
+    # The sale without a price is valued at 2.0, the median of 2.0, 2.0 and 5.0.
+    expected = [
+        ("bronze_transactions", 4, 3, None, None),
+        ("silver_transactions", 3, 3, 6, 15.0),
+        ("dim_customer", 3, 2, None, None),
+        ("fact_sales", 3, 2, 6, 15.0),
+        ("dim_date", 154, 154, None, None),
+    ]
+    assert_same_rows(refresh.dropped_files_to_gold(spark, folder), expected)
+
+
 def test_the_command_line_builds_a_warehouse_from_nothing(
     warehouse, awkward, awkward_dir, tmp_path, capsys
 ):
@@ -93,6 +152,7 @@ def test_the_command_line_builds_a_warehouse_from_nothing(
             "--load-time=2024-07-15",
         ]
     )
+    cli.main(["totals", warehouse.location])
     printed = capsys.readouterr().out
     assert all(name in printed for name in TABLES)
     assert warehouse.table(bronze.TABLE).read().count() == len(awkward["incoming_transactions"]) + 2

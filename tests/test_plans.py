@@ -30,5 +30,9 @@ def test_empty_tables(spark, empty_dir, name):
         assert_matches_statement(result, name, empty_dir)
     elif name == "bronze_column_profile":
         assert [tuple(row)[1:] for row in result.collect()] == [(0, 0, None, 0)] * 8
+    elif name == "dropped_files_to_gold":
+        assert [tuple(row)[1:] for row in result.collect()] == [(0, 0, None, None)] * 5
+    elif name == "warehouse_catalog_publish":
+        assert [tuple(row)[-2:] for row in result.collect()] == [(0, 0)] * 72
     else:
         assert result.collect() == []

@@ -111,11 +111,6 @@ def test_superseded_folders_hold_exactly_the_files_out_of_use(table, frame):
     assert files_in(*table.superseded_folders()) == unused
 
 
-def test_tables_can_be_queried_by_name(spark, warehouse, table):
-    assert warehouse.register_views() == ["sales"]
-    assert spark.sql("SELECT sum(units) FROM sales").first()[0] == 6
-
-
 def test_outside_files_are_checked_against_the_declared_schema(spark, frame, tmp_path):
     path = str(tmp_path / "delivery")
     frame(ROWS, SALES).write.parquet(path)

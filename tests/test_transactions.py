@@ -2,10 +2,11 @@
 
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
-from salestrata.layers import bronze, dates, facts, sendings, silver
+from salestrata.layers import bronze, dates, facts, sales, sendings, silver
 from salestrata.operators.merge import AmbiguousMerge
 from salestrata.plans import landing
 from salestrata.quality import cleaning
@@ -32,6 +33,52 @@ def test_a_delivery_lands_unchanged_and_once_per_load_time(warehouse, frame):
     assert_same_rows(table.read(), [(*row, time) for row in rows for time in (FIRST, SECOND)])
 
 
+@pytest.mark.parametrize("other", [[], [sale("a", product=None)], [sale("a", customer=None)] * 2])
+def test_another_delivery_under_a_used_load_time_is_refused(warehouse, frame, other):
+    rows = [sale("a", customer=None)]
+    table = bronze.land(warehouse.table(bronze.TABLE), frame(rows, DELIVERY), FIRST)
+    with pytest.raises(bronze.ConflictingLoad):
+        bronze.land(table, frame(other, DELIVERY), FIRST)
+
+
+def test_the_survivor_among_rows_of_one_load_does_not_depend_on_their_order(frame, any_size):
+    rows = [
+        *[landed("quantity", quantity=quantity) for quantity in (9, 1)],
+        *[landed("null last", customer=customer) for customer in (None, 5)],
+        *[landed("raw text", time=time) for time in ("2024/03/01", "03/02/2024 00:00")],
+        *[landed("raw price", price=price) for price in (None, 7.0)],
+    ]
+    expected = [
+        landed("quantity", time=datetime(2024, 3, 1)),
+        landed("null last", time=datetime(2024, 3, 1), customer=5),
+        landed("raw text", time=datetime(2024, 3, 2)),
+        landed("raw price", time=datetime(2024, 3, 1), price=7.0),
+    ]
+    for ordered in (rows, rows[::-1]):
+        assert_same_rows(silver.clean(frame(ordered, BRONZE)), expected)
+
+
+def test_later_medians_come_from_stored_counts_without_reading_old_loads(warehouse, frame):
+    raw = warehouse.table(bronze.TABLE).replace(frame([landed("old", price=3.0)] * 2, BRONZE))
+    sales.rebuild_silver(warehouse)
+    # The old load's files are spoilt on purpose, so that reading them again would fail.
+    for path in Path(raw.folders()[0]).glob("*.parquet"):
+        path.write_bytes(b"spoilt")
+    bronze.land(raw, frame([sale("gap", price=None), sale("new", price=9.0)], DELIVERY), SECOND)
+    found = sales.add_to_silver(warehouse).read().select("transaction_id", "price")
+    assert_same_rows(found, [("old", 3.0), ("gap", 3.0), ("new", 9.0)])
+
+
+def test_an_upsert_rewrites_only_the_load_dates_that_lose_a_row(warehouse, frame, any_size):
+    earlier = [landed("same"), landed("amended", SECOND), landed("neighbour", SECOND)]
+    table = sendings.rebuild(warehouse.table(sendings.TABLE), frame(earlier, BRONZE))
+    first_load = {state for state in file_states(table) if str(FIRST.date()) in state[0]}
+    sendings.upsert(table, frame([sale("same"), sale("amended", quantity=2)], DELIVERY), THIRD)
+    assert first_load and first_load < file_states(table)
+    expected = [earlier[0], earlier[2], landed("amended", THIRD, quantity=2)]
+    assert_same_rows(table.read().drop("last_change"), expected)
+
+
 def test_the_load_time_defaults_to_now(warehouse, frame):
     before = bronze.now()
     table = bronze.land(warehouse.table(bronze.TABLE), frame([sale("a")], DELIVERY))
@@ -79,11 +126,12 @@ def test_the_first_valid_sending_survives_and_the_others_are_quarantined(frame):
 
 def test_merging_a_delivery_only_adds_files_and_rows(warehouse, frame):
     earlier = frame([landed("stored", price=1.0), landed("was invalid", quantity=-1)], BRONZE)
-    table = silver.rebuild(warehouse.table(silver.TABLE), earlier)
-    stored_files = file_states(table)
+    raw = warehouse.table(bronze.TABLE).replace(earlier)
+    stored_files = file_states(sales.rebuild_silver(warehouse))
     delivery = [sale("stored", price=5.0), sale("was invalid", price=7.0), sale("new", price=None)]
     for load_time in (SECOND, SECOND, THIRD):
-        silver.merge_delivery(table, frame(delivery, DELIVERY), earlier, load_time)
+        bronze.land(raw, frame(delivery, DELIVERY), load_time)
+        table = sales.add_to_silver(warehouse)
 
     assert stored_files < file_states(table)
     assert_same_rows(
@@ -139,14 +187,14 @@ def test_added_sales_rewrite_only_dates_on_which_a_row_changes(warehouse, frame)
 
 
 def test_the_calendar_describes_every_day_and_widens_at_both_ends(warehouse, frame):
-    def sales(*days):
+    def sold_on(*days):
         return frame([(day,) for day in days], {"sales_date": "date"})
 
     saturday = date(2025, 3, 1)
-    table = dates.rebuild(warehouse.table(dates.TABLE), sales(saturday, None))
+    table = dates.rebuild(warehouse.table(dates.TABLE), sold_on(saturday, None))
     described = (saturday, 20250301, 2025, 3, "March", 1, 1, 7, "Saturday", True)
     assert_same_rows(table.read(), [described])
-    assert dates.extend(table, sales(date(2025, 2, 27), date(2025, 3, 3))).read().count() == 5
+    assert dates.extend(table, sold_on(date(2025, 2, 27), date(2025, 3, 3))).read().count() == 5
 
 
 def test_reconciliation_shows_rows_that_a_layer_has_lost(frame):

@@ -7,10 +7,13 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from salestrata.functions.curves import hilbert_value
 from salestrata.layers import facts, upkeep
+from salestrata.operators import layout
 from salestrata.plans import common, files
 from salestrata.reports import file_skipping
 from salestrata.schemas import REPORT_FILTERS
+from tests.awkward_tables import write_tables
 from tests.support import (
     Stop,
     assert_matches_statement,
@@ -127,6 +130,10 @@ def test_reading_costs_equal_a_check_of_every_file(spark, warehouse, frame, awkw
     table = warehouse.table(facts.TABLE).replace(scattered, partition_by="sales_date")
     ranges = file_skipping.file_ranges(table)
 
+    by_file = table.read().groupBy("sales_date", "_metadata.file_size", "_metadata.file_name")
+    scanned = by_file.agg(*[f(name) for name in upkeep.CLUSTER_COLUMNS for f in (F.min, F.max)])
+    assert_same_rows(ranges, scanned.drop("file_name"))
+
     def admits(wanted, low, high) -> bool:
         return wanted is None or (low is not None and low <= wanted <= high)
 
@@ -149,3 +156,43 @@ def test_upkeep_lowers_the_files_that_dashboards_read(spark, awkward, awkward_di
     rows = files.file_skipping_report(spark, awkward_dir).collect()
     assert len(rows) == len(awkward["report_filters"])
     assert 0 < sum(row.files_after for row in rows) < sum(row.files_before for row in rows)
+
+
+def test_clustering_lets_dashboards_skip_most_of_a_date_with_many_files(spark, tmp_path):
+    sales = [
+        (str(n), n % 211, n % 199, "2024/01/01", 1, 1.0 + n, "Ohio", datetime(2024, 1, 2))
+        for n in range(30_000)
+    ]
+    requests = [(n, BUSY_DAY, BUSY_DAY, *[(n, None), (None, n)][n % 2]) for n in range(199)]
+    everything = (-1, None, None, None, None)
+    folder = write_tables(tmp_path, landed_transactions=sales, report_filters=[everything, *requests])
+    whole, *rows = sorted(files.file_skipping_report(spark, folder, target_file_bytes=8000).collect())
+    assert whole.files_after >= 16
+    for by_one_id in (rows[::2], rows[1::2]):
+        assert all(row.bytes_before == whole.bytes_before for row in by_one_id)
+        assert mean(row.bytes_after for row in by_one_id) < 0.4 * whole.bytes_after
+
+
+def test_a_crowded_cell_is_cut_by_its_ids(spark):
+    ids = spark.range(8000).selectExpr("id AS customer_id", "1 AS product_id")
+    one_cell = spark.range(1).selectExpr("-1 AS customer_id", "1 AS product_id")
+    arranged = layout.cluster(ids, upkeep.CLUSTER_COLUMNS, files=8, like=one_cell)
+    rows = arranged.withColumn("file", F.spark_partition_id()).collect()
+    assert len({row.file for row in rows}) == 8
+    assert mean_files_read(rows, "customer_id", "file") == 1
+
+
+def test_the_grid_grows_with_the_files_and_its_curve_still_never_jumps(spark):
+    assert [layout.buckets_for(count) for count in (16, 800_000, 10**7)] == [256, 4096, 65_536]
+    corner = spark.range(512 * 512).selectExpr("int(id % 512) AS x", "int(id DIV 512) AS y")
+    placed = corner.withColumn("position", hilbert_value(F.col("x"), F.col("y"), 4096))
+    steps = placed.toPandas().sort_values("position").diff().abs()[1:]
+    assert (steps.position == 1).all() and (steps.x + steps.y == 1).all()
+
+
+def test_small_clustered_files_are_merged_once_they_pile_up(fact):
+    upkeep.compact_partitions(fact)
+    row = fact.read_partitions([QUIET_DAY]).limit(1)
+    for _ in range(16):
+        fact.append(row, clustered=True)
+    assert files_per_date(upkeep.compact_partitions(fact)) == {None: 1, QUIET_DAY: 1, BUSY_DAY: 1}
