@@ -137,7 +137,8 @@ def records_with_shared_key(
 
 def _route_by_key(records: Records, owner_field: int | None) -> tuple[np.ndarray, Records]:
     records = _flag_shared(records, owner_field)
-    hashes = records[0].astype(np.uint64)
+    # A key that is the least of many hashes is small, and so is itself no even hash.
+    hashes = arrays.mix(records[0])
     spare = np.flatnonzero(records[-1] & ~arrays.differs_from_previous(hashes))
     hashes[spare] = arrays.tuple_hashes([*records[:, spare], spare])
     return hashes, records

@@ -25,9 +25,9 @@ def test_records_reach_their_shards_unchanged_over_several_hops(spark):
     assert sorted(map(tuple, found)) == sorted(zip(shards.tolist(), ids, -ids << 40))
 
 
-def test_a_key_that_holds_a_third_of_the_records_makes_no_shard_large():
+def test_neither_small_keys_nor_one_with_a_third_of_the_records_make_a_shard_large():
     owners = np.arange(30_000)
-    keys = arrays.mix(np.where(owners % 3, owners, 0))
+    keys = arrays.mix(np.where(owners % 3, owners, 0)) >> 9
     sharding = packed.Sharding(3, 20, partial(packed._route_by_key, owner_field=1))
     sizes = Counter()
     for batch in sharding.send([packed.records_of(keys, owners, np.zeros_like(owners))]):
