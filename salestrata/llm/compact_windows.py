@@ -17,6 +17,7 @@ import numpy as np
 from salestrata.llm.support import arrays
 
 _COMPARED_AT_ONCE = 1 << 20
+_ROUNDING = 1e-6
 
 
 class Passage(NamedTuple):
@@ -87,29 +88,24 @@ def similar_passages(
 ) -> Iterator[Passage]:
     """Verify alignments: the passages whose shingle sets have at least this Jaccard similarity.
 
-    Passages begin and end with equal shingles and have at least `length` on both sides. From each
-    run of equal shingles, the longest passage is taken that covers something new.
+    A passage is a chain of runs of equal shingles, with at least `length` shingles on both sides.
+    Each run that no passage covers yet tries its longest promising chain, and then ever shorter
+    ones, so the similarity is computed only a few times however long the texts are.
     """
     shifts, starts, ends = _equal_runs(text, source, alignments)
-    fresh = ends - np.maximum(starts, np.append(0, ends)[:-1])
-    equal_after = fresh.sum() - np.cumsum(fresh)
-    covered = 0
-    for run, start in enumerate(starts.tolist()):
-        if covered == ends[-1]:
-            return
-        source_starts = np.minimum.accumulate(starts[run:] + shifts[run:])
-        source_ends = np.maximum.accumulate(ends[run:] + shifts[run:])
-        sizes, source_sizes = ends[run:] - start, source_ends - source_starts
-        equal = sizes[0] + equal_after[run] - equal_after[run:]
-        promising = equal / (sizes + np.maximum(source_sizes - equal, 0)) >= similarity
-        promising &= (np.minimum(sizes, source_sizes) >= length) & (ends[run:] > covered)
-        for last in np.flatnonzero(promising)[::-1].tolist():
-            end, low, high = int(ends[run + last]), int(source_starts[last]), int(source_ends[last])
-            found = jaccard(text[start:end], source[low:high]) if last else 1.0
-            if found >= similarity:
+    source_starts, source_ends = starts + shifts, ends + shifts
+    firsts, lasts = _promising_chains(starts, ends, shifts, similarity)
+    covered = -1
+    for run in np.flatnonzero(ends[lasts] - starts[firsts] >= length).tolist():
+        first, last = int(firsts[run]), int(lasts[run])
+        while run > covered and ends[last] - starts[first] >= length:
+            start, end, chain = int(starts[first]), int(ends[last]), slice(first, last + 1)
+            low, high = int(source_starts[chain].min()), int(source_ends[chain].max())
+            found = jaccard(text[start:end], source[low:high]) if first < last else 1.0
+            if found >= similarity and high - low >= length:
                 yield Passage(start, end, low, high, found)
-                covered = end
-                break
+                covered = last
+            first, last = run - (run - first) * 3 // 4, run + (last - run) * 3 // 4
 
 
 def jaccard(one: np.ndarray, other: np.ndarray) -> float:
@@ -137,6 +133,23 @@ def _wide_nodes(hashes: np.ndarray, offsets: np.ndarray, length: int) -> np.ndar
     return starts + where[starts]
 
 
+def _promising_chains(
+    starts: np.ndarray, ends: np.ndarray, shifts: np.ndarray, similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each run, the first and last run of the promising chain through it that reaches furthest.
+
+    A chain is promising if it would have the similarity were all its shingles different. Then its
+    equal shingles outweigh those skipped on either side, which a running balance tells.
+    """
+    new_from = np.maximum(starts, np.append(0, ends)[:-1])
+    skipped = new_from - np.roll(ends, 1) + np.abs(new_from + shifts - np.roll(ends + shifts, 1))
+    gains = (1 - similarity + _ROUNDING) * (ends - new_from)
+    balance = np.cumsum(gains - similarity * skipped)
+    best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
+    lasts = np.maximum.accumulate(np.searchsorted(-best_ahead, gains - balance, "right") - 1)
+    return np.searchsorted(lasts, lasts), lasts
+
+
 def _equal_runs(text: np.ndarray, source: np.ndarray, alignments: np.ndarray) -> np.ndarray:
     """The shift, start and end of the runs of equal shingles, in order, none inside another."""
     shifts, starts, ends = alignments
