@@ -14,7 +14,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.llm.support import arrays, jobs
@@ -26,6 +26,7 @@ BLOCK_SCHEMA = "shard bigint, block binary"
 SHARD_BYTES = 32 << 20
 
 _BUFFER_BYTES = 24 << 20
+_SPARE_RECORDS_PER_BUNDLE = 128
 
 
 def shard_width(shards: int) -> np.uint64:
@@ -59,9 +60,10 @@ class Sharding:
     ) -> DataFrame:
         """Call `consume` once per shard, empty or not, with runs sorted by their first field."""
         for stride, finer in pairwise(self._strides()):
-            anywhere_in_group = F.col("shard") + F.pmod(F.xxhash64("block"), F.lit(stride))
-            forward = partial(self._forward, stride=finer)
-            blocks = jobs.map_batches(self._dealt(blocks, anywhere_in_group), forward, BLOCK_SCHEMA)
+            # Going by the sending task, a record takes the same way when that task is run again.
+            place = F.col("shard") + F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(stride))
+            dealt = self._dealt(blocks.withColumn("place", place), "place")
+            blocks = jobs.map_batches(dealt, partial(self._forward, stride=finer), BLOCK_SCHEMA)
         nothing = F.lit(_pack(np.zeros((self.fields, 0), np.int64)))
         blocks = blocks.union(blocks.sparkSession.range(0, self.shards, 1, 1).select("id", nothing))
 
@@ -69,7 +71,7 @@ class Sharding:
             for shard, runs in self._unpacked(batches):
                 yield from consume(shard, list(runs))
 
-        return jobs.map_batches(self._dealt(blocks, F.col("shard")), each_shard, schema)
+        return jobs.map_batches(self._dealt(blocks, "shard"), each_shard, schema)
 
     def _strides(self) -> list[int]:
         strides = [1]
@@ -77,8 +79,8 @@ class Sharding:
             strides.insert(0, strides[0] * self.fan_out)
         return strides
 
-    def _dealt(self, blocks: DataFrame, key: Column) -> DataFrame:
-        return blocks.repartition(self.shards, key).sortWithinPartitions("shard")
+    def _dealt(self, blocks: DataFrame, key: str) -> DataFrame:
+        return blocks.repartition(self.shards, key).sortWithinPartitions("shard", "block")
 
     def _forward(self, batches: jobs.Batches, stride: int) -> jobs.Batches:
         for _, runs in self._unpacked(batches):
@@ -94,7 +96,8 @@ class Sharding:
             yield pa.record_batch({"shard": first_shards, "block": pa.array(blocks, pa.binary())})
 
     def _unpacked(self, batches: jobs.Batches) -> Iterator[tuple[int, Iterator[Records]]]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        columns = (batch.to_pydict() for batch in batches)
+        rows = (row for each in columns for row in zip(each["shard"], each["block"]))
         for shard, same_shard in groupby(rows, itemgetter(0)):
             yield shard, (_unpack(block, self.fields) for _, block in same_shard)
 
@@ -131,6 +134,8 @@ def records_with_shared_key(
         records = _flag_shared(joined(runs), owner_field)
         yield pa.record_batch(list(records[:-1].compress(records[-1], axis=1)), list(names))
 
+    # Where a record goes depends on its neighbours, so a repeated task must see the same order.
+    rows = rows.sortWithinPartitions(*rows.columns)
     blocks = jobs.map_batches(rows, lambda batches: sharding.send(produce(batches)), BLOCK_SCHEMA)
     return sharding.receive(blocks, shared, ", ".join(f"{name} bigint" for name in names))
 
@@ -140,7 +145,8 @@ def _route_by_key(records: Records, owner_field: int | None) -> tuple[np.ndarray
     # A key that is the least of many hashes is small, and so is itself no even hash.
     hashes = arrays.mix(records[0])
     spare = np.flatnonzero(records[-1] & ~arrays.differs_from_previous(hashes))
-    hashes[spare] = arrays.tuple_hashes([*records[:, spare], spare])
+    bundles = np.arange(len(spare), dtype=np.uint64) // _SPARE_RECORDS_PER_BUNDLE
+    hashes[spare] = arrays.tuple_hashes(records[:, :1]) + bundles * np.uint64(arrays.GOLDEN)
     return hashes, records
 
 
@@ -175,20 +181,25 @@ def _pack(records: Records) -> bytes:
     records[0, 1:] = np.diff(records[0])
     widths = [(int(most).bit_length() + 7) // 8 for most in records.max(axis=1, initial=0)]
     fields = records.view(np.uint8).reshape(*records.shape, 8)
-    planes = [field[:, byte].tobytes() for field, used in zip(fields, widths) for byte in range(used)]
+    planes = [fields[field, :, byte].tobytes() for field, byte in _used_bytes(widths)]
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes)))
     # Ending a zstd block after each plane gives every plane its own entropy code.
-    coded = [stream.compress(one) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for one in planes]
+    end_block = partial(stream.flush, zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    coded = [stream.compress(plane) + end_block() for plane in planes]
     return b"".join([bytes(widths), records.shape[1].to_bytes(4), *coded, stream.flush()])
 
 
 def _unpack(block: bytes, fields: int) -> Records:
     widths, count = block[:fields], int.from_bytes(block[fields : fields + 4])
     planes = np.frombuffer(zstandard.decompress(block[fields + 4 :]), np.uint8)
-    places = [(field, byte) for field, used in enumerate(widths) for byte in range(used)]
+    places = _used_bytes(widths)
     parts = np.zeros((fields, count, 8), np.uint8)
     for (field, byte), plane in zip(places, planes.reshape(len(places), count)):
         parts[field, :, byte] = plane
     records = parts.view("<i8")[:, :, 0]
     np.cumsum(records[0], out=records[0])
     return records
+
+
+def _used_bytes(widths: Iterable[int]) -> list[tuple[int, int]]:
+    return [(field, byte) for field, width in enumerate(widths) for byte in range(width)]
