@@ -8,12 +8,14 @@ seeded random order and cut into batches that fit the token budget.
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.llm.support import arrays, jobs, tokenizer
-from salestrata.llm.support.texts import Texts
+from salestrata.llm.support.texts import Texts, chunks
 from salestrata.operators.ordering import row_number, scan_in_order
+from salestrata.operators.picking import first_per_key
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,41 @@ def pack_documents(
     return plan_batches(token_counts(docs, tokenizer_path), shape, seed)
 
 
+@jobs.stored_result
+def training_batches(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    shape: BatchShape = BatchShape(),
+    seed: int = 0,
+) -> DataFrame:
+    """Like `pack_documents`, but one row per batch that holds the tokens themselves.
+
+    `input_ids` has a line per sequence, padded with `end_id`; `lengths` and `doc_ids` describe the
+    lines.
+    """
+
+    def encode(batches: jobs.Batches) -> jobs.Batches:
+        for chunk in chunks(batches, tokenizer.CHUNK_BYTES):
+            ids, offsets = tokenizer.worker_encoder(tokenizer_path).encode(Texts.of(chunk["text"]))
+            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
+            yield chunk.drop_columns("text").append_column("ids", lists)
+
+    keyed = jobs.ids_and_texts(docs).withColumn("key", F.xxhash64("doc_id", "text"))
+    encoded = jobs.store(jobs.map_batches(keyed, encode, "doc_id long, key long, ids array<int>"))
+    lengths = encoded.select("key", F.size("ids") + 1).toDF("doc_id", "n_tokens")
+    plan = plan_batches(lengths, shape, seed).withColumnRenamed("doc_id", "key")
+
+    width = F.col("padded_length")
+    own = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    padded = F.slice(F.concat(own, F.array_repeat(F.lit(end_id), width)), 1, width)
+    line = F.struct("slot", "doc_id", "n_tokens", padded.alias("ids"))
+    sequences = plan.join(first_per_key(encoded, ["key"], ["doc_id"]), "key")
+    batches = sequences.groupBy("batch_id").agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    columns = batches.select("batch_id", "lines.doc_id", "lines.n_tokens", "lines.ids")
+    return columns.toDF("batch_id", "doc_ids", "lengths", "input_ids")
+
+
 def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each row's `doc_id` and `n_tokens`, one end token included."""
 
@@ -55,10 +92,10 @@ def plan_batches(lengths: DataFrame, shape: BatchShape = BatchShape(), seed: int
     """For documents with `doc_id` and `n_tokens`, one row per training sequence.
 
     A sequence is the `n_tokens` tokens of its document from `token_start`; a long document is cut
-    into several and loses nothing. It is padded to its `bucket`'s `padded_length` and is line `slot`
-    of batch `batch_id`. Batches are numbered from 0 without gaps, and only a bucket's last may have
-    room left. Null ids and repeated rows are packed like any other. A null or zero length gives no
-    sequence. The plan does not depend on how the input is partitioned.
+    into several and loses nothing. It is padded to its `bucket`'s `padded_length` and is line
+    `slot` of batch `batch_id`. Batches are numbered from 0 without gaps, and only a bucket's last
+    may have room left. Null ids and repeated rows are packed like any other. A null or zero length
+    gives no sequence. The plan does not depend on how the input is partitioned.
     """
     sequences = jobs.store(_sequences(lengths, shape.max_length))
     histogram = np.array(sorted(sequences.groupBy("n_tokens").count().collect()) or [(1, 0)])

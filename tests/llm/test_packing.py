@@ -6,17 +6,24 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from salestrata.llm.packing import BatchShape, optimal_boundaries, pack_documents, plan_batches
+from salestrata.llm.packing import (
+    BatchShape,
+    optimal_boundaries,
+    pack_documents,
+    plan_batches,
+    training_batches,
+)
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
 
+HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=10)
 SHAPE = BatchShape(max_length=256, buckets=4, token_budget=1000)
 
 
 def padding(histogram: dict[int, int], boundaries) -> int:
-    return sum(n * (min(b for b in boundaries if b >= size) - size) for size, n in histogram.items())
+    return sum(n * min(b - size for b in boundaries if b >= size) for size, n in histogram.items())
 
 
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=10), st.integers(1, 5))
+@given(HISTOGRAMS, st.integers(1, 5))
 def test_no_other_boundaries_need_less_padding(histogram, buckets):
     sizes = sorted(histogram)
     found = optimal_boundaries(np.array(sizes), np.array([histogram[s] for s in sizes]), buckets)
@@ -46,6 +53,22 @@ def test_every_token_is_in_one_batch_within_the_budget(spark, tokenizer_path):
     assert len(with_room) == len(set(with_room)) and len(boundaries) == 4
 
 
+def test_filled_batches_hold_every_sequence_once_and_padded(spark, tokenizer_path):
+    rows = [(n, prose(9 * n, seed=n)) for n in range(30)] + odd_rows()
+    found = []
+    for batch in training_batches(documents(spark, rows), tokenizer_path, -1, SHAPE).collect():
+        (width,) = set(map(len, batch.input_ids))
+        assert width * len(batch.input_ids) <= 1000
+        for doc_id, length, ids in zip(batch.doc_ids, batch.lengths, batch.input_ids):
+            assert set(ids[length:]) <= {-1}
+            found.append((doc_id, ids[:length]))
+
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    encoded = [(doc_id, [*tokenizer.encode(text or "").ids, -1]) for doc_id, text in rows]
+    expected = [(i, ids[at : at + 256]) for i, ids in encoded for at in range(0, len(ids), 256)]
+    assert in_any_order(found) == in_any_order(expected)
+
+
 def test_a_crowded_bucket_is_numbered_alike_when_it_is_split(spark, request):
     rows = [(n, 7 if n % 2 else n) for n in range(300)] + [(400, None)]
     lengths = spark.createDataFrame(rows, "doc_id bigint, n_tokens int")
