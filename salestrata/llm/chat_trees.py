@@ -94,8 +94,9 @@ def format_conversations(
         F.col("conv_id").cast("bigint"),
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
-    )
+        F.col("role").cast("string"),
+        F.col("text").cast("string"),
+    ).fillna("", ["role", "text"])
     groups = _groups(turns, limits.max_conversations).withColumnRenamed("conv_id", "member")
     grouped = turns.join(groups, F.col("conv_id").eqNullSafe(F.col("member"))).repartition("group")
     ordered = grouped.sortWithinPartitions("group", *turns.columns)
@@ -117,7 +118,8 @@ def read_conversations(
         rows = (row for tree in each for row in _conversations(tree, encoder, template))
         return _in_batches(rows, CONVERSATION_SCHEMA, "formatted")
 
-    return jobs.map_batches(trees.drop("position_ids"), read, from_arrow_schema(CONVERSATION_SCHEMA))
+    schema = from_arrow_schema(CONVERSATION_SCHEMA)
+    return jobs.map_batches(trees.drop("position_ids"), read, schema)
 
 
 @jobs.stored_result
@@ -125,7 +127,9 @@ def _groups(turns: DataFrame, group_size: int) -> DataFrame:
     """A `group` for each `conv_id`, shared only by conversations with the same first turn."""
     hashed = F.struct("unnumbered", "turn", F.hex(F.xxhash64("role", "text")).alias("hash"))
     hashes = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(hashed))["hash"].alias("all"))
-    paths = hashes.select("conv_id", F.get("all", 0).alias("root"), F.array_join("all", " ").alias("path"))
+    paths = hashes.select(
+        "conv_id", F.get("all", 0).alias("root"), F.array_join("all", " ").alias("path")
+    )
     numbered = scan_in_order(jobs.store(paths), ["root"], ["path", "conv_id"], number=row_number())
     part = F.call_function("div", F.col("number") - 1, F.lit(group_size))
     return numbered.select("conv_id", F.xxhash64("root", part).alias("group"))
@@ -224,7 +228,9 @@ def _group_trees(rows: Iterable[tuple[int, int | None, _Turn]], max_tokens: int)
     yield tree
 
 
-def _conversations(tree: pa.StructScalar, encoder: Encoder, template: ChatTemplate) -> Iterator[dict]:
+def _conversations(
+    tree: pa.StructScalar, encoder: Encoder, template: ChatTemplate
+) -> Iterator[dict]:
     ids, mask = (np.asarray(tree[name].values) for name in ("token_ids", "loss_mask"))
     for conversation in tree["conversations"].as_py():
         attends = tree["nodes"][conversation["last_node"]]["attends"].as_py()

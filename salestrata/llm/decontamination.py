@@ -9,7 +9,7 @@ The corpus is read once and its texts are not shuffled. A Bloom filter of the be
 16 MB at most, drops nearly all windows inside the task that makes them; it never drops a match.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,6 +32,9 @@ _WINDOW_SCHEMA = (
     "kinds array<tinyint>, tokens array<bigint>"
 )
 
+# A window width, and the hashes and first tokens of some windows of that width.
+_Chosen = tuple[int, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -65,15 +68,17 @@ def benchmark_leaks(
     counts = dict(known.groupBy(F.size("tokens")).count().collect())
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known, sum(counts.values())))
     choose = partial(_candidate_windows, widths=sorted(counts), bloom=bloom)
-    found = _windows(jobs.ids_and_texts(docs), choose).select(
-        F.col("id").alias("doc_id"), F.col("position").alias("at"), "key", F.col("tokens").alias("seen")
+    found = _windows(jobs.ids_and_texts(docs), choose).select("id", "position", "key", "tokens")
+    matched = found.toDF("doc_id", "at", "key", "seen").join(
+        known.withColumnsRenamed({"id": "item_id", "n_tokens": "item_tokens"}), "key"
     )
-    matched = found.join(known.withColumnsRenamed({"id": "item_id", "n_tokens": "item_tokens"}), "key")
-    leaks = _consistent_places(matched).groupBy("doc_id", "item_id", "item_tokens").agg(
+    by_item = _consistent_places(matched).groupBy("doc_id", "item_id", "item_tokens")
+    leaks = by_item.agg(
         F.count_distinct("place").alias("matched_tokens"),
         F.bool_or("changed").alias("reparameterised"),
     )
-    return leaks.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(settings.min_tokens)))
+    enough = F.least("item_tokens", F.lit(settings.min_tokens))
+    return leaks.where(F.col("matched_tokens") >= enough)
 
 
 def contamination_report(
@@ -107,16 +112,13 @@ def drop_contaminated(
     return docs.join(leaking, row_key == F.col(name), "left_anti")
 
 
-# A window width, and the hashes and first tokens of some windows of that width.
-_Chosen = tuple[int, np.ndarray, np.ndarray]
-
-
-def _windows(rows: DataFrame, choose) -> DataFrame:
+def _windows(rows: DataFrame, choose: Callable[[templates.Tokens], Iterator[_Chosen]]) -> DataFrame:
     """The windows that `choose` picks from the tokens of rows with an id and a `text`."""
 
     def produce(batches: jobs.Batches) -> jobs.Batches:
         for chunk in chunks(batches, _CHUNK_BYTES):
             tokens = templates.tokenize(Texts.of(chunk["text"]))
+            values = tokens.values.view(np.int64)
             for width, keys, starts in choose(tokens):
                 owners = np.searchsorted(tokens.offsets, starts, "right") - 1
                 inside = (starts[:, None] + np.arange(width)).ravel()
@@ -128,7 +130,7 @@ def _windows(rows: DataFrame, choose) -> DataFrame:
                         "position": starts - tokens.offsets[owners],
                         "key": keys.view(np.int64),
                         "kinds": pa.ListArray.from_arrays(bounds, tokens.kinds[inside]),
-                        "tokens": pa.ListArray.from_arrays(bounds, tokens.values[inside].view("i8")),
+                        "tokens": pa.ListArray.from_arrays(bounds, values[inside]),
                     }
                 )
 

@@ -70,9 +70,9 @@ implied. See the License for the specific language governing permissions and lim
 License.
 """
 _GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the {name}
-as published by the Free Software Foundation, either version {version} of the License, or (at your
-option) any later version.
+This program is free software: you can redistribute it and/or modify it under the terms of the
+{name} as published by the Free Software Foundation, either version {version} of the License, or (at
+your option) any later version.
 """
 _MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of

@@ -37,7 +37,9 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _CHUNK_BYTES = 2 << 20
 _NGRAMS_PER_PART = 100_000
 _SETTINGS_FILE = "model.json"
-_SCORE_FIELDS = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
+_SCORE_FIELDS = (
+    "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
+)
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,8 @@
 
 1. Under each of a few hash functions, every text is reduced to its compact windows, and the windows
    whose min-hash occurs in no other document are dropped.
-2. Windows with equal min-hashes are paired. Per pair of documents, an interval join keeps the places
-   where enough hash functions agree.
+2. Windows with equal min-hashes are paired. Per pair of documents, an interval join keeps the
+   places where enough hash functions agree.
 3. Those places are verified on the texts, by the Jaccard similarity of their word shingles.
 
 No group is expanded into all its pairs. A copy of a whole text is paired with its first holder and
@@ -78,7 +78,8 @@ class PassageSettings:
         """The most min-hashes that a passage at the threshold shares with probability `recall`."""
         count, chance, tail = self.hash_functions, self.similarity, 0.0
         for agreeing in range(count, 1, -1):
-            tail += math.comb(count, agreeing) * chance**agreeing * (1 - chance) ** (count - agreeing)
+            missing = count - agreeing
+            tail += math.comb(count, agreeing) * chance**agreeing * (1 - chance) ** missing
             if tail >= self.recall:
                 return agreeing
         return 1
@@ -201,7 +202,8 @@ def _verbatim_windows(docs: DataFrame, crowded: DataFrame, settings: PassageSett
             shingles, offsets = _shingles(chunk["text"], settings)
             found = []
             for row, (functions, first, last) in enumerate(_tables(chunk["windows"], 3)):
-                starts, ends = windows.agreed_intervals(functions, first, last - length + 2, too_many)
+                start_limits = last - length + 2
+                starts, ends = windows.agreed_intervals(functions, first, start_limits, too_many)
                 at = offsets[row] + arrays.ranges(starts, ends - starts)
                 found.append(at[at + length <= offsets[row + 1]])
             at = np.concatenate(found)
@@ -210,9 +212,9 @@ def _verbatim_windows(docs: DataFrame, crowded: DataFrame, settings: PassageSett
             columns = [keys, chunk["doc_id"].take(rows), at - offsets[rows]]
             yield pa.record_batch(columns, ["key", "doc_id", "centre"])
 
-    centre = F.col("centre")
+    extent = F.col("centre") - F.col("before"), F.col("centre") + F.col("after")
     gathered = crowded.groupBy("doc_id").agg(
-        _gather(F.col("function"), centre - F.col("before"), centre + F.col("after")).alias("windows"),
+        _gather(F.col("function"), *extent).alias("windows"),
         _function_count().alias("functions"),
     )
     wanted = gathered.where(F.col("functions") >= too_many).hint("shuffle_hash")
@@ -243,11 +245,10 @@ def _aligned(matches: DataFrame, settings: PassageSettings) -> DataFrame:
             yield rows.filter([pair.size > 0 for pair in found])
 
     sides = [F.col(f"{side}{name}") for side in ("", "source_") for name in _WINDOW_FIELDS[3:]]
-    pairs = matches.repartition(*_PAIR).groupBy(*_PAIR).agg(
-        _gather(F.col("function"), *sides).alias("matches"),
-        ((F.min("function") == _VERBATIM) | (_function_count() >= settings.min_agreeing)).alias(
-            "possible"
-        ),
+    possible = (F.min("function") == _VERBATIM) | (_function_count() >= settings.min_agreeing)
+    by_pair = matches.repartition(*_PAIR).groupBy(*_PAIR)
+    pairs = by_pair.agg(
+        _gather(F.col("function"), *sides).alias("matches"), possible.alias("possible")
     )
     return jobs.map_batches(pairs.where("possible"), align, _ALIGNED_SCHEMA)
 
@@ -279,7 +280,7 @@ def _with_source(docs: DataFrame, aligned: DataFrame, settings: PassageSettings)
                 source = shingles[offsets[text] : offsets[text + 1]].view(np.int64)
                 begins.append(max((starts + shifts).min(), 0))
                 excerpts.append(source[None, begins[-1] : (ends + shifts).max()])
-            extended = chunk.drop_columns("text").append_column("begin", pa.array(begins, pa.int64()))
+            extended = chunk.drop_columns("text").append_column("begin", np.array(begins))
             yield extended.append_column("source", _table_column(excerpts))
 
     sources = docs.withColumnRenamed("doc_id", "source_doc_id")
@@ -315,7 +316,8 @@ def _verify(batches: jobs.Batches, settings: PassageSettings) -> jobs.Batches:
             ):
                 first, count = words.offsets[row] + start, end - start + extra_words
                 in_bytes = words.starts[first] - origin, words.ends[first + count - 1] - origin
-                found.append([*names, *in_bytes, start, count, begin + low, high - low + extra_words])
+                in_source = begin + low, high - low + extra_words
+                found.append([*names, *in_bytes, start, count, *in_source])
                 similarities.append(similarity)
         if found:
             columns = [*np.array(found, np.int64).T, np.array(similarities)]

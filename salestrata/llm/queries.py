@@ -51,7 +51,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket, batch and slot of every training sequence of every document."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer_path())
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack_documents(docs, default_tokenizer_path())
 
 
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,15 +90,16 @@ def token_shard_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_string_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses to repeated 400-byte strings, and a digest of what it keeps."""
     cut = suffix_dedup.remove_repeated_strings(read_table(spark, data_dir, "documents"), 400)
-    return cut.select("doc_id", "n_bytes", *_removal_sizes(), F.sha2("kept", 256).alias("kept_sha256"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", *_removal_sizes(), digest)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Store conversations as prefix trees, and give each one's sizes and digests as read back."""
     path = default_tokenizer_path()
     trees = jobs.store(chat_trees.format_conversations(turns, path))
-    line_end = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], line_end, turn["text"], line_end))
+    end = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
     return chat_trees.read_conversations(trees, path).select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),

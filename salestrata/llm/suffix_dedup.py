@@ -92,9 +92,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFra
     ranges = jobs.store(spans.merged_spans(within.union(across), _DIGEST))
     copies = segments.join(ranges, list(_DIGEST))
     each = copies.select(*ROW_KEYS, "position", F.inline(F.arrays_zip("starts", "ends")))
-    position = F.col("position")
-    placed = each.withColumns({"start": position + F.col("starts"), "end": position + F.col("ends")})
-    return spans.merged_spans(placed, ROW_KEYS)
+    start, end = (F.col("position") + F.col(name) for name in ("starts", "ends"))
+    return spans.merged_spans(each.withColumns({"start": start, "end": end}), ROW_KEYS)
 
 
 def _segments_with_shared_anchor(keyed: DataFrame, min_bytes: int) -> DataFrame:
@@ -144,7 +143,8 @@ def _digests(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) ->
 def _distinct_segments(segments: DataFrame, part_bytes: float) -> DataFrame:
     """One place of each different segment, its `copies`, and the `parts` that its anchor needs."""
     place = F.min(F.struct(*ROW_KEYS, "position")).alias("place")
-    counted = segments.groupBy("anchor", *_DIGEST, "length").agg(F.count("*").alias("copies"), place)
+    copies = F.count("*").alias("copies")
+    counted = segments.groupBy("anchor", *_DIGEST, "length").agg(copies, place)
     distinct = jobs.store(counted.select("*", "place.*").drop("place"))
     parts = distinct.groupBy("anchor").agg(F.ceil(F.sum("length") / part_bytes).alias("parts"))
     return lookup(distinct, parts.where(F.col("parts") > 1), ["anchor"]).fillna({"parts": 1})

@@ -74,8 +74,9 @@ def write_token_shards(
     ranged = docs.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(shards, *order)
     with scratch_scope(spark):
         written = jobs.map_batches(ranged.sortWithinPartitions(*order), write, _SHARD_SCHEMA)
-        summed = scan_in_order(jobs.store(written), [], ["shard"], end=running_sum(F.col("n_tokens")))
-        manifest = summed.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end")
+        size = F.col("n_tokens")
+        summed = scan_in_order(jobs.store(written), [], ["shard"], end=running_sum(size))
+        manifest = summed.withColumn("start", F.col("end") - size).drop("end")
         return jobs.store(manifest, f"{folder}/manifest")
 
 
@@ -159,7 +160,8 @@ def _documents(shard: TokenShard, start: int, as_bytes: bool) -> Iterator[pa.Rec
         offsets = shard.doc_offsets[first : end + 1]
         ids, bounds = shard.token_ids(offsets[0], offsets[-1]), offsets - offsets[0]
         if as_bytes:
-            column = Texts(ids.astype("<u4").view(np.uint8), 4 * bounds).to_arrow().cast(pa.binary())
+            packed = Texts(ids.astype("<u4").view(np.uint8), 4 * bounds)
+            column = packed.to_arrow().cast(pa.binary())
         else:
             column = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
         columns = [shard.doc_ids[first:end], start + offsets[:-1], np.diff(offsets), column]

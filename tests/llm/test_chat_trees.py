@@ -28,7 +28,8 @@ CHATS = {
 def turns(spark):
     def build(rows):
         table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
-        return table.withColumns(dict.fromkeys(["group", "member", "root", "path"], F.lit("theirs")))
+        clashing = ["group", "member", "root", "path"]
+        return table.withColumns(dict.fromkeys(clashing, F.lit("theirs")))
 
     return build
 
@@ -39,7 +40,8 @@ def rows_of(chats: dict) -> list[tuple]:
 
 def read_back(trees, tokenizer_path: str) -> dict:
     rows = read_conversations(trees, tokenizer_path).collect()
-    assert all(row.loss_text == "".join(t for r, t in row.turns if r == "assistant") for row in rows)
+    for row in rows:
+        assert row.loss_text == "".join(text for role, text in row.turns if role == "assistant")
     assert len(rows) == len({row.conv_id for row in rows})
     return {row.conv_id: list(map(tuple, row.turns)) for row in rows}
 
@@ -67,7 +69,7 @@ def test_each_conversation_sees_itself_as_if_it_were_alone(turns, tokenizer_path
     assert [node.start for node in shared.nodes[1:]] == [node.end for node in shared.nodes[:-1]]
 
 
-def test_a_common_opening_is_spread_over_trees_within_the_limits(turns, tokenizer_path, as_if_large):
+def test_a_common_opening_is_spread_over_bounded_trees(turns, tokenizer_path, as_if_large):
     chats = {n: [*OPENING, ("assistant", prose(n % 9, seed=n))] for n in range(150)}
     trees = format_conversations(turns(rows_of(chats)), tokenizer_path, limits=TreeLimits(200, 12))
     assert read_back(trees, tokenizer_path) == chats

@@ -20,9 +20,9 @@ CASES = {
     "copy": (ITEMS[0][1], [1], False),
     "other case and layout": (ITEMS[0][1].upper().replace(" ", " “\n"), [1], False),
     "new parameters": (TRIP.format("Zoë", "Li", "1,200.5", "miles", "five"), [1], True),
-    "unit joined to its number": (TRIP.format("Ann", "Bo", "7", "m", "2").replace("7 m", "7m"), [1], True),
+    "joined unit": (TRIP.format("Ann", "Bo", "7", "m", "2").replace("7 m", "7m"), [1], True),
     "two names become one": (TRIP.format("Ann", "Ann", "3", "km", "9"), [], False),
-    "one number becomes two": (TRIP.format("Al", "Bo", "3", "km", "9").replace("3", "4", 1), [], False),
+    "a number splits": (TRIP.format("Al", "Bo", "3", "km", "9").replace("3", "4", 1), [], False),
     "short item": ("what is the square root of 49", [2], True),
     "thirteen words of an item": (" ".join(words(40, seed=1)[9:22]), [3], False),
     "twelve words of an item": (" ".join(words(40, seed=1)[9:21]), [], False),
@@ -33,7 +33,7 @@ CASES = {
 
 
 def test_copies_and_consistent_variants_are_caught(spark, any_size):
-    texts = [f"{prose(30, 10 + n)} xx {case[0]} yy {prose(30, 50 + n)}" for n, case in enumerate(CASES.values())]
+    texts = [f"{prose(30, seed=2)} xx {case[0]} yy {prose(30, seed=3)}" for case in CASES.values()]
     rows = [*enumerate(texts), *odd_rows()]
     benchmark = documents(spark, ITEMS + ITEMS[:1], "item_id")
     report = contamination_report(documents(spark, rows), benchmark).collect()

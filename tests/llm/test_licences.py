@@ -7,18 +7,19 @@ from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import physical_plan
 
 MIT, BSD = WORDINGS["MIT"], WORDINGS["BSD-3-Clause"]
+BULLETED_BSD = re.sub(r"[1-3]\.", "*", BSD)
 # The holder is made up for the test.
 HOLDER = "Copyright (c) 2019-2024 Example Holder"
 BODY = prose(40, seed=1)
 # Per document: its text, its licences, and whether it is nothing but a licence.
 CASES = {
     "as published": (MIT, ["MIT"], True),
-    "other case and line ends": (f"{HOLDER}\r\n\r\n{MIT.upper()}".replace("\n", "\r\n"), ["MIT"], True),
+    "case and line ends": (f"{HOLDER}\n\n{MIT.upper()}".replace("\n", "\r\n"), ["MIT"], True),
     "wrapped as a comment": (textwrap.indent(textwrap.fill(MIT, 22), " * "), ["MIT"], True),
-    "other spelling": (MIT.replace("sublicense", "sub-licence").replace(" and ", " & "), ["MIT"], True),
+    "spelling": (MIT.replace("sublicense", "sub-licence").replace(" and ", " & "), ["MIT"], True),
     "other quotes": (MIT.replace('"', "”"), ["MIT"], True),
     "bullets, owner and reservation": (
-        f"© Example\nAll rights reserved.\n{re.sub(r'[1-3][.]', '*', BSD)}".replace("HOLDER", "OWNER"),
+        f"© Example\nAll rights reserved.\n{BULLETED_BSD.replace('HOLDER', 'OWNER')}",
         ["BSD-3-Clause"],
         True,
     ),

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -32,6 +33,7 @@ class PlainKneserNey:
             self.followers[gram[:-1]][gram[-1]] = count
             self.classes[len(gram)][count] += 1
 
+    @cache
     def discounts(self, length: int) -> list[float]:
         n = self.classes[length]
         if all(n[count] for count in (1, 2, 3, 4)):
@@ -41,13 +43,18 @@ class PlainKneserNey:
                 return [0, *found]
         return [0, 0.5, 1, 1.5]
 
+    @cache
+    def spared_and_total(self, context: tuple) -> tuple[float, int]:
+        discounts, counts = self.discounts(len(context) + 1), self.followers[context].values()
+        return sum(discounts[min(count, 3)] for count in counts), sum(counts)
+
     def probability(self, token: str, context: tuple) -> float:
         lower = self.probability(token, context[1:]) if context else 1 / (len(self.plain) + 1)
         if not (counts := self.followers.get(context)):
             return lower
         discounts, count = self.discounts(len(context) + 1), counts.get(token, 0)
-        spared = sum(discounts[min(each, 3)] for each in counts.values())
-        return (count - discounts[min(count, 3)] + spared * lower) / sum(counts.values())
+        spared, total = self.spared_and_total(context)
+        return (count - discounts[min(count, 3)] + spared * lower) / total
 
     def scores(self, text: str | None) -> tuple:
         line = [START, *tokens(text)]

@@ -13,7 +13,17 @@ from salestrata.llm.passage_dedup import (
     remove_repeated_passages,
     repeated_passages,
 )
-from tests.llm.corpus import documents, in_any_order, lower_ascii, odd_rows, prose, split_words, words
+from tests.llm.corpus import (
+    documents,
+    in_any_order,
+    lower_ascii,
+    odd_rows,
+    prose,
+    split_words,
+    words,
+)
+
+INTERVALS = st.lists(st.tuples(st.integers(0, 4), st.integers(0, 30), st.integers(1, 9)))
 
 
 def cartesian_nodes(hashes: list[int], first: int, last: int, length: int) -> list[tuple]:
@@ -52,7 +62,7 @@ def test_windows_are_the_wide_nodes_of_each_cartesian_tree(texts, length):
     assert list(zip(*compact_windows(np.array(hashes, np.uint64), offsets, length))) == expected
 
 
-@given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 30), st.integers(1, 9))), st.integers(1, 4))
+@given(INTERVALS, st.integers(1, 4))
 def test_the_interval_join_counts_each_hash_function_once(intervals, needed):
     functions, starts, sizes = np.array(intervals, np.int64).reshape(-1, 3).T
     found = zip(*agreed_intervals(functions, starts, starts + sizes, needed))

@@ -44,7 +44,8 @@ def test_measures_equal_plain_counting(spark):
 
 
 def test_the_classifier_is_accurate_and_calibrated_on_unseen_labels(spark, data_root):
-    docs, labels = (read_table(spark, f"{data_root}/sf0.01", name) for name in ("documents", "labels"))
+    folder = str(data_root / "sf0.01")
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     model = quality.train_quality_model(docs, labels.where(F.col("doc_id") % 3 > 0))
     unseen = labels.where(F.col("doc_id") % 3 == 0)
     judged = quality.assess_quality(docs, model).join(unseen, "doc_id").where(~F.col("base_failed"))

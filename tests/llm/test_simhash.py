@@ -54,7 +54,9 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     assert in_any_order(found) == in_any_order(expected)
 
 
-@pytest.mark.parametrize("max_distance, bucket_limit", [(0, 512), (1, 4), (2, 512), (2, 6), (4, 40)])
+@pytest.mark.parametrize(
+    "max_distance, bucket_limit", [(0, 512), (1, 4), (2, 512), (2, 6), (4, 40)]
+)
 def test_no_close_pair_is_lost_when_crowded_signatures_are_split(spark, max_distance, bucket_limit):
     chance = random.Random(max_distance)
     centre = chance.getrandbits(64)

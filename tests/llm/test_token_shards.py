@@ -10,7 +10,12 @@ from tokenizers import Tokenizer
 from salestrata.llm import simple8b
 from salestrata.llm.support.texts import Texts
 from salestrata.llm.support.tokenizer import worker_encoder
-from salestrata.llm.token_shards import TokenShard, read_token_shards, write_shard, write_token_shards
+from salestrata.llm.token_shards import (
+    TokenShard,
+    read_token_shards,
+    write_shard,
+    write_token_shards,
+)
 from tests.llm.corpus import documents, odd_rows, prose
 
 ANY_ID = st.one_of(st.integers(0, 3), st.integers(0, 60_000), st.integers(-(2**63), 2**63 - 1))
@@ -73,7 +78,7 @@ def test_documents_come_back_in_id_order(spark, tmp_path, tokenizer, tokenizer_p
 
 def test_a_shard_is_read_from_any_position_and_refused_if_cut_off():
     ids, stream = np.arange(1000) * 61 % 50_000, pa.BufferOutputStream()
-    parts = [(pa.array([1]), ids[:333], np.array([333])), (pa.array([2]), ids[333:], np.array([667]))]
+    parts = [(pa.array([1]), part, np.array([len(part)])) for part in np.split(ids, [333])]
     assert write_shard(stream, parts, block_ids=64) == (2, 1000)
     content = stream.getvalue()
     shard = TokenShard(pa.BufferReader(content))
