@@ -93,7 +93,7 @@ def loaded_within(start: datetime, end: datetime) -> Column:
 
 
 def append_once(table: Table, rows: DataFrame, mark: str) -> Table:
-    """Append rows under a mark. A second attempt adds nothing, and is refused if its rows differ."""
+    """Append rows under a mark. A second attempt adds nothing; one with other rows is refused."""
     if mark not in table.marks:
         return table.append(rows, marks={mark: "appended"})
     earlier = table.read([write for write in table.writes if mark in write.marks])

@@ -72,9 +72,10 @@ def inferred_versions(
     earlier, so that all their sales find it. It never starts before their stored history ends.
     """
     ended = F.when(F.col("valid_to") < time_literal(OPEN_END), F.col("valid_to"))
+    just_started = F.col("valid_from") + timedelta(microseconds=1)
     histories = versions.groupBy(F.col("customer_id").alias("known")).agg(
         F.bool_or("is_current").alias("has_current"),
-        F.max(F.greatest(ended, F.col("valid_from") + timedelta(microseconds=1))).alias("free_from"),
+        F.max(F.greatest(ended, just_started)).alias("free_from"),
     )
     first_sale = F.min("txn_timestamp") if backdate else F.lit(None)
     buyers = latest_locations(silver, F.least(first_sale, time_literal(load_time)).alias("wanted"))

@@ -88,7 +88,7 @@ def rebuild_silver(
     marks: Marks | None = None,
     period: str = "month",
 ) -> Table:
-    """Replace silver from all bronze, partitioned by `period` of sale and clustered as it is written.
+    """Replace silver from all bronze, partitioned by `period` of sale and already clustered.
 
     Among the sendings of one transaction, that of the delivery at `delivered_at` ranks last.
     """

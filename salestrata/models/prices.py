@@ -5,8 +5,8 @@ size, that for its very quantity, the shop-wide level of its week, the product's
 product's offer in that week. They are fitted in turn, each as a shrunk, weighted mean of what the
 earlier ones left unexplained.
 
-Every training price counts, with a weight that fades as it nears ten times or a tenth of the median.
-A lone typing error then moves nothing, while an offer of any depth is learned if many sales show it.
+Every training price counts, with a weight that fades towards ten times or a tenth of the median. A
+lone typing error then moves nothing, while an offer of any depth is learned if many sales show it.
 Logarithms and weights are whole millionths, so sums are exact in any order and a rerun gives the
 very same numbers.
 """
@@ -101,7 +101,8 @@ def _with_effect(cells: DataFrame, keys: list[Column | str], prior_rows: float)
     group = Window.partitionBy(*keys)
     unexplained = F.col("deviation") - _whole(F.col("weight") * (F.col("effect") / _MILLIONTHS))
     rows = F.sum("weight").over(group) / _MILLIONTHS + prior_rows
-    return cells.withColumn("effect", F.col("effect") + _whole(F.sum(unexplained).over(group) / rows))
+    mean = _whole(F.sum(unexplained).over(group) / rows)
+    return cells.withColumn("effect", F.col("effect") + mean)
 
 
 def _whole(number: Column) -> Column:

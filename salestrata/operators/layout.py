@@ -1,8 +1,8 @@
 """Arranging rows into files so that a filter on either of two columns can skip most of them.
 
-Both columns are first mapped to buckets of equal row count, which makes skewed and sparse ids behave
-like even ones. Rows are then ordered along a Hilbert curve over the two buckets. The grid is finer
-the more files there are, and a cell that fills several files is cut by its ids.
+Both columns are first mapped to buckets of equal row count, which makes skewed and sparse ids
+behave like even ones. Rows are then ordered along a Hilbert curve over the two buckets. The grid is
+finer the more files there are, and a cell that fills several files is cut by its ids.
 """
 
 import math

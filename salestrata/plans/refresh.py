@@ -80,10 +80,8 @@ def warehouse_catalog_publish(
     """
     warehouse = common.warehouse_with_bronze(spark, data_dir, database)
     delivery, updates = common.delivery(spark, data_dir), common.updates(spark, data_dir)
-    runs = [
-        (delivery.where(F.lit(False)), updates.where(F.lit(False)), common.LOAD_TIME - timedelta(1)),
-        (delivery, updates, common.LOAD_TIME),
-    ]
+    eve = common.LOAD_TIME - timedelta(days=1)
+    runs = [(delivery.limit(0), updates.limit(0), eve), (delivery, updates, common.LOAD_TIME)]
     profiles = []
     for run_no, inputs in enumerate(runs, start=1):
         nightly.run_full_refresh(warehouse, *inputs)

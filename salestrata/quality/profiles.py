@@ -33,7 +33,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def catalog_profile(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """Every column of the tables that the session finds by these names, with its type and counts."""
+    """The type and counts of every column of the tables that the session finds by these names."""
 
     def profile(table: str) -> DataFrame:
         rows = spark.sql("SELECT * FROM IDENTIFIER(:table)", args={"table": table})

@@ -23,7 +23,7 @@ class SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
     def qualified(self) -> str:
-        """The absolute path with its scheme, for code that does not know the default file system."""
+        """The full path with its scheme, for code that does not know the default file system."""
         return self._files.makeQualified(self._path).toString()
 
     def uri(self) -> str:

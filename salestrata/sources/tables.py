@@ -241,7 +241,8 @@ class Table:
         cores = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with session_settings(self.spark, listing):
-            return reader.schema(ddl(columns)).load(folders, basePath=self.data_folder).select(*columns)
+            rows = reader.schema(ddl(columns)).load(folders, basePath=self.data_folder)
+        return rows.select(*columns)
 
     def _partition_names(self, values: Collection[PartitionValue]) -> set[str]:
         if not self.partition_by:

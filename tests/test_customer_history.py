@@ -140,7 +140,8 @@ def test_a_merge_leaves_the_files_of_closed_versions_untouched(warehouse, frame,
     closed = {state for state in file_states(table) if "is_current=false" in state[0]}
     customer_updates.merge_batch(table, frame(UPDATES, CUSTOMER_UPDATES))
     assert closed and closed < file_states(table)
-    assert_same_rows(table.read_partitions([False]), [VERSIONS[2], (1, "Ohio", JANUARY, MARCH, False)])
+    newly_closed = (1, "Ohio", JANUARY, MARCH, False)
+    assert_same_rows(table.read_partitions([False]), [VERSIONS[2], newly_closed])
 
 
 def test_loads_that_come_late_or_in_parts_are_set_aside_once(warehouse, frame, caplog):
@@ -151,6 +152,7 @@ def test_loads_that_come_late_or_in_parts_are_set_aside_once(warehouse, frame, c
 
     late = [(7, "Utah", FEBRUARY, FEBRUARY), (8, "Utah", MARCH, MARCH)]
     for _ in range(2):
-        assert_same_rows(update_feed.replay(warehouse, frame(late, CUSTOMER_UPDATES)).read(), merged)
+        dimension = update_feed.replay(warehouse, frame(late, CUSTOMER_UPDATES))
+        assert_same_rows(dimension.read(), merged)
     assert_same_rows(warehouse.table(update_feed.LATE_UPDATES_TABLE).read(), late)
     assert caplog.text.count("2 customer updates came after later loads") == 1

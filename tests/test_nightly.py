@@ -19,8 +19,9 @@ from tests.test_transactions import FIRST, sale
 
 HEADER = ",".join(DELIVERY)
 # The files' lines, the cut-off one too, are made up for the tests.
+LINE = "file 1,801,1,2024/08/01,{},2.0,Ohio"
 DROPPED = [
-    ("a.csv", f"{HEADER}\nfile 1,801,1,2024/08/01,9,2.0,Ohio\nfile 1,801,1,2024/08/01,3,2.0,Ohio\nx,1"),
+    ("a.csv", "\n".join([HEADER, LINE.format(9), LINE.format(3), "x,1"])),
     ("b.jsonl", '{"transaction_id": "file 2", "product_id": 1, "quantity": 2}'),
 ]
 

@@ -164,9 +164,10 @@ def test_clustering_lets_dashboards_skip_most_of_a_date_with_many_files(spark, t
         for n in range(30_000)
     ]
     requests = [(n, BUSY_DAY, BUSY_DAY, *[(n, None), (None, n)][n % 2]) for n in range(199)]
-    everything = (-1, None, None, None, None)
-    folder = write_tables(tmp_path, landed_transactions=sales, report_filters=[everything, *requests])
-    whole, *rows = sorted(files.file_skipping_report(spark, folder, target_file_bytes=8000).collect())
+    requests.append((-1, None, None, None, None))
+    folder = write_tables(tmp_path, landed_transactions=sales, report_filters=requests)
+    report = files.file_skipping_report(spark, folder, target_file_bytes=8000)
+    whole, *rows = sorted(report.collect())
     assert whole.files_after >= 16
     for by_one_id in (rows[::2], rows[1::2]):
         assert all(row.bytes_before == whole.bytes_before for row in by_one_id)

@@ -90,7 +90,7 @@ EXPECTED = {
         *[(date(2024, 1, day), 0.0, 40.0, 40.0, 40.0, None) for day in range(2, 7)],
         (date(2024, 1, 7), 0.0, 40.0, 40.0, 40.0, 20.0),
         (JAN_8, 60.0, 100.0, 100.0, 100.0, 40.0),
-        *[(date(2024, 1, day), 0.0, 100.0, 100.0, 100.0, 60.0 * (day == 15)) for day in range(9, 32)],
+        *[(date(2024, 1, n), 0.0, 100.0, 100.0, 100.0, 60.0 * (n == 15)) for n in range(9, 32)],
         (FEB, 0.0, 0.0, 100.0, 100.0, 0.0),
     ],
     "weekday_profile": [
