@@ -1,6 +1,6 @@
 """Quality rules: fixed limits on length and repetition, then a calibrated n-gram classifier.
 
-The classifier is a logistic regression on hashed word and character n-grams. Spark ML fits it on a
+The classifier is a logistic regression on hashed word and character n-grams. It is fitted on a
 bounded sample of the labelled documents, and Platt scaling on a held-out fifth of that sample turns
 its margin into a probability. Scoring is one pass over Arrow batches and shuffles nothing.
 """
@@ -11,13 +11,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
+from salestrata.llm.logistic import Examples, fit_logistic, logistic, platt_scaling
 from salestrata.llm.support import arrays, jobs
 from salestrata.llm.support.texts import Slices, Texts, chunks, eight_bytes_at
 
@@ -26,12 +23,13 @@ CHARACTER_NGRAMS = (2, 3, 4)
 SYMBOLS = b"#*$%&|<>"
 
 _CALIBRATION_FOLDS = 5
+_EXAMPLES_PER_BLOCK = 100
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _VERDICT_FIELDS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean, kept boolean, quality_probability double"
 )
-_EXAMPLE_SCHEMA = T.StructType().add("label", "double").add("features", VectorUDT())
+_VECTOR_SCHEMA = "doc_id bigint, label double, features array<int>, shares array<float>"
 
 
 @dataclass(frozen=True)
@@ -61,26 +59,26 @@ class QualityModel:
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows: int = 10_000,
+    max_rows: int = 4000,
     hash_bits: int = 16,
     regularisation: float = 1e-6,
+    min_words: int = Thresholds.min_words,
 ) -> QualityModel:
     """Fit and calibrate the classifier on at most `max_rows` labelled documents, taken whole.
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. The sample is the labels with the
     least hashes of their ids. Null labels and ids are ignored, and a document labelled both ways
-    counts as bad. Without examples of both kinds there is nothing to learn, and every text gets the
-    probability one half.
+    counts as bad. Texts of fewer than `min_words` are left to the length rule, since their labels
+    say little about their wording. Without examples of both kinds there is nothing to learn, and
+    every text gets the probability one half.
     """
-    examples = jobs.store(_labelled_sample(docs, labels, max_rows))
+    sample = _labelled_sample(docs, labels, max_rows)
+    examples = jobs.store(sample.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words))
     held_out = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0
-    training = examples.where(~held_out)
-    if training.select("label").distinct().count() < 2:
+    training = _fetch_vectors(examples.where(~held_out), hash_bits)
+    if len({label for block in training for label in block.labels}) < 2:
         return QualityModel(np.zeros(1 << hash_bits), 0.0)
-    vectors = jobs.map_batches(training, partial(_vectors, hash_bits=hash_bits), _EXAMPLE_SCHEMA)
-    learner = LogisticRegression(regParam=regularisation, standardization=False, maxIter=40)
-    fitted = learner.fit(vectors)
-    model = QualityModel(fitted.coefficients.toArray(), fitted.intercept)
+    model = QualityModel(*fit_logistic(training, 1 << hash_bits, regularisation))
     return _calibrated(model, examples.where(held_out))
 
 
@@ -108,27 +106,6 @@ def drop_low_quality(
     return docs.where(_verdict(docs, model, thresholds)["kept"])
 
 
-def platt_scaling(margins: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
-    """The slope and shift that best turn margins into log-odds (Platt, 1999).
-
-    The targets are drawn in from 0 and 1, so separable margins still give finite values.
-    """
-    good, bad = is_good.sum(), (~is_good).sum()
-    targets = np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2))
-    design = np.column_stack([margins, np.ones(len(margins))])
-
-    def loss(fit: np.ndarray) -> float:
-        return np.sum(np.logaddexp(0, design @ fit) - targets * (design @ fit))
-
-    fit = np.zeros(2)
-    for _ in range(50):
-        chances = _logistic(design @ fit)
-        curvature = (design.T * chances * (1 - chances)) @ design + 1e-9 * np.eye(2)
-        newton_step = np.linalg.solve(curvature, design.T @ (chances - targets))
-        fit = min((fit - newton_step / 2**halvings for halvings in range(12)), key=loss)
-    return float(fit[0]), float(fit[1])
-
-
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     known = labels.select("doc_id", (F.col("quality") > 0).cast("double").alias("label")).dropna()
     agreed = known.groupBy("doc_id").agg(F.min("label").alias("label"))
@@ -137,12 +114,25 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     return found.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
+def _fetch_vectors(sample: DataFrame, hash_bits: int) -> list[Examples]:
+    vectors = jobs.map_batches(sample, partial(_vectors, hash_bits=hash_bits), _VECTOR_SCHEMA)
+    return [
+        Examples(
+            block["label"].to_numpy(),
+            arrays.offsets_of(block["features"].value_lengths().to_numpy()),
+            block["features"].flatten().to_numpy(),
+            block["shares"].flatten().to_numpy(),
+        )
+        for block in vectors.toArrow().sort_by("doc_id").to_batches(_EXAMPLES_PER_BLOCK)
+    ]
+
+
 def _calibrated(model: QualityModel, held_out: DataFrame) -> QualityModel:
     """The model rescaled to fit the held-out labels, unless they are too few to tell."""
     margin = jobs.measure_texts(
         held_out, lambda texts: {"margin": model.log_odds(texts.words())}, "margin double"
     )
-    scored = held_out.select(margin["margin"].alias("margin"), "label").toArrow()
+    scored = held_out.select(margin["margin"].alias("margin"), "label").toArrow().sort_by("margin")
     is_good = scored["label"].to_numpy() > 0
     if is_good.all() or not is_good.any():
         return model
@@ -180,17 +170,11 @@ def _vectors(batches: jobs.Batches, hash_bits: int) -> jobs.Batches:
             cells.append(rows << hash_bits | buckets)
             shares.append(1 / np.diff(offsets)[rows])
         filled, cell_of = np.unique(np.concatenate(cells), return_inverse=True)
-        values = np.bincount(cell_of, np.concatenate(shares)).astype(np.float64)
+        values = np.bincount(cell_of, np.concatenate(shares)).astype(np.float32)
         bounds = np.searchsorted(filled >> hash_bits, np.arange(len(batch) + 1)).astype(np.int32)
-        sparse = [
-            np.zeros(len(batch), np.int8),
-            np.full(len(batch), 1 << hash_bits, np.int32),
-            pa.ListArray.from_arrays(bounds, (filled % (1 << hash_bits)).astype(np.int32)),
-            pa.ListArray.from_arrays(bounds, values),
-        ]
-        features = pa.StructArray.from_arrays(sparse, VectorUDT.sqlType().names)
-        features = features.cast(to_arrow_type(VectorUDT()))
-        yield pa.record_batch({"label": batch["label"], "features": features})
+        features = pa.ListArray.from_arrays(bounds, (filled % (1 << hash_bits)).astype(np.int32))
+        labelled = batch.select(["doc_id", "label"]).append_column("features", features)
+        yield labelled.append_column("shares", pa.ListArray.from_arrays(bounds, values))
 
 
 def _verdict(docs: DataFrame, model: QualityModel, thresholds: Thresholds) -> Column:
@@ -204,7 +188,7 @@ def _judge(texts: Texts, model: QualityModel, thresholds: Thresholds) -> dict[st
     word_bytes = arrays.piece_sums(words.ends - words.starts, words.offsets)
     too_repetitive = 100 * n_repeat_words > thresholds.max_repeat_percent * n_words
     base_failed = (n_words < thresholds.min_words) | too_repetitive
-    probability = _logistic(model.log_odds(words))
+    probability = logistic(model.log_odds(words))
     return {
         "n_words": n_words,
         "word_chars": word_bytes - texts.count((texts.data & 0xC0) == 0x80),
@@ -234,7 +218,3 @@ def _repeated_lines(words: Slices) -> np.ndarray:
     rows = arrays.owners(lines.offsets)[worded]
     _, firsts = np.unique(lines.hashes[worded] + arrays.mix(rows), return_index=True)
     return np.bincount(np.delete(rows, firsts), minlength=len(texts))
-
-
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)

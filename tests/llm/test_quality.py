@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salestrata.llm import quality
+from salestrata.llm.logistic import platt_scaling
 from salestrata.llm.queries import read_table
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, split_words
 from tests.support import physical_plan
@@ -59,7 +60,7 @@ def test_platt_scaling_recovers_the_true_log_odds():
     chance = np.random.default_rng(0)
     margins = chance.normal(0, 4, 20_000)
     is_good = chance.random(20_000) < 1 / (1 + np.exp(1 - 0.5 * margins))
-    assert quality.platt_scaling(margins, is_good) == pytest.approx((0.5, -1), abs=0.06)
+    assert platt_scaling(margins, is_good) == pytest.approx((0.5, -1), abs=0.06)
 
 
 def test_odd_rows_and_labels_can_be_learnt_from(spark):
