@@ -2,26 +2,32 @@
 
 A byte-level BPE tokenizer first splits a text by a fixed pattern and never merges across the
 splits. Cutting the text only where that pattern is certain to split therefore gives the same ids.
+Nothing is assumed about other kinds of tokenizer, which get whole texts.
 """
 
+import codecs
 import json
 import os
+import re
 import string
-from array import array
 from functools import cache
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from salestrata.llm.support import arrays
 from salestrata.llm.support.texts import Texts
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 3 << 20
 
-_REMEMBERED_PIECES = 500_000
-_REMEMBERED_PIECE_BYTES = 64
-_PIECES_PER_CALL = 10_000
+_REMEMBERED_BYTES = 64 << 20
+# The two-byte Latin, Greek and Cyrillic letters, which are letters in any Unicode version.
+_WIDE_LETTERS = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x500))))
+_IS_WIDE_LETTER = np.isin(np.arange(1 << 16), np.frombuffer(_WIDE_LETTERS.encode(), ">u2"))
+_ONE_WORD = re.compile(f" ?[A-Za-z{_WIDE_LETTERS}]*")
 
 
 def default_tokenizer_path() -> str:
@@ -33,64 +39,77 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for many texts."""
 
     def __init__(self, path: str, special_as_text: bool = False):
-        # Spark runs a worker per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
-        self._splits = _certain_splits(json.loads(self._tokenizer.to_str()))
-        self._known: dict[bytes, bytes] = {}
+        settings = json.loads(self._tokenizer.to_str())
+        self._is_byte_level = _splits_by_usual_pattern(settings)
+        self._splits = _certain_splits(settings) & self._is_byte_level
+        self._known = self._ask(pa.array([], pa.large_binary()))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids joined, and the offsets at which each text's ids begin."""
-        ids, bounds, pieces, first_pieces = self._encode_pieces(texts)
-        lengths = np.diff(bounds)[pieces]
-        return ids[arrays.ranges(bounds[pieces], lengths)], arrays.offsets_of(lengths)[first_pieces]
+        encoded, pieces, first_pieces = self._encode_pieces(texts)
+        bounds = encoded.offsets.to_numpy()
+        lengths = np.diff(bounds).take(pieces)
+        ids = encoded.values.to_numpy().take(arrays.ranges(bounds.take(pieces), lengths))
+        return ids, arrays.offsets_of(lengths)[first_pieces]
 
     def count(self, texts: Texts) -> np.ndarray:
         """The number of ids of each text."""
-        _, bounds, pieces, first_pieces = self._encode_pieces(texts)
-        return arrays.piece_sums(np.diff(bounds)[pieces], first_pieces)
+        encoded, pieces, first_pieces = self._encode_pieces(texts)
+        return arrays.piece_sums(np.diff(encoded.offsets).take(pieces), first_pieces)
 
     def decode(self, ids: np.ndarray) -> str:
         return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
-    def _encode_pieces(self, texts: Texts) -> tuple[np.ndarray, ...]:
-        """The distinct pieces' ids and their offsets; the pieces in order and the texts' offsets."""
+    def _encode_pieces(self, texts: Texts) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """The ids of the distinct pieces, which of them each piece is, and each text's first."""
         cuts = self._cuts(texts)
         pieces = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        encoded = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        bounds = arrays.offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4)
-        ids = np.frombuffer(b"".join(encoded), np.uint32)
-        return ids, bounds, pieces.indices.to_numpy(), np.searchsorted(cuts, texts.offsets)
+        encoded = self._look_up(pieces.dictionary)
+        return encoded, pieces.indices.to_numpy(), np.searchsorted(cuts, texts.offsets)
 
     def _cuts(self, texts: Texts) -> np.ndarray:
         data = texts.data
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._splits.take(pairs)
-        # After a non-ASCII character, cut only if it is from U+00C0 to U+07FF: no white space.
+        is_cut[1:-1] = self._splits[pairs]
+        # A non-ASCII byte may end white space as well as a letter; the byte before it tells.
         doubtful = np.flatnonzero(is_cut[1:] & (data >= 0x80))
-        is_cut[doubtful + 1] = data[doubtful - 1] >= 0xC3
+        is_cut[doubtful + 1] = _IS_WIDE_LETTER[pairs[doubtful - 1]]
         is_cut[texts.offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, pieces))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known = {piece: ids for piece, ids in zip(pieces, encoded) if ids}
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            asked = missing[start : start + _PIECES_PER_CALL]
-            words = [pieces[index].decode(errors="replace") for index in asked]
-            answers = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            for index, answer in zip(asked, answers):
-                encoded[index] = array("I", answer.ids).tobytes()
-                if len(pieces[index]) <= _REMEMBERED_PIECE_BYTES:
-                    self._known[pieces[index]] = encoded[index]
+    def _look_up(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces. Once memory is full, only these pieces are remembered."""
+        places = pc.index_in(self._known["piece"], pieces).fill_null(len(pieces)).to_numpy()
+        rows = np.full(len(pieces) + 1, -1)
+        rows[places] = np.arange(len(places))
+        new = np.flatnonzero(rows[:-1] < 0)
+        if len(new):
+            rows[new] = len(places) + np.arange(len(new))
+            self._known = pa.concat_batches([self._known, self._ask(pieces.take(new))])
+        encoded = self._known["ids"].take(rows[:-1])
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = pa.record_batch({"piece": pieces, "ids": encoded})
         return encoded
 
+    def _ask(self, pieces: pa.Array) -> pa.RecordBatch:
+        merge, alphabet = self._tokenizer.model.tokenize, _byte_alphabet()
+
+        def ids_of(piece: bytes) -> list[int]:
+            text = piece.decode(errors="replace")
+            if self._is_byte_level and _ONE_WORD.fullmatch(text):
+                # Nothing is left to split, and merging alone takes a third of the time.
+                spelt, _ = codecs.charmap_decode(piece, "strict", alphabet)
+                return [token.id for token in merge(spelt)]
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+        encoded = map(ids_of, pieces.to_numpy(zero_copy_only=False))
+        return pa.record_batch({"piece": pieces, "ids": pa.array(encoded, pa.list_(pa.uint32()))})
+
 
 @cache
 def worker_encoder(path: str, special_as_text: bool = False) -> Encoder:
@@ -98,20 +117,34 @@ def worker_encoder(path: str, special_as_text: bool = False) -> Encoder:
     return Encoder(path, special_as_text)
 
 
+def _splits_by_usual_pattern(settings: dict) -> bool:
+    usual = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    interferes = any(
+        one["lstrip"] or one["rstrip"] or one["single_word"] or _ONE_WORD.fullmatch(one["content"])
+        for one in settings["added_tokens"]
+    )
+    is_usual = usual.items() <= (settings["pre_tokenizer"] or {}).items()
+    return is_usual and not settings["normalizer"] and not interferes
+
+
 def _certain_splits(settings: dict) -> np.ndarray:
-    """For each pair of bytes, whether the tokenizer splits between them.
+    """For each pair of bytes, whether the usual pattern splits between them.
 
-    It does where white space follows something else, and where letters end. Nothing is assumed
-    about other kinds of tokenizer, which get whole texts.
+    It does where white space follows something else, and where punctuation follows a letter.
     """
     splits = np.zeros((256, 256), bool)
-    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-    looks_around = any(one["lstrip"] or one["rstrip"] or one["single_word"] for one in added)
-    if plain.items() <= splitter.items() and not settings["normalizer"] and not looks_around:
-        splits[ord("!") :, list(string.whitespace.encode())] = True
-        splits[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-        for token in added:
-            for pair in pairwise(token["content"].encode()):
-                splits[pair] = False
+    splits[ord("!") :, list(string.whitespace.encode())] = True
+    letter_ends = [*string.ascii_letters.encode(), *range(0x80, 0xC0)]
+    splits[np.ix_(letter_ends, list(string.punctuation.encode()))] = True
+    for token in settings["added_tokens"]:
+        for pair in pairwise(token["content"].encode()):
+            splits[pair] = False
     return splits.ravel()
+
+
+@cache
+def _byte_alphabet() -> str:
+    """A byte-level vocabulary spells a visible byte as itself, and the others from U+0100 on."""
+    stand_ins = map(chr, count(256))
+    is_visible = [chr(byte).isprintable() and byte != ord(" ") for byte in range(256)]
+    return "".join(chr(byte) if is_visible[byte] else next(stand_ins) for byte in range(256))
