@@ -178,11 +178,11 @@ def _vectors(batches: jobs.Batches, hash_bits: int) -> jobs.Batches:
 
 
 def _verdict(docs: DataFrame, model: QualityModel, thresholds: Thresholds) -> Column:
-    judge = partial(_judge, model=model, thresholds=thresholds)
-    return jobs.measure_texts(docs, judge, _VERDICT_FIELDS)
+    assess = partial(_assess, model=model, thresholds=thresholds)
+    return jobs.measure_texts(docs, assess, _VERDICT_FIELDS)
 
 
-def _judge(texts: Texts, model: QualityModel, thresholds: Thresholds) -> dict[str, np.ndarray]:
+def _assess(texts: Texts, model: QualityModel, thresholds: Thresholds) -> dict[str, np.ndarray]:
     words = texts.words()
     n_words, n_repeat_words = np.diff(words.offsets), _repeated_words(words)
     word_bytes = arrays.piece_sums(words.ends - words.starts, words.offsets)

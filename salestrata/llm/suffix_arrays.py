@@ -13,7 +13,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of fewer than 2**31 bytes, in byte order.
 
     This is the refinement of Larsson and Sadakane (2007). Suffixes that agree so far form a group,
-    numbered after its place in the array. Each round sorts only the groups that are not yet single,
+    numbered after its place in the array. Each pass sorts only the groups that are not yet single,
     by the group of the suffix `depth` bytes on, and so doubles the depth that is settled.
     """
     size = len(data)

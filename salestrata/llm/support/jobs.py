@@ -112,12 +112,12 @@ def stored_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame store its result and discard its intermediate tables."""
 
     @wraps(job)
-    def run(rows: DataFrame, *args, **options) -> DataFrame:
+    def stored(rows: DataFrame, *args, **options) -> DataFrame:
         path = scratch_path(rows.sparkSession, job.__name__.strip("_"))
         with scratch_scope(rows.sparkSession):
             return store(job(rows, *args, **options), path)
 
-    return run
+    return stored
 
 
 @cache
