@@ -115,7 +115,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
 
 
 def _fetch_vectors(sample: DataFrame, hash_bits: int) -> list[Examples]:
-    vectors = jobs.map_batches(sample, partial(_vectors, hash_bits=hash_bits), _VECTOR_SCHEMA)
+    to_vectors = partial(_vectors, hash_bits=hash_bits)
+    vectors = jobs.map_batches(sample.orderBy("doc_id"), to_vectors, _VECTOR_SCHEMA)
     return [
         Examples(
             block["label"].to_numpy(),
@@ -123,7 +124,7 @@ def _fetch_vectors(sample: DataFrame, hash_bits: int) -> list[Examples]:
             block["features"].flatten().to_numpy(),
             block["shares"].flatten().to_numpy(),
         )
-        for block in vectors.toArrow().sort_by("doc_id").to_batches(_EXAMPLES_PER_BLOCK)
+        for block in vectors.toArrow().to_batches(_EXAMPLES_PER_BLOCK)
     ]
 
 
