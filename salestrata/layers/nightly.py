@@ -1,7 +1,9 @@
 """The jobs that take a delivery through all layers."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salestrata.functions.money import sale_value
 from salestrata.layers import bronze, customers, dates, facts, sales, silver, update_feed, upkeep
+from salestrata.session import cloned_session
 from salestrata.sources.scratch import scratch_scope
 from salestrata.sources.tables import Warehouse
 
@@ -36,16 +39,19 @@ def run_full_refresh(
     rebuilt = {_REBUILD_STEP: load_time.isoformat()}
     merged = {CUSTOMER_MERGE_STEP: load_time.isoformat()}
     bronze.land(warehouse.table(bronze.TABLE), delivery, load_time)
-    with _refreshing(warehouse):
+    with _refreshing(warehouse), ThreadPoolExecutor(max_workers=1) as beside:
         clean, dimension = warehouse.table(silver.TABLE), warehouse.table(customers.TABLE)
         if not clean.has(rebuilt):
             clean = sales.rebuild_silver(warehouse, load_time, rebuilt, silver_period)
+        # The fact and the dimension need only silver, so each can use the cores the other leaves.
+        own_session = replace(warehouse, spark=cloned_session(warehouse.spark))
+        fact_and_calendar = beside.submit(sales.follow_silver, own_session)
         if not dimension.has(rebuilt):
             marks = {**rebuilt, **sales.SilverChange.last_of(clean).followed}
             customers.store(dimension, customers.initial_versions(clean.read(), load_time), marks)
         if not dimension.has(merged):
             update_feed.merge_as_batch(warehouse, updates, merged)
-        sales.follow_silver(warehouse)
+        fact_and_calendar.result()
 
 
 def run_incremental_refresh(

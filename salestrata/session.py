@@ -19,6 +19,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("salestrata").config(map=chosen).getOrCreate()
 
 
+def cloned_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and catalog, for a thread that changes settings itself."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a `with` block."""

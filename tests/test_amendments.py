@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from salestrata import cli
 from salestrata.layers import amendments, bronze, dates, facts, nightly, sales, silver
 from salestrata.operators.merge import AmbiguousMerge
 from salestrata.plans import common
@@ -96,3 +97,11 @@ def test_a_withdrawn_load_goes_and_stays_out(standing, frame, any_size):
     nightly.run_full_refresh(warehouse, *nothing, datetime(2024, 7, 1))
     kept = warehouse.table(silver.TABLE).read().select("transaction_id", "ingestion_timestamp")
     assert_same_rows(kept, [("bystander", FIRST), ("sound", FIRST), ("resent", THIRD)])
+
+
+def test_the_command_line_corrects_and_withdraws(standing, frame, tmp_path, capsys):
+    warehouse, resends = standing(landed("a", SECOND)), str(tmp_path / "resends")
+    frame([sale("a", quantity=2)], DELIVERY).write.parquet(resends)
+    cli.main(["correct", warehouse.location, resends])
+    cli.main(["withdraw", warehouse.location, SECOND.isoformat(), THIRD.isoformat()])
+    assert capsys.readouterr().out == "1 sales corrected\n1 sales removed, 0 restored\n"

@@ -1,5 +1,7 @@
 """The nightly jobs, stopped at every write, and the command line that starts them."""
 
+from collections import Counter
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 from itertools import count
@@ -53,18 +55,23 @@ def versions_of(warehouse) -> list[int]:
 def test_a_full_refresh_that_is_stopped_during_every_write_still_finishes(
     landed, inputs, awkward_dir
 ):
-    stops = 0
-    while True:
-        # Each attempt publishes one write and is stopped with the files of the next on storage.
-        events = count(1)
-        try:
-            nightly.run_full_refresh(stopping_at(landed, lambda _: next(events) == 3), *inputs)
+    stopped = []
+
+    def is_first_try(event) -> bool:
+        """Each write is stopped once, with its files on storage but not yet published."""
+        write = (event.table, *event.marks)
+        is_first = write not in stopped
+        stopped.append(write)
+        return is_first
+
+    for attempt in count():
+        assert attempt <= 8, "the job makes no progress"
+        with suppress(Stop):
+            nightly.run_full_refresh(stopping_at(landed, is_first_try), *inputs)
             break
-        except Stop:
-            stops += 1
-            assert stops < 12, "the job makes no progress"
 
-    assert stops == 7
+    # Eight writes, each reported when stopped, when written again, and when published.
+    assert list(Counter(stopped).values()) == [3] * 8
     assert_matches_statement(nightly.table_totals(landed), "bronze_to_gold_run", awkward_dir)
     assert_matches_statement(landed.table(facts.TABLE).read(), "fact_with_delivery", awkward_dir)
     for name in (silver.TABLE, facts.TABLE):
