@@ -23,6 +23,7 @@ def clustered(rows: DataFrame, partition_by: str | None, like: DataFrame) -> Dat
     """Arrange new rows as compaction would, so that they are written only once.
 
     Their size and the spread of their ids are taken from the stored rows that they are `like`.
+    The size is the planner's estimate, so files only come near the target size.
     """
     files = _files_wanted(estimated_bytes(like), TARGET_FILE_BYTES)
     return layout.cluster(rows, CLUSTER_COLUMNS, files, partition_by, like)

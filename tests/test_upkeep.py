@@ -174,6 +174,17 @@ def test_clustering_lets_dashboards_skip_most_of_a_date_with_many_files(spark, t
         assert mean(row.bytes_after for row in by_one_id) < 0.4 * whole.bytes_after
 
 
+def test_a_large_first_write_needs_no_compaction(fact, monkeypatch):
+    monkeypatch.setattr(upkeep, "TARGET_FILE_BYTES", 45_000)
+    before = fact.read()
+    fact.rewrite(upkeep.clustered(before, "sales_date", like=before), clustered=True)
+    assert_same_rows(fact.read(), before)
+    rows = fact.read_partitions([BUSY_DAY]).withColumn("file", F.input_file_name()).collect()
+    count = files_per_date(fact)[BUSY_DAY]
+    assert fact.files().agg(F.max("length")).first()[0] < 2 * upkeep.TARGET_FILE_BYTES
+    assert all(mean_files_read(rows, name, "file") < count / 2 for name in upkeep.CLUSTER_COLUMNS)
+
+
 def test_a_crowded_cell_is_cut_by_its_ids(spark):
     ids = spark.range(8000).selectExpr("id AS customer_id", "1 AS product_id")
     one_cell = spark.range(1).selectExpr("-1 AS customer_id", "1 AS product_id")
