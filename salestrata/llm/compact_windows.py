@@ -83,6 +83,15 @@ def merge_alignments(shifts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
     return np.stack([starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF])
 
 
+def dense_groups(positions: np.ndarray, length: int, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The index ranges of sorted positions that span at least `length` and fill `share` of it."""
+    balance = np.arange(len(positions)) - share * positions
+    best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
+    lasts = np.searchsorted(-best_ahead, 1 - share + _ROUNDING - balance, "right") - 1
+    firsts = np.flatnonzero(positions[lasts] - positions + 1 >= length)
+    return arrays.merge_intervals(firsts, lasts[firsts] + 1)
+
+
 def similar_passages(
     text: np.ndarray, source: np.ndarray, alignments: np.ndarray, length: int, similarity: float
 ) -> Iterator[Passage]:

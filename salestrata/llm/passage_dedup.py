@@ -7,84 +7,35 @@
 3. Those places are verified on the texts, by the Jaccard similarity of their word shingles.
 
 No group is expanded into all its pairs. A copy of a whole text is paired with its first holder and
-makes no windows. The windows of a crowded min-hash are paired with its earliest few only, and where
-that could hide a match, every passage is also looked up word for word. So a verbatim repeat is
-always found, and a near one with the probability that `PassageSettings.recall` asks for, unless its
-only match lies among the later holders of crowded min-hashes.
+makes no windows. The windows of a crowded min-hash are paired with its earliest few, which settles
+most of them, and `crowded_passages` searches the text where that could hide a match. So a verbatim
+repeat is always found, and a near repeat of a passage that stays is found with at least the
+probability that `PassageSettings.recall` asks for, however many documents share its min-hashes.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.llm import compact_windows as windows
+from salestrata.llm import crowded_passages
+from salestrata.llm.passages import PAIR, PASSAGE_SCHEMA, PassageSettings, shingles_of, verify
 from salestrata.llm.support import arrays, jobs, packed, spans
-from salestrata.llm.support.texts import Texts, chunks
+from salestrata.llm.support.gathered import gather, table_column, tables
+from salestrata.llm.support.texts import chunks
 from salestrata.operators.joins import lookup, stack
 from salestrata.operators.picking import top_per_key
 
 _WINDOW_FIELDS = ("key", "doc_id", "function", "centre", "before", "after")
-_PAIR = ("doc_id", "source_doc_id")
 _ALIGNED_SCHEMA = "doc_id bigint, source_doc_id bigint, alignments array<bigint>"
-_PASSAGE_INTEGERS = (
-    *_PAIR,
-    "text_key",
-    "start",
-    "end",
-    "first_word",
-    "n_words",
-    "source_first_word",
-    "source_n_words",
-)
 # In place of a hash function's number: the match is word for word and needs no other to agree.
 _VERBATIM = -1
 _WHOLE_TEXT = 2**31 - 1
 
 
-@dataclass(frozen=True)
-class PassageSettings:
-    """Passages of `min_words` or more match at a Jaccard `similarity` of their word shingles.
-
-    Words are split at ASCII white space, with A to Z in lower case. A min-hash with more than
-    `sources_per_hash` windows counts as crowded.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hash_functions: int = 8
-    recall: float = 0.98
-    sources_per_hash: int = 3
-
-    def __post_init__(self):
-        if not 1 <= self.shingle_words <= self.min_words or not 0 < self.similarity <= 1:
-            raise ValueError("need a shingle that fits in a passage, and a similarity up to 1")
-        if not 1 <= self.hash_functions < 64 or self.sources_per_hash < 1:
-            raise ValueError("need 1 to 63 hash functions, and at least one source per hash")
-
-    @property
-    def min_shingles(self) -> int:
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def min_agreeing(self) -> int:
-        """The most min-hashes that a passage at the threshold shares with probability `recall`."""
-        count, chance, tail = self.hash_functions, self.similarity, 0.0
-        for agreeing in range(count, 1, -1):
-            missing = count - agreeing
-            tail += math.comb(count, agreeing) * chance**agreeing * (1 - chance) ** missing
-            if tail >= self.recall:
-                return agreeing
-        return 1
-
-
 @jobs.stored_result
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """One row per verified passage of `doc_id` that repeats one of a lesser `source_doc_id`.
@@ -101,13 +52,16 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     earliest = _earliest(shared, settings.sources_per_hash + 1)
     is_source = F.col("rank") <= settings.sources_per_hash
     crowded = shared.join(earliest.where(~is_source), "key", "left_semi")
-    verbatim = jobs.store(_verbatim_windows(docs, crowded, settings))
+    stretches = jobs.store(crowded_passages.crowded_stretches(_whole(docs), crowded, settings))
+    verbatim = jobs.store(_verbatim_windows(stretches, settings))
     matches = stack(
         [_matches(shared, earliest.where(is_source)), _matches(verbatim, _earliest(verbatim, 1))]
     )
     whole = F.lit([0, 0, _WHOLE_TEXT]).cast("array<bigint>")
     aligned = stack([_aligned(matches, settings), copies.withColumn("alignments", whole)])
-    return _verified(docs, jobs.store(_with_source(docs, jobs.store(aligned), settings)), settings)
+    candidates = jobs.store(_with_source(docs, jobs.store(aligned), settings))
+    found = jobs.store(_verified(docs, candidates, settings))
+    return stack([found, *crowded_passages.remaining_passages(stretches, found, settings)])
 
 
 def passage_report(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -142,8 +96,10 @@ def _with_cuts(docs: DataFrame, settings: PassageSettings, name: str) -> DataFra
     return spans.with_cuts(docs, spans.merged_spans(passages, spans.ROW_KEYS, sources), name)
 
 
-def _shingles(column: pa.Array, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
-    return Texts.of(column).lower().words().shingles(settings.shingle_words)
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each document as one stretch."""
+    zero = F.lit(0).cast("bigint")
+    return docs.select("*", spans.row_keys()[1], zero.alias("first_word"), zero.alias("start"))
 
 
 def _copies(docs: DataFrame) -> DataFrame:
@@ -151,14 +107,14 @@ def _copies(docs: DataFrame) -> DataFrame:
     digests = jobs.store(docs.select("doc_id", F.unhex(F.md5("text")).alias("digest")))
     holders = digests.groupBy("digest").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id"))
     firsts = holders.where(F.col("max(doc_id)") > F.col("source_doc_id"))
-    paired = lookup(digests, firsts, ["digest"], "inner").select(*_PAIR)
+    paired = lookup(digests, firsts, ["digest"], "inner").select(*PAIR)
     return paired.where(F.col("doc_id") > F.col("source_doc_id")).distinct()
 
 
 def _shared_windows(docs: DataFrame, text_size: int, settings: PassageSettings) -> DataFrame:
     def produce(batches: jobs.Batches) -> Iterator[packed.Records]:
         for chunk in chunks(batches):
-            shingles, offsets = _shingles(chunk["text"], settings)
+            shingles, offsets = shingles_of(chunk["text"], settings.shingle_words)
             for function in range(settings.hash_functions):
                 hashes = arrays.mix(shingles, function)
                 yield _windows(chunk["doc_id"].to_numpy(), hashes, offsets, function, settings)
@@ -193,35 +149,12 @@ def _windows(
     return records.compress(links <= settings.sources_per_hash, axis=1)
 
 
-def _verbatim_windows(docs: DataFrame, crowded: DataFrame, settings: PassageSettings) -> DataFrame:
-    """A window for each shortest passage that has too few uncrowded min-hashes to be matched."""
-    length, too_many = settings.min_shingles, settings.hash_functions - settings.min_agreeing + 1
-
-    def expand(batches: jobs.Batches) -> jobs.Batches:
-        for chunk in chunks(batches):
-            shingles, offsets = _shingles(chunk["text"], settings)
-            found = []
-            for row, (functions, first, last) in enumerate(_tables(chunk["windows"], 3)):
-                start_limits = last - length + 2
-                starts, ends = windows.agreed_intervals(functions, first, start_limits, too_many)
-                at = offsets[row] + arrays.ranges(starts, ends - starts)
-                found.append(at[at + length <= offsets[row + 1]])
-            at = np.concatenate(found)
-            rows = np.searchsorted(offsets, at, "right") - 1
-            keys = arrays.window_hashes(shingles, length)[at].view(np.int64)
-            columns = [keys, chunk["doc_id"].take(rows), at - offsets[rows]]
-            yield pa.record_batch(columns, ["key", "doc_id", "centre"])
-
-    extent = F.col("centre") - F.col("before"), F.col("centre") + F.col("after")
-    gathered = crowded.groupBy("doc_id").agg(
-        _gather(F.col("function"), *extent).alias("windows"),
-        _function_count().alias("functions"),
-    )
-    wanted = gathered.where(F.col("functions") >= too_many).hint("shuffle_hash")
-    schema = "key bigint, doc_id bigint, centre bigint"
-    return jobs.map_batches(docs.join(wanted, "doc_id"), expand, schema).withColumns(
-        {"function": F.lit(_VERBATIM), "before": F.lit(0), "after": F.lit(length - 1)}
-    )
+def _verbatim_windows(stretches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """A window for each shortest passage of the stretches that recurs word for word."""
+    shared = crowded_passages.shared_phrases(stretches, settings.min_words)
+    fixed = {"function": _VERBATIM, "before": 0, "after": settings.min_shingles - 1}
+    constants = [F.lit(value).alias(name) for name, value in fixed.items()]
+    return shared.select("key", "doc_id", F.col("position").alias("centre"), *constants)
 
 
 def _earliest(found: DataFrame, count: int) -> DataFrame:
@@ -240,15 +173,15 @@ def _aligned(matches: DataFrame, settings: PassageSettings) -> DataFrame:
 
     def align(batches: jobs.Batches) -> jobs.Batches:
         for batch in batches:
-            found = [_alignments(pair, settings) for pair in _tables(batch["matches"], 7)]
-            rows = batch.select(_PAIR).append_column("alignments", _table_column(found))
+            found = [_alignments(pair, settings) for pair in tables(batch["matches"], 7)]
+            rows = batch.select(PAIR).append_column("alignments", table_column(found))
             yield rows.filter([pair.size > 0 for pair in found])
 
     sides = [F.col(f"{side}{name}") for side in ("", "source_") for name in _WINDOW_FIELDS[3:]]
     possible = (F.min("function") == _VERBATIM) | (_function_count() >= settings.min_agreeing)
-    by_pair = matches.repartition(*_PAIR).groupBy(*_PAIR)
+    by_pair = matches.repartition(*PAIR).groupBy(*PAIR)
     pairs = by_pair.agg(
-        _gather(F.col("function"), *sides).alias("matches"), possible.alias("possible")
+        gather(F.col("function"), *sides).alias("matches"), possible.alias("possible")
     )
     return jobs.map_batches(pairs.where("possible"), align, _ALIGNED_SCHEMA)
 
@@ -273,15 +206,15 @@ def _with_source(docs: DataFrame, aligned: DataFrame, settings: PassageSettings)
     def excerpt(batches: jobs.Batches) -> jobs.Batches:
         for chunk in chunks(batches):
             texts = chunk["text"].dictionary_encode()
-            shingles, offsets = _shingles(texts.dictionary, settings)
+            shingles, offsets = shingles_of(texts.dictionary, settings.shingle_words)
             begins, excerpts = [], []
-            rows = zip(texts.indices.to_pylist(), _tables(chunk["alignments"], 3))
+            rows = zip(texts.indices.to_pylist(), tables(chunk["alignments"], 3))
             for text, (shifts, starts, ends) in rows:
                 source = shingles[offsets[text] : offsets[text + 1]].view(np.int64)
                 begins.append(max((starts + shifts).min(), 0))
                 excerpts.append(source[None, begins[-1] : (ends + shifts).max()])
             extended = chunk.drop_columns("text").append_column("begin", np.array(begins))
-            yield extended.append_column("source", _table_column(excerpts))
+            yield extended.append_column("source", table_column(excerpts))
 
     sources = docs.withColumnRenamed("doc_id", "source_doc_id")
     paired = sources.join(aligned.hint("shuffle_hash"), "source_doc_id")
@@ -290,56 +223,9 @@ def _with_source(docs: DataFrame, aligned: DataFrame, settings: PassageSettings)
 
 
 def _verified(docs: DataFrame, candidates: DataFrame, settings: PassageSettings) -> DataFrame:
-    paired = docs.select("*", spans.row_keys()[1]).join(candidates, "doc_id")
-    schema = ", ".join([*(f"{name} bigint" for name in _PASSAGE_INTEGERS), "similarity double"])
-    return jobs.map_batches(paired, partial(_verify, settings=settings), schema).distinct()
-
-
-def _verify(batches: jobs.Batches, settings: PassageSettings) -> jobs.Batches:
-    extra_words = settings.shingle_words - 1
-    for chunk in chunks(batches):
-        texts = chunk["text"].dictionary_encode()
-        words = Texts.of(texts.dictionary).lower().words()
-        shingles, offsets = words.shingles(settings.shingle_words)
-        found, similarities = [], []
-        rows = zip(
-            texts.indices.to_pylist(),
-            _tables(chunk["alignments"], 3),
-            _tables(chunk["source"], 1),
-            *(chunk[name].to_pylist() for name in ("begin", *_PAIR, "text_key")),
-        )
-        for row, alignments, (source,), begin, *names in rows:
-            text = shingles[offsets[row] : offsets[row + 1]].view(np.int64)
-            shifted, origin = alignments - np.array([[begin], [0], [0]]), words.texts.offsets[row]
-            for start, end, low, high, similarity in windows.similar_passages(
-                text, source, shifted, settings.min_shingles, settings.similarity
-            ):
-                first, count = words.offsets[row] + start, end - start + extra_words
-                in_bytes = words.starts[first] - origin, words.ends[first + count - 1] - origin
-                in_source = begin + low, high - low + extra_words
-                found.append([*names, *in_bytes, start, count, *in_source])
-                similarities.append(similarity)
-        if found:
-            columns = [*np.array(found, np.int64).T, np.array(similarities)]
-            yield pa.record_batch(columns, [*_PASSAGE_INTEGERS, "similarity"])
+    paired = _whole(docs).join(candidates, "doc_id")
+    return jobs.map_batches(paired, partial(verify, settings=settings), PASSAGE_SCHEMA).distinct()
 
 
 def _function_count() -> Column:
     return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), "function")))
-
-
-def _gather(*fields: Column) -> Column:
-    """A group's rows as one flat array; a document's length bounds the groups here."""
-    return F.flatten(F.collect_list(F.array(*fields).cast("array<int>")))
-
-
-def _tables(column: pa.ListArray, fields: int) -> Iterator[np.ndarray]:
-    """Each row's flat array as a table with a line per field."""
-    values = column.values.to_numpy()
-    for start, end in pairwise(column.offsets.to_numpy().tolist()):
-        yield values[start:end].astype(np.int64, copy=False).reshape(-1, fields).T
-
-
-def _table_column(tables: list[np.ndarray]) -> pa.ListArray:
-    offsets = arrays.offsets_of([table.size for table in tables]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate([table.T.ravel() for table in tables]))

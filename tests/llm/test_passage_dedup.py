@@ -1,18 +1,15 @@
 import random
 from collections import defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salestrata.llm.compact_windows import agreed_intervals, compact_windows
-from salestrata.llm.passage_dedup import (
-    PassageSettings,
-    passage_report,
-    remove_repeated_passages,
-    repeated_passages,
-)
+from salestrata.llm.compact_windows import agreed_intervals, compact_windows, dense_groups
+from salestrata.llm.passage_dedup import passage_report, remove_repeated_passages, repeated_passages
+from salestrata.llm.passages import PassageSettings
 from tests.llm.corpus import (
     documents,
     in_any_order,
@@ -112,6 +109,35 @@ def test_edited_passages_are_found_without_any_fifty_equal_words(spark):
     assert not any(lost[0] + lost[2])
 
 
+@given(st.sets(st.integers(0, 40)), st.integers(1, 12))
+def test_dense_groups_equal_trying_every_pair_of_ends(chosen, length):
+    at = sorted(chosen)
+    spans = [(i, j, at[j] - at[i] + 1) for j in range(len(at)) for i in range(j + 1)]
+    dense = [(i, j) for i, j, span in spans if span >= length and 5 * (j - i + 1) >= 4 * span]
+    found = zip(*dense_groups(np.array(at, np.int64), length, 0.8))
+    expected = {n for i, j in dense for n in range(i, j + 1)}
+    assert {n for low, high in found for n in range(low, high)} == expected
+
+
+def test_near_repeats_are_found_among_the_late_holders_of_common_lines(spark):
+    lines = [words(25, seed=n) for n in range(8)]
+    texts = [words(9, 50 + n) + lines[n % 8] + words(9, 150 + n) for n in range(40)]
+    # Two lines around a changed word are similar enough, and around three they are not.
+    texts += [lines[0] + [f"a{n}", f"b{n}", f"c{n}"] + lines[1] for n in range(30)]
+    couples, sources = list(permutations(lines, 2)), len(texts)
+    for n, (one, other) in enumerate(couples * 2):
+        texts.append([f"é{n}-{i}" for i in range(70)] + one + [f"changed{n}"] + other)
+    assert not verbatim_repeats(texts)
+
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    for row in passage_report(docs, PassageSettings(sources_per_hash=1)).collect():
+        if row.doc_id < sources + len(couples):
+            assert row.removed == []
+        else:
+            assert row.source_doc_ids == [row.doc_id - len(couples)]
+            assert split_words(row.text) == texts[row.doc_id][:70]
+
+
 def test_later_holders_lose_the_passage_and_keep_their_columns(spark, as_if_large):
     passage = prose(50, seed=5)
     rows = [(1, f"é {passage} one"), (2, f"üü\n{passage.replace('k', 'K')}  two"), (3, passage)]
@@ -123,9 +149,10 @@ def test_later_holders_lose_the_passage_and_keep_their_columns(spark, as_if_larg
     assert in_any_order(kept.select("doc_id", "text", "cut").collect()) == in_any_order(expected)
 
 
-def test_fewer_hashes_must_agree_for_a_lower_similarity():
-    needed = [PassageSettings(similarity=value).min_agreeing for value in (0.5, 0.8, 1.0)]
-    assert needed == [1, 4, 8]
+@pytest.mark.parametrize("spare, expected", [(0, [1, 4, 8]), (0.25, [1, 3, 6])])
+def test_fewer_hashes_must_agree_for_a_lower_similarity(spare, expected):
+    chosen = [PassageSettings(similarity=value, spare_share=spare) for value in (0.5, 0.8, 1.0)]
+    assert [each.min_agreeing for each in chosen] == expected
 
 
 def test_an_empty_table_stays_empty(spark):
