@@ -24,6 +24,7 @@ from salestrata.llm.support.gathered import gather, table_column, tables
 from salestrata.llm.support.texts import Texts, chunks
 from salestrata.operators.joins import lookup
 from salestrata.operators.picking import top_per_key
+from salestrata.operators.skew import spread_over_cores
 
 STRETCH_SCHEMA = "doc_id bigint, text_key bigint, first_word bigint, start bigint, text string"
 
@@ -190,6 +191,7 @@ def _pairs(probes: DataFrame, sources: DataFrame) -> DataFrame:
 def _verified(stretches: DataFrame, pairs: DataFrame, settings: PassageSettings) -> DataFrame:
     sources = stretches.select(*_STRETCH, "text").toDF(*_SOURCE, "source_text")
     both = lookup(pairs, sources, _SOURCE, "inner").join(stretches, _STRETCH)
+    both = spread_over_cores(both, *_STRETCH, *_SOURCE)
     align = partial(_align, settings=settings)
     compared = jobs.map_batches(both, lambda rows: verify(align(rows), settings), PASSAGE_SCHEMA)
     return compared.distinct()

@@ -28,6 +28,7 @@ from salestrata.llm.support.gathered import gather, table_column, tables
 from salestrata.llm.support.texts import chunks
 from salestrata.operators.joins import lookup, stack
 from salestrata.operators.picking import top_per_key
+from salestrata.operators.skew import is_small
 
 _WINDOW_FIELDS = ("key", "doc_id", "function", "centre", "before", "after")
 _ALIGNED_SCHEMA = "doc_id bigint, source_doc_id bigint, alignments array<bigint>"
@@ -47,7 +48,8 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     """
     docs = jobs.ids_and_texts(docs).dropna()
     copies = jobs.store(_copies(docs))
-    originals = docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
+    strategy = "broadcast" if is_small(copies) else "shuffle_hash"
+    originals = docs.join(copies.hint(strategy), "doc_id", "left_anti")
     shared = jobs.store(_shared_windows(originals, jobs.text_bytes(docs), settings))
     earliest = _earliest(shared, settings.sources_per_hash + 1)
     is_source = F.col("rank") <= settings.sources_per_hash
