@@ -1,4 +1,4 @@
-"""Quality rules: fixed limits on length and repetition, then a calibrated n-gram classifier.
+"""Quality rules: fixed limits on length, repetition and symbols, and a calibrated classifier.
 
 The classifier is a logistic regression on hashed word and character n-grams. It is fitted on a
 bounded sample of the labelled documents, and Platt scaling on a held-out fifth of that sample turns
@@ -38,6 +38,7 @@ class Thresholds:
 
     min_words: int = 50
     max_repeat_percent: int = 50
+    max_symbols_per_word: float = 1.0
     min_probability: float = 0.5
 
 
@@ -90,9 +91,9 @@ def assess_quality(
     Words are split at ASCII white space. `word_chars` counts their code points, `n_symbols` the
     characters of `SYMBOLS`, `n_dup_lines` the lines with a word that equal an earlier line, and
     `n_repeat_words` the words in three-word windows that occur more than once. `base_failed` says
-    that the text is too short or too repetitive; `kept` that it is neither and that its
-    `quality_probability` is high enough. A null or empty text has no words and fails. Every row is
-    judged alone, so null ids and repeated rows get their rows like any other.
+    that the text is too short or too repetitive; `kept` that it is neither, has few enough symbols
+    and a high enough `quality_probability`. A null or empty text has no words and fails. Every row
+    is judged alone, so null ids and repeated rows get their rows like any other.
     """
     docs = jobs.ids_and_texts(docs)
     verdicts = docs.select("doc_id", _verdict(docs, model, thresholds).alias("verdict"))
@@ -187,17 +188,20 @@ def _assess(texts: Texts, model: QualityModel, thresholds: Thresholds) -> dict[s
     words = texts.words()
     n_words, n_repeat_words = np.diff(words.offsets), _repeated_words(words)
     word_bytes = arrays.piece_sums(words.ends - words.starts, words.offsets)
+    n_symbols = texts.count(_IS_SYMBOL.take(texts.data))
     too_repetitive = 100 * n_repeat_words > thresholds.max_repeat_percent * n_words
     base_failed = (n_words < thresholds.min_words) | too_repetitive
+    # The classifier knows only the kinds of junk that were labelled.
+    few_symbols = n_symbols <= thresholds.max_symbols_per_word * n_words
     probability = logistic(model.log_odds(words))
     return {
         "n_words": n_words,
         "word_chars": word_bytes - texts.count((texts.data & 0xC0) == 0x80),
-        "n_symbols": texts.count(_IS_SYMBOL.take(texts.data)),
+        "n_symbols": n_symbols,
         "n_dup_lines": _repeated_lines(words),
         "n_repeat_words": n_repeat_words,
         "base_failed": base_failed,
-        "kept": ~base_failed & (probability >= thresholds.min_probability),
+        "kept": ~base_failed & few_symbols & (probability >= thresholds.min_probability),
         "quality_probability": probability,
     }
 

@@ -73,12 +73,18 @@ def test_odd_rows_and_labels_can_be_learnt_from(spark):
         documents(spark, junk + good + odd_rows()), spark.createDataFrame(labels, LABELS)
     )
     docs = documents(spark, junk + good)
-    kept = quality.drop_low_quality(docs, model)
+    # The limit on symbols is lifted, so that the classifier alone must find the junk.
+    kept = quality.drop_low_quality(docs, model, quality.Thresholds(max_symbols_per_word=10))
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == list(range(20, 40))
     assert "Exchange" not in physical_plan(kept)
 
 
+def test_a_text_with_more_symbols_than_words_goes_whatever_the_classifier_says(spark):
+    docs = documents(spark, [(n, prose(60, seed=n) + "#" * n) for n in (60, 61)])
+    assert [row.doc_id for row in quality.drop_low_quality(docs, UNDECIDED).collect()] == [60]
+
+
 def test_without_labels_of_both_kinds_only_the_rules_decide(spark):
     docs = documents(spark, [(1, prose(60, seed=1)), (2, "short")])
     model = quality.train_quality_model(docs, spark.createDataFrame([(1, 0)], LABELS))
