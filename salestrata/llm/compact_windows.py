@@ -92,29 +92,37 @@ def dense_groups(positions: np.ndarray, length: int, share: float) -> tuple[np.n
     return arrays.merge_intervals(firsts, lasts[firsts] + 1)
 
 
+def shared_runs(text: np.ndarray, source: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Alignments of the text's shingles at these positions with every equal one of the source."""
+    order = np.argsort(source)
+    ordered, wanted = source[order], text[positions]
+    firsts = np.searchsorted(ordered, wanted)
+    counts = np.searchsorted(ordered, wanted, "right") - firsts
+    if not counts.any():
+        return np.zeros((3, 0), np.int64)
+    found = []
+    for low, high in pairwise(arrays.run_offsets(np.cumsum(counts) // _COMPARED_AT_ONCE)):
+        at = np.repeat(positions[low:high], counts[low:high])
+        in_source = order[arrays.ranges(firsts[low:high], counts[low:high])]
+        found.append(merge_alignments(in_source - at, at, at + 1))
+    return merge_alignments(*np.concatenate(found, axis=1))
+
+
 def similar_passages(
     text: np.ndarray, source: np.ndarray, alignments: np.ndarray, length: int, similarity: float
 ) -> Iterator[Passage]:
     """Verify alignments: the passages whose shingle sets have at least this Jaccard similarity.
 
     A passage is a chain of runs of equal shingles, with at least `length` shingles on both sides.
-    Each run that no passage covers yet tries its longest promising chain, and then ever shorter
-    ones, so the similarity is computed only a few times however long the texts are.
+    The source may hold the runs in any order. From each run, the longest passage is taken that
+    covers something new.
     """
-    shifts, starts, ends = _equal_runs(text, source, alignments)
-    source_starts, source_ends = starts + shifts, ends + shifts
-    firsts, lasts = _promising_chains(starts, ends, shifts, similarity)
-    covered = -1
-    for run in np.flatnonzero(ends[lasts] - starts[firsts] >= length).tolist():
-        first, last = int(firsts[run]), int(lasts[run])
-        while run > covered and ends[last] - starts[first] >= length:
-            start, end, chain = int(starts[first]), int(ends[last]), slice(first, last + 1)
-            low, high = int(source_starts[chain].min()), int(source_ends[chain].max())
-            found = jaccard(text[start:end], source[low:high]) if first < last else 1.0
-            if found >= similarity and high - low >= length:
-                yield Passage(start, end, low, high, found)
-                covered = last
-            first, last = run - (run - first) * 3 // 4, run + (last - run) * 3 // 4
+    covered = np.zeros(len(text), bool)
+    for runs in _run_choices(text, source, alignments):
+        for passage in _chains(text, source, _outermost(runs), length, similarity):
+            if not covered[passage.start : passage.end].all():
+                covered[passage.start : passage.end] = True
+                yield passage
 
 
 def jaccard(one: np.ndarray, other: np.ndarray) -> float:
@@ -142,25 +150,80 @@ def _wide_nodes(hashes: np.ndarray, offsets: np.ndarray, length: int) -> np.ndar
     return starts + where[starts]
 
 
-def _promising_chains(
-    starts: np.ndarray, ends: np.ndarray, shifts: np.ndarray, similarity: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each run, the first and last run of the promising chain through it that reaches furthest.
+def _run_choices(
+    text: np.ndarray, source: np.ndarray, alignments: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The aligned runs, and then those together with the runs that were moved to other shifts.
 
-    A chain is promising if it would have the similarity were all its shingles different. Then its
-    equal shingles outweigh those skipped on either side, which a running balance tells.
+    A moved sentence has no alignment of its own unless it happens to hold a min-hash.
     """
-    new_from = np.maximum(starts, np.append(0, ends)[:-1])
-    skipped = new_from - np.roll(ends, 1) + np.abs(new_from + shifts - np.roll(ends + shifts, 1))
-    gains = (1 - similarity + _ROUNDING) * (ends - new_from)
-    balance = np.cumsum(gains - similarity * skipped)
-    best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
-    lasts = np.maximum.accumulate(np.searchsorted(-best_ahead, gains - balance, "right") - 1)
-    return np.searchsorted(lasts, lasts), lasts
+    runs = _equal_runs(text, source, alignments)
+    yield runs
+    starts, ends = arrays.merge_intervals(*np.minimum(alignments[1:], len(text)))
+    near = arrays.ranges(starts, ends - starts)
+    unmatched = near[~overlapping(near, near + 1, arrays.merge_intervals(*runs[1:]))]
+    if unmatched.size and (moved := shared_runs(text, source, unmatched)).size:
+        yield np.concatenate([runs, moved], axis=1)
+
+
+def _chains(
+    text: np.ndarray, source: np.ndarray, runs: np.ndarray, length: int, similarity: float
+) -> Iterator[Passage]:
+    """From each run, the longest chain that is a passage and ends after the one before.
+
+    A chain is promising if it would have the similarity were all its shingles different. Its equal
+    shingles are set against its span in the text, and from least to greatest place in the source.
+    """
+    shifts, starts, ends = runs
+    equal_until = np.cumsum(ends - np.maximum(starts, np.append(0, ends)[:-1]))
+    equal_before = equal_until - (ends - starts)
+    # No chain is promising beyond the last run at which equal shingles fill enough of its text.
+    best_ahead = np.maximum.accumulate((equal_until - similarity * ends)[::-1])[::-1]
+    limits = np.searchsorted(-best_ahead, similarity * starts - equal_before + _ROUNDING, "right")
+    furthest, covered = ends[limits - 1], 0
+    for run in np.flatnonzero(furthest - starts >= length).tolist():
+        if furthest[run] <= covered:
+            continue
+        start, chain = int(starts[run]), slice(run, limits[run])
+        lows = np.minimum.accumulate(starts[chain] + shifts[chain])
+        highs = np.maximum.accumulate(ends[chain] + shifts[chain])
+        sizes, equal = ends[chain] - start, equal_until[chain] - equal_before[run]
+        promising = equal / (sizes + np.maximum(highs - lows - equal, 0)) >= similarity
+        promising &= (np.minimum(sizes, highs - lows) >= length) & (ends[chain] > covered)
+        spans = np.stack([ends[chain], lows, highs])[:, promising]
+        if spans.size and (passage := _longest_similar(text, source, start, spans, similarity)):
+            yield passage
+            covered = passage.end
+
+
+def _longest_similar(
+    text: np.ndarray, source: np.ndarray, start: int, spans: np.ndarray, similarity: float
+) -> Passage | None:
+    """The last that is similar of nested spans: an end in the text, and bounds in the source."""
+    end, low, high = spans[:, -1].tolist()
+    own, other = text[start:end], source[low:high]
+    if (found := 1.0 if np.array_equal(own, other) else jaccard(own, other)) >= similarity:
+        return Passage(start, end, low, high, found)
+
+    # Each shingle counts from the first span that holds it, which measures all spans at once.
+    def different(values: np.ndarray, since: np.ndarray) -> np.ndarray:
+        order = np.argsort(values)
+        firsts = np.minimum.reduceat(since[order], arrays.run_offsets(values[order])[:-1])
+        return np.bincount(firsts, minlength=len(ends)).cumsum()
+
+    ends, lows, highs = spans
+    own_since, at = np.searchsorted(ends, np.arange(start, end), "right"), np.arange(low, high)
+    other_since = np.maximum(np.searchsorted(-lows, -at), np.searchsorted(highs, at, "right"))
+    either = different(np.append(own, other), np.append(own_since, other_since))
+    shares = (different(own, own_since) + different(other, other_since) - either) / either
+    similar = np.flatnonzero(shares >= similarity)
+    if not similar.size:
+        return None
+    return Passage(start, *spans[:, similar[-1]].tolist(), shares[similar[-1]])
 
 
 def _equal_runs(text: np.ndarray, source: np.ndarray, alignments: np.ndarray) -> np.ndarray:
-    """The shift, start and end of the runs of equal shingles, in order, none inside another."""
+    """The shift, start and end of the runs of equal shingles."""
     shifts, starts, ends = alignments
     starts = np.maximum(starts, -shifts)
     sizes = np.maximum(np.minimum(np.minimum(ends, len(text)), len(source) - shifts) - starts, 0)
@@ -171,6 +234,10 @@ def _equal_runs(text: np.ndarray, source: np.ndarray, alignments: np.ndarray) ->
         equal = text[at] == source[at + shift]
         begin, end = arrays.true_runs(equal, arrays.offsets_of(sizes[low:high]))
         found.append([shift[begin], at[begin], at[end - 1] + 1])
-    runs = np.concatenate(found, axis=1)
+    return np.concatenate(found, axis=1)
+
+
+def _outermost(runs: np.ndarray) -> np.ndarray:
+    """The runs in the text's order, without those that lie inside another."""
     runs = runs[:, np.lexsort((-runs[2], runs[1]))]
     return runs[:, arrays.differs_from_previous(np.maximum.accumulate(runs[2]))]

@@ -203,7 +203,11 @@ def _alignments(matches: np.ndarray, settings: PassageSettings) -> np.ndarray:
 
 
 def _with_source(docs: DataFrame, aligned: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Add the stretch of the source's shingles that the alignments reach, and where it begins."""
+    """Add the stretch of the source's shingles that the alignments reach, and where it begins.
+
+    It has a passage's length more on either side, where the source may hold a moved sentence.
+    """
+    margin = settings.min_shingles
 
     def excerpt(batches: jobs.Batches) -> jobs.Batches:
         for chunk in chunks(batches):
@@ -213,8 +217,8 @@ def _with_source(docs: DataFrame, aligned: DataFrame, settings: PassageSettings)
             rows = zip(texts.indices.to_pylist(), tables(chunk["alignments"], 3))
             for text, (shifts, starts, ends) in rows:
                 source = shingles[offsets[text] : offsets[text + 1]].view(np.int64)
-                begins.append(max((starts + shifts).min(), 0))
-                excerpts.append(source[None, begins[-1] : (ends + shifts).max()])
+                begins.append(max((starts + shifts).min() - margin, 0))
+                excerpts.append(source[None, begins[-1] : (ends + shifts).max() + margin])
             extended = chunk.drop_columns("text").append_column("begin", np.array(begins))
             yield extended.append_column("source", table_column(excerpts))
 

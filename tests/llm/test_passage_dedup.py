@@ -1,13 +1,18 @@
 import random
 from collections import defaultdict
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salestrata.llm.compact_windows import agreed_intervals, compact_windows, dense_groups
+from salestrata.llm.compact_windows import (
+    agreed_intervals,
+    compact_windows,
+    dense_groups,
+    similar_passages,
+)
 from salestrata.llm.passage_dedup import passage_report, remove_repeated_passages, repeated_passages
 from salestrata.llm.passages import PassageSettings
 from tests.llm.corpus import (
@@ -109,6 +114,26 @@ def test_edited_passages_are_found_without_any_fifty_equal_words(spark):
     assert not any(lost[0] + lost[2])
 
 
+def test_passages_with_reordered_sentences_are_cut(spark):
+    orders = [(1, 0)] * 20 + [(0, 2, 1, 3), (3, 2, 1, 0), (1, 0, 3, 2)] * 10
+    texts = []
+    for n, order in enumerate(orders):
+        sentences = [words(30, seed=10 * n + i) for i in range(len(order))]
+        texts += [sum(sentences, []), sum((sentences[i] for i in order), [])]
+    assert not verbatim_repeats(texts)
+    report = passage_report(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    cut = {row.doc_id: (row.source_doc_ids, row.text) for row in report if row.removed}
+    assert cut == {n: ([n - 1], "") for n in range(1, len(texts), 2)}
+
+
+@pytest.mark.parametrize("shifts", [[-30, 30], [30], [-30]])
+def test_swapped_sentences_match_whichever_of_them_is_aligned(shifts):
+    source = np.arange(56)
+    text = np.concatenate([source[30:], np.arange(100, 104), source[:26]])
+    alignments = np.array([(shift, 0, 56) for shift in shifts]).T
+    assert list(similar_passages(text, source, alignments, 46, 0.8)) == [(0, 56, 0, 56, 52 / 60)]
+
+
 @given(st.sets(st.integers(0, 40)), st.integers(1, 12))
 def test_dense_groups_equal_trying_every_pair_of_ends(chosen, length):
     at = sorted(chosen)
@@ -119,22 +144,26 @@ def test_dense_groups_equal_trying_every_pair_of_ends(chosen, length):
     assert {n for low, high in found for n in range(low, high)} == expected
 
 
-def test_near_repeats_are_found_among_the_late_holders_of_common_lines(spark):
+@pytest.mark.parametrize("pairs_of", [combinations, permutations])
+def test_near_repeats_are_found_among_the_late_holders_of_common_lines(spark, pairs_of):
     lines = [words(25, seed=n) for n in range(8)]
     texts = [words(9, 50 + n) + lines[n % 8] + words(9, 150 + n) for n in range(40)]
     # Two lines around a changed word are similar enough, and around three they are not.
     texts += [lines[0] + [f"a{n}", f"b{n}", f"c{n}"] + lines[1] for n in range(30)]
-    couples, sources = list(permutations(lines, 2)), len(texts)
+    couples, sources = list(pairs_of(lines, 2)), len(texts)
     for n, (one, other) in enumerate(couples * 2):
         texts.append([f"é{n}-{i}" for i in range(70)] + one + [f"changed{n}"] + other)
     assert not verbatim_repeats(texts)
 
+    # The same two lines share 42 of 52 shingles in either order.
+    held = {sources + n: sorted(couple) for n, couple in enumerate(couples * 2)}
     docs = documents(spark, enumerate(map(" ".join, texts)))
     for row in passage_report(docs, PassageSettings(sources_per_hash=1)).collect():
-        if row.doc_id < sources + len(couples):
+        similar = {n for n in held if n < row.doc_id and held[n] == held[row.doc_id]}
+        if not similar:
             assert row.removed == []
         else:
-            assert row.source_doc_ids == [row.doc_id - len(couples)]
+            assert row.source_doc_ids and set(row.source_doc_ids) <= similar
             assert split_words(row.text) == texts[row.doc_id][:70]
 
 
