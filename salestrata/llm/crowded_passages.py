@@ -5,8 +5,8 @@ holders would be quadratic. The stretches of text around them are therefore cut
 apart: word for word, and then by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006), which finds
 two similar passages through the rarest shingle that they share.
 
-A stretch is a row of `STRETCH_SCHEMA`: the `text` from a document's word `first_word`, which is its
-byte `start`.
+A stretch is a row of `STRETCH_SCHEMA`: the `text` of `n_words` words from a document's word
+`first_word`, which is its byte `start`.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,7 +26,9 @@ from salestrata.operators.joins import lookup
 from salestrata.operators.picking import top_per_key
 from salestrata.operators.skew import spread_over_cores
 
-STRETCH_SCHEMA = "doc_id bigint, text_key bigint, first_word bigint, start bigint, text string"
+STRETCH_SCHEMA = (
+    "doc_id bigint, text_key bigint, first_word bigint, n_words bigint, start bigint, text string"
+)
 
 _STRETCH = ["doc_id", "first_word"]
 _SOURCE = ["source_doc_id", "begin"]
@@ -79,20 +81,26 @@ def remaining_passages(
     """Verified repeats among what the passages already `found` leave of the stretches.
 
     Each step compares the holders of a probe with its earliest holders and cuts out what matches.
-    What is left meets more holders in the next step, until every earlier one has been tried.
+    What is left meets more holders in the next step, until every earlier one has been tried. Only
+    the side that seeks a match is cut: a passage that is itself a repeat still serves as a source.
     """
+    if stretches.isEmpty():
+        return
+    shingles = jobs.store(_rated_shingles(stretches, settings))
+    held = jobs.store(_probes(shingles, settings))
+    seekers = holders = jobs.store(stretches.join(held, _STRETCH, "left_semi"))
     sources = settings.sources_per_hash
-    while not stretches.isEmpty():
+    while not seekers.isEmpty():
         sources *= _SOURCES_GROWTH
-        stretches = jobs.store(_without(stretches, found, settings))
-        probes = jobs.store(_probes(stretches, settings))
+        seekers = jobs.store(_without(seekers, found, settings))
+        probes = jobs.store(_probes(_narrowed(shingles, seekers, settings), settings))
         if probes.isEmpty():
             return
-        earliest = jobs.store(_earliest_shapes(probes, sources + 1))
-        found = jobs.store(_verified(stretches, _pairs(probes, earliest), settings))
+        earliest = jobs.store(_earliest_shapes(held.join(probes, "key", "left_semi"), sources + 1))
+        found = jobs.store(_verified(seekers, holders, _pairs(probes, earliest), settings))
         yield found
-        untried = probes.join(earliest.where(F.col("rank") > sources), "key", "left_semi")
-        stretches = stretches.join(untried, _STRETCH, "left_semi")
+        untried = _pairs(probes, earliest.where(F.col("rank") > sources))
+        seekers = seekers.join(untried, _STRETCH, "left_semi")
 
 
 def _parts(chunk: pa.RecordBatch, wanted: Iterable[Intervals], min_words: int) -> jobs.Batches:
@@ -103,15 +111,17 @@ def _parts(chunk: pa.RecordBatch, wanted: Iterable[Intervals], min_words: int) -
         origin, limit = words.offsets[row : row + 2]
         for first, end in zip(starts + origin, np.minimum(ends + origin, limit)):
             if end - first >= min_words:
-                rows.append((row, first - origin, words.starts[first] - words.texts.offsets[row]))
+                first_byte = words.starts[first] - words.texts.offsets[row]
+                rows.append((row, first - origin, end - first, first_byte))
                 texts.append(words.texts.data[words.starts[first] : words.ends[end - 1]].tobytes())
     if rows:
-        owners, skipped_words, skipped_bytes = np.array(rows, np.int64).T
+        owners, skipped_words, n_words, skipped_bytes = np.array(rows, np.int64).T
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(owners),
                 "text_key": chunk["text_key"].take(owners),
                 "first_word": chunk["first_word"].to_numpy()[owners] + skipped_words,
+                "n_words": n_words,
                 "start": chunk["start"].to_numpy()[owners] + skipped_bytes,
                 "text": pa.array(texts, pa.binary()).view(pa.string()),
             }
@@ -135,25 +145,42 @@ def _without(stretches: DataFrame, passages: DataFrame, settings: PassageSetting
     return jobs.map_batches(marked, remainder, STRETCH_SCHEMA).distinct()
 
 
-def _probes(stretches: DataFrame, settings: PassageSettings) -> DataFrame:
-    def choose(batches: jobs.Batches) -> jobs.Batches:
-        for batch in batches:
-            found = [_probes_of(*table, settings) for table in tables(batch["shingles"], 3)]
-            owners = batch.select(_STRETCH).take(
-                np.repeat(np.arange(len(batch)), [probes.shape[1] for probes in found])
-            )
-            yield pa.record_batch([*np.concatenate(found, axis=1), *owners.columns], _PROBE_FIELDS)
-
+def _rated_shingles(stretches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each stretch's shared `shingles` with their level of frequency, up to position `last`."""
     shared = jobs.store(shared_phrases(stretches, settings.shingle_words))
     levels = shared.groupBy("key").agg(F.floor(F.log2(F.count("*"))).alias("level"))
     rated = lookup(shared, levels, ["key"], "inner").repartition(*_STRETCH).groupBy(*_STRETCH)
     gathered = rated.agg(
         gather("position", "key", "level", of="bigint").alias("shingles"),
+        F.max("position").alias("last"),
         F.count("*").alias("count"),
     )
-    possible = gathered.where(F.col("count") >= int(settings.similarity * settings.min_shingles))
+    return gathered.where(F.col("count") >= int(settings.similarity * settings.min_shingles))
+
+
+def _narrowed(shingles: DataFrame, parts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Rated shingles for parts of stretches: those of the whole, with the bounds of the part."""
+    paired = parts.join(shingles.withColumnRenamed("first_word", "first"), "doc_id")
+    inside = paired.where(F.col("first_word").between(F.col("first"), F.col("last")))
+    last = F.col("first_word") + F.col("n_words") - settings.shingle_words
+    return inside.select(*_STRETCH, "shingles", last.alias("last"))
+
+
+def _probes(shingles: DataFrame, settings: PassageSettings) -> DataFrame:
+    def between(table: np.ndarray, first: int, last: int) -> np.ndarray:
+        return _probes_of(*table[:, (first <= table[0]) & (table[0] <= last)], settings)
+
+    def choose(batches: jobs.Batches) -> jobs.Batches:
+        for batch in batches:
+            bounds = (batch[name].to_pylist() for name in ("first_word", "last"))
+            found = list(map(between, tables(batch["shingles"], 3), *bounds))
+            owners = batch.select(_STRETCH).take(
+                np.repeat(np.arange(len(batch)), [probes.shape[1] for probes in found])
+            )
+            yield pa.record_batch([*np.concatenate(found, axis=1), *owners.columns], _PROBE_FIELDS)
+
     schema = ", ".join(f"{name} bigint" for name in _PROBE_FIELDS)
-    return jobs.map_batches(possible, choose, schema)
+    return jobs.map_batches(shingles, choose, schema)
 
 
 def _probes_of(
@@ -188,9 +215,11 @@ def _pairs(probes: DataFrame, sources: DataFrame) -> DataFrame:
     return earlier.select(*_STRETCH, *_SOURCE).distinct()
 
 
-def _verified(stretches: DataFrame, pairs: DataFrame, settings: PassageSettings) -> DataFrame:
-    sources = stretches.select(*_STRETCH, "text").toDF(*_SOURCE, "source_text")
-    both = lookup(pairs, sources, _SOURCE, "inner").join(stretches, _STRETCH)
+def _verified(
+    seekers: DataFrame, holders: DataFrame, pairs: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    sources = holders.select(*_STRETCH, "text").toDF(*_SOURCE, "source_text")
+    both = lookup(pairs, sources, _SOURCE, "inner").join(seekers, _STRETCH)
     both = spread_over_cores(both, *_STRETCH, *_SOURCE)
     align = partial(_align, settings=settings)
     compared = jobs.map_batches(both, lambda rows: verify(align(rows), settings), PASSAGE_SCHEMA)

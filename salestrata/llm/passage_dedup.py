@@ -9,7 +9,7 @@
 No group is expanded into all its pairs. A copy of a whole text is paired with its first holder and
 makes no windows. The windows of a crowded min-hash are paired with its earliest few, which settles
 most of them, and `crowded_passages` searches the text where that could hide a match. So a verbatim
-repeat is always found, and a near repeat of a passage that stays is found with at least the
+repeat is always found, and a near repeat of any earlier passage is found with at least the
 probability that `PassageSettings.recall` asks for, however many documents share its min-hashes.
 """
 

@@ -54,6 +54,10 @@ def edited(found: list[str], every: int, mark: str) -> list[str]:
     return [f"{mark}{i}" if i % every == every // 2 else word for i, word in enumerate(found)]
 
 
+def changed(found: list[str], *places: int) -> list[str]:
+    return [f"changed{i}" if i in places else word for i, word in enumerate(found)]
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 12), max_size=40), max_size=4), st.integers(1, 9))
 def test_windows_are_the_wide_nodes_of_each_cartesian_tree(texts, length):
@@ -167,6 +171,21 @@ def test_near_repeats_are_found_among_the_late_holders_of_common_lines(spark, pa
             assert split_words(row.text) == texts[row.doc_id][:70]
 
 
+@pytest.mark.parametrize("earlier", [2, 10])
+def test_a_holder_that_is_cut_still_serves_as_a_source(spark, earlier):
+    rows = []
+    for group in range(5):
+        passage = words(60, seed=group)
+        variants = [changed(passage, 20)] * earlier + [passage, changed(passage, 40)]
+        for n, held in enumerate(variants):
+            own = [f"own{group}-{n}-{i}" for i in range(40)]
+            rows.append((100 * group + n, " ".join(own[:20] + held + own[20:])))
+    report = {row.doc_id: row for row in passage_report(documents(spark, rows)).collect()}
+    lasts = [report[100 * group + earlier + 1] for group in range(5)]
+    found = [(row.source_doc_ids, len(split_words(row.text))) for row in lasts]
+    assert found == [([row.doc_id - 1], 40) for row in lasts]
+
+
 def test_later_holders_lose_the_passage_and_keep_their_columns(spark, as_if_large):
     passage = prose(50, seed=5)
     rows = [(1, f"é {passage} one"), (2, f"üü\n{passage.replace('k', 'K')}  two"), (3, passage)]
