@@ -118,7 +118,9 @@ def similar_passages(
     covers something new.
     """
     covered = np.zeros(len(text), bool)
-    for runs in _run_choices(text, source, alignments):
+    for runs in _run_choices(text, source, alignments, length, similarity):
+        if all(covered[start:end].all() for _, start, end in runs.T):
+            continue
         for passage in _chains(text, source, _outermost(runs), length, similarity):
             if not covered[passage.start : passage.end].all():
                 covered[passage.start : passage.end] = True
@@ -151,11 +153,12 @@ def _wide_nodes(hashes: np.ndarray, offsets: np.ndarray, length: int) -> np.ndar
 
 
 def _run_choices(
-    text: np.ndarray, source: np.ndarray, alignments: np.ndarray
+    text: np.ndarray, source: np.ndarray, alignments: np.ndarray, length: int, similarity: float
 ) -> Iterator[np.ndarray]:
-    """The aligned runs, and then those together with the runs that were moved to other shifts.
+    """The aligned runs, then those with the runs moved to other shifts, then each shift's alone.
 
-    A moved sentence has no alignment of its own unless it happens to hold a min-hash.
+    A moved sentence has no alignment of its own unless it happens to hold a min-hash. And where the
+    source repeats itself, the runs of one occurrence can hide those of another that fits better.
     """
     runs = _equal_runs(text, source, alignments)
     yield runs
@@ -163,7 +166,14 @@ def _run_choices(
     near = arrays.ranges(starts, ends - starts)
     unmatched = near[~overlapping(near, near + 1, arrays.merge_intervals(*runs[1:]))]
     if unmatched.size and (moved := shared_runs(text, source, unmatched)).size:
-        yield np.concatenate([runs, moved], axis=1)
+        runs = np.concatenate([runs, moved], axis=1)
+        yield runs
+    runs = runs[:, np.argsort(runs[0])]
+    lanes = arrays.run_offsets(runs[0])
+    if len(lanes) > 2:
+        equal = arrays.piece_sums(runs[2] - runs[1], lanes)
+        for lane in np.flatnonzero(equal >= int(similarity * length)):
+            yield runs[:, lanes[lane] : lanes[lane + 1]]
 
 
 def _chains(

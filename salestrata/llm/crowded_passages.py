@@ -227,15 +227,13 @@ def _verified(
 
 
 def _align(batches: jobs.Batches, settings: PassageSettings) -> jobs.Batches:
-    """Add the source's shingles, and an alignment around each that the stretch shares with it."""
-    reach = settings.min_shingles
+    """Add the source's shingles, and align every occurrence of those that the stretch shares."""
     for chunk in chunks(batches):
         texts, sources = (_split(chunk[name], settings) for name in ("text", "source_text"))
         alignments = []
         for text, source, begin in zip(texts, sources, chunk["begin"].to_pylist()):
-            _, at, in_source = np.intersect1d(text, source, return_indices=True)
-            shifts = begin + in_source - at
-            alignments.append(windows.merge_alignments(shifts, at - reach + 1, at + reach))
+            shifts, starts, ends = windows.shared_runs(text, source, np.arange(len(text)))
+            alignments.append(np.stack([begin + shifts, starts, ends]))
         chunk = chunk.append_column("source", table_column(sources))
         chunk = chunk.append_column("alignments", table_column(alignments))
         yield chunk.filter([table.size > 0 for table in alignments])

@@ -13,8 +13,9 @@ from salestrata.llm.compact_windows import (
     dense_groups,
     similar_passages,
 )
+from salestrata.llm.crowded_passages import STRETCH_SCHEMA, remaining_passages
 from salestrata.llm.passage_dedup import passage_report, remove_repeated_passages, repeated_passages
-from salestrata.llm.passages import PassageSettings
+from salestrata.llm.passages import PASSAGE_SCHEMA, PassageSettings
 from tests.llm.corpus import (
     documents,
     in_any_order,
@@ -186,6 +187,23 @@ def test_a_holder_that_is_cut_still_serves_as_a_source(spark, earlier):
     assert found == [([row.doc_id - 1], 40) for row in lasts]
 
 
+def test_every_occurrence_in_a_crowded_stretch_is_aligned(spark):
+    one, other, apart = words(60, seed=1), words(60, seed=2), words(30, seed=3)
+    texts = [
+        one,
+        changed(one, 30) + words(30, seed=4) + changed(one, 30),
+        changed(other, 10, 45) + apart + changed(other, 20, 52) + apart + other,
+        changed(other, 30),
+    ]
+    rows = [(n, n, 0, len(text), 0, " ".join(text)) for n, text in enumerate(texts)]
+    stretches = spark.createDataFrame(rows, STRETCH_SCHEMA)
+    nothing = spark.createDataFrame([], PASSAGE_SCHEMA)
+    steps = remaining_passages(stretches, nothing, PassageSettings())
+    places = ["doc_id", "first_word", "n_words", "source_doc_id", "source_first_word"]
+    found = {tuple(row) for step in steps for row in step.select(places).collect()}
+    assert found == {(1, 0, 60, 0, 0), (1, 90, 60, 0, 0), (3, 0, 60, 2, 180)}
+
+
 def test_later_holders_lose_the_passage_and_keep_their_columns(spark, as_if_large):
     passage = prose(50, seed=5)
     rows = [(1, f"é {passage} one"), (2, f"üü\n{passage.replace('k', 'K')}  two"), (3, passage)]
