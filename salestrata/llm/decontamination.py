@@ -27,6 +27,7 @@ _CHUNK_BYTES = 2 << 20
 _FILTER_BITS_PER_WINDOW = 256
 _MOST_FILTER_BITS = 1 << 27
 _FILTER_SHIFTS = (0, 18, 36)
+_TOKENS_PER_PLAIN_WORD = 3
 _WINDOW_SCHEMA = (
     "id bigint, n_tokens bigint, position bigint, key bigint, "
     "kinds array<tinyint>, tokens array<bigint>"
@@ -139,15 +140,16 @@ def _windows(rows: DataFrame, choose: Callable[[templates.Tokens], Iterator[_Cho
 
 
 def _item_windows(tokens: templates.Tokens, settings: LeakSettings) -> Iterator[_Chosen]:
-    """All windows as spelt, and as templates those that are not mostly slots."""
+    """All windows as spelt, and as templates too if their item has the plain words for a copy."""
     lengths = np.diff(tokens.offsets)
     widths = np.minimum(lengths, settings.window_tokens)
-    words_before = arrays.offsets_of(tokens.kinds == templates.WORD)
+    plain_words = arrays.piece_sums(tokens.kinds == templates.WORD, tokens.offsets)
     for width in np.unique(widths[widths >= settings.min_item_tokens]).tolist():
         items = np.flatnonzero(widths == width)
-        starts = arrays.ranges(tokens.offsets[items], lengths[items] - width + 1)
+        counts = lengths[items] - width + 1
+        starts = arrays.ranges(tokens.offsets[items], counts)
         yield width, arrays.window_hashes(tokens.values, width)[starts], starts
-        telling = starts[3 * (words_before[starts + width] - words_before[starts]) >= width]
+        telling = starts[np.repeat(_TOKENS_PER_PLAIN_WORD * plain_words[items] >= width, counts)]
         yield width, arrays.window_hashes(tokens.template(), width)[telling], telling
 
 
@@ -189,8 +191,11 @@ def _consistent_places(matched: DataFrame) -> DataFrame:
     """The item tokens that each document covers, and whether it `changed` them.
 
     Windows at one shift between item and document belong to one copy, whose slots are checked
-    together. Of an inconsistent copy only the windows count that are spelt as in the item.
+    together. Slots alone tell nothing, so a copy needs plain words for a third of one window. Of an
+    inconsistent copy, the windows count that are spelt as in the item, and those that each have as
+    many plain words if they are consistent among themselves.
     """
+    plain_words = F.size(F.filter("kinds", lambda kind: kind == templates.WORD))
     cells = F.transform(
         "tokens",
         lambda token, index: F.struct(
@@ -199,20 +204,30 @@ def _consistent_places(matched: DataFrame) -> DataFrame:
             token.alias("was"),
             F.get("seen", index).alias("now"),
             (F.col("tokens") == F.col("seen")).alias("verbatim"),
+            (_TOKENS_PER_PLAIN_WORD * plain_words >= F.size("tokens")).alias("telling"),
         ),
     )
     shift = F.col("at") - F.col("position")
     copies = matched.groupBy("doc_id", "item_id", "item_tokens", shift).agg(
-        F.flatten(F.collect_list(cells)).alias("cells")
+        F.flatten(F.collect_list(cells)).alias("cells"), F.max(F.size("tokens")).alias("width")
     )
 
-    def determines(side: str, kinds: list[int]) -> Column:
-        slots = F.filter("cells", lambda cell: cell["kind"].isin(kinds))
+    def determines(among: Column, side: str, kinds: list[int]) -> Column:
+        slots = F.filter(among, lambda cell: cell["kind"].isin(kinds))
         fillings = F.transform(slots, lambda slot: F.xxhash64(slot["was"], slot["now"]))
         return F.size(F.array_distinct(fillings)) == F.size(F.array_distinct(slots[side]))
 
-    all_slots = [templates.NUMBER, templates.UNIT, templates.NAME]
-    consistent = determines("was", all_slots) & determines("now", [templates.NAME])
-    places = copies.withColumn("consistent", consistent).select("*", F.inline("cells"))
-    counted = places.where(F.col("consistent") | F.col("verbatim"))
+    def consistent(among: Column) -> Column:
+        all_slots = [templates.NUMBER, templates.UNIT, templates.NAME]
+        return determines(among, "was", all_slots) & determines(among, "now", [templates.NAME])
+
+    plain = F.filter("cells", lambda cell: cell["kind"] == templates.WORD)
+    worded = _TOKENS_PER_PLAIN_WORD * F.size(F.array_distinct(plain["place"])) >= F.col("width")
+    verdicts = {
+        "whole": worded & consistent(F.col("cells")),
+        "in_part": consistent(F.filter("cells", lambda cell: cell["telling"])),
+    }
+    places = copies.withColumns(verdicts).select("*", F.inline("cells"))
+    in_part = F.col("in_part") & F.col("telling")
+    counted = places.where(F.col("whole") | in_part | F.col("verbatim"))
     return counted.withColumn("changed", F.col("was") != F.col("now"))

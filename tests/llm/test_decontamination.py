@@ -45,6 +45,28 @@ def test_copies_and_consistent_variants_are_caught(spark, any_size):
     assert sum(row.contaminated for row in report) == sum(bool(case[1]) for case in CASES.values())
 
 
+def test_questions_that_are_mostly_numbers_are_caught_with_other_numbers(spark):
+    def numbers(first: int, count: int) -> str:
+        return ", ".join(map(str, range(first, first + count)))
+
+    # These questions are made up for the test.
+    marks = "A class of {} pupils sat {} tests and the teacher wrote down these marks: {}"
+    items = [
+        "What is the mean of 12, 15, 18, 21, 24 and 30?",
+        f"Find the largest among {numbers(1, 20)}",
+        marks.format(20, 2, f"{numbers(40, 18)}, 7, 7"),
+    ]
+    cases = [
+        ("What is the mean of 3, 5, 8, 13, 22 and 34?", [0]),
+        (f"Find the largest among {numbers(50, 20)}", [1]),
+        (marks.format(30, 3, numbers(60, 20)), [2]),
+        (f"a table of readings {numbers(50, 40)} and 9", []),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    report = contamination_report(docs, documents(spark, enumerate(items), "item_id"))
+    assert [row.item_ids for row in sorted(report.collect())] == [leaked for _, leaked in cases]
+
+
 def test_only_the_leaking_rows_go(spark):
     clean = [(1, "fine"), (1, "fine"), (None, "fine too"), (2, None)]
     docs = documents(spark, [*clean, (1, ITEMS[0][1]), (None, ITEMS[2][1])])
