@@ -169,7 +169,8 @@ def _variants(entries: DataFrame, segments: int, width: int) -> DataFrame:
 
 def _verified_pairs(entries: DataFrame, max_distance: int) -> DataFrame:
     signed = entries.select("signature", "fingerprint", "wildcards", "hidden")
-    one, other = signed.alias("one"), signed.alias("other")
+    # The planner takes the variants to be as few as the fingerprints, and would broadcast them.
+    one, other = signed.alias("one"), signed.hint("merge").alias("other")
 
     def differing_bits(name: str) -> Column:
         return F.bit_count(F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}")))

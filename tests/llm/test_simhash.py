@@ -7,6 +7,7 @@ from xxhash import xxh64_intdigest
 from salestrata.llm import simhash
 from salestrata.llm.support.components import connected_components
 from tests.llm.corpus import documents, in_any_order, lower_ascii, odd_rows, split_words, words
+from tests.support import physical_plan
 
 
 def signed(value: int) -> int:
@@ -68,6 +69,12 @@ def test_no_close_pair_is_lost_when_crowded_signatures_are_split(spark, max_dist
     assert in_any_order(found) == in_any_order(expected)
 
 
+def test_the_variants_of_a_small_stored_table_are_not_broadcast(spark, tmp_path):
+    path = str(tmp_path / "fingerprints")
+    spark.range(100).selectExpr("xxhash64(id) AS fingerprint").write.parquet(path)
+    assert "Broadcast" not in physical_plan(simhash.close_pairs(spark.read.parquet(path), 2))
+
+
 def test_a_chain_and_a_hub_each_become_one_component(spark):
     links = [(n, n + 1) for n in range(20)] + [(999, n) for n in range(100, 160)] + [(500, 500)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
