@@ -3,9 +3,12 @@
 import pytest
 
 import corpus_pipeline
+from salestrata.llm import simhash
 from salestrata.llm.queries import read_table
+from salestrata.llm.support.components import connected_components
 from salestrata.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_rows, prose, split_words
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +65,20 @@ def test_odd_rows_that_the_rules_would_drop_pass_the_later_stages(spark, folder)
     assert {row.doc_id for row in packed} == {doc_id for doc_id, _ in rows} - {9001, 9002}
 
 
+def test_near_duplicates_are_linked_without_a_broadcast(spark, folder, monkeypatch):
+    plans = []
+
+    def recording(links):
+        plans.append(physical_plan(links))
+        return connected_components(links)
+
+    monkeypatch.setattr(simhash, "connected_components", recording)
+    docs = documents(spark, [(n, prose(60, seed=n % 2)) for n in range(4)])
+    kept = corpus_pipeline.simhash_near_dedup(spark, docs, folder)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
 def test_empty_tables_give_no_batches(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, folder, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
