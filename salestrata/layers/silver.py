@@ -14,6 +14,7 @@ from salestrata.functions.money import exact_price, finite, rounded_value
 from salestrata.functions.search import is_among
 from salestrata.functions.times import SOURCE_PATTERNS, epoch_seconds, format_time, parse_time
 from salestrata.operators.joins import lookup, stack
+from salestrata.operators.key_filter import split_repeats
 from salestrata.operators.medians import lower_median, value_counts
 from salestrata.operators.picking import first_per_key
 from salestrata.operators.skew import is_small
@@ -91,8 +92,7 @@ def first_sendings(rows: DataFrame, arrival_order: Sequence[str] = BY_LOAD_TIME)
     Of different rows that arrived together, the least by their raw values wins, nulls last.
     """
     ties = [F.asc_nulls_last(name) for name in list(DELIVERY)[1:] if name in rows.columns]
-    first = first_per_key(rows, ["transaction_id"], [*arrival_order, *ties])
-    return first.withColumn("txn_timestamp", parse_time(F.col("txn_timestamp")))
+    return _with_parsed_time(first_per_key(rows, ["transaction_id"], [*arrival_order, *ties]))
 
 
 def clean_unfilled(bronze: DataFrame) -> DataFrame:
@@ -123,8 +123,16 @@ def with_delivery(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
 def clean_with_delivery(
     earlier: DataFrame, delivered: DataFrame, medians: DataFrame | None = None
 ) -> DataFrame:
-    """The silver rows of two parts of bronze."""
-    return clean(with_delivery(earlier, delivered), DELIVERY_LAST, medians).drop("is_new")
+    """The silver rows of two stored parts of bronze.
+
+    A sale that was sent once, with its price, depends on no other row and is not shuffled.
+    """
+    bronze, priced = with_delivery(earlier, delivered), F.col("price").isNotNull()
+    if medians is None:
+        medians = product_medians(price_counts(bronze))
+    once, others = split_repeats(valid_rows(bronze), "transaction_id")
+    settled = clean(others.unionByName(once.where(~priced)), DELIVERY_LAST, medians)
+    return settled.unionByName(_with_parsed_time(once.where(priced))).drop("is_new")
 
 
 def rebuild(table: Table, bronze: DataFrame) -> Table:
@@ -185,5 +193,9 @@ def as_text_records(silver: DataFrame) -> DataFrame:
     )
 
 
+def _with_parsed_time(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("txn_timestamp", parse_time(F.col("txn_timestamp")))
+
+
 def _at_median(rows: DataFrame) -> DataFrame:
     return rows.withColumn("price", F.coalesce("price", "median")).drop("median")
