@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from salestrata.schemas import Schema, conform, ddl
 from salestrata.session import session_settings
 from salestrata.sources import catalog
+from salestrata.sources.compression import parquet_codec
 from salestrata.sources.paths import SharedPath
 
 Marks = Mapping[str, str]
@@ -272,6 +273,8 @@ class Table:
         folder = f"write_id={uuid4()}"
         path = f"{self.data_folder}/{folder}"
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
+        if self._format == PARQUET:
+            writer = writer.option("compression", parquet_codec(rows))
         partitions = None
         if partition_by:
             # Opening files outweighs a small partitioned write, so keep it on all cores.

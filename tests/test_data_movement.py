@@ -7,7 +7,8 @@ import pytest
 
 from salestrata.layers import silver
 from salestrata.operators.key_filter import KeyFilter, split_repeats
-from salestrata.plans import cleaning
+from salestrata.operators.skew import estimated_bytes
+from salestrata.plans import cleaning, common
 from salestrata.session import session_settings
 from salestrata.sources.scratch import materialize
 from tests.awkward_tables import write_tables
@@ -64,3 +65,12 @@ def test_no_repeated_key_is_missed_however_full_the_filter(spark, repeated):
     assert_same_rows(once.union(others), rows)
     assert once.where(f"nvl(key, 0) < {repeated}").isEmpty()
     assert once.isEmpty() == (KeyFilter.of(spark.range(repeated)) is None)
+
+
+def test_ids_are_stored_in_less_than_their_length_unless_a_codec_is_set(spark, warehouse, folder):
+    ids = common.landed(spark, folder).select("transaction_id").distinct().coalesce(1)
+    table, length = warehouse.table("ids"), 32 * SALES
+    assert estimated_bytes(table.replace(ids).read()) < 0.7 * length
+    assert estimated_bytes(materialize(ids)) < 0.7 * length
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "uncompressed"}):
+        assert estimated_bytes(materialize(ids)) > length
