@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from salestrata.functions.money import sale_value
 from salestrata.layers import bronze, customers, dates, facts, sales, silver, update_feed, upkeep
+from salestrata.operators.joins import stack
+from salestrata.operators.key_filter import split_repeats
 from salestrata.session import cloned_session
 from salestrata.sources.scratch import scratch_scope
 from salestrata.sources.tables import Warehouse
@@ -88,9 +90,12 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
     def measure(
         name: str, key: str, quantity: Column | None = None, revenue: Column | None = None
     ) -> DataFrame:
-        totals = warehouse.table(name).read().agg(
+        # A key that occurs once is counted where it lies, so only the others are shuffled.
+        once, others = split_repeats(warehouse.table(name).read(), key)
+        counted = once.withColumn("_has_own_key", F.col(key).isNotNull()).drop(key)
+        totals = stack([others, counted]).agg(
             F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("key_count"),
+            (F.count_distinct(key) + F.count_if("_has_own_key")).alias("key_count"),
             F.sum(F.lit(quantity).cast("bigint")).alias("total_quantity"),
             F.sum(F.lit(revenue).cast("double")).alias("total_revenue"),
         )

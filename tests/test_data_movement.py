@@ -5,7 +5,7 @@ from hashlib import md5
 
 import pytest
 
-from salestrata.layers import silver
+from salestrata.layers import bronze, customers, nightly, silver
 from salestrata.operators.key_filter import KeyFilter, split_repeats
 from salestrata.operators.skew import estimated_bytes
 from salestrata.plans import cleaning, common
@@ -74,3 +74,29 @@ def test_ids_are_stored_in_less_than_their_length_unless_a_codec_is_set(spark, w
     assert estimated_bytes(materialize(ids)) < 0.7 * length
     with session_settings(spark, {"spark.sql.parquet.compression.codec": "uncompressed"}):
         assert estimated_bytes(materialize(ids)) > length
+
+
+def shuffled_rows(rows) -> int:
+    """Compute the rows, and count those that their shuffles write on the way."""
+
+    def written(step) -> int:
+        own, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
+def test_totals_count_ids_exactly_and_shuffle_only_repeated_ones(spark, folder):
+    warehouse = common.with_sales_tables(common.warehouse_with_bronze(spark, folder))
+    buyers = spark.range(3000).selectExpr("nullif(id, 0) AS customer_id")
+    warehouse.table(customers.TABLE).replace(buyers)
+    totals = nightly.table_totals(warehouse)
+    counts = {row.table_name: (row.row_count, row.key_count) for row in totals.collect()}
+    assert counts[bronze.TABLE] == (SALES + SALES // 10, SALES)
+    assert counts[silver.TABLE] == (SALES, SALES)
+    assert counts[customers.TABLE] == (3000, 2999)
+    assert shuffled_rows(totals) < SALES / 4
