@@ -15,6 +15,8 @@ from salestrata.sources.tables import Marks, PartitionValue, Table
 CLUSTER_COLUMNS = ("customer_id", "product_id")
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _SMALLEST_USEFUL_FILE_BYTES = 4 * 1024 * 1024
+# Rows take several times their stored size while a task fetches and sorts them.
+_STORED_BYTES_PER_TASK = 32 * 1024 * 1024
 # A partition is due once it has this many files beyond twice what its size calls for.
 _SPARE_FILES = 16
 
@@ -23,9 +25,12 @@ def clustered(rows: DataFrame, partition_by: str | None, like: DataFrame) -> Dat
     """Arrange new rows as compaction would, so that they are written only once.
 
     Their size and the spread of their ids are taken from the stored rows that they are `like`.
-    The size is the planner's estimate, so files only come near the target size.
+    Each task sorts a bounded share of them into files of its own, which may therefore stay below
+    the target size. The size is the planner's estimate.
     """
-    files = _files_wanted(estimated_bytes(like), TARGET_FILE_BYTES)
+    files = _files_wanted(estimated_bytes(like), _new_file_bytes(TARGET_FILE_BYTES))
+    if files > 1:
+        files = max(files, min(rows.sparkSession.sparkContext.defaultParallelism, _SPARE_FILES))
     return layout.cluster(rows, CLUSTER_COLUMNS, files, partition_by, like)
 
 
@@ -127,10 +132,15 @@ def with_file_numbers(table: Table) -> DataFrame:
 
 def _with_due(table: Table, min_new_files: int, target_file_bytes: int) -> DataFrame:
     """`partition_files`, and whether each partition is to be `compacted`."""
-    piled_up = F.col("files") > 2 * F.col("bytes") / target_file_bytes + _SPARE_FILES
+    called_for = F.col("bytes") / _new_file_bytes(target_file_bytes)
+    piled_up = F.col("files") > 2 * called_for + _SPARE_FILES
     is_due = (F.col("new_files") >= min_new_files) | piled_up
     return partition_files(table).withColumn("compacted", is_due)
 
 
+def _new_file_bytes(target_file_bytes: int) -> int:
+    return min(target_file_bytes, _STORED_BYTES_PER_TASK)
+
+
 def _files_wanted(stored_bytes: int, target_file_bytes: int) -> int:
     return max(1, math.ceil(stored_bytes / target_file_bytes))

@@ -5,14 +5,14 @@ from hashlib import md5
 
 import pytest
 
-from salestrata.layers import bronze, customers, nightly, silver
+from salestrata.layers import bronze, customers, nightly, silver, upkeep
 from salestrata.operators.key_filter import KeyFilter, split_repeats
 from salestrata.operators.skew import estimated_bytes
 from salestrata.plans import cleaning, common
 from salestrata.session import session_settings
 from salestrata.sources.scratch import materialize
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_statement, assert_same_rows
+from tests.support import assert_matches_statement, assert_same_rows, largest_share
 
 SALES = 6000
 
@@ -100,3 +100,9 @@ def test_totals_count_ids_exactly_and_shuffle_only_repeated_ones(spark, folder):
     assert counts[silver.TABLE] == (SALES, SALES)
     assert counts[customers.TABLE] == (3000, 2999)
     assert shuffled_rows(totals) < SALES / 4
+
+
+def test_a_partition_of_the_target_file_size_is_sorted_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(upkeep, "estimated_bytes", lambda rows: upkeep.TARGET_FILE_BYTES)
+    rows = spark.range(8000).selectExpr("true AS part", "id AS customer_id", "id % 7 AS product_id")
+    assert largest_share(upkeep.clustered(rows, "part", rows)) < 1 / 3
