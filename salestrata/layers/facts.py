@@ -15,6 +15,7 @@ from salestrata.functions.times import date_key
 from salestrata.layers import upkeep
 from salestrata.layers.customers import with_surrogate_keys
 from salestrata.operators.intervals import join_in_force
+from salestrata.operators.skew import heavy_keys, is_small
 from salestrata.sources.tables import Marks, Table
 
 TABLE = "fact_sales"
@@ -80,16 +81,25 @@ def rebuild(table: Table, silver: DataFrame, marks: Marks | None = None) -> Tabl
     return store(table, daily_sales(silver), marks)
 
 
+def clustered_totals(lines: DataFrame) -> DataFrame:
+    """`add_up` stored sale lines, and arrange the totals as compaction would.
+
+    One shuffle does both, unless a fact row has so many lines that they must be combined first.
+    """
+    if not is_small(lines) and not heavy_keys(lines, GRAIN).isEmpty():
+        return upkeep.clustered(add_up(lines), "sales_date", lines)
+    return upkeep.clustered(lines, "sales_date", lines, sums())
+
+
 def rebuild_clustered(table: Table, silver: DataFrame, marks: Marks | None = None) -> Table:
     """Like `rebuild`, from a stored silver table, in files that need no compaction afterwards."""
-    rows = upkeep.clustered(daily_sales(silver), "sales_date", sale_lines(silver))
+    rows = clustered_totals(sale_lines(silver))
     return table.replace(rows, partition_by="sales_date", marks=marks, clustered=True)
 
 
 def restate(table: Table, lines: DataFrame, days: Collection[date | None], marks: Marks) -> Table:
     """Replace some dates by the totals of all their sale lines; a date without any vanishes."""
-    rows = upkeep.clustered(add_up(lines), "sales_date", lines)
-    return table.rewrite(rows, partitions=days, marks=marks, clustered=True)
+    return table.rewrite(clustered_totals(lines), partitions=days, marks=marks, clustered=True)
 
 
 def add_sales(table: Table, lines: DataFrame, marks: Marks | None = None) -> Table:

@@ -1,9 +1,9 @@
 """File upkeep: merging small files and clustering rows, without changing any row."""
 
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.functions.curves import z_value
@@ -21,7 +21,9 @@ _STORED_BYTES_PER_TASK = 32 * 1024 * 1024
 _SPARE_FILES = 16
 
 
-def clustered(rows: DataFrame, partition_by: str | None, like: DataFrame) -> DataFrame:
+def clustered(
+    rows: DataFrame, partition_by: str | None, like: DataFrame, totals: Sequence[Column] = ()
+) -> DataFrame:
     """Arrange new rows as compaction would, so that they are written only once.
 
     Their size and the spread of their ids are taken from the stored rows that they are `like`.
@@ -31,7 +33,7 @@ def clustered(rows: DataFrame, partition_by: str | None, like: DataFrame) -> Dat
     files = _files_wanted(estimated_bytes(like), _new_file_bytes(TARGET_FILE_BYTES))
     if files > 1:
         files = max(files, min(rows.sparkSession.sparkContext.defaultParallelism, _SPARE_FILES))
-    return layout.cluster(rows, CLUSTER_COLUMNS, files, partition_by, like)
+    return layout.cluster(rows, CLUSTER_COLUMNS, files, partition_by, like, totals)
 
 
 def compact(

@@ -6,7 +6,7 @@ finer the more files there are, and a cell that fills several files is cut by it
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -62,18 +62,24 @@ def cluster(
     files: int,
     partition_by: str | None = None,
     like: DataFrame | None = None,
+    totals: Sequence[Column] = (),
 ) -> DataFrame:
     """Arrange rows in at most `files` equal, sorted stretches of the curve, partition by partition.
 
     The buckets take a pass over the two columns. For rows that are costly to compute, name stored
-    rows that they are `like`.
+    rows that they are `like`. With `totals`, the rows that share their partition and both columns
+    meet in one task and become one row of these aggregates, which needs no further shuffle.
     """
     placed = _with_curve_position(rows, columns, files, rows if like is None else like)
     order = [*filter(None, [partition_by]), "_position", *columns]
     if partition_by and files == 1:
         arranged = spread_over_cores(placed, partition_by)
+    elif totals:
+        arranged = placed.repartitionByRange(files, *order)
     else:
-        arranged = placed.repartitionByRange(files, *order, "_spread")
+        arranged = placed.repartitionByRange(files, *order, _spread(rows))
+    if totals:
+        arranged = arranged.groupBy(*order).agg(*totals)
     return arranged.sortWithinPartitions(*order).select(rows.columns)
 
 
@@ -91,7 +97,7 @@ def cluster_partitions(
     is_large = is_among(F.col(partition_by), large)
     arranged = spread_over_cores(placed.where(~is_large), partition_by)
     if large:
-        cut = placed.where(is_large).repartitionByRange(sum(large.values()), *order, "_spread")
+        cut = placed.where(is_large).repartitionByRange(sum(large.values()), *order, _spread(rows))
         arranged = arranged.union(cut)
     return arranged.sortWithinPartitions(*order).select(rows.columns)
 
@@ -105,7 +111,7 @@ def buckets_for(files: int) -> int:
 def _with_curve_position(
     rows: DataFrame, columns: tuple[str, str], files: int, like: DataFrame
 ) -> DataFrame:
-    """Add `_position`, and `_spread` by which rows with both ids equal can still be cut apart."""
+    """Add each row's `_position` on the curve."""
     buckets = buckets_for(files)
     shares = [step / buckets for step in range(1, buckets)]
     quantiles = like.approxQuantile(list(columns), shares, 1 / buckets)
@@ -119,5 +125,9 @@ def _with_curve_position(
     return bucketed.withColumns(dict(zip(("_first", "_second"), coordinates))).select(
         *rows.columns,
         hilbert_value(F.col("_first"), F.col("_second"), buckets).alias("_position"),
-        F.xxhash64(*rows.columns).alias("_spread"),
     )
+
+
+def _spread(rows: DataFrame) -> Column:
+    """What cuts apart rows with both ids equal. As a column it would be shuffled with them."""
+    return F.xxhash64(*rows.columns)

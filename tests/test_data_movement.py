@@ -1,18 +1,20 @@
 """Tables beyond the broadcast threshold are refreshed without needless shuffles and writes."""
 
+import re
 from datetime import datetime
 from hashlib import md5
 
 import pytest
 
-from salestrata.layers import bronze, customers, nightly, silver, upkeep
+from salestrata.layers import bronze, customers, facts, nightly, silver, upkeep
+from salestrata.operators import layout
 from salestrata.operators.key_filter import KeyFilter, split_repeats
 from salestrata.operators.skew import estimated_bytes
 from salestrata.plans import cleaning, common
 from salestrata.session import session_settings
 from salestrata.sources.scratch import materialize
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_statement, assert_same_rows, largest_share
+from tests.support import assert_matches_statement, assert_same_rows, largest_share, physical_plan
 
 SALES = 6000
 
@@ -106,3 +108,29 @@ def test_a_partition_of_the_target_file_size_is_sorted_by_several_tasks(spark, m
     monkeypatch.setattr(upkeep, "estimated_bytes", lambda rows: upkeep.TARGET_FILE_BYTES)
     rows = spark.range(8000).selectExpr("true AS part", "id AS customer_id", "id % 7 AS product_id")
     assert largest_share(upkeep.clustered(rows, "part", rows)) < 1 / 3
+
+
+def test_clustering_cuts_equal_ids_apart_without_shuffling_a_hash(spark):
+    rows = materialize(spark.range(8000).selectExpr("id", "1 AS customer_id", "1 AS product_id"))
+    arranged = layout.cluster(rows, upkeep.CLUSTER_COLUMNS, files=8)
+    widths = re.findall(r"\) Exchange\nInput \[(\d+)]", physical_plan(arranged))
+    assert widths == [str(len([*rows.columns, "_position"]))]
+    assert largest_share(arranged) < 1 / 4
+
+
+@pytest.mark.parametrize("file_bytes", [4000, upkeep.TARGET_FILE_BYTES])
+def test_the_fact_is_added_up_and_clustered_in_one_shuffle(spark, folder, monkeypatch, file_bytes):
+    monkeypatch.setattr(upkeep, "TARGET_FILE_BYTES", file_bytes)
+    lines = materialize(common.sales(spark, folder))
+    twice = lines.union(lines)
+    totals = facts.clustered_totals(twice)
+    assert physical_plan(totals).count(") Exchange") == 1
+    assert_same_rows(totals, facts.add_up(twice))
+
+
+def test_the_lines_of_a_heavy_fact_row_are_combined_before_the_shuffle(spark, folder, as_if_large):
+    line = materialize(common.sales(spark, folder).limit(1))
+    lines = materialize(line.crossJoin(spark.range(5000)).drop("id"))
+    totals = facts.clustered_totals(lines)
+    assert [row.total_quantity for row in totals.collect()] == [5000]
+    assert shuffled_rows(totals) < 100
