@@ -100,6 +100,12 @@ def clean_unfilled(bronze: DataFrame) -> DataFrame:
     return first_sendings(valid_rows(bronze))
 
 
+def clean_batch_unfilled(bronze: DataFrame) -> DataFrame:
+    """`clean_unfilled` for stored rows, which are read twice more to shuffle only resent ones."""
+    once, others = split_repeats(valid_rows(bronze), "transaction_id")
+    return clean_unfilled(others).unionByName(_with_parsed_time(once))
+
+
 def clean(
     bronze: DataFrame, arrival_order: Sequence[str] = BY_LOAD_TIME, medians: DataFrame | None = None
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salestrata.operators.skew import broadcast_limit, is_small
+from salestrata.operators.skew import broadcast_limit, is_small, materialize_if_large
 from salestrata.sources.scratch import materialize
 
 # A key sets one bit in each 64-bit word of its block.
@@ -72,6 +72,17 @@ def split_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return rows.limit(0), rows
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join of stored rows with one column, which leaves most unmatched rows in place."""
+    (key,) = keys.columns
+    absent, doubtful = rows.limit(0), rows
+    if not is_small(rows) and _most_blocks(rows) > 0 and keys.dtypes == rows.select(key).dtypes:
+        keys = materialize_if_large(keys)
+        if not is_small(keys) and (found := KeyFilter.of(keys)):
+            absent, doubtful = found.split(rows, key)
+    return absent.unionByName(doubtful.join(keys, key, "left_anti"))
+
+
 def _most_blocks(rows: DataFrame) -> int:
     return broadcast_limit(rows.sparkSession) // (8 * len(_WORDS))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.functions.search import fetch_sorted_values
+from salestrata.sources.compression import parquet_codec
 from salestrata.sources.paths import SharedPath
 from salestrata.sources.scratch import scratch_path
 from salestrata.streaming.job import StreamingJob
@@ -18,7 +19,8 @@ def replay(job: StreamingJob, rows: DataFrame, batches: int = 3) -> DataFrame:
     spark = rows.sparkSession
     root = SharedPath(spark, scratch_path(spark, "replay"))
     staged, inbox = root / "staged", root / "inbox"
-    _with_instalments(rows, batches).write.partitionBy("instalment").parquet(str(staged))
+    writer = _with_instalments(rows, batches).write.partitionBy("instalment")
+    writer.parquet(str(staged), compression=parquet_codec(rows))
 
     present = staged.names()
     names = [f"instalment={number}" for number in range(batches)]

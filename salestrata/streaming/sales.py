@@ -23,7 +23,7 @@ from salestrata.streaming.job import MicroBatch, StreamingJob
 
 def unseen_sales(rows: DataFrame, seen: Table) -> DataFrame:
     """The clean first sendings among bronze rows whose ids the table does not hold yet."""
-    return rows_not_in(seen, silver.clean_unfilled(rows), "transaction_id")
+    return rows_not_in(seen, silver.clean_batch_unfilled(rows), "transaction_id")
 
 
 def accumulate(table: Table, additions: DataFrame, keys: list[str], batch: MicroBatch) -> Table:

@@ -8,9 +8,9 @@ import pytest
 
 from salestrata.layers import bronze, customers, facts, nightly, silver, upkeep
 from salestrata.operators import layout
-from salestrata.operators.key_filter import KeyFilter, split_repeats
+from salestrata.operators.key_filter import KeyFilter, split_repeats, without_keys
 from salestrata.operators.skew import estimated_bytes
-from salestrata.plans import cleaning, common
+from salestrata.plans import cleaning, common, streams
 from salestrata.session import session_settings
 from salestrata.sources.scratch import materialize
 from tests.awkward_tables import write_tables
@@ -134,3 +134,16 @@ def test_the_lines_of_a_heavy_fact_row_are_combined_before_the_shuffle(spark, fo
     totals = facts.clustered_totals(lines)
     assert [row.total_quantity for row in totals.collect()] == [5000]
     assert shuffled_rows(totals) < 100
+
+
+def test_a_stream_ranks_only_the_sales_that_a_batch_repeats(spark, folder, ranked_rows):
+    fact = streams.stream_fact_upsert(spark, folder)
+    assert_matches_statement(fact, "stream_fact_upsert", folder)
+    assert sum(ranked_rows) < SALES / 4
+
+
+def test_dropping_known_keys_leaves_the_other_rows_in_place(spark):
+    rows = materialize(spark.range(10_000).selectExpr("id", "md5(string(nullif(id, 0))) AS key"))
+    kept = without_keys(rows, materialize(rows.where("id < 500").select("key")))
+    assert_same_rows(kept, rows.where("id = 0 OR id >= 500"))
+    assert shuffled_rows(kept) < 1500
