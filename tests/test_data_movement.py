@@ -3,6 +3,7 @@
 import re
 from datetime import datetime
 from hashlib import md5
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from salestrata.layers import bronze, customers, facts, nightly, silver, upkeep
 from salestrata.operators import layout
 from salestrata.operators.key_filter import KeyFilter, split_repeats, without_keys
 from salestrata.operators.skew import estimated_bytes
+from salestrata.operators.stored_keys import held_keys
 from salestrata.plans import cleaning, common, streams
 from salestrata.session import session_settings
 from salestrata.sources.scratch import materialize
@@ -147,3 +149,11 @@ def test_dropping_known_keys_leaves_the_other_rows_in_place(spark):
     kept = without_keys(rows, materialize(rows.where("id < 500").select("key")))
     assert_same_rows(kept, rows.where("id = 0 OR id >= 500"))
     assert shuffled_rows(kept) < 1500
+
+
+def test_a_delivery_is_looked_up_without_copying_the_stored_ids(spark, warehouse, folder):
+    table = common.stored_silver(warehouse, folder)
+    held = held_keys(table, common.delivery(spark, folder).select("transaction_id"))
+    assert_same_rows(held, [sale(n)[:1] for n in range(SALES - 500, SALES)])
+    assert not Path(table.location, "index").exists()
+    assert 0 < shuffled_rows(held) < SALES / 3
