@@ -232,13 +232,30 @@ def _align(batches: jobs.Batches, settings: PassageSettings) -> jobs.Batches:
         texts, sources = (_split(chunk[name], settings) for name in ("text", "source_text"))
         alignments = []
         for text, source, begin in zip(texts, sources, chunk["begin"].to_pylist()):
-            shifts, starts, ends = windows.shared_runs(text, source, np.arange(len(text)))
+            shared = _shared_positions(text, source, settings)
+            if not shared.size:
+                alignments.append(np.zeros((3, 0), np.int64))
+                continue
+            shifts, starts, ends = windows.shared_runs(text, source, shared)
             alignments.append(np.stack([begin + shifts, starts, ends]))
         chunk = chunk.append_column("source", table_column(sources))
         chunk = chunk.append_column("alignments", table_column(alignments))
         yield chunk.filter([table.size > 0 for table in alignments])
 
 
+def _shared_positions(
+    text: np.ndarray, source: np.ndarray, settings: PassageSettings
+) -> np.ndarray:
+    """Where the text has a shingle of the source, or nowhere if they are too sparse to match.
+
+    Shared shingles fill at least the `similarity` of every passage that verification accepts.
+    """
+    ordered = np.sort(source)
+    shared = np.flatnonzero(ordered.take(ordered.searchsorted(text), mode="clip") == text)
+    dense, _ = windows.dense_groups(shared, settings.min_shingles, settings.similarity)
+    return shared if dense.size else shared[:0]
+
+
 def _split(column: pa.Array, settings: PassageSettings) -> list[np.ndarray]:
     """Each text's shingles."""
     shingles, offsets = shingles_of(column, settings.shingle_words)

@@ -3,6 +3,7 @@ from collections import defaultdict
 from itertools import combinations, permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from salestrata.llm.compact_windows import (
     dense_groups,
     similar_passages,
 )
-from salestrata.llm.crowded_passages import STRETCH_SCHEMA, remaining_passages
+from salestrata.llm.crowded_passages import STRETCH_SCHEMA, _align, remaining_passages
 from salestrata.llm.passage_dedup import passage_report, remove_repeated_passages, repeated_passages
 from salestrata.llm.passages import PASSAGE_SCHEMA, PassageSettings
 from tests.llm.corpus import (
@@ -204,6 +205,15 @@ def test_every_occurrence_in_a_crowded_stretch_is_aligned(spark):
     assert found == {(1, 0, 60, 0, 0), (1, 90, 60, 0, 0), (3, 0, 60, 2, 180)}
 
 
+def test_pairs_with_too_few_shared_shingles_are_not_aligned():
+    source = words(60, seed=1)
+    texts = [changed(source, 30), source[:25] + words(35, seed=2), words(60, seed=3)]
+    pair = {"source_text": " ".join(source), "begin": 0}
+    rows = [{"doc_id": n, "text": " ".join(text), **pair} for n, text in enumerate(texts)]
+    (aligned,) = _align([pa.RecordBatch.from_pylist(rows)], PassageSettings())
+    assert aligned["doc_id"].to_pylist() == [0]
+
+
 def test_later_holders_lose_the_passage_and_keep_their_columns(spark, as_if_large):
     passage = prose(50, seed=5)
     rows = [(1, f"é {passage} one"), (2, f"üü\n{passage.replace('k', 'K')}  two"), (3, passage)]
