@@ -17,6 +17,7 @@ import numpy as np
 from salestrata.llm.support import arrays
 
 _COMPARED_AT_ONCE = 1 << 20
+_COUNTED_LENGTHS = 3
 _ROUNDING = 1e-6
 
 
@@ -83,15 +84,61 @@ def merge_alignments(shifts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
     return np.stack([starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF])
 
 
-def dense_groups(positions: np.ndarray, length: int, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The index ranges of sorted positions that span at least `length` and fill `share` of it."""
+def dense_groups(
+    positions: np.ndarray, length: int, share: float, slack: float = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The index ranges of sorted positions that span at least `length` and fill `share` of it.
+
+    They may fall short of that share by `slack` positions.
+    """
     balance = np.arange(len(positions)) - share * positions
     best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
-    lasts = np.searchsorted(-best_ahead, 1 - share + _ROUNDING - balance, "right") - 1
+    lasts = np.searchsorted(-best_ahead, 1 - share + slack + _ROUNDING - balance, "right") - 1
     firsts = np.flatnonzero(positions[lasts] - positions + 1 >= length)
     return arrays.merge_intervals(firsts, lasts[firsts] + 1)
 
 
+def could_match(
+    text: np.ndarray, keys: np.ndarray, places: np.ndarray, length: int, similarity: float
+) -> bool:
+    """False only if no source with these shingles at these places has a similar passage.
+
+    Equal shingles must fill enough of a passage in the text and in the source together. It can be
+    shorter in the source by no more than the shifts between the two differ. The `keys` are sorted,
+    and equal ones by their place.
+    """
+    firsts = keys.searchsorted(text)
+    shared = np.flatnonzero(keys.take(firsts, mode="clip") == text)
+    if len(shared) < int(similarity * length):
+        return False
+    per_side = similarity / (1 + similarity)
+    for low, high in zip(*dense_groups(shared, length, similarity)):
+        at = shared[low:high]
+        lasts = keys.searchsorted(text[at], "right") - 1
+        leeway = (places[lasts] - at).max() - (places[firsts[at]] - at).min()
+        if dense_groups(at, length, 2 * per_side, per_side * leeway)[0].size:
+            return True
+    return False
+
+
+def worth_aligning(
+    text: np.ndarray, source: np.ndarray, length: int, similarity: float
+) -> np.ndarray:
+    """The positions of shared shingles, without those where no passage can have the similarity.
+
+    Repetitive texts line up in very many ways, even where they share few different shingles.
+    """
+    is_shared = np.isin(text, source)
+    shared = np.flatnonzero(is_shared)
+    found = [shared[:0]]
+    for low, high in zip(*dense_groups(shared, length, similarity)):
+        span = slice(shared[low], shared[high - 1] + 1)
+        spare = 1 / similarity - 1 + _ROUNDING - _least_excess(text[span], is_shared[span], length)
+        if spare >= 0 and spare >= _least_excess(source, np.isin(source, text[span]), length):
+            found.append(shared[low:high])
+    return np.concatenate(found)
+
+
 def shared_runs(text: np.ndarray, source: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """Alignments of the text's shingles at these positions with every equal one of the source."""
     order = np.argsort(source)
@@ -136,6 +183,28 @@ def jaccard(one: np.ndarray, other: np.ndarray) -> float:
     return (in_one + in_other - in_either) / in_either
 
 
+def _least_excess(own: np.ndarray, is_shared: np.ndarray, length: int) -> float:
+    """A lower bound, for any passage, of its different unshared shingles per shared one.
+
+    A long passage has at least the unshared ones of its beginning, and at most all shared ones.
+    """
+    reach = min(_COUNTED_LENGTHS * length, len(own))
+    order, previous = np.argsort(own, kind="stable"), np.repeat([-1, len(own)], [len(own), reach])
+    again = np.flatnonzero(~arrays.differs_from_previous(own[order]))
+    previous[order[again]] = order[again - 1]
+    is_shared = np.append(is_shared, np.zeros(reach, bool))
+    all_shared = np.count_nonzero(is_shared & (previous < 0))
+    starts, step, least = np.flatnonzero(is_shared), _COMPARED_AT_ONCE // reach + 1, np.inf
+    for first in range(0, len(starts), step):
+        at = starts[first : first + step, None] + np.arange(reach)
+        is_new, is_end = previous[at] < at[:, :1], is_shared[at]
+        shared, unshared = ((is_new & kind).cumsum(1, np.int32) for kind in (is_end, ~is_end))
+        is_end[:, : length - 1] = False
+        least = (unshared[is_end] / shared[is_end]).min(initial=least)
+        least = (unshared[at[:, -1] < starts[-1], -1] / all_shared).min(initial=least)
+    return least
+
+
 def _wide_nodes(hashes: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
     """The positions that are the leftmost minimum of `length` consecutive hashes of a text."""
     least, where, covered = hashes, np.zeros(len(hashes), np.min_scalar_type(length)), 1

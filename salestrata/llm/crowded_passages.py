@@ -5,12 +5,17 @@ holders would be quadratic. The stretches of text around them are therefore cut
 apart: word for word, and then by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006), which finds
 two similar passages through the rarest shingle that they share.
 
+Near copies share even their rarest shingles. They form a few families, whose `outlines` have every
+shingle of every member in its place. What can match no outline can match no member, so a few
+comparisons stand for all of them.
+
 A stretch is a row of `STRETCH_SCHEMA`: the `text` of `n_words` words from a document's word
 `first_word`, which is its byte `start`.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestrata.llm import compact_windows as windows
+from salestrata.llm.outlines import OUTLINE_SCHEMA, merge_outlines
 from salestrata.llm.passages import PASSAGE_SCHEMA, PassageSettings, shingles_of, verify
 from salestrata.llm.support import arrays, jobs, packed
 from salestrata.llm.support.gathered import gather, table_column, tables
@@ -32,8 +38,10 @@ STRETCH_SCHEMA = (
 
 _STRETCH = ["doc_id", "first_word"]
 _SOURCE = ["source_doc_id", "begin"]
-_PROBE_FIELDS = ["key", "shape", *_STRETCH]
+_PROBE_FIELDS = ["key", "shape", "family", *_STRETCH]
 _SOURCES_GROWTH = 8
+# The holders of a probe that has more are tried one by one.
+_MOST_FAMILIES = 200
 
 Intervals = tuple[np.ndarray, np.ndarray]
 
@@ -81,15 +89,16 @@ def remaining_passages(
     """Verified repeats among what the passages already `found` leave of the stretches.
 
     Each step compares the holders of a probe with its earliest holders and cuts out what matches.
-    What is left meets more holders in the next step, until every earlier one has been tried. Only
-    the side that seeks a match is cut: a passage that is itself a repeat still serves as a source.
+    What is left meets more holders in the next step, until every earlier one has been tried or is
+    ruled out by its family's outlines. Only the side that seeks a match is cut: a passage that is
+    itself a repeat still serves as a source.
     """
     if stretches.isEmpty():
         return
     shingles = jobs.store(_rated_shingles(stretches, settings))
     held = jobs.store(_probes(shingles, settings))
     seekers = holders = jobs.store(stretches.join(held, _STRETCH, "left_semi"))
-    sources = settings.sources_per_hash
+    sources, families, outlines = settings.sources_per_hash, None, None
     while not seekers.isEmpty():
         sources *= _SOURCES_GROWTH
         seekers = jobs.store(_without(seekers, found, settings))
@@ -99,8 +108,13 @@ def remaining_passages(
         earliest = jobs.store(_earliest_shapes(held.join(probes, "key", "left_semi"), sources + 1))
         found = jobs.store(_verified(seekers, holders, _pairs(probes, earliest), settings))
         yield found
-        untried = _pairs(probes, earliest.where(F.col("rank") > sources))
-        seekers = seekers.join(untried, _STRETCH, "left_semi")
+        beyond = _with_earlier(probes, earliest.where(F.col("rank") > sources))
+        untried = jobs.store(beyond.select(*_STRETCH, "key"))
+        if untried.isEmpty():
+            return
+        if families is None:
+            families, outlines = _outlined(shingles, held, untried, settings)
+        seekers = jobs.store(_hopeful(seekers, untried, families, outlines, settings))
 
 
 def _parts(chunk: pa.RecordBatch, wanted: Iterable[Intervals], min_words: int) -> jobs.Batches:
@@ -192,16 +206,83 @@ def _probes_of(
     so a common line that is shorter than a passage yields no probe. The shape is a hash of those
     shingles and their places: holders with equal shapes would serve equally as the source.
     """
-    found, order = [np.zeros((2, 0), np.int64)], np.lexsort((keys, positions))
+    found = [np.zeros((3, 0), np.int64)]
+    for level, family, group in _groups(positions, keys, levels, settings):
+        shape = arrays.tuple_hashes([keys[group], positions[group] - positions[group[0]]])
+        probes = np.unique(keys[group[levels[group] == level]])
+        marks = (np.full_like(probes, mark) for mark in (shape.view(np.int64).sum(), family))
+        found.append(np.stack([probes, *marks]))
+    return np.concatenate(found, axis=1)
+
+
+def _groups(
+    positions: np.ndarray, keys: np.ndarray, levels: np.ndarray, settings: PassageSettings
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Per level, the dense groups of shingles at least that frequent, each with its family.
+
+    A family is named after the level and the least key, which near copies mostly have in common.
+    """
+    order = np.lexsort((keys, positions))
     for level in np.unique(levels):
         usable = order[levels[order] >= level]
         dense = windows.dense_groups(positions[usable], settings.min_shingles, settings.similarity)
         for low, high in zip(*dense):
-            group = usable[low:high]
-            shape = arrays.tuple_hashes([keys[group], positions[group] - positions[group[0]]])
-            probes = np.unique(keys[group[levels[group] == level]])
-            found.append(np.stack([probes, np.full_like(probes, shape.view(np.int64).sum())]))
-    return np.concatenate(found, axis=1)
+            yield level, keys[usable[low:high]].min() ^ level, usable[low:high]
+
+
+def _outlined(
+    shingles: DataFrame, held: DataFrame, probes: DataFrame, settings: PassageSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The families that hold each probe's `key`, with null for too many, and their outlines."""
+
+    def placed(batches: jobs.Batches) -> jobs.Batches:
+        for batch in batches:
+            found = []
+            for table, wanted in zip(tables(batch["shingles"], 3), batch["families"].to_pylist()):
+                for _, family, group in _groups(*table, settings):
+                    if family in wanted:
+                        at, keys, _ = table[:, group]
+                        found.append((family, np.stack([keys, at - at[keys.argmin()]])))
+            if found:
+                names, each = zip(*sorted(found, key=itemgetter(0)))
+                yield pa.record_batch({"family": np.array(names), "outline": table_column(each)})
+
+    members = held.join(jobs.store(probes.select("key").distinct()), "key", "left_semi")
+    different = members.select("key", "family").distinct()
+    ranked = top_per_key(different, ["key"], ["family"], _MOST_FAMILIES + 1, "rank")
+    named = F.when(F.col("rank") <= _MOST_FAMILIES, F.col("family")).alias("family")
+
+    by_holder = members.groupBy(*_STRETCH).agg(F.collect_set("family").alias("families"))
+    holders = shingles.join(by_holder, _STRETCH)
+    by_task = jobs.map_batches(holders, lambda rows: merge_outlines(placed(rows)), OUTLINE_SCHEMA)
+    by_family = by_task.repartition("family").sortWithinPartitions("family")
+    outlines = jobs.map_batches(by_family, merge_outlines, OUTLINE_SCHEMA)
+    return jobs.store(ranked.select("key", named)), jobs.store(outlines)
+
+
+def _hopeful(
+    seekers: DataFrame,
+    probes: DataFrame,
+    families: DataFrame,
+    outlines: DataFrame,
+    settings: PassageSettings,
+) -> DataFrame:
+    """The seekers with one of these probes whose holders are not all ruled out by outlines."""
+    limits = settings.min_shingles, settings.similarity
+
+    def fits(text: np.ndarray, outline: np.ndarray) -> bool:
+        return not outline.size or windows.could_match(text, *outline, *limits)
+
+    def sift(batches: jobs.Batches) -> jobs.Batches:
+        for chunk in chunks(batches):
+            verdicts = map(fits, _split(chunk["text"], settings), tables(chunk["outline"], 2))
+            yield chunk.select(_STRETCH).filter(list(verdicts))
+
+    met = probes.join(families, "key", "left").select(*_STRETCH, "family").distinct()
+    both = met.join(seekers, _STRETCH).join(outlines, "family", "left")
+    both = both.select(*_STRETCH, "text", F.coalesce("outline", F.array()).alias("outline"))
+    fitting = jobs.map_batches(both, sift, "doc_id bigint, first_word bigint")
+    return seekers.join(fitting, _STRETCH, "left_semi")
 
 
 def _earliest_shapes(probes: DataFrame, count: int) -> DataFrame:
@@ -209,10 +290,13 @@ def _earliest_shapes(probes: DataFrame, count: int) -> DataFrame:
     return top_per_key(firsts.select("key", "first.*"), ["key"], _STRETCH, count, "rank")
 
 
-def _pairs(probes: DataFrame, sources: DataFrame) -> DataFrame:
+def _with_earlier(probes: DataFrame, sources: DataFrame) -> DataFrame:
     paired = probes.join(sources.select("key", *_STRETCH).toDF("key", *_SOURCE), "key")
-    earlier = paired.where(F.col("source_doc_id") < F.col("doc_id"))
-    return earlier.select(*_STRETCH, *_SOURCE).distinct()
+    return paired.where(F.col("source_doc_id") < F.col("doc_id"))
+
+
+def _pairs(probes: DataFrame, sources: DataFrame) -> DataFrame:
+    return _with_earlier(probes, sources).select(*_STRETCH, *_SOURCE).distinct()
 
 
 def _verified(
@@ -228,12 +312,14 @@ def _verified(
 
 def _align(batches: jobs.Batches, settings: PassageSettings) -> jobs.Batches:
     """Add the source's shingles, and align every occurrence of those that the stretch shares."""
+    limits = settings.min_shingles, settings.similarity
     for chunk in chunks(batches):
         texts, sources = (_split(chunk[name], settings) for name in ("text", "source_text"))
         alignments = []
         for text, source, begin in zip(texts, sources, chunk["begin"].to_pylist()):
-            shared = _shared_positions(text, source, settings)
-            if not shared.size:
+            places = np.argsort(source, kind="stable")
+            lines_up = windows.could_match(text, source[places], places, *limits)
+            if not lines_up or not (shared := windows.worth_aligning(text, source, *limits)).size:
                 alignments.append(np.zeros((3, 0), np.int64))
                 continue
             shifts, starts, ends = windows.shared_runs(text, source, shared)
@@ -243,20 +329,9 @@ def _align(batches: jobs.Batches, settings: PassageSettings) -> jobs.Batches:
         yield chunk.filter([table.size > 0 for table in alignments])
 
 
-def _shared_positions(
-    text: np.ndarray, source: np.ndarray, settings: PassageSettings
-) -> np.ndarray:
-    """Where the text has a shingle of the source, or nowhere if they are too sparse to match.
-
-    Shared shingles fill at least the `similarity` of every passage that verification accepts.
-    """
-    ordered = np.sort(source)
-    shared = np.flatnonzero(ordered.take(ordered.searchsorted(text), mode="clip") == text)
-    dense, _ = windows.dense_groups(shared, settings.min_shingles, settings.similarity)
-    return shared if dense.size else shared[:0]
-
-
 def _split(column: pa.Array, settings: PassageSettings) -> list[np.ndarray]:
     """Each text's shingles."""
-    shingles, offsets = shingles_of(column, settings.shingle_words)
-    return np.split(shingles.view(np.int64), offsets[1:-1])
+    texts = column.dictionary_encode()
+    shingles, offsets = shingles_of(texts.dictionary, settings.shingle_words)
+    different = np.split(shingles.view(np.int64), offsets[1:-1])
+    return [different[text] for text in texts.indices.to_pylist()]

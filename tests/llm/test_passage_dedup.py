@@ -8,13 +8,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from salestrata.llm import crowded_passages
 from salestrata.llm.compact_windows import (
     agreed_intervals,
     compact_windows,
+    could_match,
     dense_groups,
+    shared_runs,
     similar_passages,
+    worth_aligning,
 )
 from salestrata.llm.crowded_passages import STRETCH_SCHEMA, _align, remaining_passages
+from salestrata.llm.outlines import merge_outlines
 from salestrata.llm.passage_dedup import passage_report, remove_repeated_passages, repeated_passages
 from salestrata.llm.passages import PASSAGE_SCHEMA, PassageSettings
 from tests.llm.corpus import (
@@ -214,6 +219,87 @@ def test_pairs_with_too_few_shared_shingles_are_not_aligned():
     assert aligned["doc_id"].to_pylist() == [0]
 
 
+@settings(deadline=None, max_examples=1000)
+@given(*[st.lists(st.integers(0, 14), min_size=1, max_size=25)] * 2, st.integers(1, 8))
+def test_no_similar_passage_is_ruled_out_beforehand(text, source, length):
+    text, source = np.array(text), np.array(source)
+    alignments = shared_runs(text, source, np.arange(len(text)))
+    places = np.argsort(source, kind="stable")
+    for similarity in (0.4, 0.8, 1.0):
+        limits = length, similarity
+        if alignments.size and (found := list(similar_passages(text, source, alignments, *limits))):
+            assert could_match(text, source[places], places, *limits)
+            fewer = shared_runs(text, source, worth_aligning(text, source, *limits))
+            assert list(similar_passages(text, source, fewer, *limits)) == found
+
+
+def test_repetitive_texts_with_few_shingles_in_common_are_not_aligned():
+    source = ["la"] * 40 + ["li"] * 20 + ["lo"] * 40
+    texts = [["la"] * 40 + ["lo"] * 40, ["la"] * 39 + ["li"] * 20]
+    pair = {"source_text": " ".join(source), "begin": 0}
+    rows = [{"doc_id": n, "text": " ".join(text), **pair} for n, text in enumerate(texts)]
+    (aligned,) = _align([pa.RecordBatch.from_pylist(rows)], PassageSettings())
+    assert aligned["doc_id"].to_pylist() == [1]
+
+
+def test_long_periodic_texts_that_just_miss_are_not_aligned():
+    text, source = np.tile(np.arange(30), 200), np.tile(np.arange(5, 35), 200)
+    assert worth_aligning(text, source, 46, 0.8).size == 0
+    assert worth_aligning(text, text, 46, 0.8).size == len(text)
+
+
+def test_outlines_join_what_lies_alike_and_give_up_on_varied_families():
+    members = {
+        1: [[5, 0, 6, 1], [5, 0, 7, 2], [5, 0, 7, 3]],
+        2: [[5, 0, 6, place] for place in range(300)],
+        3: [[5, 0], []],
+    }
+    rows = [{"family": name, "outline": each} for name in members for each in members[name]]
+    merged = merge_outlines([pa.RecordBatch.from_pylist(rows)])
+    expected = [[[5, 0, 6, 1, 7, 2], [5, 0, 7, 3]], [[]], [[]]]
+    assert [batch["outline"].to_pylist() for batch in merged] == expected
+
+
+def near_misses(count: int) -> list[list[str]]:
+    """Texts trimmed in 25 ways, whose own four words in the middle keep them from matching."""
+    common = words(60, seed=1)
+    starts, ends = ([common[i:28] for i in range(5)], [common[32 : 60 - i] for i in range(5)])
+    middles = ([f"own{n}-{i}" for i in range(4)] for n in range(count))
+    return [starts[n % 5] + middle + ends[n // 5 % 5] for n, middle in enumerate(middles)]
+
+
+def crowded_matches(spark, texts: list[list[str]]) -> set[tuple[int, int]]:
+    rows = [(n, n, 0, len(text), 0, " ".join(text)) for n, text in enumerate(texts)]
+    stretches = spark.createDataFrame(rows, STRETCH_SCHEMA).coalesce(1).localCheckpoint()
+    nothing = spark.createDataFrame([], PASSAGE_SCHEMA)
+    steps = remaining_passages(stretches, nothing, PassageSettings(sources_per_hash=1))
+    return {(row.doc_id, row.source_doc_id) for step in steps for row in step.collect()}
+
+
+def test_near_copies_that_just_miss_are_not_compared_in_all_pairs(spark, monkeypatch):
+    compared, verified = [], crowded_passages._verified
+
+    def counting(seekers, holders, pairs, settings):
+        compared.append(pairs.count())
+        return verified(seekers, holders, pairs, settings)
+
+    monkeypatch.setattr(crowded_passages, "_verified", counting)
+    texts = near_misses(400)
+    assert crowded_matches(spark, texts) == set()
+    assert len(compared) == 1 and compared[0] < 20 * len(texts)
+
+
+@pytest.mark.parametrize(
+    "exceeded", [None, "crowded_passages._MOST_FAMILIES"], ids=["outlined", "one_by_one"]
+)
+def test_a_late_source_is_found_behind_near_copies_that_just_miss(spark, monkeypatch, exceeded):
+    if exceeded:
+        monkeypatch.setattr(f"salestrata.llm.{exceeded}", 0)
+    *texts, last = near_misses(26)
+    # Without the words in the middle, a text shares 48 of 60 shingles with the last.
+    assert (26, 25) in crowded_matches(spark, [*texts, last[:28] + last[32:], last])
+
+
 def test_later_holders_lose_the_passage_and_keep_their_columns(spark, as_if_large):
     passage = prose(50, seed=5)
     rows = [(1, f"é {passage} one"), (2, f"üü\n{passage.replace('k', 'K')}  two"), (3, passage)]
