@@ -62,7 +62,8 @@ def drop_near_duplicates(
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
     firsts = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     copy = jobs.spare_name(docs, "copy")
-    numbered = docs.join(firsts, "doc_id", "left_semi").withColumn(
+    # Most documents are firsts, too many to broadcast, and the window needs this shuffle anyway.
+    numbered = docs.join(firsts.hint("shuffle_hash"), "doc_id", "left_semi").withColumn(
         copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     )
     kept = numbered.where(F.col(copy) == 1).drop(copy)

@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from salestrata.llm import simhash
 from salestrata.llm.queries import read_table
+from salestrata.llm.support import jobs
 from salestrata.llm.support.components import connected_components
 from salestrata.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_rows, prose, split_words
@@ -79,6 +80,23 @@ def test_near_duplicates_are_linked_without_a_broadcast(spark, folder, monkeypat
     assert len(plans) == 1 and "Broadcast" not in plans[0]
 
 
+def test_near_duplicates_are_dropped_without_broadcasting_a_row_per_document(
+    spark, folder, monkeypatch
+):
+    plans, store = [], jobs.store
+
+    def recording(rows, path=None):
+        plans.append(physical_plan(rows))
+        return store(rows, path)
+
+    monkeypatch.setattr(jobs, "store", recording)
+    docs = spark.range(41_000).selectExpr("id AS doc_id", "concat('w', id % 40000) AS text")
+    kept = corpus_pipeline.simhash_near_dedup(spark, docs, folder)
+    assert "component_id" in plans[-1] and "Broadcast" not in plans[-1]
+    assert "Broadcast" not in physical_plan(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(40_000))
+
+
 def test_empty_tables_give_no_batches(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, folder, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
